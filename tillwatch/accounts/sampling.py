@@ -58,7 +58,7 @@ def _stretches(accounts: DataFrame) -> tuple[DataFrame, int]:
         raise ValueError("There is no account with a positive weight to draw from.")
     sized = accounts.where(weight > 0).select(
         "account_number",
-        F.ceil(weight / heaviest * 2 ** (LINE_BITS - count.bit_length())).alias("length"),
+        (F.floor(weight / heaviest * 2 ** (LINE_BITS - count.bit_length())) + 1).alias("length"),
         F.pmod(F.xxhash64("account_number"), ACCOUNT_GROUPS).alias("group"),
     )
 

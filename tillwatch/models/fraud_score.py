@@ -3,7 +3,7 @@
 from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
-from pyspark.ml.functions import array_to_vector, vector_to_array
+from pyspark.ml.functions import array_to_vector
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -39,7 +39,8 @@ def train_fraud_model(
     )
     # Signals are few and binary, so the fit iterates over weighted patterns instead of over every example.
     patterns = checkpoint(examples.union(prior).groupBy("signals", "label").count())
-    return LogisticRegression(weightCol="count", regParam=0.005, tol=1e-5).fit(_vectorised(patterns))
+    vectors = patterns.withColumn("features", array_to_vector(F.col("signals").cast("array<double>")))
+    return LogisticRegression(weightCol="count", regParam=0.005, tol=1e-5).fit(vectors)
 
 
 def score_transactions(
@@ -48,9 +49,10 @@ def score_transactions(
     """``fraud_score``, from 0 to 1, of every transaction ``since`` a date."""
     context_start = start_of(since) - F.make_dt_interval(secs=F.lit(DEFAULT_THRESHOLDS.seconds_back))
     later = _with_features(transactions.where(F.col("txn_time") >= context_start)).where(F.col("txn_time") >= start_of(since))
-    return model.transform(_vectorised(later)).select(
-        "transaction_id", "account_number", "txn_time", vector_to_array("probability")[1].alias("fraud_score")
-    )
+    # Written out as an expression, the model runs inside generated code and needs no vector per row.
+    terms = [F.col("signals")[number].cast("double") * float(weight) for number, weight in enumerate(model.coefficients)]
+    score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
+    return later.select("transaction_id", "account_number", "txn_time", score.alias("fraud_score"))
 
 
 def area_under_roc(scored: DataFrame, reviews: DataFrame) -> float | None:
@@ -75,7 +77,3 @@ def _with_features(transactions: DataFrame) -> DataFrame:
     return with_context(transactions, scope=Scope.HISTORY).select(
         "transaction_id", "account_number", "txn_time", F.array(*map(signal, FEATURES)).alias("signals")
     )
-
-
-def _vectorised(rows: DataFrame) -> DataFrame:
-    return rows.withColumn("features", array_to_vector(F.col("signals").cast("array<double>")))

@@ -63,7 +63,8 @@ def fit_segments(profiles: DataFrame, segments: int = 5, seed: int = 42) -> list
         return [Axis(feature, 0.0, 0.0, (0.0,)) for feature in FEATURES]
     axes = [Axis(*scaling) for scaling in zip(FEATURES, means, spreads, strict=True)]
     points = profiles.select(array_to_vector(F.array(*[axis.scaled() for axis in axes])).alias("features"))
-    centres = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01).fit(points).clusterCenters()
+    # The row solver also copes with fewer distinct points than segments.
+    centres = KMeans(k=segments, seed=seed, maxIter=100, tol=0.01, solver="row").fit(points).clusterCenters()
     return [
         replace(axis, centres=tuple(float(centre[number]) for centre in centres)) for number, axis in enumerate(axes)
     ]

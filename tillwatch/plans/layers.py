@@ -118,14 +118,17 @@ class Layers:
     def reset(self) -> list[str]:
         """Drop the warehouse's managed tables, and return their names.
 
-        A layer that this process attached rather than created is external and cannot be dropped with its
-        data, so it is emptied.
+        What dropping cannot reach is emptied: the CSV folders, and a layer that this process has attached as
+        an external table.
         """
+        layers = [self._open(spec) for spec in ALL_LAYERS]
+        for layer in layers:
+            if layer.export:
+                layer.export.write_empty(self.warehouse.spark, layer.table.partitions())
         dropped = self.warehouse.reset()
-        for spec in ALL_LAYERS:
-            if spec.table.name not in dropped:
-                table = self.warehouse.table(spec.table)
-                table.empty_partitions(table.partitions())
+        for layer in layers:
+            if layer.table.spec.name not in dropped:
+                layer.table.empty_partitions(layer.table.partitions())
         return dropped
 
     def _open(self, spec: LayerSpec) -> Layer:

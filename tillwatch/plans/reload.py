@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.cleansing.standardise import VERSION_ORDER, cleanse
 from tillwatch.plans.layers import Layer, Layers
+from tillwatch.plans.stages import add_to_quarantine
 from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.sources.merge import Change, plan_merge
@@ -28,8 +29,9 @@ def take_delivery(layers: Layers, delivery: DataFrame, thresholds: Thresholds =
     """Bring the cleansed and curated layers up to date with raw rows, and return the months that changed.
 
     The cleansed layer is written last, so repeating an interrupted call completes it, and repeating a
-    finished one writes nothing.
+    finished one rewrites no month.
     """
+    add_to_quarantine(layers.warehouse, delivery)
     silver = layers.silver
     change = plan_delivery(silver, delivery)
     if change.partitions:

@@ -20,6 +20,7 @@ from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.schemas import TEXT, TIME, schema
 from tillwatch.sources.csv_lines import malformed_lines, parse_lines
+from tillwatch.sources.merge import distinct_values, not_yet_in
 from tillwatch.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -55,6 +56,13 @@ def land_raw(layers: Layers, feed: DataFrame) -> list[str]:
     return months
 
 
+def land_delivery(layers: Layers, delivery: DataFrame) -> list[str]:
+    """Add a further delivery to the raw layer's months, unless it is there already, and return those months."""
+    raw, rows = layers.raw, with_delivery_month(delivery)
+    stored = raw.read(distinct_values(rows, "delivery_month"))
+    return raw.replace_months(stored.unionByName(not_yet_in(stored, rows)))
+
+
 def delivery_summary(landed: DataFrame) -> DataFrame:
     """What each month of the raw layer holds: rows, distinct ids, unrounded money and the span of arrivals."""
     return landed.groupBy("delivery_month").agg(
@@ -75,6 +83,12 @@ def build_silver(layers: Layers, raw: DataFrame) -> CleansingReport:
     return report
 
 
+def add_to_quarantine(warehouse: Warehouse, delivery: DataFrame) -> None:
+    """Quarantine a further delivery's rows without a usable time, unless they are there already."""
+    quarantine = warehouse.table(QUARANTINE)
+    quarantine.append(not_yet_in(quarantine.read(), bad_time_rows(_with_arrival(delivery))))
+
+
 def store_rejects(warehouse: Warehouse, raw: DataFrame) -> DataFrame:
     """Store every raw row that cleansing leaves out, whole and with its reason, and return them as stored."""
     rejects = warehouse.table(REJECTS)

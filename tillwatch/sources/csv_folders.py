@@ -8,14 +8,17 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.literals import literal_table
+
 # Files that belong to a delivery lie exactly one folder deep and end in .csv.
 MONTHLY_FILES = "*/*.csv"
 FOLDER_COLUMN = "month"
 
-# RFC 4180: quotes are doubled, a backslash is an ordinary character, and outer spaces are content.
+# RFC 4180: quotes are doubled, backslash and NUL are ordinary characters, and outer spaces are content.
 DIALECT = {
     "quote": '"',
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
@@ -54,7 +57,7 @@ class CsvFolders:
     def write_empty(self, spark: SparkSession, months: Iterable[str]) -> None:
         """Leave only a header in the folders of ``months``, which tells receivers that their rows are gone."""
         for month in months:
-            nothing = spark.createDataFrame([], self.schema).limit(0)
+            nothing = literal_table(spark, [], self.schema)
             nothing.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(f"{self.root}/{FOLDER_COLUMN}={month}")
 
     def read(self, spark: SparkSession) -> DataFrame:

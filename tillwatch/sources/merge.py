@@ -7,7 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName
-from tillwatch.operators.joins import broadcast_if_small, is_small
+from tillwatch.operators.joins import broadcast_if_small, is_small, lookup
 from tillwatch.session import checkpoint
 from tillwatch.sources.warehouse import StoredTable
 
@@ -60,6 +60,12 @@ def plan_merge(
     return Change(applied, partitions, kept.unionByName(applied.drop("stored")))
 
 
+def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
+    """Those of ``rows``, repeats included, that equal no ``stored`` row. Appending just these is repeatable."""
+    whole_row = F.struct(*stored.columns).alias("row")
+    return lookup(rows.select(whole_row), stored.distinct().select(whole_row), ["row"], "left_anti").select("row.*")
+
+
 def upsert(table: StoredTable, incoming: DataFrame, keys: Sequence[str]) -> None:
     """Insert or replace rows whose partition follows from their ``keys``. Doing it twice changes nothing."""
     incoming = checkpoint(incoming)
