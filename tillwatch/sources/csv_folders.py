@@ -75,4 +75,5 @@ class CsvFolders:
             rows = reader.csv(self.root).where(F.lit(False))
         if self.month_column in self.schema.names:
             return rows
-        return rows.withColumn(self.month_column, F.regexp_extract("_metadata.file_path", r"([^/=]+)/[^/]+$", 1))
+        folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
+        return rows.withColumn(self.month_column, F.substring_index(folder, "=", -1))
