@@ -4,9 +4,8 @@ from contextlib import contextmanager
 from datetime import datetime
 
 from tillwatch import schemas
-from tillwatch.operators.joins import BROADCAST_LIMIT_SETTING
 from tillwatch.operators.literals import literal_table
-from tillwatch.operators.time_slices import SLICE_WIDTH_SETTING
+from tillwatch.settings import BROADCAST_BYTES, SLICE_ROWS, SLICE_SECONDS
 
 ORDINARY_PAYMENT = {
     "account_number": 1,
@@ -27,8 +26,9 @@ ORDINARY_PAYMENT = {
 
 # Settings under which a few rows take the paths of a very large book, in a time zone with daylight saving.
 AS_IF_HUGE = {
-    SLICE_WIDTH_SETTING: "420",
-    BROADCAST_LIMIT_SETTING: "0",
+    SLICE_SECONDS.key: "420",
+    SLICE_ROWS.key: "2",
+    BROADCAST_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

@@ -9,13 +9,15 @@ from tests.support.results import by_key, physical_plan, rows_of
 from tests.support.rows import AS_IF_HUGE, settings, table
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.dedup import all_but_first, keep_first
-from tillwatch.operators.joins import BROADCAST_LIMIT_SETTING, is_small, lookup
-from tillwatch.operators.time_slices import SLICE_WIDTH_SETTING, slice_seconds, trailing_count, with_nearby, with_neighbours
+from tillwatch.operators.joins import is_small, lookup
+from tillwatch.operators.slice_widths import SliceWidths
+from tillwatch.operators.time_slices import Digest, Reach, trailing_total, with_nearby, with_neighbours
 from tillwatch.schemas import LONG, schema
+from tillwatch.settings import BROADCAST_BYTES, SLICE_ROWS, SLICE_SECONDS
 
 ROWS = 90_000
 MANY_TASKS = {
-    BROADCAST_LIMIT_SETTING: "0",
+    BROADCAST_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.shuffle.partitions": "32",
@@ -38,13 +40,30 @@ def largest_task_share(rows):
     return max(task.rows for task in tasks.collect()) / ROWS
 
 
+def with_recent_count(rows):
+    def count(window):
+        return {"recent": trailing_total("recent", 600, window)}
+
+    reach = Reach(back=600, digest=Digest(totals=["recent"]))
+    return with_nearby(rows.withColumn("recent", F.lit(1)), ["account_number"], reach, count)
+
+
 def test_windows_spread_a_dominant_account_even_if_it_arrives_in_one_partition(skewed):
     clustered = skewed.repartition("account_number")
-    counted = with_nearby(clustered, ["account_number"], lambda window: {"n": trailing_count(F.lit(True), 600, window)}, back=600)
-    assert largest_task_share(counted) < 0.1
+    assert largest_task_share(with_recent_count(clustered)) < 0.1
     assert largest_task_share(with_neighbours(clustered, ["account_number"], previous=["transaction_id"])) < 0.1
 
 
+def test_windows_spread_a_dominant_account_whose_rows_all_fall_within_one_span(spark, skewed):
+    squeezed = "TIMESTAMP_NTZ '2024-03-05 10:00:00' + make_dt_interval(0, 0, 0, int(transaction_id) div 300)"
+    burst = skewed.withColumn("txn_time", F.expr(f"if(account_number = 0, {squeezed}, txn_time)"))
+    by_day = rows_of(with_recent_count(burst))
+    with settings(spark, {SLICE_ROWS.key: "50"}):
+        assert largest_task_share(with_recent_count(burst)) < 0.1
+        assert largest_task_share(with_neighbours(burst, ["account_number"], previous=["transaction_id"])) < 0.1
+        assert rows_of(with_recent_count(burst)) == by_day
+
+
 def test_a_lookup_spreads_a_dominant_key_and_loses_no_row(spark, skewed):
     dimension = spark.range(0, 5000, 2).selectExpr("id AS account_number", "-id AS attribute")
     assert largest_task_share(lookup(skewed, dimension, ["account_number"])) < 0.1
@@ -63,7 +82,7 @@ def test_copies_of_one_row_are_cut_down_before_the_shuffle_or_spread(skewed, cap
 def test_only_what_measures_small_is_broadcast(spark, capsys):
     narrow = spark.range(10)
     wide = narrow.withColumn("text", F.repeat(F.lit("x"), 1000))
-    with settings(spark, {BROADCAST_LIMIT_SETTING: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
+    with settings(spark, {BROADCAST_BYTES.key: "5000", "spark.sql.autoBroadcastJoinThreshold": "-1"}):
         assert (is_small(narrow), is_small(wide), is_small(spark.range(1000))) == (True, False, False)
         assert "BroadcastHashJoin" in physical_plan(lookup(spark.range(99), narrow, ["id"]), capsys)
         assert "Broadcast" not in physical_plan(lookup(spark.range(99), wide, ["id"]), capsys)
@@ -71,14 +90,15 @@ def test_only_what_measures_small_is_broadcast(spark, capsys):
         lookup(narrow, narrow, ["id"], "full")
 
 
-def test_slices_narrow_as_the_cluster_grows(spark):
-    widths = []
-    for partitions in ("8", "200", "20000"):
-        with settings(spark, {"spark.sql.shuffle.partitions": partitions}):
-            widths.append((slice_seconds(spark), slice_seconds(spark, overlap=3300)))
-    assert widths == [(86400, 86400), (12960, 13200), (900, 13200)]
-    with settings(spark, {SLICE_WIDTH_SETTING: "0"}), pytest.raises(ValueError):
-        slice_seconds(spark)
+def test_only_the_slices_of_busy_keys_are_narrowed(spark, skewed):
+    assert SliceWidths.measure(skewed, ["account_number"]).busy == {}
+    with settings(spark, {SLICE_ROWS.key: "84"}):
+        widths = SliceWidths.measure(skewed, ["account_number"])
+        # Account 0 has about 42 rows an hour.
+        assert (widths.usual, len(widths.busy), widths.narrowest) == (86400, 1, pytest.approx(7200, rel=0.05))
+        assert SliceWidths.measure(skewed, ["account_number"], at_least=9000).narrowest == 9000
+    with settings(spark, {SLICE_SECONDS.key: "0"}), pytest.raises(ValueError, match="at least 1"):
+        SliceWidths.measure(skewed, ["account_number"])
 
 
 def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):

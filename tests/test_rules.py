@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from tests.support.results import by_key, physical_plan, rows_of
 from tests.support.rows import posted, posted_table, settings
 from tillwatch import schemas
-from tillwatch.operators.time_slices import SLICE_WIDTH_SETTING
 from tillwatch.rules.context import Scope, trailing_counts
 from tillwatch.rules.labels import curate, rule_hits, with_labels
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS
+from tillwatch.settings import SLICE_ROWS, SLICE_SECONDS
 from tillwatch.sources.inputs import POSTED
 
 DECLINED = {"status": "DECLINED"}
@@ -107,12 +107,20 @@ def cases(spark):
     return posted_table(spark, *reversed(rows), posted("no time", None, amount=5000.0))
 
 
-@pytest.mark.parametrize("slice_seconds", ["60", "600", "86400"])
+@pytest.mark.parametrize("slice_seconds", ["1", "60", "600", "3600", "86400"])
 def test_rules_at_their_limits_whatever_the_slices(spark, cases, slice_seconds):
-    with settings(spark, {SLICE_WIDTH_SETTING: slice_seconds}):
+    with settings(spark, {SLICE_SECONDS.key: slice_seconds}):
         assert by_key(curate(cases), "transaction_id", "fraud_type", "monitor_type") == EXPECTED
 
 
+@pytest.mark.parametrize("slice_rows", ["1", "8", "60"])
+def test_narrowing_the_slices_of_busy_accounts_changes_no_label_or_evidence(spark, crowded_book, slice_rows):
+    transactions = POSTED.read(spark, crowded_book)
+    by_day = rows_of(rule_hits(transactions)), rows_of(trailing_counts(transactions))
+    with settings(spark, {SLICE_ROWS.key: slice_rows}):
+        assert (rows_of(rule_hits(transactions)), rows_of(trailing_counts(transactions))) == by_day
+
+
 def test_flags_follow_the_types_and_no_foreign_row_goes_unlabelled(cases):
     curated = curate(cases)
     assert curated.columns == schemas.GOLD.names

@@ -20,6 +20,11 @@ def holds(condition: Column) -> Column:
     return F.coalesce(condition, F.lit(False))
 
 
+def one_if(condition: Column) -> Column:
+    """1 where ``condition`` is true, else 0."""
+    return F.when(condition, 1).otherwise(0)
+
+
 def any_holds(conditions: Iterable[Column]) -> Column:
     """True if at least one condition is true; never null."""
     return holds(reduce(operator.or_, conditions))

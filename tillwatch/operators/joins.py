@@ -7,9 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.session import shuffle_partitions
-
-BROADCAST_LIMIT_SETTING = "spark.tillwatch.broadcastBytes"
-DEFAULT_BROADCAST_BYTES = 64 * 1024 * 1024
+from tillwatch.settings import BROADCAST_BYTES
 
 # What a row costs in a broadcast hash table on top of its values.
 ROW_OVERHEAD_BYTES = 48
@@ -21,9 +19,8 @@ KEY_SAMPLE_FRACTION = 0.01
 
 def is_small(rows: DataFrame) -> bool:
     """Measure whether ``rows`` fit the broadcast limit."""
-    limit = int(rows.sparkSession.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_BYTES)))
     row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + ROW_OVERHEAD_BYTES
-    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= limit
+    return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

@@ -1,0 +1,60 @@
+"""How finely each key's history is cut: a day for ordinary keys, down to a second for the busiest."""
+
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from tillwatch.functions.times import HOUR, period_number
+from tillwatch.operators.literals import literal_table
+from tillwatch.schemas import LONG, schema
+from tillwatch.settings import SLICE_ROWS, SLICE_SECONDS
+
+WIDTH = "_width"
+
+# Any key outside the thousand busiest has less than a thousandth of all rows in its fullest hour.
+BUSY_KEYS = 1000
+SAMPLED_ROWS_PER_SLICE = 250
+
+
+@dataclass(frozen=True)
+class SliceWidths:
+    """The ``usual`` width in seconds, and narrower ones for ``busy`` keys by their hash."""
+
+    keys: Sequence[str]
+    usual: int
+    busy: Mapping[int, int]
+
+    @classmethod
+    def measure(cls, rows: DataFrame, keys: Sequence[str], at_least: int = 1) -> "SliceWidths":
+        """Find the keys whose slices would overflow at the pace of their fullest hour, and narrow those slices.
+
+        The pace is read from a sample, which decides only where rows go and never which rows count.
+        """
+        usual, slice_rows = SLICE_SECONDS.get(rows.sparkSession), SLICE_ROWS.get(rows.sparkSession)
+        fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows)
+        busiest = (
+            rows.sample(fraction, seed=0)
+            .groupBy(F.xxhash64(*keys).alias("key"), period_number("txn_time", HOUR))
+            .agg(F.floor(HOUR * slice_rows * fraction / F.count("*")).alias("width"))
+            .where(F.col("width") < usual)
+            .groupBy("key")
+            .agg(F.min("width").alias("width"))
+            .orderBy("width", "key")
+            .take(BUSY_KEYS)
+        )
+        return cls(keys, usual, {key: max(width, at_least) for key, width in busiest})
+
+    @property
+    def narrowest(self) -> int:
+        """The least width of any key."""
+        return min([self.usual, *self.busy.values()])
+
+    def attach(self, rows: DataFrame) -> DataFrame:
+        """Add the ``WIDTH`` of each row's key."""
+        if not self.busy:
+            return rows.withColumn(WIDTH, F.lit(self.usual))
+        busy = literal_table(rows.sparkSession, self.busy.items(), schema(_busy_key=LONG, **{WIDTH: LONG}))
+        matched = rows.join(F.broadcast(busy), F.xxhash64(*self.keys) == F.col("_busy_key"), "left")
+        return matched.drop("_busy_key").fillna({WIDTH: self.usual})

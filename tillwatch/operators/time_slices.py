@@ -8,82 +8,101 @@ every history into slices of time, which Spark spreads like any other keys, and
 * :func:`with_neighbours` serves the previous and next row however distant. The rows at the ends of the
   slices meet in a second window, whose size the calendar bounds. It costs two shuffles.
 
-Results never depend on the width of a slice.
+The busier a key, the narrower its slices (see :mod:`tillwatch.operators.slice_widths`). Results never depend
+on the width of a slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import DAY, HOUR, epoch_second, period_number
+from tillwatch.functions.times import epoch_second
 from tillwatch.functions.transactions import HISTORY_ORDER
-from tillwatch.session import shuffle_partitions
-
-SLICE_WIDTH_SETTING = "spark.tillwatch.sliceSeconds"
+from tillwatch.operators.slice_widths import WIDTH, SliceWidths
 
 SLICE = "_slice"
 SECOND = "_second"
 LENT = "_lent"
 
 
-def slice_seconds(spark: SparkSession, overlap: int = 0) -> int:
-    """The width of a slice, unless the session sets it.
+@dataclass(frozen=True)
+class Digest:
+    """How one row can stand in for all of a key's rows in one second, when they are lent to another slice.
+
+    The ``totals`` are added up. Time, id and the ``nearest`` columns come from the row closest to that slice.
+    """
+
+    totals: Sequence[str] = ()
+    nearest: Sequence[str] = ()
+
+
+@dataclass(frozen=True)
+class Reach:
+    """What window columns look at: a key's rows from ``back`` seconds before a row to ``ahead`` seconds after.
 
-    One month of one account should spread over all shuffle partitions, so slices narrow from a day to a
-    quarter of an hour as the cluster grows. They stay four times as wide as their ``overlap``, which keeps
-    lent rows below a quarter of the input.
+    ``only`` limits that to some of the rows. With a ``digest``, a slice borrows at most one row per second and
+    may be as narrow as a second. Without one, no slice is narrowed below the reach.
     """
-    configured = spark.conf.get(SLICE_WIDTH_SETTING, None)
-    if configured is None:
-        return max(min(DAY, 30 * DAY // shuffle_partitions(spark)), HOUR // 4, 4 * overlap)
-    if int(configured) < 1:
-        raise ValueError(f"{SLICE_WIDTH_SETTING} must be at least 1, not {configured}.")
-    return int(configured)
+
+    back: int = 0
+    ahead: int = 0
+    only: Column | None = None
+    digest: Digest | None = None
+
+    @property
+    def seconds(self) -> int:
+        """The whole span that is looked at."""
+        return self.back + self.ahead
 
 
 def with_nearby(
-    rows: DataFrame,
-    keys: Sequence[str],
-    columns: Callable[[WindowSpec], Mapping[str, Column]],
-    *,
-    back: int = 0,
-    ahead: int = 0,
+    rows: DataFrame, keys: Sequence[str], reach: Reach, columns: Callable[[WindowSpec], Mapping[str, Column]]
 ) -> DataFrame:
-    """Add window columns that need a key's rows from ``back`` seconds before to ``ahead`` seconds after.
+    """Add window columns that need a key's rows within ``reach`` of each row's ``txn_time``.
 
-    ``columns`` gets a partitioned window to order and frame. The window holds every row within that reach
-    of a row's ``txn_time``, and may hold more distant ones.
+    ``columns`` gets a partitioned window to order and frame. The window may also hold more distant rows.
     """
-    sliced = into_overlapping_slices(rows, keys, back=back, ahead=ahead)
+    sliced = into_overlapping_slices(rows, keys, reach)
     return sliced.withColumns(dict(columns(slice_window(keys)))).where(~F.col(LENT)).drop(SLICE, SECOND, LENT)
 
 
-def into_overlapping_slices(rows: DataFrame, keys: Sequence[str], *, back: int = 0, ahead: int = 0) -> DataFrame:
-    """Spread each key's rows over slices, with a ``LENT`` copy in every other slice that can reach them."""
-    width = slice_seconds(rows.sparkSession, overlap=back + ahead)
-    second = F.col(SECOND)
-    slices_served = F.sequence(F.floor((second - ahead) / width), F.floor((second + back) / width))
-    copies = rows.withColumn(SECOND, epoch_second("txn_time")).withColumn(SLICE, F.explode(slices_served))
-    return _spread(copies, keys).withColumn(LENT, F.col(SLICE) != F.floor(second / width))
+def into_overlapping_slices(rows: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
+    """Spread each key's rows over slices, and give every slice, marked ``LENT``, what it can reach in others."""
+    widths = SliceWidths.measure(rows, keys, at_least=1 if reach.digest else max(reach.seconds, 1))
+    timed = widths.attach(rows).withColumn(SECOND, epoch_second("txn_time"))
+    own_slice = _slice_at(F.col(SECOND))
+    is_reached = F.lit(True) if reach.only is None else reach.only
+
+    def copies(is_lent_whole: Column) -> DataFrame:
+        slices = F.when(is_lent_whole, _slices_served(reach)).otherwise(F.array(own_slice))
+        return timed.withColumn(SLICE, F.explode(slices))
+
+    if reach.digest and widths.narrowest < reach.seconds:
+        is_narrow = F.col(WIDTH) < reach.seconds
+        digests = _lent_digests(timed.where(is_reached & is_narrow), keys, reach)
+        placed = copies(is_reached & ~is_narrow).unionByName(digests, allowMissingColumns=True)
+    else:
+        placed = copies(is_reached)
+    return _spread(placed.withColumn(LENT, F.col(SLICE) != own_slice).drop(WIDTH), keys)
 
 
 def in_history_order(window: WindowSpec) -> WindowSpec:
-    """Order a :func:`with_nearby` window row by row. Trailing counts listed after it reuse its sort."""
+    """Order a :func:`with_nearby` window row by row. Trailing totals listed after it reuse its sort."""
     return window.orderBy(SECOND, *HISTORY_ORDER)
 
 
-def trailing_count(condition: Column, seconds: int, window: WindowSpec) -> Column:
-    """Count the rows of a :func:`with_nearby` window that satisfy ``condition`` in the last ``seconds``.
+def trailing_total(column: str, seconds: int, window: WindowSpec) -> Column:
+    """Add up ``column`` over the last ``seconds`` of a :func:`with_nearby` window.
 
     Both ends are included and times are cut to whole seconds. Spark adds up a sliding frame anew for every
-    row, which is quadratic in a burst; the difference of two running counts is linear.
+    row, which is quadratic in a burst; the difference of two running totals is linear.
     """
     by_second = window.orderBy(SECOND)
-    matches = F.count(F.when(condition, 1))
-    until_now = matches.over(by_second.rangeBetween(Window.unboundedPreceding, Window.currentRow))
-    before_span = matches.over(by_second.rangeBetween(Window.unboundedPreceding, -seconds - 1))
-    return until_now - before_span
+    until_now = F.sum(column).over(by_second.rangeBetween(Window.unboundedPreceding, Window.currentRow))
+    before_span = F.sum(column).over(by_second.rangeBetween(Window.unboundedPreceding, -seconds - 1))
+    return until_now - F.zeroifnull(before_span)
 
 
 def slice_window(keys: Sequence[str]) -> WindowSpec:
@@ -93,7 +112,8 @@ def slice_window(keys: Sequence[str]) -> WindowSpec:
 
 def into_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread each key's rows over slices that do not overlap."""
-    return _spread(rows.withColumn(SLICE, period_number("txn_time", slice_seconds(rows.sparkSession))), keys)
+    sized = SliceWidths.measure(rows, keys).attach(rows)
+    return _spread(sized.withColumn(SLICE, _slice_at(epoch_second("txn_time"))).drop(WIDTH), keys)
 
 
 def gather_slice_ends(sliced: DataFrame, keys: Sequence[str], is_end: Column) -> DataFrame:
@@ -118,6 +138,27 @@ def with_neighbours(
     return ends.withColumns({name: F.coalesce(name, across_cut) for name, across_cut in adjacent.items()})
 
 
+def _lent_digests(timed: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
+    """One row per second of a key and other slice that reaches it. A busy second is reduced before the shuffle."""
+    totals, own_slice = reach.digest.totals, _slice_at(F.col(SECOND))
+    row = F.struct(*HISTORY_ORDER, *reach.digest.nearest)
+    return (
+        timed.groupBy(*keys, WIDTH, SECOND)
+        .agg(F.min(row).alias("first"), F.max(row).alias("last"), *[F.sum(name).alias(name) for name in totals])
+        .withColumn(SLICE, F.explode(F.array_remove(_slices_served(reach), own_slice)))
+        .withColumn("nearest", F.when(F.col(SLICE) < own_slice, F.col("first")).otherwise(F.col("last")))
+        .select(*keys, WIDTH, SECOND, SLICE, "nearest.*", *totals)
+    )
+
+
+def _slices_served(reach: Reach) -> Column:
+    return F.sequence(_slice_at(F.col(SECOND) - reach.ahead), _slice_at(F.col(SECOND) + reach.back))
+
+
+def _slice_at(second: Column) -> Column:
+    return F.floor(second / F.col(WIDTH))
+
+
 def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     # Input that is already partitioned by the keys alone would satisfy the window and keep a busy key whole.
     return rows.repartition(*keys, SLICE)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MICROS_PER_SECOND, MINUTE, epoch_micros, period_number
 from tillwatch.functions.transactions import PAYMENT, SMALL_AMOUNTS, has_account_and_time, is_online, is_type
-from tillwatch.operators.time_slices import with_nearby
+from tillwatch.operators.time_slices import Reach, with_nearby
 
 
 def card_testing_bursts(
@@ -20,7 +20,9 @@ def card_testing_bursts(
     that starts at each payment, and to give each payment the greatest count among the spans that cover it.
     """
     span = span_seconds * MICROS_PER_SECOND
-    small = transactions.where(has_account_and_time() & is_type(PAYMENT) & is_online() & F.col("amount").between(*amounts))
+    small = transactions.where(
+        has_account_and_time() & is_type(PAYMENT) & is_online() & F.col("amount").between(*amounts)
+    ).select("transaction_id", "account_number", "txn_time", "amount", epoch_micros("txn_time").alias("micros"))
 
     def spans(window: WindowSpec) -> dict[str, Column]:
         def payments_until(offset: int) -> Column:
@@ -31,8 +33,7 @@ def card_testing_bursts(
             "either_side": payments_until(span) - payments_until(-span - 1),
         }
 
-    timed = small.select("transaction_id", "account_number", "txn_time", "amount", epoch_micros("txn_time").alias("micros"))
-    counted = with_nearby(timed, ["account_number"], spans, back=span_seconds, ahead=span_seconds)
+    counted = with_nearby(small, ["account_number"], Reach(back=span_seconds, ahead=span_seconds), spans)
     return (
         _with_peak_count(counted.where(F.col("either_side") >= min_payments), span_seconds)
         .where(F.col("peak_count") >= min_payments)

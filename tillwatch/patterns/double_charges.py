@@ -13,20 +13,23 @@ from tillwatch.functions.transactions import (
     is_type,
     merchant_key,
 )
-from tillwatch.operators.time_slices import in_history_order, with_nearby
+from tillwatch.operators.time_slices import Digest, Reach, in_history_order, with_nearby
 
 
 def repeated_payments(transactions: DataFrame, within_seconds: int = 2 * MINUTE) -> DataFrame:
     """Completed payments that closely follow one of the same account, merchant and amount."""
-    payments = transactions.withColumn("merchant_key", merchant_key()).where(
-        is_type(PAYMENT) & is_completed() & has_account_and_time() & (F.col("amount") > 0) & names_something("merchant_key")
+    payments = (
+        transactions.where(is_type(PAYMENT) & is_completed() & has_account_and_time() & (F.col("amount") > 0))
+        .withColumn("merchant_key", merchant_key())
+        .where(names_something("merchant_key"))
     )
+    reach = Reach(back=within_seconds, digest=Digest())
 
     def earlier_payment(window: WindowSpec) -> dict[str, Column]:
         return {"earlier": F.lag(F.struct(*HISTORY_ORDER)).over(in_history_order(window))}
 
     return (
-        with_nearby(payments, ["account_number", "merchant_key", "amount"], earlier_payment, back=within_seconds)
+        with_nearby(payments, ["account_number", "merchant_key", "amount"], reach, earlier_payment)
         .select(
             "transaction_id",
             F.col("earlier.transaction_id").alias("earlier_id"),

@@ -11,7 +11,7 @@ from tillwatch.functions.text import names_something
 from tillwatch.functions.times import MINUTE, seconds_between
 from tillwatch.functions.transactions import has_account_and_time, is_completed, is_declined, merchant_key
 from tillwatch.operators.batches import in_sorted_groups, map_batches, values_of
-from tillwatch.operators.time_slices import LENT, SLICE, into_overlapping_slices, slice_window
+from tillwatch.operators.time_slices import SLICE, Reach, into_overlapping_slices, slice_window
 
 _PAYEE = ["account_number", "merchant_key"]
 
@@ -35,7 +35,7 @@ def decline_retry_pairs(transactions: DataFrame, within_seconds: int = 10 * MINU
         merchant_key().alias("merchant_key"),
         is_declined().alias("declined"),
     )
-    sliced = into_overlapping_slices(attempts, _PAYEE, ahead=within_seconds).where(~(F.col(LENT) & F.col("declined")))
+    sliced = into_overlapping_slices(attempts, _PAYEE, Reach(ahead=within_seconds, only=~F.col("declined")))
     backwards = in_sorted_groups(sliced, [*_PAYEE, SLICE], [F.desc("txn_time"), "declined", F.desc("transaction_id")])
     has_both = F.max("declined").over(slice_window(_PAYEE)) & ~F.min("declined").over(slice_window(_PAYEE))
     candidates = backwards.withColumn("has_both", has_both).where("has_both")

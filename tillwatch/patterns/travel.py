@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MINUTE, seconds_between
 from tillwatch.functions.transactions import has_account_and_time, is_foreign
-from tillwatch.operators.time_slices import with_nearby
+from tillwatch.operators.time_slices import Digest, Reach, with_nearby
 
 
 def travel_legs(transactions: DataFrame, within_seconds: int = 30 * MINUTE) -> DataFrame:
@@ -13,8 +13,10 @@ def travel_legs(transactions: DataFrame, within_seconds: int = 30 * MINUTE) -> D
 
     This is an as-of join, done by sorting both kinds of row together and carrying the last home row forward.
     """
-    located = transactions.where(has_account_and_time() & F.col("country").isNotNull()).withColumn("abroad", is_foreign())
-    home_row = F.when(~F.col("abroad"), F.struct("transaction_id", "txn_time", "txn_location"))
+    located = transactions.where(has_account_and_time() & F.col("country").isNotNull())
+    at_home = ~F.col("abroad")
+    home_row = F.when(at_home, F.struct("transaction_id", "txn_time", "txn_location"))
+    reach = Reach(back=within_seconds, only=at_home, digest=Digest(nearest=("abroad", "txn_location")))
 
     def last_at_home(window: WindowSpec) -> dict[str, Column]:
         so_far = window.orderBy("txn_time", "abroad", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)
@@ -22,7 +24,7 @@ def travel_legs(transactions: DataFrame, within_seconds: int = 30 * MINUTE) -> D
 
     gap = seconds_between("home.txn_time", "txn_time")
     return (
-        with_nearby(located, ["account_number"], last_at_home, back=within_seconds)
+        with_nearby(located.withColumn("abroad", is_foreign()), ["account_number"], reach, last_at_home)
         .where(F.col("abroad") & (gap <= within_seconds))
         .select(
             F.col("transaction_id").alias("foreign_id"),

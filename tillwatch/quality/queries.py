@@ -8,7 +8,8 @@ from tillwatch.quality.coverage import month_coverage
 from tillwatch.quality.currencies import currency_mismatches
 from tillwatch.quality.profile import repeated_keys, text_column_profile
 from tillwatch.quality.reconciliation import reconcile_layers
-from tillwatch.rules.labels import curate
+from tillwatch.rules.labels import RULE_INPUTS, with_labels
+from tillwatch.session import checkpoint
 from tillwatch.sources.inputs import CURRENCIES, INTAKE, POSTED, RAW
 
 
@@ -37,5 +38,5 @@ def currency_derivation(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse and label the raw feed and account for every row and its money. Fails if a month does not balance."""
     raw = RAW.read(spark, data_dir)
-    silver = cleanse(raw)
-    return reconcile_layers(raw, rejected_rows(raw), silver, curate(silver))
+    silver = checkpoint(cleanse(raw).select(*RULE_INPUTS, "year_month"))
+    return reconcile_layers(raw, rejected_rows(raw), silver, with_labels(silver))

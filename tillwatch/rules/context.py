@@ -8,9 +8,18 @@ from enum import Enum
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import one_if
 from tillwatch.functions.times import MINUTE, epoch_second, year_month
 from tillwatch.functions.transactions import has_time
-from tillwatch.operators.time_slices import SECOND, in_history_order, trailing_count, with_nearby, with_neighbours
+from tillwatch.operators.time_slices import (
+    SECOND,
+    Digest,
+    Reach,
+    in_history_order,
+    trailing_total,
+    with_nearby,
+    with_neighbours,
+)
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds, counting_rules
 
 
@@ -30,6 +39,7 @@ def with_context(
     ``next_gap_seconds``, ``recent_declines``, ``recent_foreign`` and ``recent_txns``. A neighbour too distant
     for any rule may show as null; :func:`neighbour_gaps` finds those too.
     """
+    tallies = {f"_{name}": rule for name, rule in counting_rules(thresholds).items()}
 
     def context(window: WindowSpec) -> dict[str, Column]:
         history = in_history_order(window)
@@ -39,15 +49,13 @@ def with_context(
             "prev_gap_seconds": F.col(SECOND) - F.lag(SECOND).over(history),
             "next_status": F.lead("status").over(history),
             "next_gap_seconds": F.lead(SECOND).over(history) - F.col(SECOND),
-            **{
-                rule.count_column: trailing_count(rule.counted, rule.minutes * MINUTE, window)
-                for rule in counting_rules(thresholds).values()
-            },
+            **{rule.count_column: trailing_total(name, rule.seconds, window) for name, rule in tallies.items()},
         }
 
-    return with_nearby(
-        _series_rows(transactions), scope.value, context, back=thresholds.seconds_back, ahead=thresholds.seconds_ahead
-    )
+    counted = _series_rows(transactions).withColumns({name: one_if(rule.counted) for name, rule in tallies.items()})
+    digest = Digest(totals=list(tallies), nearest=("status", "country"))
+    reach = Reach(back=thresholds.seconds_back, ahead=thresholds.seconds_ahead, digest=digest)
+    return with_nearby(counted, scope.value, reach, context).drop(*tallies)
 
 
 def trailing_counts(transactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:

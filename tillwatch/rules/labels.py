@@ -11,6 +11,9 @@ from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, FRAUD_PRIORITY, MONITOR
 
 NO_LABEL = ""
 
+# The columns on which a transaction's labels depend.
+RULE_INPUTS = ("transaction_id", "account_number", "txn_time", "txn_type", "amount", "status", "country")
+
 # The columns that identify a labelled transaction, followed by its labels.
 LABEL_SUMMARY = ("transaction_id", "account_number", "txn_time", "year_month", *schemas.LABELS.names)
 

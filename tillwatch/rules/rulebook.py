@@ -71,11 +71,11 @@ class Rule:
 
 @dataclass(frozen=True)
 class CountingRule:
-    """A rule about how many ``counted`` rows an account had in the last ``minutes``."""
+    """A rule about how many ``counted`` rows an account had in the last ``seconds``."""
 
     count_column: str
     counted: Column
-    minutes: int
+    seconds: int
     applies: Column
     min_count: int
     max_count: int | None = None
@@ -93,21 +93,21 @@ def counting_rules(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, Cou
         "repeated_declines": CountingRule(
             count_column="recent_declines",
             counted=declined,
-            minutes=thresholds.decline_minutes,
+            seconds=thresholds.decline_minutes * MINUTE,
             applies=declined,
             min_count=thresholds.decline_count,
         ),
         "foreign_burst": CountingRule(
             count_column="recent_foreign",
             counted=foreign,
-            minutes=thresholds.foreign_minutes,
+            seconds=thresholds.foreign_minutes * MINUTE,
             applies=foreign,
             min_count=thresholds.foreign_count,
         ),
         "high_velocity": CountingRule(
             count_column="recent_txns",
             counted=F.lit(True),
-            minutes=thresholds.velocity_minutes,
+            seconds=thresholds.velocity_minutes * MINUTE,
             applies=~is_type(DEPOSIT),
             min_count=thresholds.velocity_min_count,
             max_count=thresholds.velocity_max_count,

@@ -6,12 +6,12 @@ from itertools import combinations, product
 from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import all_matches
+from tillwatch.functions.columns import all_matches, one_if
 from tillwatch.functions.money import sum_or_zero
 from tillwatch.functions.times import MINUTE, date_of, year_month
 from tillwatch.functions.transactions import has_time
 from tillwatch.operators.literals import literal_table
-from tillwatch.operators.time_slices import trailing_count, with_nearby
+from tillwatch.operators.time_slices import Digest, Reach, trailing_total, with_nearby
 from tillwatch.rules.context import Scope, with_context
 from tillwatch.rules.labels import with_labels
 from tillwatch.rules.rulebook import (
@@ -90,8 +90,7 @@ def threshold_sweep(
 
     def counts(window: WindowSpec) -> dict[str, Column]:
         return {
-            f"{name}_{span}": trailing_count(rule.counted, span * MINUTE, window)
-            for (name, rule), span in product(rules.items(), span_minutes)
+            f"{name}_{span}": trailing_total(name, span * MINUTE, window) for name, span in product(rules, span_minutes)
         }
 
     def candidate(name: str, span: int) -> Column:
@@ -100,9 +99,12 @@ def threshold_sweep(
         return F.when(rules[name].matches(count, min(min_counts)), setting)
 
     setting_columns = ["rule_name", "span_minutes", "min_count"]
-    by_month = timed.withColumn("year_month", year_month("txn_time"))
+    counted = timed.withColumns(
+        {"year_month": year_month("txn_time"), **{name: one_if(rule.counted) for name, rule in rules.items()}}
+    )
+    reach = Reach(back=max(span_minutes) * MINUTE, digest=Digest(totals=list(rules)))
     alerts_by_account = (
-        with_nearby(by_month, Scope.MONTH.value, counts, back=max(span_minutes) * MINUTE)
+        with_nearby(counted, Scope.MONTH.value, reach, counts)
         .select("account_number", F.inline(F.array(*[candidate(*pair) for pair in product(rules, span_minutes)])))
         .where(F.col("reached").isNotNull())
         .withColumn("min_count", F.explode(F.lit(list(min_counts))))
@@ -135,7 +137,8 @@ def month_boundary_misses(transactions: DataFrame, thresholds: Thresholds = DEFA
     continuous = with_labels(transactions.where(near_month_end), thresholds, Scope.HISTORY).withColumnsRenamed(
         {"fraud_type": "continuous_fraud_type", "monitor_type": "continuous_monitor_type"}
     )
-    monthly_types, continuous_types = ("fraud_type", "monitor_type"), ("continuous_fraud_type", "continuous_monitor_type")
+    monthly_types = ("fraud_type", "monitor_type")
+    continuous_types = ("continuous_fraud_type", "continuous_monitor_type")
     return (
         with_labels(continuous, thresholds, Scope.MONTH)
         .where(F.array(*monthly_types) != F.array(*continuous_types))
