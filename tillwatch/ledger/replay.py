@@ -4,16 +4,17 @@ A declined transaction leaves the balance alone, so each step depends on the out
 it, and no running sum can express that. Months of ordinary accounts are replayed side by side. A month too
 busy for one task is split by time, and only its unavoidable core stays sequential:
 
-1. its slices are sorted and packed into blocks of bare amounts, in parallel;
-2. one pass over the blocks finds the balance with which each slice opens, and leaps over any block in
-   which nothing can be declined;
-3. the slices are replayed from those balances, in parallel.
+1. its slices are sorted and packed into blocks, in parallel;
+2. one streaming pass over the blocks' bare amounts finds the balance with which each block opens, and leaps
+   over any block in which nothing can be declined;
+3. the blocks are replayed from those balances, in parallel.
 """
 
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import cents, from_cents
@@ -21,19 +22,25 @@ from tillwatch.functions.times import year_month
 from tillwatch.functions.transactions import COMPLETED, DECLINED, DEPOSIT, HISTORY_ORDER, has_time, is_type
 from tillwatch.operators.batches import in_sorted_groups, map_batches, values_of
 from tillwatch.operators.joins import lookup, plan_lookup
-from tillwatch.operators.time_slices import SLICE, into_slices, slice_window
+from tillwatch.operators.time_slices import SLICE, into_slices
 from tillwatch.session import checkpoint
 
 BUSY_MONTH_ROWS = 500_000
+SAMPLED_ROWS_PER_BUSY_MONTH = 500
 BLOCK_ROWS = 256
 
 _SERIES = ["account_number", "year_month"]
+_STEP = ["transaction_id", "needs", "change"]
+
+# A block is known by its series and the time and id of its first step.
+_BLOCK = [*_SERIES, *HISTORY_ORDER]
+_BLOCK_SCHEMA = "account_number long, year_month string, txn_time timestamp_ntz, transaction_id string, opening double"
 
 
 def replay_ledger(transactions: DataFrame, accounts: DataFrame, busy_rows: int = BUSY_MONTH_ROWS) -> DataFrame:
     """Apply or decline every transaction of the master's accounts in turn, whatever its stated status.
 
-    Each month opens at the account's ``current_balance``. Months of more than ``busy_rows`` are split.
+    Each month opens at the account's ``current_balance``. Months of more than about ``busy_rows`` are split.
     """
     # A step, in cents, moves the balance by ``change`` if the balance is at least ``needs``.
     steps = transactions.where(has_time() & F.col("amount").isNotNull()).select(
@@ -45,12 +52,12 @@ def replay_ledger(transactions: DataFrame, accounts: DataFrame, busy_rows: int =
         F.when(is_type(DEPOSIT), cents("amount")).otherwise(-cents("amount")).alias("change"),
     )
     openings = accounts.select("account_number", cents("current_balance").alias("opening"))
-    runs = _split_busy_months(lookup(steps, openings, ["account_number"], "inner"), busy_rows)
+    runs = _runs(lookup(steps, openings, ["account_number"], "inner"), _busy_months(steps, busy_rows))
 
     replayed = map_batches(
-        in_sorted_groups(runs, [*_SERIES, SLICE], HISTORY_ORDER).drop("txn_time", SLICE),
+        runs,
         _walk_steps,
-        "transaction_id string, account_number long, year_month string, needs double, change double, before double",
+        "account_number long, year_month string, transaction_id string, needs double, change double, before double",
     )
     covered = F.col("before") >= F.col("needs")
     return replayed.select(
@@ -62,52 +69,63 @@ def replay_ledger(transactions: DataFrame, accounts: DataFrame, busy_rows: int =
     )
 
 
-def _split_busy_months(steps: DataFrame, busy_rows: int) -> DataFrame:
-    """Give every step the slice in which it is replayed and the ``opening`` balance of that slice."""
-    whole_month = F.lit(0).cast("long")
-    busy = checkpoint(steps.groupBy(*_SERIES).count().where(F.col("count") > busy_rows).select(*_SERIES))
-    if busy.isEmpty():
-        return steps.withColumn(SLICE, whole_month)
+def _busy_months(steps: DataFrame, busy_rows: int) -> DataFrame:
+    """The series to split. They are found in a sample, since either way of replaying gives the same rows."""
+    fraction = SAMPLED_ROWS_PER_BUSY_MONTH / max(busy_rows, SAMPLED_ROWS_PER_BUSY_MONTH)
+    sizes = steps.sample(fraction, seed=0).groupBy(*_SERIES).count()
+    return checkpoint(sizes.where(F.col("count") > busy_rows * fraction).select(*_SERIES))
 
-    by_series = plan_lookup(steps, busy, _SERIES)
-    sliced = into_slices(by_series.join(steps, busy, "left_semi"), _SERIES)
-    reopened = sliced.drop("opening").join(_slice_openings(sliced), [*_SERIES, SLICE])
-    return by_series.join(steps, busy, "left_anti").withColumn(SLICE, whole_month).unionByName(reopened)
 
+def _runs(steps: DataFrame, busy: DataFrame) -> DataFrame:
+    """Steps laid out in runs with a known ``opening``: whole months, or the blocks of the ``busy`` ones."""
 
-def _slice_openings(sliced: DataFrame) -> DataFrame:
-    so_far = slice_window(_SERIES).orderBy(*HISTORY_ORDER).rowsBetween(Window.unboundedPreceding, 0)
-    numbered = sliced.withColumns(
-        {"step_no": F.count("*").over(so_far), "moved": F.sum("change").over(so_far) - F.col("change")}
-    )
-    in_order = F.sort_array(F.collect_list(F.struct("step_no", "needs", "change")))
-    blocks = numbered.groupBy(*_SERIES, "opening", SLICE, F.floor(F.col("step_no") / BLOCK_ROWS).alias("block")).agg(
-        (F.max(F.col("needs") - F.col("moved")) + F.min_by("moved", "step_no")).alias("covers_all"),
-        F.sum("change").alias("total_change"),
-        in_order["needs"].alias("needs"),
-        in_order["change"].alias("changes"),
+    def whole_months(rows: DataFrame) -> DataFrame:
+        return in_sorted_groups(rows, _SERIES, HISTORY_ORDER).select(*_SERIES, *_STEP, "opening", "starts_group")
+
+    if busy.isEmpty():
+        return whole_months(steps)
+    by_series = plan_lookup(steps, busy, _SERIES)
+    ordinary, split = (by_series.join(steps, busy, how) for how in ("left_anti", "left_semi"))
+    return whole_months(ordinary).unionByName(_opened_blocks(split))
+
+
+def _opened_blocks(steps: DataFrame) -> DataFrame:
+    blocks = checkpoint(
+        map_batches(
+            in_sorted_groups(into_slices(steps, _SERIES), [*_SERIES, SLICE], HISTORY_ORDER),
+            _pack_blocks,
+            f"{_BLOCK_SCHEMA}, ids array<string>, needs array<double>, changes array<double>, "
+            "covers_all double, total_change double",
+        )
     )
-    openings = map_batches(
-        in_sorted_groups(blocks.withColumnRenamed(SLICE, "slice"), _SERIES, ["slice", "block"]),
-        _walk_blocks,
-        "account_number long, year_month string, slice long, block long, opening double",
+    openings = map_batches(in_sorted_groups(blocks.drop("ids"), _SERIES, HISTORY_ORDER), _walk_blocks, _BLOCK_SCHEMA)
+    return (
+        blocks.drop("opening")
+        .join(checkpoint(openings), _BLOCK)
+        .select(*_SERIES, "opening", F.posexplode(F.arrays_zip("ids", "needs", "changes")).alias("step_no", "step"))
+        .select(*_SERIES, "step.*", "opening", F.col("step_no") == 0)
+        .toDF(*_SERIES, *_STEP, "opening", "starts_group")
     )
-    return openings.where(F.col("block") == 0).select(*_SERIES, F.col("slice").alias(SLICE), "opening")
 
 
-def _walk_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the balance before each step of a month or slice."""
-    balance = 0.0
+def _pack_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Pack consecutive steps into blocks, each with the least opening balance that ``covers_all`` its steps."""
     for batch in batches:
-        balances = []
-        for starts_run, opening, needs, change in values_of(batch, "starts_group", "opening", "needs", "change"):
-            if starts_run:
-                balance = opening
-            balances.append(balance)
-            if balance >= needs:
-                balance += change
-        steps = batch.select(["transaction_id", *_SERIES, "needs", "change"])
-        yield steps.append_column("before", pa.array(balances, pa.float64()))
+        starts_slice = batch["starts_group"].to_numpy(zero_copy_only=False)
+        starts = np.flatnonzero(starts_slice | (np.arange(len(batch)) % BLOCK_ROWS == 0))
+        offsets = pa.array([*starts, len(batch)], pa.int32())
+        needs, changes = (np.split(batch[name].to_numpy(), starts[1:]) for name in ("needs", "change"))
+        shortfalls = [need - (change.cumsum() - change) for need, change in zip(needs, changes, strict=True)]
+        yield pa.record_batch(
+            {
+                **{name: batch[name].take(starts) for name in [*_BLOCK, "opening"]},
+                "ids": pa.ListArray.from_arrays(offsets, batch["transaction_id"]),
+                "needs": pa.ListArray.from_arrays(offsets, batch["needs"]),
+                "changes": pa.ListArray.from_arrays(offsets, batch["change"]),
+                "covers_all": [shortfall.max() for shortfall in shortfalls],
+                "total_change": [change.sum() for change in changes],
+            }
+        )
 
 
 def _walk_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -127,5 +145,18 @@ def _walk_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             for needs, change in zip(*steps, strict=True):
                 if balance >= needs:
                     balance += change
-        identity = batch.select([*_SERIES, "slice", "block"])
-        yield identity.append_column("opening", pa.array(balances, pa.float64()))
+        yield batch.select(_BLOCK).append_column("opening", pa.array(balances, pa.float64()))
+
+
+def _walk_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Find the balance before each step of a run."""
+    balance = 0.0
+    for batch in batches:
+        balances = []
+        for starts_run, opening, needs, change in values_of(batch, "starts_group", "opening", "needs", "change"):
+            if starts_run:
+                balance = opening
+            balances.append(balance)
+            if balance >= needs:
+                balance += change
+        yield batch.select([*_SERIES, *_STEP]).append_column("before", pa.array(balances, pa.float64()))
