@@ -12,7 +12,9 @@ from tillwatch.functions.columns import ColumnOrName, as_column
 
 def round_money(amount: ColumnOrName) -> Column:
     """Round an amount as it is written to cents, halves away from zero: 2.675 gives 2.68."""
-    return F.round(amount, 2)
+    # Rounding goes through the number's text. Most amounts are whole cents already; adding zero unsigns -0.0.
+    value = as_column(amount)
+    return F.when(from_cents(cents(value)) == value, value + 0.0).otherwise(F.round(value, 2))
 
 
 def cents(amount: ColumnOrName) -> Column:

@@ -15,7 +15,7 @@ from tillwatch.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
-MODEL_METRICS = TableSpec("model_metrics", schema(metric=TEXT, value=DOUBLE))
+MODEL_METRICS = TableSpec("model_metrics", schema(metric=TEXT, value=DOUBLE), rebalance=False)
 
 
 def fraud_score_model(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from tillwatch.functions.columns import holds
 from tillwatch.functions.times import UNKNOWN_MONTH, year_month
 from tillwatch.operators.dedup import keep_first
 from tillwatch.plans.layers import Layer
-from tillwatch.plans.series import TouchedSeries
+from tillwatch.plans.series import TouchedSeries, entered_or_left
 from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.schemas import LONG, TEXT, schema
@@ -42,7 +42,7 @@ class PostedBook:
     def amend(self, amendments: DataFrame) -> list[str]:
         """Apply each transaction's newest amendment, and return the partitions that were rewritten."""
         change = self._plan(amendments)
-        self.table.replace_partitions(change.rows, change.partitions)
+        change.write_to(self.table)
         return change.partitions
 
     def amend_and_relabel(
@@ -54,14 +54,13 @@ class PostedBook:
         so repeating an interrupted call completes it.
         """
         change = self._plan(amendments)
-        entered = change.applied.select("account_number", "year_month")
-        left = change.applied.select("stored.account_number", "stored.year_month")
-        touched = TouchedSeries(gold, entered.union(left).where(~F.col("year_month").isin(VOID_PARTITION, UNKNOWN_MONTH)))
+        is_labelled = ~F.col("year_month").isin(VOID_PARTITION, UNKNOWN_MONTH)
+        touched = TouchedSeries(gold, entered_or_left(change).where(is_labelled))
 
         relabelled = checkpoint(curate(touched.among(change.rows), thresholds))
         report = checkpoint(label_changes(touched.stored(), relabelled, amendments))
         touched.replace_with(relabelled)
-        self.table.replace_partitions(change.rows, change.partitions)
+        change.write_to(self.table)
         return report
 
     def _plan(self, amendments: DataFrame) -> Change:

@@ -51,7 +51,7 @@ def number_chronologically(transactions: DataFrame) -> DataFrame:
 
 
 def write_journal(transactions: DataFrame, path: str) -> DataFrame:
-    """Write the journal as Parquet files whose name order is sequence order, and return it as written."""
+    """Write the journal to a new folder, in files whose name order is sequence order, and return it as written."""
     journal = number_chronologically(transactions)
-    journal.write.mode("overwrite").parquet(path)
+    journal.write.parquet(path)
     return transactions.sparkSession.read.schema(journal.schema).parquet(path)

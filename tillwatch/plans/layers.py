@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch import schemas
 from tillwatch.schemas import TEXT, schema
+from tillwatch.session import side_by_side
 from tillwatch.sources.csv_folders import CsvFolders
 from tillwatch.sources.merge import Change, distinct_values
 from tillwatch.sources.warehouse import TableSpec, Warehouse, sql_text
@@ -28,7 +29,13 @@ class LayerSpec:
 
 RAW_LAYER = LayerSpec(
     name="raw",
-    table=TableSpec("transactions", schema(schemas.RAW_FEED, delivery_month=TEXT), "delivery_month", ("txn_time",)),
+    table=TableSpec(
+        "transactions",
+        schema(schemas.RAW_FEED, delivery_month=TEXT),
+        partition_by="delivery_month",
+        sort_by=("txn_time",),
+        rebalance=False,
+    ),
     export_schema=schemas.RAW,
 )
 SILVER_LAYER = LayerSpec("cleansed", TableSpec("silver", schemas.SILVER, "year_month"), schemas.SILVER)
@@ -53,12 +60,18 @@ class Layer:
         """Make ``rows`` the layer's whole content, and return their months."""
         return self.replace_months(rows, self.table.partitions())
 
-    def replace_months(self, rows: DataFrame, months: Iterable[str] = ()) -> list[str]:
-        """Replace the months in which ``rows`` fall, and return them. Other ``months`` are left empty."""
+    def replace_months(self, rows: DataFrame, months: Iterable[str] = (), kept: DataFrame | None = None) -> list[str]:
+        """Replace the months in which ``rows`` and the stored rows ``kept`` fall, and return them.
+
+        Those of ``months`` that get no row are left empty.
+        """
         months = set(months)
-        written = self._store(rows, months)
-        if self.export:
-            self._export(self.read(written), emptied=months.difference(written))
+        written = self.table.replace_partitions(rows, months, kept)
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self._name_months(written),
+            lambda: self._export(self.read(written), emptied=months.difference(written)),
+        )
         return written
 
     def apply(self, change: Change) -> None:
@@ -66,22 +79,21 @@ class Layer:
         if self.export:
             filled = distinct_values(change.rows, self.spec.table.partition_by)
             self._export(change.rows, emptied=set(change.partitions).difference(filled))
-        self._store(change.rows, change.partitions)
+        self._name_months(change.write_to(self.table))
 
-    def _store(self, rows: DataFrame, months: Iterable[str]) -> list[str]:
-        written = self.table.replace_partitions(rows, months)
+    def _name_months(self, months: Iterable[str]) -> None:
         columns = ", ".join(self.spec.table.schema.names)
-        for month in written:
+        for month in months:
             view = self.warehouse.qualified(f"{self.spec.table.name}_{month}")
             self.warehouse.spark.sql(
                 f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {self.table.name} "
                 f"WHERE {self.spec.table.partition_by} = {sql_text(month)}"
             )
-        return written
 
     def _export(self, rows: DataFrame, emptied: Iterable[str]) -> None:
-        self.export.write(rows)
-        self.export.write_empty(self.warehouse.spark, emptied)
+        if self.export:
+            self.export.write(rows)
+            self.export.write_empty(self.warehouse.spark, emptied)
 
 
 @dataclass(frozen=True)

@@ -40,8 +40,8 @@ def raw_export_csv(spark: SparkSession, data_dir: str, single_file: bool = False
     return folders.read(spark)
 
 
-def raw_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Read a delivery of monthly CSV files into the raw schema, quarantining malformed lines."""
+def captured_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Read monthly CSV files that a table holds line by line into the raw schema, quarantining malformed lines."""
     return stages.ingest_csv(Warehouse.scratch(spark, "ingest"), lines_from_table(CSV_LINES.read(spark, data_dir)))
 
 

@@ -1,7 +1,8 @@
 """Taking in a further delivery without rebuilding the layers.
 
 A delivery may hold rows of any month, and new versions of stored ids that move to another month. Afterwards
-the layers equal one full run over all rows, yet only the months that change have been rewritten.
+the layers equal one full run over all rows, yet only the months that change have been rewritten, and in those
+only the accounts that change have been labelled again.
 """
 
 import logging
@@ -11,9 +12,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.cleansing.standardise import VERSION_ORDER, cleanse
 from tillwatch.plans.layers import Layer, Layers
+from tillwatch.plans.series import TouchedSeries, entered_or_left
 from tillwatch.plans.stages import add_to_quarantine
 from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
+from tillwatch.session import side_by_side
 from tillwatch.sources.merge import Change, plan_merge
 
 log = logging.getLogger(__name__)
@@ -31,11 +34,15 @@ def take_delivery(layers: Layers, delivery: DataFrame, thresholds: Thresholds =
     The cleansed layer is written last, so repeating an interrupted call completes it, and repeating a
     finished one rewrites no month.
     """
-    add_to_quarantine(layers.warehouse, delivery)
     silver = layers.silver
-    change = plan_delivery(silver, delivery)
+    change, _ = side_by_side(
+        layers.warehouse.spark,
+        lambda: plan_delivery(silver, delivery),
+        lambda: add_to_quarantine(layers.warehouse, delivery),
+    )
     if change.partitions:
-        layers.gold.replace_months(curate(change.rows, thresholds), change.partitions)
+        touched = TouchedSeries(layers.gold, entered_or_left(change))
+        touched.replace_with(curate(touched.among(change.rows), thresholds))
         silver.apply(change)
     log.info("The delivery changed the months %s.", change.partitions)
     return change.partitions
@@ -50,4 +57,5 @@ def reload_report(before: DataFrame, after: DataFrame, changed_months: list[str]
     """The :func:`month_totals` before and after a delivery, side by side."""
     before = before.toDF("year_month", "rows_before", "fraud_before")
     after = after.toDF("year_month", "rows_after", "fraud_after")
-    return before.join(after, "year_month", "full").fillna(0).withColumn("changed", F.col("year_month").isin(changed_months))
+    changed = F.col("year_month").isin(changed_months)
+    return before.join(after, "year_month", "full").fillna(0).withColumn("changed", changed)

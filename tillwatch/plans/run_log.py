@@ -18,6 +18,7 @@ RUN_LOG = TableSpec(
     "run_log",
     schema(run_no=LONG, inputs=TEXT, stage=TEXT, status=TEXT, detail=TEXT, logged_at=TIME),
     external=True,
+    rebalance=False,
 )
 
 

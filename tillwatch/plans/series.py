@@ -11,7 +11,7 @@ from tillwatch.operators.joins import plan_lookup
 from tillwatch.plans.layers import Layer
 from tillwatch.rules.context import Scope
 from tillwatch.session import checkpoint
-from tillwatch.sources.merge import distinct_values
+from tillwatch.sources.merge import Change, distinct_values
 
 
 class TouchedSeries:
@@ -34,12 +34,19 @@ class TouchedSeries:
     def replace_with(self, curated: DataFrame) -> None:
         """Make ``curated`` the whole content of these series. Other series keep their labels."""
         others = self._filter(self._gold.read(self._months), "left_anti")
-        self._gold.replace_months(others.unionByName(curated), self._months)
+        self._gold.replace_months(curated, self._months, kept=others)
 
     def _filter(self, rows: DataFrame, how: str) -> DataFrame:
         return self._lookup.join(_keyed(rows), self._series, how).drop("_series")
 
 
+def entered_or_left(change: Change) -> DataFrame:
+    """The account and month of every row that ``change`` adds or removes."""
+    series = Scope.MONTH.value
+    removed = change.applied.where(F.col("stored").isNotNull()).select("stored.*")
+    return change.applied.select(*series).union(removed.select(*series))
+
+
 def _keyed(rows: DataFrame) -> DataFrame:
     # Inside a struct null equals null, so the rows without an account match as the one series they are.
     return rows.withColumn("_series", F.struct(*Scope.MONTH.value))

@@ -19,6 +19,7 @@ from tillwatch.plans.layers import Layers
 from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.schemas import TEXT, TIME, schema
+from tillwatch.session import side_by_side
 from tillwatch.sources.csv_lines import malformed_lines, parse_lines
 from tillwatch.sources.merge import distinct_values, not_yet_in
 from tillwatch.sources.warehouse import TableSpec, Warehouse
@@ -60,7 +61,7 @@ def land_delivery(layers: Layers, delivery: DataFrame) -> list[str]:
     """Add a further delivery to the raw layer's months, unless it is there already, and return those months."""
     raw, rows = layers.raw, with_delivery_month(delivery)
     stored = raw.read(distinct_values(rows, "delivery_month"))
-    return raw.replace_months(stored.unionByName(not_yet_in(stored, rows)))
+    return raw.replace_months(not_yet_in(stored, rows), kept=stored)
 
 
 def delivery_summary(landed: DataFrame) -> DataFrame:
@@ -77,8 +78,15 @@ def delivery_summary(landed: DataFrame) -> DataFrame:
 def build_silver(layers: Layers, raw: DataFrame) -> CleansingReport:
     """Rebuild the cleansed layer from all raw rows, and quarantine those without a usable time."""
     quarantine = layers.warehouse.table(QUARANTINE)
-    quarantine.overwrite(bad_time_rows(_with_arrival(raw)))
-    report = CleansingReport(layers.silver.overwrite(cleanse(raw)), quarantine.read().count())
+
+    def store_cleansed() -> list[str]:
+        return layers.silver.overwrite(cleanse(raw))
+
+    def set_aside() -> int:
+        quarantine.overwrite(bad_time_rows(_with_arrival(raw)))
+        return quarantine.read().count()
+
+    report = CleansingReport(*side_by_side(layers.warehouse.spark, store_cleansed, set_aside))
     log.info("Cleansed the months %s and quarantined %d rows.", report.months, report.quarantined_rows)
     return report
 

@@ -9,6 +9,8 @@ from tillwatch.functions.transactions import merchant_key
 from tillwatch.rules.labels import NO_LABEL
 from tillwatch.session import checkpoint
 
+ALERT_COUNTS = ("txn_count", "fraud_count", "monitor_count")
+
 
 def alert_measures() -> list[Column]:
     """The aggregates that most reports show: all rows, alerts of both kinds, and the money on fraud rows."""
@@ -22,8 +24,16 @@ def alert_measures() -> list[Column]:
 
 def alert_totals() -> list[Column]:
     """The aggregates that add :func:`alert_measures` up to a coarser level."""
-    counts = [F.sum(name).alias(name) for name in ("txn_count", "fraud_count", "monitor_count")]
-    return [*counts, money_sum("fraud_amount").alias("fraud_amount")]
+    return [*[F.sum(name).alias(name) for name in ALERT_COUNTS], money_sum("fraud_amount").alias("fraud_amount")]
+
+
+def label_totals(labelled: DataFrame) -> DataFrame:
+    """Rows, distinct ids and money per month and pair of labels: control totals by which two runs can be compared."""
+    return labelled.groupBy("year_month", "fraud_type", "monitor_type").agg(
+        F.count("*").alias("row_count"),
+        F.count_distinct("transaction_id").alias("distinct_ids"),
+        money_sum("amount").alias("amount_sum"),
+    )
 
 
 def flag_rates(labelled: DataFrame) -> DataFrame:
@@ -65,7 +75,7 @@ def exposure_cube(labelled: DataFrame) -> DataFrame:
             *alert_totals(),
         )
         .fillna(ALL, list(dimensions))
-        .select("total_level", *dimensions, "txn_count", "fraud_count", "monitor_count", "fraud_accounts", "fraud_amount")
+        .select("total_level", *dimensions, *ALERT_COUNTS, "fraud_accounts", "fraud_amount")
     )
 
 

@@ -7,6 +7,11 @@ from tillwatch.rules.labels import with_labels
 from tillwatch.sources.inputs import ACCOUNTS, POSTED
 
 
+def label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Control totals of the labelling: rows, distinct ids and money per month and pair of labels."""
+    return alerts.label_totals(with_labels(POSTED.read(spark, data_dir)))
+
+
 def flag_rate_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number, rate and value of transactions per month and per fraud or monitoring label."""
     return alerts.flag_rates(with_labels(POSTED.read(spark, data_dir)))

@@ -4,7 +4,7 @@ from collections.abc import Iterable
 from dataclasses import dataclass
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -14,6 +14,9 @@ from tillwatch.operators.literals import literal_table
 MONTHLY_FILES = "*/*.csv"
 FOLDER_COLUMN = "month"
 
+# Values may hold line breaks, so a file cannot be split among reading tasks. This keeps it near 200 MB.
+ROWS_PER_FILE = 1_000_000
+
 # RFC 4180: quotes are doubled, backslash and NUL are ordinary characters, and outer spaces are content.
 DIALECT = {
     "quote": '"',
@@ -48,10 +51,12 @@ class CsvFolders:
         """Replace the folders of the months in which ``rows`` fall."""
         by_folder = rows.selectExpr(*self.schema.names, f"{self.month_column} AS {FOLDER_COLUMN}")
         if self.single_file:
-            arranged = by_folder.repartition(FOLDER_COLUMN).write.option("maxRecordsPerFile", 0)
-        else:
-            arranged = by_folder.hint("rebalance", FOLDER_COLUMN).write
-        writer = arranged.options(**_WRITE_OPTIONS, partitionOverwriteMode="dynamic")
+            by_folder = by_folder.repartition(FOLDER_COLUMN)
+        writer = by_folder.write.options(
+            **_WRITE_OPTIONS,
+            maxRecordsPerFile=0 if self.single_file else ROWS_PER_FILE,
+            partitionOverwriteMode="dynamic",
+        )
         writer.mode("overwrite").partitionBy(FOLDER_COLUMN).csv(self.root)
 
     def write_empty(self, spark: SparkSession, months: Iterable[str]) -> None:
@@ -65,15 +70,19 @@ class CsvFolders:
 
         Unless the files hold the month, it is taken from the folder, named ``month=2024_03`` or ``2024_03``.
         """
-        reader = spark.read.schema(self.schema).options(**_READ_OPTIONS)
-        try:
-            rows = reader.csv(f"{self.root}/{MONTHLY_FILES}")
-        except AnalysisException as error:
-            if error.getCondition() != "PATH_NOT_FOUND":
-                raise
-            # A root without months is an empty layer; a root that is missing fails here again.
-            rows = reader.csv(self.root).where(F.lit(False))
+        rows = read_monthly_files(spark.read.schema(self.schema).options(**_READ_OPTIONS), self.root)
         if self.month_column in self.schema.names:
             return rows
         folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
         return rows.withColumn(self.month_column, F.substring_index(folder, "=", -1))
+
+
+def read_monthly_files(reader: DataFrameReader, root: str) -> DataFrame:
+    """Read the CSV files that lie one folder deep under ``root``, and open no others."""
+    try:
+        return reader.csv(f"{root}/{MONTHLY_FILES}")
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
+    # A root without such files holds no rows; a root that is missing fails here again.
+    return reader.option("recursiveFileLookup", "true").csv(root).where(F.lit(False))

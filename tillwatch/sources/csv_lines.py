@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillwatch import schemas
-from tillwatch.sources.csv_folders import DIALECT, MONTHLY_FILES
+from tillwatch.sources.csv_folders import DIALECT, read_monthly_files
 
 # The paths that the pattern of monthly files selects, relative to the delivery's root.
 MONTHLY_PATH_PATTERN = r"\A[^/]+/[^/]+\.csv\z"
@@ -19,12 +19,16 @@ _MALFORMED = "_malformed"
 
 
 def lines_from_folders(spark: SparkSession, root: str) -> DataFrame:
-    """``file_path`` and ``line_text`` of the data lines in the monthly folders under ``root``."""
+    """``file_path`` and ``line_text`` of the data lines in the monthly folders under ``root``.
+
+    A file may also be a folder of parts with a header each, as Spark writes it.
+    """
     # The CSV source is what knows a file's first line. With a separator that is not a character
     # and no quoting, it hands over every other line whole.
     whole_lines = {**DIALECT, "header": "true", "sep": "\uffff", "quote": ""}
-    lines = spark.read.schema("line_text string").options(**whole_lines).csv(f"{root}/{MONTHLY_FILES}")
-    relative_uri = F.substring_index("_metadata.file_path", "/", -2)
+    lines = read_monthly_files(spark.read.schema("line_text string").options(**whole_lines), root)
+    last_steps = F.substring_index("_metadata.file_path", "/", -3)
+    relative_uri = F.substring_index(F.regexp_replace(last_steps, r"\.csv/part-[^/]*\z", ".csv"), "/", -2)
     file_path = F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B")))
     return lines.select(file_path.alias("file_path"), "line_text").where(_is_not_blank())
 

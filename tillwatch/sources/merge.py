@@ -17,12 +17,26 @@ class Change:
     """A merge that has been worked out but not yet written.
 
     ``applied`` holds the incoming rows that take effect, each with the row it replaces, or null, in the
-    struct ``stored``. ``rows`` is the new content of ``partitions``, valid until the table is written.
+    struct ``stored``. ``kept`` is the rest of the touched ``partitions``, valid until the table is written.
     """
 
     applied: DataFrame
     partitions: list[str]
-    rows: DataFrame
+    kept: DataFrame
+
+    @property
+    def new_rows(self) -> DataFrame:
+        """The applied rows as they are stored."""
+        return self.applied.drop("stored")
+
+    @property
+    def rows(self) -> DataFrame:
+        """The whole new content of the touched partitions."""
+        return self.kept.unionByName(self.new_rows)
+
+    def write_to(self, table: StoredTable) -> list[str]:
+        """Rewrite the touched partitions, and return those that still have rows."""
+        return table.replace_partitions(self.new_rows, self.partitions, kept=self.kept) if self.partitions else []
 
 
 def distinct_values(rows: DataFrame, *columns: ColumnOrName) -> list[str]:
@@ -52,12 +66,16 @@ def plan_merge(
     rivals = matched(table.read(holding), incoming, "left_semi").select(key, F.struct(*columns).alias("stored"))
     applied = incoming.join(rivals, key, "left").where(F.col("stored").isNull() | replaces)
     applied = applied.withColumns(dict(updates or {})).selectExpr(*columns, "stored")
-    if holding:
-        applied = checkpoint(applied)
+    if not holding:
+        partitions = distinct_values(applied, partition)
+        return Change(applied, partitions, table.read(partitions))
 
+    applied = checkpoint(applied)
     partitions = distinct_values(applied, partition, f"stored.{partition}")
-    kept = matched(table.read(partitions), applied, "left_anti")
-    return Change(applied, partitions, kept.unionByName(applied.drop("stored")))
+    # Even a large lot usually replaces few rows, and then the rows that stay are never shuffled.
+    replaced = applied.where(F.col("stored").isNotNull()).select(key)
+    replaced = F.broadcast(replaced) if few_keys else broadcast_if_small(replaced)
+    return Change(applied, partitions, table.read(partitions).join(replaced, key, "left_anti"))
 
 
 def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
@@ -71,4 +89,4 @@ def upsert(table: StoredTable, incoming: DataFrame, keys: Sequence[str]) -> None
     incoming = checkpoint(incoming)
     partitions = distinct_values(incoming, table.spec.partition_by)
     kept = table.read(partitions).join(broadcast_if_small(incoming.select(*keys)), list(keys), "left_anti")
-    table.replace_partitions(kept.unionByName(incoming))
+    table.replace_partitions(incoming, kept=kept)

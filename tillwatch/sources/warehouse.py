@@ -13,13 +13,18 @@ from tillwatch.session import shared_folder, unique_name
 
 @dataclass(frozen=True)
 class TableSpec:
-    """A table's name and layout. An ``external`` table keeps its files, and its place, in a reset."""
+    """A table's name and layout.
+
+    An ``external`` table keeps its files, and its place, in a reset. ``rebalance`` shuffles new rows so that
+    files come out evenly sized; it is needless for rows that are few or that arrive partition by partition.
+    """
 
     name: str
     schema: StructType
     partition_by: str | None = None
     sort_by: tuple[str, ...] = ()
     external: bool = False
+    rebalance: bool = True
 
 
 class StoredTable:
@@ -55,14 +60,17 @@ class StoredTable:
         else:
             self._insert(self._arranged(rows), overwrite=True)
 
-    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = ()) -> list[str]:
-        """Replace the partitions in which ``rows`` fall, and return their values.
+    def replace_partitions(
+        self, rows: DataFrame, partitions: Iterable[str] = (), kept: DataFrame | None = None
+    ) -> list[str]:
+        """Replace the partitions in which ``rows`` and ``kept`` fall, and return their values.
 
-        Those of ``partitions`` that get no row are left empty. No other partition is touched.
+        ``kept`` are stored rows that stay; they are copied as they are read, without a shuffle. Those of
+        ``partitions`` that get no row are left empty. No other partition is touched.
         """
-        column = self.spec.partition_by
         seen = Observation()
-        self._insert(self._arranged(rows).observe(seen, F.collect_set(column).alias("written")), overwrite=True)
+        values = F.collect_set(self.spec.partition_by).alias("written")
+        self._insert(self._arranged(rows, kept).observe(seen, values), overwrite=True)
         written = sorted(seen.get["written"])
         self.empty_partitions(set(partitions).difference(written))
         return written
@@ -75,14 +83,18 @@ class StoredTable:
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
-    def _arranged(self, rows: DataFrame) -> DataFrame:
-        """Rows in the table's column order, divided so that files come out evenly sized.
+    def _arranged(self, rows: DataFrame, kept: DataFrame | None = None) -> DataFrame:
+        """Rows in the table's column order and layout.
 
         Rebalancing splits a large partition among many tasks and lets small ones share a task.
         """
         partitioning = [self.spec.partition_by] if self.spec.partition_by else []
         columns = [name for name in self.spec.schema.names if name not in partitioning] + partitioning
-        arranged = rows.selectExpr(*columns).hint("rebalance", *partitioning)
+        arranged = rows.selectExpr(*columns)
+        if self.spec.rebalance:
+            arranged = arranged.hint("rebalance", *partitioning)
+        if kept is not None:
+            arranged = arranged.union(kept.selectExpr(*columns))
         return arranged.sortWithinPartitions(*partitioning, *self.spec.sort_by) if self.spec.sort_by else arranged
 
     def _insert(self, rows: DataFrame, overwrite: bool) -> None:
