@@ -97,6 +97,11 @@ def test_a_reset_drops_the_managed_tables_of_its_namespace_and_nothing_else(spar
     assert warehouse.reset() == []
 
 
+def test_a_relative_root_is_refused(spark):
+    with pytest.raises(ValueError, match="relative path"):
+        Warehouse(spark, unique_name("test"), "bank/tables")
+
+
 def test_the_default_namespace_is_refused(spark, tmp_path):
     with pytest.raises(ValueError, match="namespace of their own"):
         Warehouse(spark, "default", str(tmp_path))

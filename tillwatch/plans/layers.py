@@ -7,7 +7,7 @@ month can still be read by name through a view, and can be exported as a CSV fol
 from collections.abc import Iterable, Mapping
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
@@ -112,6 +112,11 @@ class Layers:
             raise ValueError(f"There is no layer named {', '.join(sorted(unknown))}.")
         return cls(warehouse, beside_tables | roots, single_file)
 
+    @property
+    def spark(self) -> SparkSession:
+        """The warehouse's session."""
+        return self.warehouse.spark
+
     @property
     def raw(self) -> Layer:
         """The feed as it was delivered, by month of arrival."""
@@ -136,7 +141,7 @@ class Layers:
         layers = [self._open(spec) for spec in ALL_LAYERS]
         for layer in layers:
             if layer.export:
-                layer.export.write_empty(self.warehouse.spark, layer.table.partitions())
+                layer.export.write_empty(self.spark, layer.table.partitions())
         dropped = self.warehouse.reset()
         for layer in layers:
             if layer.table.spec.name not in dropped:

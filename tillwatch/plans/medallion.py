@@ -8,7 +8,6 @@ import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 
-from pyspark.sql import SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.accounts.master import build_master, store_master
@@ -82,12 +81,12 @@ class Medallion:
 
     def build_accounts(self) -> str:
         """Replace the account master."""
-        master = store_master(self.layers.warehouse, build_master(INTAKE.read_path(self._spark, self.intake_path)))
-        return f"{master.count()} accounts"
+        intake = INTAKE.read_path(self.layers.spark, self.intake_path)
+        return f"{store_master(self.layers.warehouse, build_master(intake)).count()} accounts"
 
     def land(self) -> str:
         """Store the feed as the raw layer."""
-        return f"months {land_raw(self.layers, RAW.read_path(self._spark, self.feed_path))}"
+        return f"months {land_raw(self.layers, RAW.read_path(self.layers.spark, self.feed_path))}"
 
     def cleanse(self) -> str:
         """Build the cleansed layer from the stored raw layer."""
@@ -98,10 +97,6 @@ class Medallion:
         """Build the curated layer from the stored cleansed layer."""
         return f"months {build_gold(self.layers, self.layers.silver.read(), self.thresholds)}"
 
-    @property
-    def _spark(self) -> SparkSession:
-        return self.layers.warehouse.spark
-
     def _stages(self) -> dict[str, Callable[[], str]]:
         stages = {}
         if self.reset:
@@ -111,8 +106,9 @@ class Medallion:
         return stages | {"land": self.land, "cleanse": self.cleanse, "label": self.label}
 
     def _describe_inputs(self) -> str:
-        """A text that changes with the switches and with the name, size or age of any input file."""
+        """A text that changes with the switches, the exports and the name, size or age of any input file."""
         paths = [self.feed_path, self.intake_path] if self.rebuild_accounts else [self.feed_path]
-        files = self._spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
+        files = self.layers.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
-        return f"stages {'>'.join(self._stages())}, files {digest}"
+        exports = sorted(self.layers.export_roots.items()), self.layers.single_file
+        return f"stages {'>'.join(self._stages())}, exports {exports}, files {digest}"

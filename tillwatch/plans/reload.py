@@ -36,7 +36,7 @@ def take_delivery(layers: Layers, delivery: DataFrame, thresholds: Thresholds =
     """
     silver = layers.silver
     change, _ = side_by_side(
-        layers.warehouse.spark,
+        layers.spark,
         lambda: plan_delivery(silver, delivery),
         lambda: add_to_quarantine(layers.warehouse, delivery),
     )

@@ -86,7 +86,7 @@ def build_silver(layers: Layers, raw: DataFrame) -> CleansingReport:
         quarantine.overwrite(bad_time_rows(_with_arrival(raw)))
         return quarantine.read().count()
 
-    report = CleansingReport(*side_by_side(layers.warehouse.spark, store_cleansed, set_aside))
+    report = CleansingReport(*side_by_side(layers.spark, store_cleansed, set_aside))
     log.info("Cleansed the months %s and quarantined %d rows.", report.months, report.quarantined_rows)
     return report
 

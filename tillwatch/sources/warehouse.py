@@ -2,6 +2,7 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import urlsplit
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -110,6 +111,8 @@ class Warehouse:
     def __init__(self, spark: SparkSession, namespace: str, root: str, file_format: str = "parquet"):
         if namespace.lower() == "default":
             raise ValueError("The jobs need a namespace of their own, because a reset drops all its managed tables.")
+        if is_relative(root):
+            raise ValueError(f"'{root}' is a relative path, which the catalog and the writers would resolve apart.")
         self.spark = spark
         self.namespace = namespace
         self.root = root.rstrip("/")
@@ -179,6 +182,11 @@ class Warehouse:
         self.spark.sql(" ".join(clauses))
 
 
+def is_relative(path: str) -> bool:
+    """Whether ``path`` is neither an absolute path nor a URI."""
+    return not (path.startswith("/") or urlsplit(path).scheme)
+
+
 def sql_name(name: str) -> str:
     """``name`` as a quoted SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
