@@ -16,8 +16,13 @@ TRANSFER = "Transfer"
 WITHDRAWAL = "Withdrawal"
 SPENDING_TYPES = (PAYMENT, WITHDRAWAL, TRANSFER)
 
-# The range of the payments with which stolen cards are tried out.
+# The range of the payments with which stolen cards are tried out, and the least payment that counts as large.
 SMALL_AMOUNTS = (1.0, 15.0)
+LARGE_AMOUNT = 500.0
+
+# The first and last clock hour of the dead of night, and of the day.
+NIGHT_HOURS = (0, 3)
+DAY_HOURS = (7, 23)
 
 # The order of an account's history. The id settles equal times, so input order never matters.
 HISTORY_ORDER = ("txn_time", "transaction_id")

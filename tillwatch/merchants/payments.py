@@ -8,6 +8,7 @@ from tillwatch.functions.money import money_sum
 from tillwatch.functions.text import MISSING, match_key
 from tillwatch.functions.transactions import (
     HOME_COUNTRY,
+    LARGE_AMOUNT,
     PAYMENT,
     SMALL_AMOUNTS,
     is_declined,
@@ -18,8 +19,6 @@ from tillwatch.functions.transactions import (
 from tillwatch.merchants.pools import ABROAD_POOLS, GLOBAL_POOLS, HOME_POOLS, merge_pools
 from tillwatch.operators.joins import lookup
 
-LARGE_AMOUNT = 500.0
-
 
 def conformance_violations(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per payment and way in which it departs from its merchant's rule, or has none."""
@@ -46,7 +45,8 @@ def conformance_violations(transactions: DataFrame, rules: DataFrame) -> DataFra
 def large_spend(transactions: DataFrame, rules: DataFrame, large_amount: float = LARGE_AMOUNT) -> DataFrame:
     """The global merchants whose range reaches ``large_amount``, and the large payments that each sees."""
     merchants = merge_pools(rules, GLOBAL_POOLS).where(F.col("max_amount") >= large_amount)
-    return _spend_at(merchants.select("merchant_key", "max_amount"), transactions, "large", F.col("amount") >= large_amount)
+    is_large = F.col("amount") >= large_amount
+    return _spend_at(merchants.select("merchant_key", "max_amount"), transactions, "large", is_large)
 
 
 def small_online_spend(

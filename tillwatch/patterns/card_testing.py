@@ -1,11 +1,11 @@
 """Bursts of small online payments, the way in which stolen cards are tried out."""
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import MICROS_PER_SECOND, MINUTE, epoch_micros, period_number
+from tillwatch.functions.times import MINUTE
 from tillwatch.functions.transactions import PAYMENT, SMALL_AMOUNTS, has_account_and_time, is_online, is_type
-from tillwatch.operators.time_slices import Reach, with_nearby
+from tillwatch.operators.bursts import in_bursts
 
 
 def card_testing_bursts(
@@ -14,46 +14,9 @@ def card_testing_bursts(
     min_payments: int = 4,
     amounts: tuple[float, float] = SMALL_AMOUNTS,
 ) -> DataFrame:
-    """Small online payments that share some span with enough others, and the most that any such span holds.
-
-    A span can slide forward until it starts on a payment without losing one. So it is enough to count the span
-    that starts at each payment, and to give each payment the greatest count among the spans that cover it.
-    """
-    span = span_seconds * MICROS_PER_SECOND
-    small = transactions.where(
-        has_account_and_time() & is_type(PAYMENT) & is_online() & F.col("amount").between(*amounts)
-    ).select("transaction_id", "account_number", "txn_time", "amount", epoch_micros("txn_time").alias("micros"))
-
-    def spans(window: WindowSpec) -> dict[str, Column]:
-        def payments_until(offset: int) -> Column:
-            return F.count("*").over(window.orderBy("micros").rangeBetween(Window.unboundedPreceding, offset))
-
-        return {
-            "span_count": payments_until(span) - payments_until(-1),
-            "either_side": payments_until(span) - payments_until(-span - 1),
-        }
-
-    counted = with_nearby(small, ["account_number"], Reach(back=span_seconds, ahead=span_seconds), spans)
-    return (
-        _with_peak_count(counted.where(F.col("either_side") >= min_payments), span_seconds)
-        .where(F.col("peak_count") >= min_payments)
-        .select("transaction_id", "account_number", "txn_time", "amount", "peak_count")
-    )
-
-
-def _with_peak_count(counted: DataFrame, span_seconds: int) -> DataFrame:
-    """The greatest ``span_count`` of the last ``span_seconds``, without the quadratic cost of a sliding frame.
-
-    With time cut into blocks of one span, a payment looks back over the start of its own block and the rest
-    of the block before, from the same offset on. Both are running maxima (van Herk, 1992).
-    """
-    placed = counted.withColumn("from_before", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "block": period_number("txn_time", span_seconds) + F.col("from_before").cast("int"),
-            "offset": F.pmod("micros", span_seconds * MICROS_PER_SECOND),
-        }
+    """Small online payments that share some span with enough others, and the most that any such span holds."""
+    is_small = is_type(PAYMENT) & is_online() & F.col("amount").between(*amounts)
+    small = transactions.where(has_account_and_time() & is_small).select(
+        "transaction_id", "account_number", "txn_time", "amount"
     )
-    block, from_before = Window.partitionBy("account_number", "block"), F.col("from_before")
-    in_own_block = F.max(F.when(~from_before, F.col("span_count"))).over(block.orderBy("offset"))
-    in_block_before = F.max(F.when(from_before, F.col("span_count"))).over(block.orderBy(F.desc("offset")))
-    return placed.withColumn("peak_count", F.greatest(in_own_block, in_block_before)).where(~from_before)
+    return in_bursts(small, ["account_number"], span_seconds, min_payments)

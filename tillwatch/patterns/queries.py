@@ -2,8 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.patterns import card_testing, retries, spikes, streaks, travel
+from tillwatch.patterns import card_testing, coverage, retries, spikes, splitting, streaks, travel
 from tillwatch.patterns.double_charges import repeated_payments
+from tillwatch.rules.labels import with_labels
 from tillwatch.sources.inputs import POSTED
 
 
@@ -35,3 +36,14 @@ def double_charges(spark: SparkSession, data_dir: str) -> DataFrame:
 def amount_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Spending of more than five times the account's mean over the thirty days before."""
     return spikes.amount_spikes(POSTED.read(spark, data_dir))
+
+
+def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an account paid one payee the high-amount limit or more, in parts that each stay below it."""
+    return splitting.split_payments(POSTED.read(spark, data_dir))
+
+
+def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each of eight known fraud patterns in the book, the rows that the rules label and those that they miss."""
+    posted = POSTED.read(spark, data_dir)
+    return coverage.pattern_coverage(coverage.pattern_members(posted), with_labels(posted))

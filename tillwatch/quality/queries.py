@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tillwatch.cleansing.standardise import cleanse, rejected_rows
+from tillwatch.quality import arrivals
 from tillwatch.quality.coverage import month_coverage
 from tillwatch.quality.currencies import currency_mismatches
 from tillwatch.quality.profile import repeated_keys, text_column_profile
@@ -30,6 +31,11 @@ def month_coverage_calendar(spark: SparkSession, data_dir: str) -> DataFrame:
     return month_coverage(POSTED.read(spark, data_dir))
 
 
+def arrival_delays(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How quickly each month's transactions landed, and how many days after its end the last one did."""
+    return arrivals.arrival_delays(POSTED.read(spark, data_dir))
+
+
 def currency_derivation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Transactions whose stated currency is missing or differs from that of their country."""
     return currency_mismatches(POSTED.read(spark, data_dir), CURRENCIES.read(spark, data_dir))

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.reports import alerts, spending, worklists
 from tillwatch.rules.labels import with_labels
-from tillwatch.sources.inputs import ACCOUNTS, POSTED
+from tillwatch.sources.inputs import ACCOUNTS, POSTED, REVIEWS
 
 
 def label_totals(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -37,6 +37,11 @@ def alert_cases(spark: SparkSession, data_dir: str) -> DataFrame:
     return worklists.alert_cases(with_labels(POSTED.read(spark, data_dir)))
 
 
+def review_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far the analysts have got with each month's fraud alerts, and the money that awaits a verdict."""
+    return worklists.review_backlog(with_labels(POSTED.read(spark, data_dir)), REVIEWS.read(spark, data_dir))
+
+
 def review_sample_stratified(spark: SparkSession, data_dir: str) -> DataFrame:
     """A weighted audit sample of 25 transactions from every month and fraud type, unlabelled ones included."""
     return worklists.stratified_sample(with_labels(POSTED.read(spark, data_dir)))

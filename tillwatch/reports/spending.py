@@ -8,21 +8,23 @@ from tillwatch.functions.columns import first_match
 from tillwatch.functions.money import money_sum
 from tillwatch.functions.text import match_key, names_something
 from tillwatch.functions.times import year_month
-from tillwatch.functions.transactions import HOME_COUNTRY, has_time, is_declined
+from tillwatch.functions.transactions import DAY_HOURS, HOME_COUNTRY, NIGHT_HOURS, has_time, is_declined
 
-# The first and last clock hour of each band; the hours between them are OFF.
-TIME_BANDS = {"NIGHT": (0, 3), "DAY": (7, 23)}
+# The hours between the bands are OFF.
+TIME_BANDS = {"NIGHT": NIGHT_HOURS, "DAY": DAY_HOURS}
 
 
 def location_mix(transactions: DataFrame, accounts: DataFrame) -> DataFrame:
     """Each month's split between the account's home city, the rest of the home country, abroad and unknown."""
     country, city, home_city = match_key("country"), match_key("txn_location"), match_key("home_city")
     in_known_city = (country == HOME_COUNTRY.lower()) & names_something(city) & names_something(home_city)
-    spend_class = first_match(
-        {"FOREIGN": country != HOME_COUNTRY.lower(), "HOME": in_known_city & (city == home_city), "OTHER_UK": in_known_city},
-        default="UNKNOWN",
-    )
-    return _monthly_mix(with_account(transactions, accounts, ("home_city",)), spend_class.alias("spend_class"))
+    classes = {
+        "FOREIGN": country != HOME_COUNTRY.lower(),
+        "HOME": in_known_city & (city == home_city),
+        "OTHER_UK": in_known_city,
+    }
+    spend_class = first_match(classes, default="UNKNOWN").alias("spend_class")
+    return _monthly_mix(with_account(transactions, accounts, ("home_city",)), spend_class)
 
 
 def time_band_mix(transactions: DataFrame) -> DataFrame:

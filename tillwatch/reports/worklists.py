@@ -76,6 +76,24 @@ def alert_cases(labelled: DataFrame, gap_seconds: int = 45 * MINUTE) -> DataFram
     )
 
 
+def review_backlog(labelled: DataFrame, reviews: DataFrame) -> DataFrame:
+    """Per month and fraud type: the alerts that analysts have confirmed, cleared, opened or not yet looked at."""
+    verdict, is_reviewed = F.col("confirmed_fraud"), F.col("opened_on").isNotNull()
+    return (
+        labelled.where("is_fraud")
+        .join(reviews, "transaction_id", "left")
+        .groupBy("year_month", "fraud_type")
+        .agg(
+            F.count("*").alias("alert_count"),
+            F.count_if(verdict).alias("confirmed_count"),
+            F.count_if(~verdict).alias("cleared_count"),
+            F.count_if(is_reviewed & verdict.isNull()).alias("open_count"),
+            F.count_if(~is_reviewed).alias("unreviewed_count"),
+            money_sum("amount", verdict.isNull()).alias("undecided_amount"),
+        )
+    )
+
+
 def stratified_sample(labelled: DataFrame, picks: int = 25, seed: int = 42) -> DataFrame:
     """``picks`` random transactions from every month and fraud type, each weighted by the rows it stands for.
 
