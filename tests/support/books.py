@@ -23,9 +23,50 @@ CROWDED_MOMENTS = [
     datetime(2024, 12, 1),
 ]
 ACCOUNTS = [7] * 10 + [None, None, -3, *range(10, 27)]
-MERCHANTS = ["Corner Shop"] * 6 + [" corner SHOP ", "Café Éclair", "CAFÉ ÉCLAIR", '"Odd", \\ Sons\\', "Two\nLines", "N/A", "n/a", "", None]
-AMOUNTS = [None, -20.0, 0.0, 0.99, 1.0, 5.0, 5.0, 5.0, 9.99, 15.0, 15.0, 15.01, 70.0, 500.0, 999.99, 1000.0, 1999.99, 2000.0, 2000.01]
-BAD_TIMES = [None, "", "soon", "2024-02-30 10:00:00", "2024-3-5 10:00:00", "2024-03-05 24:00:00", "2024-03-05T10:00:00Z", "2024-03-05 10:00:00\n"]
+MERCHANTS = [
+    *["Corner Shop"] * 6,
+    " corner SHOP ",
+    "Café Éclair",
+    "CAFÉ ÉCLAIR",
+    '"Odd", \\ Sons\\',
+    "Two\nLines",
+    "N/A",
+    "n/a",
+    "",
+    None,
+]
+AMOUNTS = [
+    None,
+    -20.0,
+    0.0,
+    0.99,
+    1.0,
+    5.0,
+    5.0,
+    5.0,
+    9.99,
+    15.0,
+    15.0,
+    15.01,
+    70.0,
+    500.0,
+    999.99,
+    1000.0,
+    1999.99,
+    2000.0,
+    2000.01,
+]
+HOURS_TO_LAND = [-1, 0, 0, 1, 48, 2000, 7000]
+BAD_TIMES = [
+    None,
+    "",
+    "soon",
+    "2024-02-30 10:00:00",
+    "2024-3-5 10:00:00",
+    "2024-03-05 24:00:00",
+    "2024-03-05T10:00:00Z",
+    "2024-03-05 10:00:00\n",
+]
 
 
 def write_tables(folder, **rows_by_table):
@@ -50,7 +91,11 @@ def write_crowded_book(folder, rows=1500, seed=1):
         amended_transactions=_with_repeats(
             pick,
             [
-                {"amendment_id": number, "is_void": pick.random() < 0.3, **_transaction(pick, pick.choice([*ids[:60], *"ABCDEFGH"]))}
+                {
+                    "amendment_id": number,
+                    "is_void": pick.random() < 0.3,
+                    **_transaction(pick, pick.choice([*ids[:60], *"ABCDEFGH"])),
+                }
                 for number in range(120)
             ],
         ),
@@ -63,7 +108,12 @@ def write_crowded_book(folder, rows=1500, seed=1):
             for row in pick.sample(posted, rows // 10)
         ],
         account_pool=[
-            {**_candidate(pick), "account_number": number, "current_balance": pick.choice([200.0, 2015.0]), "usage_weight": pick.choice([1.5, 5.0])}
+            {
+                **_candidate(pick),
+                "account_number": number,
+                "current_balance": pick.choice([200.0, 2015.0]),
+                "usage_weight": pick.choice([1.5, 5.0]),
+            }
             for number in [7, -3, *range(18, 31)]
         ],
         account_intake=_with_repeats(pick, [{"intake_id": number, **_candidate(pick)} for number in range(150)]),
@@ -89,7 +139,9 @@ def _transaction(pick, transaction_id):
         "transaction_id": transaction_id,
         "account_number": pick.choice(ACCOUNTS),
         "txn_time": None if pick.random() < 0.02 else time,
-        "txn_type": pick.choice(["Payment"] * 9 + ["Deposit", "Deposit", "Withdrawal", "Transfer", "payment", "N/A", None]),
+        "txn_type": pick.choice(
+            ["Payment"] * 9 + ["Deposit", "Deposit", "Withdrawal", "Transfer", "payment", "N/A", None]
+        ),
         "opening_balance": pick.choice([None, 5.0, 100.1, 95.1, 95.1]),
         "amount": pick.choice(AMOUNTS),
         "closing_balance": pick.choice([None, 0.0, 100.1, 95.1, 95.11]),
@@ -101,14 +153,19 @@ def _transaction(pick, transaction_id):
         "txn_location": pick.choice(["Northtown", "NORTHTOWN ", "south-town on\tsea", "", "N/A", "n/a", None]),
         "country": pick.choice(["UK"] * 8 + ["uk", " UK", "USA", "usa", "ÎLE", "île", "N/A", "", None]),
         "currency": pick.choice(["GBP", "GBP", " gbp", "USD", "EUR", "N/A", None]),
-        "landed_at": time + timedelta(hours=pick.choice([-1, 0, 0, 1, 48, 2000, 7000])) + pick.choice([timedelta(), nudge]),
+        "landed_at": time + timedelta(hours=pick.choice(HOURS_TO_LAND)) + pick.choice([timedelta(), nudge]),
     }
 
 
 def _raw_row(pick, ids):
-    row = _transaction(pick, pick.choice([None, "", " ", "N/A", f" R{pick.randrange(ids)}", f"r{pick.randrange(ids)}"] + [f"R{pick.randrange(ids)}"] * 8))
+    odd_ids = [None, "", " ", "N/A", f" R{pick.randrange(ids)}", f"r{pick.randrange(ids)}"]
+    row = _transaction(pick, pick.choice(odd_ids + [f"R{pick.randrange(ids)}"] * 8))
     time = row["txn_time"] or row["landed_at"]
-    spellings = [f"{time:%Y-%m-%d %H:%M:%S}", f" {time:%Y-%m-%d %H:%M:%S} ", time.isoformat(timespec="milliseconds") + "Z"]
+    spellings = [
+        f"{time:%Y-%m-%d %H:%M:%S}",
+        f" {time:%Y-%m-%d %H:%M:%S} ",
+        time.isoformat(timespec="milliseconds") + "Z",
+    ]
     row["txn_time"] = pick.choice(BAD_TIMES if pick.random() < 0.1 else spellings)
     row["amount"] = pick.choice([row["amount"]] * 6 + [2.675, -0.125, 1999.995, 1e-7])
     return row
@@ -119,10 +176,14 @@ def _csv_lines(pick, raw):
     files = {path: [",".join(schemas.RAW.names)] for path in paths}
     for row in raw[:400]:
         fields = [row[name] for name in schemas.RAW.names]
-        fields[pick.choice([1, 4, 5])] = pick.choice(["ten", " 12 ", "+5", "1e3", "1e999", "NaN", "1d", "1.5", ".5", "9" * 20, ""])
+        fields[pick.choice([1, 4, 5])] = pick.choice(
+            ["ten", " 12 ", "+5", "1e3", "1e999", "NaN", "1d", "1.5", ".5", "9" * 20, ""]
+        )
         line = io.StringIO()
         quoting = pick.choice([csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
-        csv.writer(line, quoting=quoting, lineterminator="").writerow(pick.choice([fields] * 8 + [fields[:14], [*fields, ""], []]))
+        csv.writer(line, quoting=quoting, lineterminator="").writerow(
+            pick.choice([fields] * 8 + [fields[:14], [*fields, ""], []])
+        )
         files[pick.choice(paths)].append(line.getvalue().replace("\n", " "))
     return [
         {"file_path": path, "line_no": number, "line_text": text}

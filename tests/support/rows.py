@@ -56,7 +56,8 @@ def amendment(amendment_id, transaction_id, time, is_void=False, **values):
 
 def table(spark, schema, rows):
     """A DataFrame of rows given as tuples or as dictionaries."""
-    return literal_table(spark, [[row[name] for name in schema.names] if isinstance(row, dict) else row for row in rows], schema)
+    values = [[row[name] for name in schema.names] if isinstance(row, dict) else row for row in rows]
+    return literal_table(spark, values, schema)
 
 
 def posted_table(spark, *rows):

@@ -19,7 +19,9 @@ from tillwatch.sources.inputs import ACCOUNTS, CITIES, POSTED
 POOL = [(1, 300.0, 2.0, "Northtown"), (2, 400.0, 6.0, None)]
 
 
-@pytest.mark.parametrize("bad_row", [(1, 500.0, 1.0, None), (None, 500.0, 1.0, None), (3, None, 1.0, None), (3, 500.0, None, None)])
+@pytest.mark.parametrize(
+    "bad_row", [(1, 500.0, 1.0, None), (None, 500.0, 1.0, None), (3, None, 1.0, None), (3, 500.0, None, None)]
+)
 def test_an_invalid_master_never_replaces_the_stored_one(spark, warehouse, bad_row):
     master.store_master(warehouse, table(spark, schemas.ACCOUNT, POOL))
     with pytest.raises(master.InvalidMaster):
@@ -35,8 +37,14 @@ def test_a_new_master_replaces_the_earlier_one(spark, warehouse):
 
 def test_an_upsert_is_stored_and_changes_nothing_the_second_time(spark, warehouse):
     master.store_master(warehouse, table(spark, schemas.ACCOUNT, POOL))
-    intake = table(spark, schemas.ACCOUNT_INTAKE, [(1, 1, 350.0, None, None), (2, 3, 200.0, None, None), (3, 2, 199.0, 1.0, "X")])
-    assert by_key(master.upsert_master(warehouse, intake), "account_number", "outcome") == {1: "updated", 2: "unchanged", 3: "inserted"}
+    intake = table(
+        spark, schemas.ACCOUNT_INTAKE, [(1, 1, 350.0, None, None), (2, 3, 200.0, None, None), (3, 2, 199.0, 1.0, "X")]
+    )
+    assert by_key(master.upsert_master(warehouse, intake), "account_number", "outcome") == {
+        1: "updated",
+        2: "unchanged",
+        3: "inserted",
+    }
     assert rows_of(master.read_master(warehouse)) == [(1, 350.0, 2.0, "Northtown"), POOL[1], (3, 200.0, 1.0, None)]
 
     files = data_files(warehouse.root)
@@ -52,13 +60,18 @@ def test_a_master_without_weights_weighs_all_accounts_alike(spark):
 
 
 def test_every_account_gets_a_city_and_stand_ins_are_evenly_spread(spark, sample_book):
-    cities = by_key(queries.home_city_backfill(spark, sample_book), "account_number", "known_city", "is_backfilled", "home_city")
+    cities = by_key(
+        queries.home_city_backfill(spark, sample_book), "account_number", "known_city", "is_backfilled", "home_city"
+    )
     known = duck(sample_book).sql(
-        """SELECT DISTINCT account_number, home_city FROM account_pool FULL JOIN posted_transactions USING (account_number)
+        """SELECT DISTINCT account_number, home_city
+           FROM account_pool FULL JOIN posted_transactions USING (account_number)
            WHERE account_number IS NOT NULL"""
     )
     assert {number: row[0] for number, row in cities.items()} == dict(known.fetchall())
-    assert all(is_backfilled == (known is None) and known in (None, city) for known, is_backfilled, city in cities.values())
+    assert all(
+        is_backfilled == (known is None) and known in (None, city) for known, is_backfilled, city in cities.values()
+    )
 
     stand_ins = Counter(city for _, is_backfilled, city in cities.values() if is_backfilled)
     mean = stand_ins.total() / len(stand_ins)

@@ -22,7 +22,10 @@ def standard_forms(spark, column, values):
 @pytest.mark.parametrize(
     ("column", "expected"),
     [
-        ("country", {" ab ": "AB", None: "N/A", "   ": "", "n/a": "N/A", "île": "ÎLE", "uk\t": "UK\t", "\xa0uk": "\xa0UK"}),
+        (
+            "country",
+            {" ab ": "AB", None: "N/A", "   ": "", "n/a": "N/A", "île": "ÎLE", "uk\t": "UK\t", "\xa0uk": "\xa0UK"},
+        ),
         (
             "merchant_name",
             {
@@ -37,7 +40,14 @@ def standard_forms(spark, column, values):
         ),
         (
             "category",
-            {"CASH WITHDRAWAL": "Cash Withdrawal", "Food ": "Food", "crypto": "Other", " ": "Other", None: "N/A", "n/a": "N/A"},
+            {
+                "CASH WITHDRAWAL": "Cash Withdrawal",
+                "Food ": "Food",
+                "crypto": "Other",
+                " ": "Other",
+                None: "N/A",
+                "n/a": "N/A",
+            },
         ),
         ("amount", {2.675: 2.68, 0.125: 0.13, -0.125: -0.13, 1.004999: 1.0, 1e300: 1e300, None: None}),
         (
@@ -47,7 +57,9 @@ def standard_forms(spark, column, values):
                 " 2024-01-05T12:00:00.250Z ": at("2024-01-05 12:00:00.250"),
                 "2024-02-29 23:59:59": at("2024-02-29 23:59:59"),
                 **dict.fromkeys([None, "", "junk", "2024-01-05", "2023-02-29 10:00:00", "2024-01-05 12:00:60"]),
-                **dict.fromkeys(["2024-01-05 12:00:00Z", "2024-01-05T12:00:00.25Z", "0000-01-01 00:00:00", "2024-01-05 12:00:00\t"]),
+                **dict.fromkeys(
+                    ["2024-01-05 12:00:00Z", "2024-01-05T12:00:00.25Z", "0000-01-01 00:00:00", "2024-01-05 12:00:00\t"]
+                ),
             },
         ),
     ],
@@ -70,7 +82,13 @@ def test_the_latest_version_of_an_id_is_kept_and_every_other_row_is_explained(sp
         raw("N/A", amount=8.0),
         raw("timeless", None, amount=9.0),
     ).repartition(3)
-    assert by_key(cleanse(rows), "transaction_id", "amount") == {"later": 1.0, "LATER": 4.0, "tie": -5.0, "copy": 6.0, "N/A": 8.0}
+    assert by_key(cleanse(rows), "transaction_id", "amount") == {
+        "later": 1.0,
+        "LATER": 4.0,
+        "tie": -5.0,
+        "copy": 6.0,
+        "N/A": 8.0,
+    }
     assert rows_of(rejected_rows(rows), "reason", "amount") == in_order(
         [("bad_time", 3.0), ("bad_time", 9.0), *[("duplicate", amount) for amount in (2.0, None, 6.0, 6.0, 7.0)]]
     )
@@ -79,11 +97,15 @@ def test_the_latest_version_of_an_id_is_kept_and_every_other_row_is_explained(sp
 def test_calendar_columns_ignore_the_session_time_zone(spark):
     with settings(spark, {"spark.sql.session.timeZone": "Europe/London"}):
         skipped_hour = cleanse(raw_table(spark, raw("a", "2024-03-31T01:30:00.250Z")))
-        assert rows_of(skipped_hour, "txn_date", "time_of_day", "year_month") == [(date(2024, 3, 31), "01:30:00", "2024_03")]
+        assert rows_of(skipped_hour, "txn_date", "time_of_day", "year_month") == [
+            (date(2024, 3, 31), "01:30:00", "2024_03")
+        ]
 
 
 def test_rendered_rows_cleanse_back_to_themselves(spark):
-    rows = posted_table(spark, posted("a", "10:00:00"), posted("b", "23:59:59", country="ÎLE", txn_location="N/A", amount=None))
+    rows = posted_table(
+        spark, posted("a", "10:00:00"), posted("b", "23:59:59", country="ÎLE", txn_location="N/A", amount=None)
+    )
     assert rows_of(cleanse(render_as_feed(rows)), *schemas.RAW.names) == rows_of(rows, *schemas.RAW.names)
 
 
@@ -100,7 +122,9 @@ def test_every_transaction_without_an_id_gets_its_own_surrogate(spark, crowded_b
 def test_a_surrogate_depends_on_the_identity_alone(spark):
     identities = [{"merchant_name": None}, {"merchant_name": ""}, {"merchant_name": "null"}, {"amount": 0.0}]
     first = raw_table(spark, *[raw(None, **identity) for identity in identities])
-    again = raw_table(spark, raw(" ", amount=-0.0), *[raw("N/A", status="x", **identity) for identity in identities[::-1]])
+    again = raw_table(
+        spark, raw(" ", amount=-0.0), *[raw("N/A", status="x", **identity) for identity in identities[::-1]]
+    )
     surrogates = rows_of(assign_surrogate_ids(first), "surrogate_id")
     assert len(set(surrogates)) == 4
     assert rows_of(assign_surrogate_ids(again), "surrogate_id") == surrogates

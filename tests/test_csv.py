@@ -28,20 +28,28 @@ def note(number, month, text="x", amount=1.0):
 
 def csv_line(*first_fields, quoting=csv.QUOTE_MINIMAL, last="GBP"):
     line = io.StringIO()
-    csv.writer(line, lineterminator="", quoting=quoting).writerow([*first_fields, *["x"] * (14 - len(first_fields)), last])
+    csv.writer(line, lineterminator="", quoting=quoting).writerow(
+        [*first_fields, *["x"] * (14 - len(first_fields)), last]
+    )
     return line.getvalue()
 
 
 def test_every_short_awkward_text_survives_the_folders(spark, tmp_path):
     texts = ["".join(chars) for size in (1, 2, 3) for chars in product([*AWKWARD, "\n", "\r"], repeat=size)]
-    rows = table(spark, NOTES, [note(number, "2024_01", text) for number, text in enumerate([*texts, None, "N/A", "007"])])
+    rows = table(
+        spark, NOTES, [note(number, "2024_01", text) for number, text in enumerate([*texts, None, "N/A", "007"])]
+    )
     folders = CsvFolders(str(tmp_path), NOTES, "year_month")
     folders.write(rows)
     assert set(rows_of(folders.read(spark))) ^ set(rows_of(rows)) == set()
 
 
 @hypothesis_settings(max_examples=8, deadline=None, database=None, derandomize=True, phases=[Phase.generate])
-@given(strategies.lists(strategies.tuples(strategies.text(), strategies.floats(allow_nan=False, allow_infinity=False)), min_size=30))
+@given(
+    strategies.lists(
+        strategies.tuples(strategies.text(), strategies.floats(allow_nan=False, allow_infinity=False)), min_size=30
+    )
+)
 def test_any_text_and_number_survive_the_folders_but_empty_text_becomes_null(spark, tmp_path_factory, values):
     folders = CsvFolders(str(tmp_path_factory.mktemp("csv")), NOTES, "year_month")
     folders.write(table(spark, NOTES, [note(number, "2024_01", *value) for number, value in enumerate(values)]))
@@ -64,7 +72,9 @@ def test_a_month_is_replaced_alone_and_can_be_a_single_file(spark, tmp_path):
 
 def test_plainly_named_folders_with_iso_times_are_read(spark, tmp_path):
     (tmp_path / "2024_03").mkdir()
-    (tmp_path / "2024_03" / "a.csv").write_bytes(b"Number,Timestamp\r\n1,2024-03-05T10:00:00.250Z\r\n2,2024-03-05 10:00:00\r\n")
+    (tmp_path / "2024_03" / "a.csv").write_bytes(
+        b"Number,Timestamp\r\n1,2024-03-05T10:00:00.250Z\r\n2,2024-03-05 10:00:00\r\n"
+    )
     rows = CsvFolders(str(tmp_path), schema(number=LONG, time=TIME), "month").read(spark)
     assert rows_of(rows) == [(1, at("10:00:00.250"), "2024_03"), (2, at("10:00:00"), "2024_03")]
 
@@ -77,7 +87,9 @@ def test_a_missing_root_is_an_error(spark, tmp_path):
 @pytest.mark.parametrize("quoting", [csv.QUOTE_MINIMAL, csv.QUOTE_ALL])
 def test_every_short_awkward_field_is_parsed_as_written(spark, quoting):
     texts = ["".join(chars) for size in range(4) for chars in product(AWKWARD, repeat=size)]
-    lines = table(spark, LINES, [(str(number), csv_line(text, quoting=quoting, last=text)) for number, text in enumerate(texts)])
+    lines = table(
+        spark, LINES, [(str(number), csv_line(text, quoting=quoting, last=text)) for number, text in enumerate(texts)]
+    )
     expected = {(str(number), text or None, text or None) for number, text in enumerate(texts)}
     assert set(rows_of(parse_lines(lines), "file_path", "transaction_id", "currency")) ^ expected == set()
 

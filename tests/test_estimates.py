@@ -44,7 +44,9 @@ def test_active_accounts(spark, book):
 
 def test_active_accounts_beyond_what_a_sketch_can_list(spark):
     rows = spark.range(600_000).selectExpr(
-        "id % 200001 AS account_number", "make_timestamp_ntz(2024, id % 2 + 1, 1, 0, 0, 0) AS txn_time", "'uk' AS country"
+        "id % 200001 AS account_number",
+        "make_timestamp_ntz(2024, id % 2 + 1, 1, 0, 0, 0) AS txn_time",
+        "'uk' AS country",
     )
     exact = [("2024_01", "UK", 300_000, 200_001), ("2024_02", "UK", 300_000, 200_001), ("ALL", "UK", 600_000, 200_001)]
     assert_distinct_counts(active_accounts(rows), exact)
@@ -81,7 +83,8 @@ def test_heavy_hitters(spark, book):
     exact = connection.sql(
         """SELECT (kind, name), count(*)
            FROM (SELECT unnest(['account', 'merchant']) AS kind,
-                        unnest([account_number::VARCHAR, lower(trim(merchant_name, ' '))]) AS name FROM raw_transactions)
+                        unnest([account_number::VARCHAR, lower(trim(merchant_name, ' '))]) AS name
+                 FROM raw_transactions)
            WHERE name <> '' GROUP BY ALL"""
     )
     exact = dict(exact.fetchall())
@@ -109,7 +112,15 @@ def test_the_audit_sample_covers_every_stratum_evenly(spark, book):
         )
     )
     members = dict(members.fetchall())
-    sample = by_key(review_sample_stratified(spark, book), "transaction_id", "year_month", "fraud_type", "stratum_rows", "pick_no", "sample_weight")
+    sample = by_key(
+        review_sample_stratified(spark, book),
+        "transaction_id",
+        "year_month",
+        "fraud_type",
+        "stratum_rows",
+        "pick_no",
+        "sample_weight",
+    )
     picks = defaultdict(list)
     for transaction_id, (*stratum, pick_no, weight) in sample.items():
         assert tuple(stratum) == members[transaction_id][:3] and weight == stratum[2] / min(25, stratum[2])
@@ -158,9 +169,15 @@ def test_propagated_risk_solves_the_equations(spark, book):
 
 
 def test_risk_fades_along_a_chain_and_stays_out_of_islands_without_broadcasts(spark):
-    payments = [(account, f"shop {account + step}") for account in range(12) for step in (0, 1)] + [(50, "island")] * 300
-    rows = [posted(str(number), None, account_number=account, merchant_name=shop) for number, (account, shop) in enumerate(payments)]
-    reviews = table(spark, schemas.REVIEW, [("0", rows[0]["landed_at"].date(), True), ("9", rows[0]["landed_at"].date(), None)])
+    payments = [(account, f"shop {account + step}") for account in range(12) for step in (0, 1)]
+    payments += [(50, "island")] * 300
+    rows = [
+        posted(str(number), None, account_number=account, merchant_name=shop)
+        for number, (account, shop) in enumerate(payments)
+    ]
+    reviews = table(
+        spark, schemas.REVIEW, [("0", rows[0]["landed_at"].date(), True), ("9", rows[0]["landed_at"].date(), None)]
+    )
     with settings(spark, AS_IF_HUGE):
         scores = propagate_risk(posted_table(spark, *rows), reviews)
         assert by_key(scores, "account_number", "is_seed", "payment_count", "risk_score") == exact_risks(payments, {0})

@@ -81,7 +81,8 @@ def test_cleansing_reports_quarantines_exports_and_can_be_rerun(spark, layers):
     assert rows_of(layers.warehouse.table(stages.QUARANTINE).read(), "txn_time", "reason") == [("junk", "bad_time")]
 
     stages.build_silver(layers, raw_table(spark, FEED[0]))
-    assert rows_of(layers.silver.export.read(spark), "transaction_id") == rows_of(layers.silver.read(), "transaction_id") == [("a",)]
+    assert rows_of(layers.silver.read(), "transaction_id") == [("a",)]
+    assert rows_of(layers.silver.export.read(spark), "transaction_id") == [("a",)]
 
 
 def test_stages_accept_the_csv_folders_of_the_layer_before(spark, layers):
@@ -98,7 +99,8 @@ def test_one_month_is_labelled_without_touching_the_others(spark, layers, capsys
     folders = [layers.warehouse.path("tables", "curated"), layers.gold.export.root]
     before = [data_files(folder) for folder in folders]
     stages.relabel_months(layers, ["2024_03"])
-    assert [rewritten(files, data_files(folder)) for files, folder in zip(before, folders, strict=True)] == [["2024_03"]] * 2
+    for files, folder in zip(before, folders, strict=True):
+        assert rewritten(files, data_files(folder)) == ["2024_03"]
     assert "PartitionFilters: [isnotnull(year_month" in physical_plan(layers.silver.read(["2024_03"]), capsys)
 
     stages.relabel_months(layers, ["2031_01"])
@@ -132,7 +134,10 @@ def test_a_reset_also_clears_layers_that_an_earlier_process_wrote(spark, layers)
 def test_a_new_process_resumes_a_broken_chain(layers, feed_folder, stage, finished):
     with pytest.raises(StageFailed, match=stage):
         failing_after(stage)(layers, RAW.path(feed_folder)).run()
-    assert by_key(read_run_log(layers.warehouse), "stage", "status") == {**dict.fromkeys(finished, "finished"), stage: "failed"}
+    assert by_key(read_run_log(layers.warehouse), "stage", "status") == {
+        **dict.fromkeys(finished, "finished"),
+        stage: "failed",
+    }
 
     resumed = in_a_new_process(layers)
     report = Medallion(resumed, RAW.path(feed_folder)).run()
@@ -173,5 +178,7 @@ def test_journal_files_in_name_order_are_in_sequence_order(spark, crowded_book,
 def test_rows_of_one_instant_are_numbered_by_several_tasks(spark, tmp_path):
     rows = posted_table(spark, *[posted(f"{number:03d}", "10:00:00") for number in range(200, 0, -1)])
     journal = write_journal(rows, str(tmp_path / "journal"))
-    assert by_key(journal, "transaction_id", "month_sequence_no") == {f"{number:03d}": number for number in range(1, 201)}
+    assert by_key(journal, "transaction_id", "month_sequence_no") == {
+        f"{number:03d}": number for number in range(1, 201)
+    }
     assert len(data_files(tmp_path)["journal"]) > 1

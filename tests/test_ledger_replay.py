@@ -49,7 +49,9 @@ def test_a_long_month_equals_a_step_by_step_replay(spark, deposit_share):
     for number in range(20_000):
         cents, is_deposit = pick.randint(-100, 9000), pick.random() < deposit_share
         time = datetime(2024, 3, 1) + timedelta(minutes=number // 2)
-        rows.append(posted(f"{number:05d}", str(time), amount=cents / 100, txn_type="Deposit" if is_deposit else "Payment"))
+        rows.append(
+            posted(f"{number:05d}", str(time), amount=cents / 100, txn_type="Deposit" if is_deposit else "Payment")
+        )
         balance += cents if is_deposit else -cents * (cents <= balance)
         expected.append((f"{number:05d}", balance / 100))
     accounts = table(spark, schemas.ACCOUNT, [(1, 200.0, 1.0, None)])

@@ -21,7 +21,9 @@ LATER = "txn_time >= TIMESTAMP_NTZ '2024-10-01 00:00:00'"
 
 def area_under_roc(scores, reviews):
     judged = pd.DataFrame(
-        [(scores[key], verdict) for key, verdict in rows_of(verdicts(reviews)) if key in scores], columns=["score", "fraud"]
+        [
+            (scores[key], verdict) for key, verdict in rows_of(verdicts(reviews)) if key in scores
+        ], columns=["score", "fraud"]
     )
     frauds, cleared = judged.fraud.sum(), (~judged.fraud).sum()
     return (judged.score.rank()[judged.fraud].sum() - frauds * (frauds + 1) / 2) / (frauds * cleared)
@@ -48,7 +50,9 @@ def test_the_fraud_score_knows_neither_later_verdicts_nor_later_rows(spark, samp
 
     decline, retry = posted("decline", "2024-11-05 10:00:00", status="DECLINED"), posted("retry", "2024-11-05 10:00:01")
     plain = scores(transactions.union(posted_table(spark, decline)), reviews)
-    changed = scores(transactions.union(posted_table(spark, decline, retry)), with_later_verdicts_flipped(transactions, reviews))
+    changed = scores(
+        transactions.union(posted_table(spark, decline, retry)), with_later_verdicts_flipped(transactions, reviews)
+    )
     assert {key: changed[key] for key in plain} == pytest.approx(plain, abs=1e-9)
 
 
@@ -92,13 +96,18 @@ def test_segments_are_compact_and_settled(spark, sample_book):
 
 
 def test_stored_segments_place_accounts_as_the_fitted_ones_do_even_with_constant_features(spark, warehouse):
-    rows = [posted(f"{account} {number}", "10:00:00", account_number=account) for account in (4, 5, 6, 40) for number in range(account)]
+    rows = [
+        posted(f"{account} {number}", "10:00:00", account_number=account)
+        for account in (4, 5, 6, 40)
+        for number in range(account)
+    ]
     profiles = segments.behaviour_profiles(posted_table(spark, *rows, posted("odd", None, account_number=4)))
     axes = segments.fit_segments(profiles)
     segments.store_segments(warehouse, axes)
     placed = by_key(segments.with_segment(profiles, axes), "account_number", "segment")
     assert sorted(placed) == [5, 6, 40] and len(set(placed.values())) == 3
-    assert by_key(segments.with_segment(profiles, segments.load_segments(warehouse)), "account_number", "segment") == placed
+    reloaded = segments.load_segments(warehouse)
+    assert by_key(segments.with_segment(profiles, reloaded), "account_number", "segment") == placed
 
 
 def test_categories_are_right_on_later_rows_whatever_those_state(spark, sample_book):
@@ -114,7 +123,13 @@ def test_categories_are_right_on_later_rows_whatever_those_state(spark, sample_b
 
 
 def test_unseen_merchants_and_blank_rows_get_a_category(spark):
-    examples = [("Ann's Grill", "Food"), ("Bob's Grill", "Food"), ("Cy's Grill", "Food"), ("Ann's Garage", "Fuel"), ("Di's Garage", "Fuel")]
+    examples = [
+        ("Ann's Grill", "Food"),
+        ("Bob's Grill", "Food"),
+        ("Cy's Grill", "Food"),
+        ("Ann's Garage", "Fuel"),
+        ("Di's Garage", "Fuel"),
+    ]
     taught = [posted(name, "10:00:00", merchant_name=name, category=category) for name, category in examples]
     asked = [
         posted("unseen", "10:00:00", merchant_name="NEW GARAGE", category="Other"),
@@ -141,7 +156,9 @@ def test_the_volume_forecast_beats_repeating_last_week(spark, data_root, scale):
     rows = rows_of(queries.daily_volume_forecast(spark, str(data_root / scale)))
 
     days = [first_held_out + timedelta(offset) for offset in range(28)]
-    assert [row[:3] for row in rows] == sorted((day, channel, counts[day, channel]) for day in days for channel in channels)
+    assert [row[:3] for row in rows] == sorted(
+        (day, channel, counts[day, channel]) for day in days for channel in channels
+    )
     last_week = {day: first_held_out + timedelta(offset % 7 - 7) for offset, day in enumerate(days)}
     naive_error = sum(abs(actual - counts[last_week[day], channel]) for day, channel, actual, _ in rows)
     assert sum(abs(actual - forecast) for *_, actual, forecast in rows) < naive_error
@@ -149,7 +166,13 @@ def test_the_volume_forecast_beats_repeating_last_week(spark, data_root, scale):
 
 def test_held_out_rows_never_move_the_forecast_even_of_a_patchy_book(spark, crowded_book):
     transactions = POSTED.read(spark, crowded_book)
-    extra = posted_table(spark, *[posted(str(number), "2024-11-20 10:00:00", channel=channel) for number, channel in enumerate(["POS", "NEW"] * 50)])
+    extra = posted_table(
+        spark,
+        *[
+            posted(str(number), "2024-11-20 10:00:00", channel=channel)
+            for number, channel in enumerate(["POS", "NEW"] * 50)
+        ],
+    )
     forecast = rows_of(backtest_volumes(transactions).drop("actual_count"))
     assert forecast and all(0 <= row[2] < np.inf for row in forecast)
     with_extra = rows_of(backtest_volumes(transactions.union(extra)).drop("actual_count"))
@@ -169,7 +192,9 @@ def test_discovered_rules_run_as_written_and_hold_on_later_verdicts(spark, sampl
 
     for rule in rules:
         matched = missed.where(rule.rule_text)
-        counts = matched.selectExpr("count(*)", f"count_if(confirmed_fraud AND {LATER})", f"count_if(confirmed_fraud AND NOT {LATER})")
+        counts = matched.selectExpr(
+            "count(*)", f"count_if(confirmed_fraud AND {LATER})", f"count_if(confirmed_fraud AND NOT {LATER})"
+        )
         assert rows_of(counts) == [(rule.new_alerts, rule.test_frauds, rule.train_frauds)]
         missed = missed.where(f"({rule.rule_text}) IS NOT TRUE")
     assert sum(rule.test_recall for rule in rules) >= 0.4

@@ -67,7 +67,10 @@ CASES = {
         ("10:00:00", FRANCE | DECLINED, "international_decline", ""),
         ("10:10:00", FRANCE | DECLINED, "foreign_burst", ""),
     ],
-    "abroad after 30 minutes": [("10:00:00", {}, "", ""), ("10:30:00", FRANCE, "impossible_travel", "impossible_travel")],
+    "abroad after 30 minutes": [
+        ("10:00:00", {}, "", ""),
+        ("10:30:00", FRANCE, "impossible_travel", "impossible_travel"),
+    ],
     "abroad after a second more": [("10:00:00", {}, "", ""), ("10:30:01", FRANCE, "", "foreign_activity")],
     "retry after ten minutes": [("10:00:00", DECLINED, "", "back_to_back"), ("10:10:00", {}, "", "back_to_back")],
     "retry after a second more": [("10:00:00", DECLINED, "", ""), ("10:10:01", {}, "", "")],

@@ -52,7 +52,9 @@ def posted_inbox(tmp_path):
 
 
 @pytest.mark.parametrize("name", JOBS)
-def test_shuffled_rows_and_a_repeated_batch_in_a_new_process_change_no_result(spark, warehouse, crowded_book, tmp_path, name):
+def test_shuffled_rows_and_a_repeated_batch_in_a_new_process_change_no_result(
+    spark, warehouse, crowded_book, tmp_path, name
+):
     make_job, inputs = JOBS[name]
     inboxes = [Inbox(str(tmp_path / source.name), source.schema) for source in inputs]
 
@@ -71,7 +73,9 @@ def test_shuffled_rows_and_a_repeated_batch_in_a_new_process_change_no_result(sp
 
 def test_an_arriving_row_revises_the_label_of_an_earlier_one(spark, warehouse, posted_inbox):
     job = LabellingStream(Layers(warehouse))
-    posted_inbox.deliver(posted_table(spark, posted("decline", "10:00:00", status="DECLINED"), posted("other", "2024-01-05 10:00:00")))
+    posted_inbox.deliver(
+        posted_table(spark, posted("decline", "10:00:00", status="DECLINED"), posted("other", "2024-01-05 10:00:00"))
+    )
     running = job.start(posted_inbox, every="100 milliseconds")
     try:
         running.processAllAvailable()
@@ -81,16 +85,26 @@ def test_an_arriving_row_revises_the_label_of_an_earlier_one(spark, warehouse, p
         running.processAllAvailable()
     finally:
         running.stop()
-    assert by_key(job.read(), "transaction_id", "monitor_type") == {"decline": "back_to_back", "retry": "back_to_back", "other": ""}
+    assert by_key(job.read(), "transaction_id", "monitor_type") == {
+        "decline": "back_to_back",
+        "retry": "back_to_back",
+        "other": "",
+    }
     assert rewritten(before, data_files(warehouse.path("tables"))) == ["2024_03"]
 
 
-def test_a_late_row_joins_two_sessions_even_if_the_job_stops_halfway_through_it(spark, warehouse, posted_inbox, monkeypatch):
+def test_a_late_row_joins_two_sessions_even_if_the_job_stops_halfway_through_it(
+    spark, warehouse, posted_inbox, monkeypatch
+):
     def stop(*_):
         raise OSError("stopped on purpose")
 
     job = ForeignSessions(warehouse)
-    posted_inbox.deliver(posted_table(spark, posted("a", "2024-03-31 23:30:00", country="usa"), posted("c", "2024-04-01 01:00:00", country="USA")))
+    posted_inbox.deliver(
+        posted_table(
+            spark, posted("a", "2024-03-31 23:30:00", country="usa"), posted("c", "2024-04-01 01:00:00", country="USA")
+        )
+    )
     job.catch_up(posted_inbox)
     assert job.read().count() == 2
 

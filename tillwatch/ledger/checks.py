@@ -36,7 +36,9 @@ def status_contradictions(transactions: DataFrame) -> DataFrame:
         transactions.where(is_type(*SPENDING_TYPES) & exceeds_funds.isNotNull())
         .withColumns({"status": F.upper("status"), "expected_status": expected})
         .where(~F.col("status").eqNullSafe(F.col("expected_status")))
-        .select("transaction_id", "account_number", "txn_type", "opening_balance", "amount", "status", "expected_status")
+        .select(
+            "transaction_id", "account_number", "txn_type", "opening_balance", "amount", "status", "expected_status"
+        )
     )
 
 

@@ -26,10 +26,10 @@ def anomaly_scores(transactions: DataFrame) -> DataFrame:
     kind = F.coalesce(F.array_position(F.lit(list(KINDS)), F.col("txn_type")), F.lit(0))
     traits = _traits()
     # A cell is one level of one trait for one kind; each run of LEVELS cells is one histogram.
-    cells = [((kind * len(traits) + number) * LEVELS + level).cast("int") for number, level in enumerate(traits.values())]
+    cells = [(kind * len(traits) + number) * LEVELS + level for number, level in enumerate(traits.values())]
     described = checkpoint(
         with_context(transactions, scope=Scope.HISTORY).select(
-            "transaction_id", "account_number", "txn_time", F.array(*cells).alias("cells")
+            "transaction_id", "account_number", "txn_time", F.array(*cells).cast("array<int>").alias("cells")
         )
     )
 

@@ -48,9 +48,10 @@ def score_transactions(
 ) -> DataFrame:
     """``fraud_score``, from 0 to 1, of every transaction ``since`` a date."""
     context_start = start_of(since) - F.make_dt_interval(secs=F.lit(DEFAULT_THRESHOLDS.seconds_back))
-    later = _with_features(transactions.where(F.col("txn_time") >= context_start)).where(F.col("txn_time") >= start_of(since))
+    time, signals = F.col("txn_time"), F.col("signals")
+    later = _with_features(transactions.where(time >= context_start)).where(time >= start_of(since))
     # Written out as an expression, the model runs inside generated code and needs no vector per row.
-    terms = [F.col("signals")[number].cast("double") * float(weight) for number, weight in enumerate(model.coefficients)]
+    terms = [signals[number].cast("double") * float(weight) for number, weight in enumerate(model.coefficients)]
     score = 1 / (1 + F.exp(-sum(terms, F.lit(model.intercept))))
     return later.select("transaction_id", "account_number", "txn_time", score.alias("fraud_score"))
 

@@ -34,7 +34,9 @@ def discover_rules(
     """
     patterns = checkpoint(_missed_patterns(transactions, reviews, cutoff))
     candidates = [
-        sum(1 << bit for bit in bits) for size in range(1, max_conditions + 1) for bits in combinations(range(len(SIGNALS)), size)
+        sum(1 << bit for bit in bits) for size in range(1, max_conditions + 1) for bits in combinations(
+            range(len(SIGNALS)), size
+        )
     ]
     rules: list[int] = []
     while len(rules) < max_rules:

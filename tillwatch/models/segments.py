@@ -85,4 +85,5 @@ def store_segments(warehouse: Warehouse, axes: list[Axis]) -> None:
 
 def load_segments(warehouse: Warehouse) -> list[Axis]:
     """The stored segmentation, one row per feature."""
-    return [Axis(row.feature, row.mean, row.spread, tuple(row.centres)) for row in warehouse.table(SEGMENT_MODEL).read().collect()]
+    stored = warehouse.table(SEGMENT_MODEL).read().collect()
+    return [Axis(row.feature, row.mean, row.spread, tuple(row.centres)) for row in stored]

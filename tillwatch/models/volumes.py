@@ -28,7 +28,8 @@ def backtest_volumes(transactions: DataFrame, horizon_days: int = 28) -> DataFra
         .groupBy(date_of("txn_time").alias("txn_date"), upper_or_missing("channel").alias("channel"))
         .agg(F.count("*").alias("actual_count"))
     )
-    first_date, last_date = (F.lit(bound).cast("date") for bound in daily.agg(F.min("txn_date"), F.max("txn_date")).first())
+    bounds = daily.agg(F.min("txn_date"), F.max("txn_date")).first()
+    first_date, last_date = (F.lit(bound).cast("date") for bound in bounds)
     # Day 0 is the last date to learn from.
     day = F.datediff("txn_date", last_date) + horizon_days
     calendar = (
@@ -41,8 +42,8 @@ def backtest_volumes(transactions: DataFrame, horizon_days: int = 28) -> DataFra
         .withColumns({"day": day, "weekday": F.weekday("txn_date")})
     )
     fitted = _with_trend(_with_weekday_factor(calendar))
-    forecast = F.greatest(F.col("factor") * F.col("trend"), F.lit(0.0))
-    return fitted.where(F.col("day") > 0).select("txn_date", "channel", "actual_count", forecast.alias("forecast_count"))
+    forecast = F.greatest(F.col("factor") * F.col("trend"), F.lit(0.0)).alias("forecast_count")
+    return fitted.where(F.col("day") > 0).select("txn_date", "channel", "actual_count", forecast)
 
 
 def _known(value: Column) -> Column:

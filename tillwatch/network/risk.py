@@ -49,14 +49,16 @@ def propagate_risk(
     try:
         for _ in range(MAX_PASSES):
             scores = account_scores(arranged, merchants).select("account_number", "risk_score")
-            updates = by_account.join(arranged, scores, "inner").groupBy("merchant_key")
-            updated = checkpoint(updates.agg(_mean(F.col("risk_score")).alias("update")).join(merchants, "merchant_key"))
+            scored_links = by_account.join(arranged, scores, "inner")
+            updates = scored_links.groupBy("merchant_key").agg(_mean(F.col("risk_score")).alias("update"))
+            updated = checkpoint(updates.join(merchants, "merchant_key"))
 
             change = F.col("update") - F.col("risk")
             largest_change, lowest_risk = updated.agg(F.max(F.abs(change)), F.min("update")).fillna(0.0).first()
             error, lowest_score = SPREAD * largest_change, SPREAD * (lowest_risk - largest_change)
             if error <= max(absolute_error, relative_error * lowest_score):
-                return account_scores(links, updated.withColumn("risk", F.least(F.greatest("update", F.lit(0)), F.lit(1))))
+                within_range = F.least(F.greatest("update", F.lit(0)), F.lit(1))
+                return account_scores(links, updated.withColumn("risk", within_range))
 
             move = STEP * change + MOMENTUM * F.col("last_move")
             merchants = updated.select("merchant_key", (F.col("risk") + move).alias("risk"), move.alias("last_move"))

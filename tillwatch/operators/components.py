@@ -23,11 +23,12 @@ BATCHES_PER_CHUNK = 100
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
-    """For each ``node`` of the edges ``a``-``b``: its ``component``, named by its least node, and that one's ``size``."""
+    """Each ``node`` of the edges ``a``-``b`` with its ``component``, named by its least node, and that ``size``."""
     *earlier_moves, labels = _contract(edges)
     for moves in reversed(earlier_moves):
         onward = labels.select(F.col("node").alias("target"), F.col("target").alias("onward"))
-        labels = checkpoint(lookup(moves, onward, ["target"]).select("node", F.coalesce("onward", "target").alias("target")))
+        final_target = F.coalesce("onward", "target").alias("target")
+        labels = checkpoint(lookup(moves, onward, ["target"]).select("node", final_target))
     components = labels.groupBy("target").agg(F.min("node").alias("component"), F.count("*").alias("size"))
     return lookup(labels, components, ["target"], "inner").drop("target")
 

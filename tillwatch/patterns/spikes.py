@@ -24,10 +24,11 @@ def amount_spikes(
         return cents(amount) * F.col("baseline_count") > factor * F.col("baseline_cents")
 
     days_before = Window.partitionBy("account_number").orderBy("day").rangeBetween(-baseline_days, -1)
+    baseline = {"baseline_count": F.sum("rows").over(days_before), "baseline_cents": F.sum("cents").over(days_before)}
     spike_days = (
         spending.groupBy("account_number", "day")
         .agg(F.count("*").alias("rows"), F.sum(cents("amount")).alias("cents"), F.max("amount").alias("largest"))
-        .withColumns({"baseline_count": F.sum("rows").over(days_before), "baseline_cents": F.sum("cents").over(days_before)})
+        .withColumns(baseline)
         .where((F.col("baseline_count") >= min_baseline_rows) & is_spike("largest"))
     )
     mean = from_cents(F.col("baseline_cents") / F.col("baseline_count"))

@@ -21,4 +21,5 @@ def reset_with_report(warehouse: Warehouse) -> DataFrame:
 
     warehouse.reset()
     remaining = warehouse.list_tables()
-    return literal_table(spark, [(name, row_counts.get(name, 0), name not in remaining) for name in names], RESET_REPORT)
+    report = [(name, row_counts.get(name, 0), name not in remaining) for name in names]
+    return literal_table(spark, report, RESET_REPORT)

@@ -12,9 +12,11 @@ WITH tidied AS (
            upper(COLUMNS('status|transaction_mode|channel|country|currency')),
            if(COLUMNS('txn_type|merchant_name|txn_location') = 'N/A', 'N/A',
               array_to_string([upper(word[1]) || word[2:]
-                               FOR word IN string_split(lower(COLUMNS('txn_type|merchant_name|txn_location')), ' ')], ' ')),
+                               FOR word IN string_split(lower(COLUMNS('txn_type|merchant_name|txn_location')), ' ')],
+                              ' ')),
            coalesce([known FOR known IN ['Groceries', 'Food', 'Travel', 'Fuel', 'Pharmacy', 'Digital', 'Entertainment',
-                                         'Shopping', 'Electronics', 'Clothing', 'Salary', 'Bills', 'Cash Withdrawal', 'N/A']
+                                         'Shopping', 'Electronics', 'Clothing', 'Salary', 'Bills',
+                                         'Cash Withdrawal', 'N/A']
                      IF upper(known) = upper(category)][1], 'Other') AS category
     FROM tidied
 )

@@ -15,7 +15,10 @@ def with_derived_currency(transactions: DataFrame, currencies: DataFrame) -> Dat
     listed = currencies.groupBy(match_key("country").alias("_country")).agg(
         F.min(F.upper(F.trim("currency"))).alias("_listed")
     )
-    derived = {"derived_currency": F.coalesce("_listed", F.lit(DEFAULT_CURRENCY)), "is_listed": F.col("_listed").isNotNull()}
+    derived = {
+        "derived_currency": F.coalesce("_listed", F.lit(DEFAULT_CURRENCY)),
+        "is_listed": F.col("_listed").isNotNull(),
+    }
     keyed = transactions.withColumn("_country", match_key("country"))
     return lookup(keyed, listed, ["_country"]).withColumns(derived).drop("_country", "_listed")
 
@@ -25,5 +28,6 @@ def currency_mismatches(transactions: DataFrame, currencies: DataFrame) -> DataF
     return (
         with_derived_currency(transactions, currencies)
         .where(~F.upper(F.trim("currency")).eqNullSafe(F.col("derived_currency")))
-        .select("transaction_id", "country", F.col("currency").alias("stated_currency"), "derived_currency", "is_listed")
+        .withColumnRenamed("currency", "stated_currency")
+        .select("transaction_id", "country", "stated_currency", "derived_currency", "is_listed")
     )

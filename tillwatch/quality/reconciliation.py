@@ -32,13 +32,13 @@ def reconcile_layers(raw: DataFrame, rejected: DataFrame, silver: DataFrame, gol
     def of_kind(kind: str) -> Column:
         return F.col("kind") == kind
 
+    kinds = ("raw", BAD_TIME, DUPLICATE, "silver", "gold")
+    counts = [F.count_if(of_kind(kind)).alias(f"{kind}_rows") for kind in kinds]
+    amounts = [money_sum("amount", of_kind(kind)).alias(f"{kind}_amount") for kind in ("raw", "gold")]
     report = checkpoint(
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
         .groupBy("year_month")
-        .agg(
-            *[F.count_if(of_kind(kind)).alias(f"{kind}_rows") for kind in ("raw", BAD_TIME, DUPLICATE, "silver", "gold")],
-            *[money_sum("amount", of_kind(kind)).alias(f"{kind}_amount") for kind in ("raw", "gold")],
-        )
+        .agg(*counts, *amounts)
     )
     _require_balance(report)
     return report

@@ -4,7 +4,8 @@ FROM (
            count(DISTINCT row(*COLUMNS(* EXCLUDE (transaction_id, landed_at)))) AS version_count
     FROM raw_transactions GROUP BY key_value
     UNION ALL
-    SELECT 'account_intake', account_number::VARCHAR, count(*), count(DISTINCT row(current_balance, usage_weight, home_city))
+    SELECT 'account_intake', account_number::VARCHAR, count(*),
+           count(DISTINCT row(current_balance, usage_weight, home_city))
     FROM account_intake GROUP BY account_number
 )
 WHERE key_value IS NOT NULL AND row_count > 1

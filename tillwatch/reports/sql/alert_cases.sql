@@ -9,7 +9,8 @@ WITH alerts AS (
 SELECT first(transaction_id ORDER BY txn_time, transaction_id) AS case_id, account_number,
        min(txn_time) AS first_time, max(txn_time) AS last_time, count(*) AS alert_count,
        count(*) FILTER (is_fraud) AS fraud_count, coalesce(sum(amount), 0) AS amount_sum,
-       array_to_string([name FOR name IN list_sort(list_distinct(list(fraud_type) || list(monitor_type))) IF name <> ''],
+       array_to_string([name FOR name IN list_sort(list_distinct(list(fraud_type) || list(monitor_type)))
+                        IF name <> ''],
                        ',') AS alert_types
 FROM numbered
 GROUP BY account_number, case_no

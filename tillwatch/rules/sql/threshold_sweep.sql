@@ -9,7 +9,8 @@ WITH timed AS (
            CASE WHEN abroad THEN count(*) FILTER (abroad) OVER span END AS foreign_burst,
            CASE WHEN txn_type <> 'Deposit' AND count(*) OVER span <= 7 THEN count(*) OVER span END AS high_velocity
     FROM (SELECT *, unnest([5, 10, 45, 120]) AS span_minutes FROM timed)
-    WINDOW span AS (PARTITION BY account_number, year_month, span_minutes ORDER BY sec RANGE span_minutes * 60 PRECEDING)
+    WINDOW span AS (PARTITION BY account_number, year_month, span_minutes
+                    ORDER BY sec RANGE span_minutes * 60 PRECEDING)
 ), reached AS (
     FROM counted UNPIVOT (reached FOR rule_name IN (repeated_declines, foreign_burst, high_velocity))
 ), settings AS (

@@ -1,6 +1,6 @@
 """Numbers of distinct accounts from HyperLogLog sketches."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
@@ -24,7 +24,7 @@ def active_accounts(transactions: DataFrame) -> DataFrame:
         .agg(F.count("*").alias("rows"), F.hll_sketch_agg("account_number", SKETCH_BITS).alias("accounts"))
         .withColumn("year_month", F.explode(F.array("month", F.lit(ALL))))
         .groupBy("year_month", "country")
-        .agg(F.sum("rows").alias("txn_count"), F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias("approx_accounts"))
+        .agg(F.sum("rows").alias("txn_count"), _merged_estimate().alias("approx_accounts"))
     )
 
 
@@ -44,9 +44,13 @@ def rolling_declined_accounts(daily: DataFrame, days: int = 30) -> DataFrame:
         .groupBy(F.date_add("txn_date", F.col("age")).alias("txn_date"))
         .agg(
             F.sum("declines").alias(f"declines_{days}d"),
-            F.hll_sketch_estimate(F.hll_union_agg("accounts")).alias(f"approx_accounts_{days}d"),
+            _merged_estimate().alias(f"approx_accounts_{days}d"),
             (F.min("age") == 0).alias("is_summarised"),
         )
         .where("is_summarised")
         .drop("is_summarised")
     )
+
+
+def _merged_estimate() -> Column:
+    return F.hll_sketch_estimate(F.hll_union_agg("accounts"))

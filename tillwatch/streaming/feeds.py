@@ -19,7 +19,13 @@ class InstantAlerts(AppendJob):
 
     name = "instant_alerts"
     columns = schema(
-        transaction_id=TEXT, rule_name=TEXT, account_number=LONG, txn_time=TIME, amount=DOUBLE, is_known=BOOLEAN, home_city=TEXT
+        transaction_id=TEXT,
+        rule_name=TEXT,
+        account_number=LONG,
+        txn_time=TIME,
+        amount=DOUBLE,
+        is_known=BOOLEAN,
+        home_city=TEXT,
     )
 
     def __init__(self, warehouse: Warehouse, accounts: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS):

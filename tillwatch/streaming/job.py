@@ -40,8 +40,8 @@ class Inbox:
     def stream(self, spark: SparkSession) -> DataFrame:
         """The delivered rows as a stream."""
         # By default Spark skips a file that is a week older than the newest, as one copied in late can be.
-        reader = spark.readStream.schema(self.schema).options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
-        return reader.parquet(self.folder)
+        reader = spark.readStream.options(maxFilesPerTrigger=self.files_per_batch, maxFileAge="36500d")
+        return reader.schema(self.schema).parquet(self.folder)
 
 
 class StreamJob(ABC):
@@ -115,7 +115,9 @@ def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
 def _local_state_layout(spark: SparkSession) -> dict[str, str]:
     """Every state partition is committed in every batch, so one machine gains nothing from more than it has cores."""
     context = spark.sparkContext
-    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)} if context.master.startswith("local") else {}
+    if not context.master.startswith("local"):
+        return {}
+    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
 
 
 @contextmanager

@@ -16,7 +16,7 @@ from tillwatch.streaming.job import StreamJob, batch_table, in_batch
 
 
 class CleansingStream(StreamJob):
-    """Cleanses raw rows into the cleansed layer. A resent id replaces the stored row only if it is the later version."""
+    """Cleanses raw rows into the cleansed layer. A resent id replaces the stored row only with a later version."""
 
     name = "cleansing"
 

@@ -28,14 +28,26 @@ DECLINE_WINDOWS = TableSpec(
 LATEST_BALANCES = TableSpec(
     "latest_balances",
     schema(
-        account_number=LONG, last_id=TEXT, last_time=TIME, balance=DOUBLE, last_country=TEXT, txn_count=LONG, bucket=TEXT
+        account_number=LONG,
+        last_id=TEXT,
+        last_time=TIME,
+        balance=DOUBLE,
+        last_country=TEXT,
+        txn_count=LONG,
+        bucket=TEXT,
     ),
     partition_by="bucket",
 )
 DAILY_TOTALS = TableSpec(
     "daily_totals",
     schema(
-        txn_date=DATE, on_time_rows=LONG, on_time_amount=DOUBLE, late_rows=LONG, late_amount=DOUBLE, batch_id=LONG, year=TEXT
+        txn_date=DATE,
+        on_time_rows=LONG,
+        on_time_amount=DOUBLE,
+        late_rows=LONG,
+        late_amount=DOUBLE,
+        batch_id=LONG,
+        year=TEXT,
     ),
     partition_by="year",
 )
@@ -91,10 +103,11 @@ class LatestBalances(StreamJob):
 
     def transform(self, transactions: DataFrame) -> DataFrame:
         """The current state of the accounts that a batch touches."""
+        latest = F.max(F.struct(*HISTORY_ORDER, "closing_balance", "country"))
         return (
             transactions.where(has_account_and_time() & F.col("closing_balance").isNotNull())
             .groupBy("account_number")
-            .agg(F.max(F.struct(*HISTORY_ORDER, "closing_balance", "country")).alias("last"), F.count("*").alias("txn_count"))
+            .agg(latest.alias("last"), F.count("*").alias("txn_count"))
             .select(
                 "account_number",
                 F.col("last.transaction_id").alias("last_id"),
@@ -144,7 +157,8 @@ class LateRowSplit(StreamJob):
         )
         late_months = distinct_values(days.where(F.col("late_rows") > 0), year_month("txn_date"))
         if late_months:
-            self.late_rows.append(batch.where(late).join(self.late_rows.read(late_months), "transaction_id", "left_anti"))
+            stored = self.late_rows.read(late_months)
+            self.late_rows.append(batch.where(late).join(stored, "transaction_id", "left_anti"))
         self._add_to_totals(days, batch_id)
 
     def read(self) -> DataFrame:
