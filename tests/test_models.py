@@ -20,11 +20,8 @@ LATER = "txn_time >= TIMESTAMP_NTZ '2024-10-01 00:00:00'"
 
 
 def area_under_roc(scores, reviews):
-    judged = pd.DataFrame(
-        [
-            (scores[key], verdict) for key, verdict in rows_of(verdicts(reviews)) if key in scores
-        ], columns=["score", "fraud"]
-    )
+    pairs = [(scores[key], verdict) for key, verdict in rows_of(verdicts(reviews)) if key in scores]
+    judged = pd.DataFrame(pairs, columns=["score", "fraud"])
     frauds, cleared = judged.fraud.sum(), (~judged.fraud).sum()
     return (judged.score.rank()[judged.fraud].sum() - frauds * (frauds + 1) / 2) / (frauds * cleared)
 
