@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from tillwatch.accounts.master import ATTRIBUTES
 from tillwatch.functions.columns import holds
-from tillwatch.operators.joins import is_small, lookup
+from tillwatch.operators.joins import lookup
+from tillwatch.operators.line_up import line_up
 
 
 def with_account(transactions: DataFrame, accounts: DataFrame, attributes: tuple[str, ...] = ATTRIBUTES) -> DataFrame:
@@ -20,20 +21,15 @@ def backfill_home_cities(accounts: DataFrame, transactions: DataFrame, cities: D
 
     The stand-in follows from a hash of the account number, so it is the same on every run.
     """
-    if not is_small(cities):
-        raise ValueError("The list of home cities is too large to send to every task.")
-    city_list = cities.agg(F.sort_array(F.collect_set("city"))).scalar()
-    stand_in = F.get("_cities", F.pmod(F.xxhash64("account_number"), F.nullifzero(F.size("_cities"))).cast("int"))
+    numbered, city_count = line_up(cities, "city", F.lit(1))
+    city_no = F.try_mod(F.shiftrightunsigned(F.xxhash64("account_number"), 1), F.lit(city_count))
 
     in_master = accounts.select("account_number", F.col("home_city").alias("known_city"))
     transacting = transactions.select("account_number").dropna().distinct()
-    return (
-        in_master.join(transacting, "account_number", "full")
-        .withColumn("_cities", city_list)
-        .select(
-            "account_number",
-            "known_city",
-            F.col("known_city").isNull().alias("is_backfilled"),
-            F.coalesce("known_city", stand_in).alias("home_city"),
-        )
+    everyone = in_master.join(transacting, "account_number", "full").withColumn("city_no", city_no)
+    return lookup(everyone, numbered.select(F.col("start").alias("city_no"), "city"), ["city_no"]).select(
+        "account_number",
+        "known_city",
+        F.col("known_city").isNull().alias("is_backfilled"),
+        F.coalesce("known_city", "city").alias("home_city"),
     )

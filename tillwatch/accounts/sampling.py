@@ -1,17 +1,14 @@
 """Drawing accounts at random, with replacement, in proportion to their usage weight."""
 
-from itertools import accumulate
-
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.accounts.master import usage_weight
+from tillwatch.operators.line_up import line_up
 from tillwatch.operators.literals import literal_table
 from tillwatch.schemas import LONG, schema
 from tillwatch.session import shuffle_partitions
 
-# Accounts are lined up group by group. The number is fixed, so that draws are the same on every cluster.
-ACCOUNT_GROUPS = 8192
 LINE_BITS = 62
 
 
@@ -31,8 +28,9 @@ def draw_accounts(accounts: DataFrame, draws: int, seed: int) -> DataFrame:
     def block_of(point: Column) -> Column:
         return F.call_function("div", point, F.lit(block_length))
 
-    blocks_covered = F.sequence(block_of(F.col("point")), block_of(F.col("point") + F.col("length") - 1))
-    starts = stretches.select("account_number", "point", F.explode(blocks_covered).alias("block"))
+    start = F.col("start")
+    blocks_covered = F.sequence(block_of(start), block_of(start + F.col("length") - 1))
+    starts = stretches.select("account_number", start.alias("point"), F.explode(blocks_covered).alias("block"))
 
     uniform = F.shiftrightunsigned(F.xxhash64(F.lit(seed), "id"), 11) / float(2**53)
     point = F.least(F.floor(uniform * line_length), F.lit(line_length - 1))
@@ -48,26 +46,10 @@ def draw_accounts(accounts: DataFrame, draws: int, seed: int) -> DataFrame:
 
 
 def _stretches(accounts: DataFrame) -> tuple[DataFrame, int]:
-    """Each account's starting ``point`` and ``length``, and the length of the whole line.
-
-    Lengths are whole numbers, whose running totals do not depend on the order of addition.
-    """
+    """The accounts lined up, with their weights scaled to the largest whole numbers whose sum cannot overflow."""
     weight = usage_weight(accounts)
-    count, heaviest = accounts.where(weight > 0).agg(F.count("*"), F.max(weight)).first()
+    weighted = accounts.where(weight > 0)
+    count, heaviest = weighted.agg(F.count("*"), F.max(weight)).first()
     if count == 0:
         raise ValueError("There is no account with a positive weight to draw from.")
-    sized = accounts.where(weight > 0).select(
-        "account_number",
-        (F.floor(weight / heaviest * 2 ** (LINE_BITS - count.bit_length())) + 1).alias("length"),
-        F.pmod(F.xxhash64("account_number"), ACCOUNT_GROUPS).alias("group"),
-    )
-
-    groups, lengths = zip(*sorted(sized.groupBy("group").agg(F.sum("length")).collect()), strict=True)
-    *group_starts, line_length = accumulate(lengths, initial=0)
-    offsets = literal_table(
-        accounts.sparkSession, zip(groups, group_starts, strict=True), schema(group=LONG, group_start=LONG)
-    )
-
-    in_group = Window.partitionBy("group").orderBy("account_number").rowsBetween(Window.unboundedPreceding, 0)
-    start = F.col("group_start") + F.sum("length").over(in_group) - F.col("length")
-    return sized.join(F.broadcast(offsets), "group").withColumn("point", start), line_length
+    return line_up(weighted, "account_number", F.floor(weight / heaviest * 2 ** (LINE_BITS - count.bit_length())) + 1)

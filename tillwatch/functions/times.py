@@ -38,6 +38,11 @@ def time_of_day(time: ColumnOrName) -> Column:
     return F.substring_index(feed_time_text(time), " ", -1)
 
 
+def month_start(time: ColumnOrName) -> Column:
+    """The first date of the month."""
+    return F.trunc(date_of(time), "month")
+
+
 def year_month(time: ColumnOrName) -> Column:
     """The month key by which every layer is stored, such as ``2024_03``."""
     return F.date_format(date_of(time), MONTH_FORMAT)

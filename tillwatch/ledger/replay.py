@@ -25,7 +25,8 @@ from tillwatch.operators.joins import lookup, plan_lookup
 from tillwatch.operators.time_slices import SLICE, into_slices
 from tillwatch.session import checkpoint
 
-BUSY_MONTH_ROWS = 500_000
+# One task replays this many rows in a few seconds, which is about what splitting them would cost.
+BUSY_MONTH_ROWS = 2_000_000
 SAMPLED_ROWS_PER_BUSY_MONTH = 500
 BLOCK_ROWS = 256
 

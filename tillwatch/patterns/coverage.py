@@ -15,7 +15,7 @@ from tillwatch.operators.bursts import in_bursts
 from tillwatch.patterns.card_testing import card_testing_bursts
 from tillwatch.patterns.retries import decline_retry_pairs
 from tillwatch.patterns.travel import travel_legs
-from tillwatch.rules.rulebook import counting_rules, instant_rules
+from tillwatch.rules.rulebook import counting_rules, instant_rules, with_facts
 
 # The least payment that stands out in the dead of night.
 NIGHT_PAYMENT_AMOUNT = 200.0
@@ -23,7 +23,7 @@ NIGHT_PAYMENT_AMOUNT = 200.0
 
 def pattern_members(transactions: DataFrame) -> DataFrame:
     """``transaction_id`` of every row of a pattern, with the ``rule_name`` of the rule that is aimed at it."""
-    placed = transactions.where(has_account_and_time())
+    placed = with_facts(transactions.where(has_account_and_time()))
     payments, amount = placed.where(is_type(PAYMENT)), F.col("amount")
 
     def whole_bursts(rule_name: str) -> DataFrame:

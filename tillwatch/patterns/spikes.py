@@ -6,6 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import cents, from_cents
 from tillwatch.functions.times import DAY, period_number
 from tillwatch.functions.transactions import SPENDING_TYPES, has_account_and_time, is_type
+from tillwatch.operators.joins import lookup
+from tillwatch.session import checkpoint
 
 
 def amount_spikes(
@@ -25,15 +27,16 @@ def amount_spikes(
 
     days_before = Window.partitionBy("account_number").orderBy("day").rangeBetween(-baseline_days, -1)
     baseline = {"baseline_count": F.sum("rows").over(days_before), "baseline_cents": F.sum("cents").over(days_before)}
-    spike_days = (
+    spike_days = checkpoint(
         spending.groupBy("account_number", "day")
         .agg(F.count("*").alias("rows"), F.sum(cents("amount")).alias("cents"), F.max("amount").alias("largest"))
         .withColumns(baseline)
         .where((F.col("baseline_count") >= min_baseline_rows) & is_spike("largest"))
+        .select("account_number", "day", *baseline)
     )
     mean = from_cents(F.col("baseline_cents") / F.col("baseline_count"))
     return (
-        spending.join(spike_days, ["account_number", "day"])
+        lookup(spending, spike_days, ["account_number", "day"], "inner")
         .where(is_spike("amount"))
         .select(
             "transaction_id",

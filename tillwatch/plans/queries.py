@@ -14,7 +14,7 @@ from tillwatch.functions.transactions import has_time
 from tillwatch.plans import reload, stages
 from tillwatch.plans.amendments import PostedBook
 from tillwatch.plans.journal import write_journal
-from tillwatch.plans.layers import GOLD_LAYER, RAW_LAYER, Layers, csv_folders
+from tillwatch.plans.layers import GOLD_LAYER, RAW_LAYER, SILVER_LAYER, Layers, csv_folders
 from tillwatch.plans.medallion import Medallion
 from tillwatch.rules.labels import LABEL_SUMMARY, curate
 from tillwatch.schemas import TIME
@@ -45,10 +45,14 @@ def captured_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.ingest_csv(Warehouse.scratch(spark, "ingest"), lines_from_table(CSV_LINES.read(spark, data_dir)))
 
 
-def silver_cleanse(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Cleanse the raw feed into one typed, standardised row per id, stored and exported by month."""
+def silver_cleanse(spark: SparkSession, data_dir: str, csv_root: str | None = None) -> DataFrame:
+    """Cleanse the raw feed into one typed, standardised row per id, stored and exported by month.
+
+    With ``csv_root``, the raw rows come from the monthly CSV folders there instead of the table.
+    """
+    raw = csv_folders(RAW_LAYER, csv_root).read(spark) if csv_root else RAW.read(spark, data_dir)
     layers = Layers.exported(Warehouse.scratch(spark, "silver"))
-    stages.build_silver(layers, RAW.read(spark, data_dir))
+    stages.build_silver(layers, raw)
     return layers.silver.read()
 
 
@@ -57,10 +61,14 @@ def silver_rejects(spark: SparkSession, data_dir: str) -> DataFrame:
     return explain_rejects(stages.store_rejects(Warehouse.scratch(spark, "rejects"), RAW.read(spark, data_dir)))
 
 
-def gold_curate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Give each posted transaction its fraud and monitoring labels, stored and exported by month."""
+def gold_curate(spark: SparkSession, data_dir: str, csv_root: str | None = None) -> DataFrame:
+    """Give each posted transaction its fraud and monitoring labels, stored and exported by month.
+
+    With ``csv_root``, the cleansed rows come from the monthly CSV folders there instead of the table.
+    """
+    cleansed = csv_folders(SILVER_LAYER, csv_root).read(spark) if csv_root else POSTED.read(spark, data_dir)
     layers = Layers.exported(Warehouse.scratch(spark, "gold"))
-    stages.build_gold(layers, POSTED.read(spark, data_dir))
+    stages.build_gold(layers, cleansed)
     return layers.gold.read()
 
 

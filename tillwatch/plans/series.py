@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from tillwatch.operators.joins import plan_lookup
 from tillwatch.plans.layers import Layer
-from tillwatch.rules.context import Scope
 from tillwatch.session import checkpoint
 from tillwatch.sources.merge import Change, distinct_values
 
+SERIES = ("account_number", "year_month")
+
 
 class TouchedSeries:
     """The series of the curated layer ``gold`` in which any of the ``changed`` rows lies."""
@@ -42,11 +43,10 @@ class TouchedSeries:
 
 def entered_or_left(change: Change) -> DataFrame:
     """The account and month of every row that ``change`` adds or removes."""
-    series = Scope.MONTH.value
     removed = change.applied.where(F.col("stored").isNotNull()).select("stored.*")
-    return change.applied.select(*series).union(removed.select(*series))
+    return change.applied.select(*SERIES).union(removed.select(*SERIES))
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
     # Inside a struct null equals null, so the rows without an account match as the one series they are.
-    return rows.withColumn("_series", F.struct(*Scope.MONTH.value))
+    return rows.withColumn("_series", F.struct(*SERIES))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import date_of, year_month
+from tillwatch.functions.times import month_start, year_month
 from tillwatch.functions.transactions import has_time
 from tillwatch.session import checkpoint
 
@@ -12,7 +12,7 @@ def month_coverage(transactions: DataFrame) -> DataFrame:
     """Every month of the years that the book spans, with its rows and its days with and without any."""
     detected = checkpoint(
         transactions.where(has_time())
-        .groupBy(F.trunc(date_of("txn_time"), "month").alias("first_date"))
+        .groupBy(month_start("txn_time").alias("first_date"))
         .agg(
             F.count("*").alias("row_count"),
             # One bit per day of the month counts distinct days without a second shuffle.

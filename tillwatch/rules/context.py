@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame, WindowSpec
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import one_if
-from tillwatch.functions.times import MINUTE, epoch_second, year_month
+from tillwatch.functions.times import MINUTE, epoch_second, month_start, year_month
 from tillwatch.functions.transactions import has_time
 from tillwatch.operators.time_slices import (
     SECOND,
@@ -20,42 +20,49 @@ from tillwatch.operators.time_slices import (
     with_nearby,
     with_neighbours,
 )
-from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds, counting_rules
+from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds, counting_rules, with_facts
 
 
 class Scope(Enum):
-    """The rows that the rules see together. Under ``MONTH`` a month can be labelled without the others."""
+    """The keys of the rows that the rules see together. Under ``MONTH`` a month can be labelled without the others."""
 
-    MONTH = ("account_number", "year_month")
+    MONTH = ("account_number", "month_start")
     HISTORY = ("account_number",)
 
 
+def in_series(transactions: DataFrame) -> DataFrame:
+    """The transactions that have a time, with the keys of every :class:`Scope`."""
+    return transactions.where(has_time()).withColumn("month_start", month_start("txn_time"))
+
+
 def with_context(
     transactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, scope: Scope = Scope.MONTH
 ) -> DataFrame:
     """Add all that the rules look at, in one shuffle and one sort, and put status and country in upper case.
 
-    The columns are ``prev_status``, ``prev_country``, ``prev_gap_seconds``, ``next_status``,
-    ``next_gap_seconds``, ``recent_declines``, ``recent_foreign`` and ``recent_txns``. A neighbour too distant
-    for any rule may show as null; :func:`neighbour_gaps` finds those too.
+    Besides ``year_month`` and a row's own facts, the columns are ``prev_declined``, ``prev_foreign``,
+    ``prev_gap_seconds``, ``next_completed``, ``next_gap_seconds``, ``recent_declines``, ``recent_foreign`` and
+    ``recent_txns``. A neighbour too distant for any rule may show as null; :func:`neighbour_gaps` finds those too.
     """
     tallies = {f"_{name}": rule for name, rule in counting_rules(thresholds).items()}
 
     def context(window: WindowSpec) -> dict[str, Column]:
         history = in_history_order(window)
         return {
-            "prev_status": F.lag("status").over(history),
-            "prev_country": F.lag("country").over(history),
+            "prev_declined": F.lag("is_declined").over(history),
+            "prev_foreign": F.lag("is_foreign").over(history),
             "prev_gap_seconds": F.col(SECOND) - F.lag(SECOND).over(history),
-            "next_status": F.lead("status").over(history),
+            "next_completed": F.lead("is_completed").over(history),
             "next_gap_seconds": F.lead(SECOND).over(history) - F.col(SECOND),
             **{rule.count_column: trailing_total(name, rule.seconds, window) for name, rule in tallies.items()},
         }
 
-    counted = _series_rows(transactions).withColumns({name: one_if(rule.counted) for name, rule in tallies.items()})
-    digest = Digest(totals=list(tallies), nearest=("status", "country"))
+    counted = with_facts(in_series(transactions), thresholds).withColumns(
+        {name: one_if(rule.counted) for name, rule in tallies.items()}
+    )
+    digest = Digest(totals=list(tallies), nearest=("is_declined", "is_completed", "is_foreign"))
     reach = Reach(back=thresholds.seconds_back, ahead=thresholds.seconds_ahead, digest=digest)
-    return with_nearby(counted, scope.value, reach, context).drop(*tallies)
+    return _in_standard_form(with_nearby(counted, scope.value, reach, context).drop(*tallies))
 
 
 def trailing_counts(transactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
@@ -73,7 +80,7 @@ def trailing_counts(transactions: DataFrame, thresholds: Thresholds = DEFAULT_TH
 def neighbour_gaps(transactions: DataFrame, scope: Scope = Scope.MONTH) -> DataFrame:
     """Each transaction with the one before and after it on its account, and the minutes to them."""
     linked = with_neighbours(
-        _series_rows(transactions),
+        _in_standard_form(in_series(transactions)),
         scope.value,
         previous=("txn_time", "status", "country"),
         following=("txn_time", "status"),
@@ -82,7 +89,7 @@ def neighbour_gaps(transactions: DataFrame, scope: Scope = Scope.MONTH) -> DataF
     return linked.select(
         "transaction_id",
         "account_number",
-        "year_month",
+        year_month("txn_time").alias("year_month"),
         F.col("previous.txn_time").alias("prev_time"),
         F.col("previous.status").alias("prev_status"),
         F.col("previous.country").alias("prev_country"),
@@ -93,7 +100,7 @@ def neighbour_gaps(transactions: DataFrame, scope: Scope = Scope.MONTH) -> DataF
     )
 
 
-def _series_rows(transactions: DataFrame) -> DataFrame:
-    return transactions.where(has_time()).withColumns(
+def _in_standard_form(transactions: DataFrame) -> DataFrame:
+    return transactions.withColumns(
         {"status": F.upper("status"), "country": F.upper("country"), "year_month": year_month("txn_time")}
     )

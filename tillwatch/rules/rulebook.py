@@ -1,26 +1,17 @@
 """The nine rules, their thresholds and their priorities.
 
-Rules are predicates over a transaction and its context (see :mod:`tillwatch.rules.context`). A comparison
-with null fails, so a missing value never raises an alert.
+Rules are predicates over a transaction's facts (see :func:`with_facts`) and its context (see
+:mod:`tillwatch.rules.context`). A comparison with null fails, so a missing value never raises an alert.
 """
 
 from dataclasses import dataclass
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import any_holds
 from tillwatch.functions.times import MINUTE
-from tillwatch.functions.transactions import (
-    COMPLETED,
-    DECLINED,
-    DEPOSIT,
-    HOME_COUNTRY,
-    is_completed,
-    is_declined,
-    is_foreign,
-    is_type,
-)
+from tillwatch.functions.transactions import DEPOSIT, HOME_COUNTRY, is_completed, is_declined, is_foreign, is_type
 
 # A transaction is labelled with the first rule of each list that it matches.
 FRAUD_PRIORITY = ("repeated_declines", "foreign_burst", "high_amount", "international_decline", "impossible_travel")
@@ -86,9 +77,21 @@ class CountingRule:
         return enough if self.max_count is None else enough & (count <= self.max_count)
 
 
+def with_facts(transactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
+    """Add what the rules need to know about a row's text columns, so that each is compared once; null for null."""
+    return transactions.withColumns(
+        {
+            "is_declined": is_declined(),
+            "is_completed": is_completed(),
+            "is_foreign": is_foreign(thresholds.home_country),
+            "is_deposit": is_type(DEPOSIT),
+        }
+    )
+
+
 def counting_rules(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, CountingRule]:
     """The rules that count an account's recent rows."""
-    declined, foreign = is_declined(), is_foreign(thresholds.home_country)
+    declined, foreign = F.col("is_declined"), F.col("is_foreign")
     return {
         "repeated_declines": CountingRule(
             count_column="recent_declines",
@@ -108,7 +111,7 @@ def counting_rules(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, Cou
             count_column="recent_txns",
             counted=F.lit(True),
             seconds=thresholds.velocity_minutes * MINUTE,
-            applies=~is_type(DEPOSIT),
+            applies=~F.col("is_deposit"),
             min_count=thresholds.velocity_min_count,
             max_count=thresholds.velocity_max_count,
         ),
@@ -121,7 +124,7 @@ def instant_rules(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, Rule
     at_night = F.hour("txn_time") <= thresholds.night_last_hour
     return {
         "high_amount": Rule(amount >= thresholds.high_amount, amount),
-        "international_decline": Rule(is_foreign(thresholds.home_country) & is_declined()),
+        "international_decline": Rule(F.col("is_foreign") & F.col("is_declined")),
         "night_high": Rule(at_night & (amount >= thresholds.night_amount), amount),
     }
 
@@ -130,9 +133,9 @@ def neighbour_rules(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, Ru
     """The rules that compare a transaction with the one directly before or after it."""
     since_previous, until_next = F.col("prev_gap_seconds"), F.col("next_gap_seconds")
     retry_span = thresholds.retry_minutes * MINUTE
-    gets_retried = is_declined() & (F.col("next_status") == COMPLETED) & (until_next <= retry_span)
-    is_retry = is_completed() & (F.col("prev_status") == DECLINED) & (since_previous <= retry_span)
-    left_home = (F.col("prev_country") == thresholds.home_country) & is_foreign(thresholds.home_country)
+    gets_retried = F.col("is_declined") & F.col("next_completed") & (until_next <= retry_span)
+    is_retry = F.col("is_completed") & F.col("prev_declined") & (since_previous <= retry_span)
+    left_home = F.col("is_foreign") & ~F.col("prev_foreign")
     return {
         "impossible_travel": Rule(left_home & (since_previous <= thresholds.travel_minutes * MINUTE), since_previous),
         "back_to_back": Rule(gets_retried | is_retry, F.when(is_retry, since_previous).otherwise(until_next)),
@@ -146,5 +149,5 @@ def all_rules(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, Rule]:
         count = F.col(rule.count_column)
         rules[name] = Rule(rule.matches(count, rule.min_count), count)
     is_fraud = any_holds(rules[name].matches for name in FRAUD_PRIORITY)
-    rules["foreign_activity"] = Rule(is_foreign(thresholds.home_country) & ~is_fraud)
+    rules["foreign_activity"] = Rule(F.col("is_foreign") & ~is_fraud)
     return {name: rules[name] for name in RULE_NAMES}

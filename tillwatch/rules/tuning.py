@@ -8,11 +8,10 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import all_matches, one_if
 from tillwatch.functions.money import sum_or_zero
-from tillwatch.functions.times import MINUTE, date_of, year_month
-from tillwatch.functions.transactions import has_time
+from tillwatch.functions.times import MINUTE, month_start
 from tillwatch.operators.literals import literal_table
 from tillwatch.operators.time_slices import Digest, Reach, trailing_total, with_nearby
-from tillwatch.rules.context import Scope, with_context
+from tillwatch.rules.context import Scope, in_series, with_context
 from tillwatch.rules.labels import with_labels
 from tillwatch.rules.rulebook import (
     DEFAULT_THRESHOLDS,
@@ -21,6 +20,7 @@ from tillwatch.rules.rulebook import (
     Thresholds,
     all_rules,
     counting_rules,
+    with_facts,
 )
 from tillwatch.schemas import INT, LONG, TEXT, schema
 
@@ -86,7 +86,7 @@ def threshold_sweep(
 ) -> DataFrame:
     """The alert load of each counting rule alone, for every span and least count, from one sort of the book."""
     rules = counting_rules(thresholds)
-    timed = transactions.where(has_time())
+    timed = in_series(transactions)
 
     def counts(window: WindowSpec) -> dict[str, Column]:
         return {
@@ -99,9 +99,7 @@ def threshold_sweep(
         return F.when(rules[name].matches(count, min(min_counts)), setting)
 
     setting_columns = ["rule_name", "span_minutes", "min_count"]
-    counted = timed.withColumns(
-        {"year_month": year_month("txn_time"), **{name: one_if(rule.counted) for name, rule in rules.items()}}
-    )
+    counted = with_facts(timed, thresholds).withColumns({name: one_if(rule.counted) for name, rule in rules.items()})
     reach = Reach(back=max(span_minutes) * MINUTE, digest=Digest(totals=list(rules)))
     alerts_by_account = (
         with_nearby(counted, Scope.MONTH.value, reach, counts)
@@ -133,7 +131,7 @@ def month_boundary_misses(transactions: DataFrame, thresholds: Thresholds = DEFA
     """
     reach = F.make_dt_interval(secs=F.lit(thresholds.seconds_back + thresholds.seconds_ahead + 1))
     time = F.col("txn_time")
-    near_month_end = F.trunc(date_of(time - reach), "month") != F.trunc(date_of(time + reach), "month")
+    near_month_end = month_start(time - reach) != month_start(time + reach)
     continuous = with_labels(transactions.where(near_month_end), thresholds, Scope.HISTORY).withColumnsRenamed(
         {"fraud_type": "continuous_fraud_type", "monitor_type": "continuous_monitor_type"}
     )

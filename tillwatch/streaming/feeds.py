@@ -8,7 +8,7 @@ from tillwatch.accounts.enrichment import with_account
 from tillwatch.functions.columns import all_matches
 from tillwatch.functions.times import date_of
 from tillwatch.functions.transactions import has_time
-from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds, instant_rules
+from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds, instant_rules, with_facts
 from tillwatch.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIME, schema
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.job import DISK_STATE_SETTINGS, AppendJob
@@ -36,7 +36,7 @@ class InstantAlerts(AppendJob):
     def transform(self, transactions: DataFrame) -> DataFrame:
         """One row per transaction and instant rule that it matches."""
         matched = all_matches({name: rule.matches for name, rule in instant_rules(self.thresholds).items()})
-        return transactions.where(has_time()).select(
+        return with_facts(transactions.where(has_time()), self.thresholds).select(
             "transaction_id", F.explode(matched).alias("rule_name"), "account_number", "txn_time", "amount"
         )
 
