@@ -9,8 +9,9 @@ import pytest
 from pyspark.sql import functions as F
 
 from tests.support.results import by_key, duck, in_order, rows_of
-from tests.support.rows import AS_IF_HUGE, posted, posted_table, settings
+from tests.support.rows import AS_IF_HUGE, ORDINARY_PAYMENT, posted, posted_table, settings
 from tillwatch.models import categories, fraud_score, queries, segments
+from tillwatch.models.anomalies import anomaly_scores
 from tillwatch.models.rule_discovery import discover_rules
 from tillwatch.models.volumes import backtest_volumes
 from tillwatch.rules.tuning import verdicts, with_matched_rules
@@ -74,6 +75,22 @@ def test_every_odd_row_gets_a_finite_anomaly_score(spark, crowded_book):
     assert np.isfinite(list(scores.values())).all()
 
 
+def test_a_pace_that_is_usual_on_a_busy_account_is_unusual_on_a_quiet_one(spark):
+    def paced(account, rows, seconds):
+        return spark.range(rows).selectExpr(
+            f"concat('{seconds}/{rows}/', id) AS transaction_id",
+            f"bigint({account}) AS account_number",
+            f"TIMESTAMP_NTZ '2024-03-05 10:00:00' + make_dt_interval(0, 0, 0, id * {seconds}) AS txn_time",
+        )
+
+    ordinary = {name: F.lit(value) for name, value in ORDINARY_PAYMENT.items() if name != "account_number"}
+    book = paced(-1, 20_000, 60).union(paced(-2, 6, 60)).union(paced("id", 500, 0)).withColumns(ordinary)
+    scores = by_key(anomaly_scores(book), "transaction_id", "anomaly_score")
+    # The busy account pays around the clock, so all that is left of its score is the chance of daytime.
+    assert scores["60/20000/5"] == pytest.approx(np.log2(24 / 18), abs=0.01)
+    assert scores["0/500/5"] < 0.1 and scores["60/6/5"] > 8
+
+
 def test_segments_are_compact_and_settled(spark, sample_book):
     rows = rows_of(queries.account_segments(spark, sample_book))
     profiles = duck(sample_book).sql(
@@ -141,6 +158,17 @@ def test_unseen_merchants_and_blank_rows_get_a_category(spark):
     assert predictions(*asked) == {"unseen": None, "blank": None}
 
 
+def test_a_merchant_that_sells_everything_is_placed_by_the_amount(spark):
+    amounts = {"Food": 5.0, "Electronics": 900.0}
+    rows = [
+        posted(f"{category} {number}", "10:00:00", amount=amount, category=category if number else "Other")
+        for category, amount in amounts.items()
+        for number in range(6)
+    ]
+    predicted = categories.predict_categories(posted_table(spark, *rows))
+    assert by_key(predicted, "transaction_id", "predicted_category") == {f"{name} 0": name for name in amounts}
+
+
 @pytest.mark.parametrize("scale", ["sf0.01", "sf0.1"])
 def test_the_volume_forecast_beats_repeating_last_week(spark, data_root, scale):
     counts = duck(data_root / scale).sql(
@@ -176,6 +204,14 @@ def test_held_out_rows_never_move_the_forecast_even_of_a_patchy_book(spark, crow
     assert with_extra == [(*row[:2], pytest.approx(row[2])) for row in forecast]
 
 
+def test_a_missed_and_a_flooded_day_teach_the_forecast_nothing(spark):
+    rows = spark.range(100).selectExpr(
+        "TIMESTAMP_NTZ '2024-01-01 10:00:00' + make_dt_interval(int(id)) AS txn_time",
+        "explode(array_repeat('POS', CASE id WHEN 60 THEN 0 WHEN 68 THEN 50000 ELSE 400 END)) AS channel",
+    )
+    assert rows_of(backtest_volumes(rows), "forecast_count") == [(pytest.approx(400.0),)] * 28
+
+
 def test_one_training_day_is_enough_for_a_forecast(spark):
     rows = posted_table(spark, posted("a", "2024-03-01 10:00:00"), posted("b", "2024-03-29 10:00:00"))
     assert rows_of(backtest_volumes(rows), "forecast_count") == [(pytest.approx(1.0),)] * 28

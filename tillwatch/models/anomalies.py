@@ -1,61 +1,71 @@
 """How unusual a transaction is, learned from the book alone: no verdicts and no rule labels.
 
 The score is a histogram-based outlier score (Goldstein and Dengel, 2012). A transaction has several traits,
-each of which falls into one of a few levels. Its score adds up how surprising each level is, in bits,
-among transactions of its kind.
+each of which falls into one of a few levels. Its score adds up how surprising each level is, in bits, among its
+peers: the transactions of its type on accounts that are about as busy.
 """
 
-from collections import Counter
-from math import log2
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import holds
+from tillwatch.functions.columns import one_if
 from tillwatch.functions.text import match_key, names_something
-from tillwatch.functions.transactions import DEPOSIT, SPENDING_TYPES, is_declined, is_foreign, is_online
+from tillwatch.functions.transactions import DEPOSIT, SPENDING_TYPES, is_online
+from tillwatch.operators.joins import lookup
 from tillwatch.rules.context import Scope, with_context
+from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS
 from tillwatch.session import checkpoint
 
 KINDS = (*SPENDING_TYPES, DEPOSIT)
 LEVELS = 12
 
+# Accounts with fewer rows are all peers. From here on, every tenfold forms a class of its own.
+BUSY_ACCOUNT_ROWS = 10_000
+
 
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
     """``anomaly_score`` of every transaction with a time; higher is more unusual."""
     kind = F.coalesce(F.array_position(F.lit(list(KINDS)), F.col("txn_type")), F.lit(0))
+    peers = F.col("busy_class") * (len(KINDS) + 1) + kind
     traits = _traits()
-    # A cell is one level of one trait for one kind; each run of LEVELS cells is one histogram.
-    cells = [(kind * len(traits) + number) * LEVELS + level for number, level in enumerate(traits.values())]
+    # A cell is one level of one trait for one group of peers; each run of LEVELS cells is one histogram.
+    cells = [(F.col("peers") * len(traits) + number) * LEVELS + level for number, level in enumerate(traits.values())]
     described = checkpoint(
-        with_context(transactions, scope=Scope.HISTORY).select(
+        with_context(_with_busy_class(transactions).withColumn("peers", peers), scope=Scope.HISTORY).select(
             "transaction_id", "account_number", "txn_time", F.array(*cells).cast("array<int>").alias("cells")
         )
     )
-
-    rows_in_cell = dict(described.select(F.explode("cells").alias("cell")).groupBy("cell").count().collect())
-    rows_in_histogram = Counter()
-    for cell, rows in rows_in_cell.items():
-        rows_in_histogram[cell // LEVELS] += rows
-    surprises = [
-        log2((rows_in_histogram[cell // LEVELS] + 1) / rows_in_cell.get(cell, 1))
-        for cell in range((len(KINDS) + 1) * len(traits) * LEVELS)
-    ]
-
-    surprise_of = F.expr(f"array({', '.join(f'{bits!r}D' for bits in surprises)})")
+    surprise_of = _surprise_by_cell(described)
     score = sum(surprise_of[F.col("cells")[number]] for number in range(len(traits)))
     return described.select("transaction_id", "account_number", "txn_time", score.alias("anomaly_score"))
 
 
+def _with_busy_class(transactions: DataFrame) -> DataFrame:
+    # Inside a struct null equals null, so the rows without an account get the class of the one series they are.
+    keyed = transactions.withColumn("account", F.struct("account_number"))
+    busy_class = _capped(F.floor(F.log10(F.col("count") / BUSY_ACCOUNT_ROWS)) + 1).alias("busy_class")
+    busy = keyed.groupBy("account").count().where(F.col("count") >= BUSY_ACCOUNT_ROWS).select("account", busy_class)
+    return lookup(keyed, checkpoint(busy), ["account"]).fillna({"busy_class": 0})
+
+
+def _surprise_by_cell(described: DataFrame) -> Column:
+    """The learned model as an array literal. Its size is bounded by the numbers of classes, traits and levels."""
+    in_histogram = F.sum("count").over(Window.partitionBy(F.floor(F.col("cell") / LEVELS)))
+    tally = described.select(F.explode("cells").alias("cell")).groupBy("cell").count()
+    bits = dict(tally.select("cell", F.log2(in_histogram / F.col("count"))).collect())
+    return F.expr(f"array({', '.join(f'{bits.get(cell, 0.0)!r}D' for cell in range(max(bits, default=0) + 1))})")
+
+
 def _traits() -> dict[str, Column]:
     """Each trait's level, from 0 to ``LEVELS - 1``."""
+    declined = one_if(F.col("is_declined"))
     return {
         "size": _capped(F.floor(F.log(4.0, F.greatest(F.abs("amount"), F.lit(1.0))))),
-        "place": _flags(is_foreign(), is_online(), names_something(match_key("txn_location"))),
-        "outcome": _flags(is_declined()),
-        "night": _flags(F.hour("txn_time") <= 5),
+        "place": _flags(F.col("is_foreign"), is_online(), names_something(match_key("txn_location"))),
+        "outcome": declined,
+        "night": one_if(F.hour("txn_time") <= DEFAULT_THRESHOLDS.night_last_hour),
         "pace": _capped(F.col("recent_txns")),
-        "recent declines": _capped(F.col("recent_declines") - _flags(is_declined())),
+        "recent declines": _capped(F.col("recent_declines") - declined),
         "recent foreign": _capped(F.col("recent_foreign")),
     }
 
@@ -65,4 +75,4 @@ def _capped(count: Column) -> Column:
 
 
 def _flags(*conditions: Column) -> Column:
-    return sum(holds(condition).cast("int") * 2**bit for bit, condition in enumerate(conditions))
+    return sum(one_if(condition) * 2**bit for bit, condition in enumerate(conditions))

@@ -2,7 +2,8 @@
 
 A transaction offers several clues, from its exact merchant down to nothing at all. Training finds each
 clue's most frequent category and how reliable that is; a transaction gets the category of its most reliable
-clue (a decision list; Yarowsky, 1994). An unseen merchant is still placed by its trade or its channel.
+clue (a decision list; Yarowsky, 1994). An unseen merchant is still placed by its trade or its channel, and one
+that sells everything by how and how much it was paid.
 """
 
 from datetime import date
@@ -20,6 +21,9 @@ from tillwatch.session import checkpoint
 
 DESCRIPTION = ("merchant_name", "txn_type", "channel", "transaction_mode")
 
+# Amounts are compared in bands that grow by this factor.
+SIZE_STEP = 2.0
+
 # Imagined counter-examples per clue, so that a clue seen once or twice is not trusted over a well-tried one.
 DOUBT = 2
 
@@ -29,10 +33,11 @@ def predict_categories(transactions: DataFrame, cutoff: date = DEFAULT_CUTOFF) -
 
     Both steps work on distinct descriptions, of which there are far fewer than transactions.
     """
+    size = F.floor(F.log(SIZE_STEP, "amount")).cast("string").alias("size")
     described = transactions.where(has_time()).select(
         "transaction_id",
         "category",
-        F.struct(*[match_key(name).alias(name) for name in DESCRIPTION]).alias("description"),
+        F.struct(*[match_key(name).alias(name) for name in DESCRIPTION], size).alias("description"),
         ((F.col("txn_time") < start_of(cutoff)) & _is_known("category")).alias("is_example"),
     )
     taught = F.when(F.col("is_example"), F.col("category")).alias("category")
@@ -70,12 +75,14 @@ def _is_known(category: str) -> Column:
 
 
 def _clues() -> Column:
-    merchant, txn_type, channel, mode = (F.col("description")[name] for name in DESCRIPTION)
+    merchant, txn_type, channel, mode, size = (F.col("description")[name] for name in (*DESCRIPTION, "size"))
     trade = F.substring_index(merchant, " ", -1)
     clues = {
+        "purchase": (merchant, txn_type, channel, mode, size),
         "merchant and type": (merchant, txn_type),
         "merchant": (merchant,),
         "trade": (trade,),
+        "way of paying and size": (txn_type, channel, mode, size),
         "way of paying": (txn_type, channel, mode),
         "type": (txn_type,),
         "none": (),

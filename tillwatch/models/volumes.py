@@ -1,6 +1,7 @@
 """A forecast of daily transaction counts per channel, as the yardstick for short or missing deliveries.
 
 A channel's count is modelled as a weekday factor times a straight line, with recent dates weighing most.
+Dates far from the recent norm, such as a missed or a doubled delivery, teach it nothing.
 After one pass over the book, all work is on one row per channel and date.
 """
 
@@ -14,6 +15,11 @@ from tillwatch.session import checkpoint
 
 HALF_LIFE_DAYS = 120
 
+# A date is typical within this factor of its weekday's median over the last weeks, plus some Poisson deviations.
+TYPICAL_FACTOR = 1.8
+TYPICAL_DEVIATIONS = 4
+NORM_WEEKS = 5
+
 # A channel's own weekday pattern counts as much as that of all channels once it rests on this many rows.
 WEEKDAY_PRIOR_ROWS = 500
 
@@ -41,13 +47,23 @@ def backtest_volumes(transactions: DataFrame, horizon_days: int = 28) -> DataFra
         .fillna(0)
         .withColumns({"day": day, "weekday": F.weekday("txn_date")})
     )
-    fitted = _with_trend(_with_weekday_factor(calendar))
+    fitted = _with_trend(_with_weekday_factor(_with_examples(calendar)))
     forecast = F.greatest(F.col("factor") * F.col("trend"), F.lit(0.0)).alias("forecast_count")
     return fitted.where(F.col("day") > 0).select("txn_date", "channel", "actual_count", forecast)
 
 
+def _with_examples(calendar: DataFrame) -> DataFrame:
+    """Mark the dates to learn from: the typical ones among those that are not held out."""
+    day, count = F.col("day"), F.col("actual_count")
+    recent_count = F.when(day.between(1 - 7 * NORM_WEEKS, 0), count)
+    norm = F.percentile(recent_count, 0.5).over(Window.partitionBy("channel", "weekday"))
+    slack = TYPICAL_DEVIATIONS * F.sqrt(F.col("norm") + 1)
+    is_typical = count.between(F.col("norm") / TYPICAL_FACTOR - slack, F.col("norm") * TYPICAL_FACTOR + slack)
+    return calendar.withColumn("norm", norm).withColumn("is_example", (day <= 0) & is_typical)
+
+
 def _known(value: Column) -> Column:
-    return F.when(F.col("day") <= 0, value)
+    return F.when(F.col("is_example"), value)
 
 
 def _with_weekday_factor(calendar: DataFrame) -> DataFrame:

@@ -78,14 +78,10 @@ class CountingRule:
 
 
 def with_facts(transactions: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> DataFrame:
-    """Add what the rules need to know about a row's text columns, so that each is compared once; null for null."""
+    """Add what the rules need to know about status and country, so that each is compared once; null for null."""
+    foreign = is_foreign(thresholds.home_country)
     return transactions.withColumns(
-        {
-            "is_declined": is_declined(),
-            "is_completed": is_completed(),
-            "is_foreign": is_foreign(thresholds.home_country),
-            "is_deposit": is_type(DEPOSIT),
-        }
+        {"is_declined": is_declined(), "is_completed": is_completed(), "is_foreign": foreign}
     )
 
 
@@ -111,7 +107,7 @@ def counting_rules(thresholds: Thresholds = DEFAULT_THRESHOLDS) -> dict[str, Cou
             count_column="recent_txns",
             counted=F.lit(True),
             seconds=thresholds.velocity_minutes * MINUTE,
-            applies=~F.col("is_deposit"),
+            applies=~is_type(DEPOSIT),
             min_count=thresholds.velocity_min_count,
             max_count=thresholds.velocity_max_count,
         ),
