@@ -19,9 +19,9 @@ def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:
     if options.command is commands.run and options.rebuild_accounts and not options.intake:
         parser.error("--rebuild-accounts needs --intake")
     if options.command is commands.stream:
-        sources = [source.name for source in commands.STREAMS[options.job].sources]
-        if len(options.inbox) != len(sources):
-            parser.error(f"{options.job} needs one --inbox for each of: {', '.join(sources)}")
+        needed = [schema.names for schema in commands.STREAMS[options.job].reads]
+        if len(options.inbox) != len(needed):
+            parser.error(f"{options.job} needs one --inbox for each of these sets of columns: {needed}")
     return options
 
 
@@ -86,7 +86,7 @@ def _warehouse_options() -> ArgumentParser:
     options = ArgumentParser(add_help=False)
     options.add_argument("--root", required=True, type=_absolute, help="the path or URI of the warehouse's folder")
     options.add_argument("--namespace", default="tillwatch", help="its catalog namespace (default: %(default)s)")
-    options.add_argument("--table-format", default="parquet", help="the format of its tables (default: %(default)s)")
+    options.add_argument("--table-format", default="parquet", help="parquet (the default) or orc")
     options.add_argument("--single-file", action="store_true", help="export one CSV file per month")
     exports = options.add_mutually_exclusive_group()
     exports.add_argument("--no-export", action="store_true", help="write tables only, and no CSV folders")

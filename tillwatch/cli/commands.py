@@ -2,8 +2,6 @@
 
 import logging
 from argparse import Namespace
-from collections.abc import Callable
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 
@@ -19,7 +17,7 @@ from tillwatch.reports import alerts, worklists
 from tillwatch.rules.rulebook import Thresholds
 from tillwatch.session import build_session
 from tillwatch.sources.csv_lines import lines_from_folders
-from tillwatch.sources.inputs import AMENDMENTS, INTAKE, POSTED, RAW, REVIEWS, InputTable
+from tillwatch.sources.inputs import AMENDMENTS, INTAKE, POSTED, RAW
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.feeds import FirstDeliveries, InstantAlerts, ReviewMatches
 from tillwatch.streaming.job import Inbox, StreamJob
@@ -29,26 +27,19 @@ from tillwatch.streaming.totals import DeclineWindows, LateRowSplit, LatestBalan
 
 log = logging.getLogger(__name__)
 
-
-class StreamChoice(NamedTuple):
-    """How to make a streaming job, and the kind of rows in each of its inboxes."""
-
-    make: Callable[[Layers, Thresholds], StreamJob]
-    sources: tuple[InputTable, ...] = (POSTED,)
-
-
 STREAMS = {
-    CleansingStream.name: StreamChoice(lambda layers, _: CleansingStream(layers), (RAW,)),
-    LabellingStream.name: StreamChoice(LabellingStream),
-    InstantAlerts.name: StreamChoice(
-        lambda layers, thresholds: InstantAlerts(layers.warehouse, master.read_master(layers.warehouse), thresholds)
-    ),
-    FirstDeliveries.name: StreamChoice(lambda layers, _: FirstDeliveries(layers.warehouse), (RAW,)),
-    ReviewMatches.name: StreamChoice(lambda layers, _: ReviewMatches(layers.warehouse), (POSTED, REVIEWS)),
-    DeclineWindows.name: StreamChoice(lambda layers, _: DeclineWindows(layers.warehouse)),
-    ForeignSessions.name: StreamChoice(lambda layers, _: ForeignSessions(layers.warehouse)),
-    LatestBalances.name: StreamChoice(lambda layers, _: LatestBalances(layers.warehouse)),
-    LateRowSplit.name: StreamChoice(lambda layers, _: LateRowSplit(layers.warehouse)),
+    job.name: job
+    for job in (
+        CleansingStream,
+        LabellingStream,
+        InstantAlerts,
+        FirstDeliveries,
+        ReviewMatches,
+        DeclineWindows,
+        ForeignSessions,
+        LatestBalances,
+        LateRowSplit,
+    )
 }
 
 # The reports that need nothing but the curated layer.
@@ -135,9 +126,9 @@ def amend(options: Namespace) -> None:
 
 def stream(options: Namespace) -> None:
     """Run a streaming job from its checkpoint, until it has caught up or until it is stopped."""
-    choice = STREAMS[options.job]
-    inboxes = [Inbox(folder, source.schema) for folder, source in zip(options.inbox, choice.sources, strict=True)]
-    choice.make(_layers(options), _thresholds(options)).start(*inboxes, every=options.every).awaitTermination()
+    job = _stream_job(options)
+    inboxes = [Inbox(folder, schema) for folder, schema in zip(options.inbox, job.reads, strict=True)]
+    job.start(*inboxes, every=options.every).awaitTermination()
 
 
 def report(options: Namespace) -> None:
@@ -176,6 +167,19 @@ def _layers(options: Namespace) -> Layers:
     return Layers.exported(warehouse, options.single_file, **dict(options.export))
 
 
+def _stream_job(options: Namespace) -> StreamJob:
+    layers, thresholds = _layers(options), _thresholds(options)
+    match options.job:
+        case CleansingStream.name:
+            return CleansingStream(layers)
+        case LabellingStream.name:
+            return LabellingStream(layers, thresholds)
+        case InstantAlerts.name:
+            return InstantAlerts(layers.warehouse, master.read_master(layers.warehouse), thresholds)
+        case name:
+            return STREAMS[name](layers.warehouse)
+
+
 def _thresholds(options: Namespace) -> Thresholds:
     return Thresholds(**dict(options.threshold))
 

@@ -28,6 +28,11 @@ def schema(*parts: StructType, **columns: DataType) -> StructType:
     return StructType([field for part in parts for field in part] + added)
 
 
+def subset(fields: StructType, *names: str) -> StructType:
+    """The named fields of a schema."""
+    return StructType([fields[name] for name in names])
+
+
 def _transaction(time_type: DataType) -> StructType:
     return schema(
         transaction_id=TEXT,

@@ -1,11 +1,13 @@
 """Bringing a streaming job up to date from stored tables, by delivering their rows as they once arrived."""
 
 from dataclasses import dataclass
+from functools import partial
 from itertools import pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.session import side_by_side
 from tillwatch.streaming.job import Inbox, StreamJob
 
 
@@ -38,11 +40,10 @@ def backfill(job: StreamJob, *histories: History, deliveries: int = 3) -> DataFr
     when it runs on a schedule.
     """
     inboxes = [
-        Inbox(job.warehouse.path("inbox", job.name, str(number)), history.rows.schema)
-        for number, history in enumerate(histories)
+        Inbox(job.warehouse.path("inbox", job.name, str(number)), schema) for number, schema in enumerate(job.reads)
     ]
     for delivery in zip(*[history.deliveries(deliveries) for history in histories], strict=True):
-        for inbox, rows in zip(inboxes, delivery, strict=True):
-            inbox.deliver(rows)
+        writes = [partial(inbox.deliver, rows) for inbox, rows in zip(inboxes, delivery, strict=True)]
+        side_by_side(job.warehouse.spark, *writes)
         job.catch_up(*inboxes)
     return job.read()

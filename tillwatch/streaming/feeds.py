@@ -9,7 +9,7 @@ from tillwatch.functions.columns import all_matches
 from tillwatch.functions.times import date_of
 from tillwatch.functions.transactions import has_time
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds, instant_rules, with_facts
-from tillwatch.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIME, schema
+from tillwatch.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIME, schema, subset
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.job import DISK_STATE_SETTINGS, AppendJob
 
@@ -18,6 +18,7 @@ class InstantAlerts(AppendJob):
     """Raises the alerts that need no history in the batch in which their transaction arrives."""
 
     name = "instant_alerts"
+    reads = (subset(schemas.POSTED, "transaction_id", "account_number", "txn_time", "amount", "status", "country"),)
     columns = schema(
         transaction_id=TEXT,
         rule_name=TEXT,
@@ -49,6 +50,7 @@ class FirstDeliveries(AppendJob):
     """Passes each raw row on once, however often and however late it is delivered again."""
 
     name = "first_deliveries"
+    reads = (schemas.RAW,)
     columns = schemas.RAW
     output_mode = "update"
     settings = DISK_STATE_SETTINGS
@@ -71,6 +73,7 @@ class ReviewMatches(AppendJob):
     """Matches transactions with the reviews opened soon after them, whichever arrives first."""
 
     name = "review_matches"
+    reads = (subset(schemas.POSTED, "transaction_id", "account_number", "txn_time", "amount"), schemas.REVIEW)
     columns = schema(
         transaction_id=TEXT,
         account_number=LONG,

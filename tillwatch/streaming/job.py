@@ -1,7 +1,7 @@
 """What all streaming jobs share: the folder they watch, their checkpoint, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterator, Mapping
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwatch.schemas import TEXT, schema
+from tillwatch.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
 from tillwatch.sources.warehouse import TableSpec, Warehouse
 
 # State that grows with the book is kept on disk, and only its changes are uploaded after a batch.
@@ -45,9 +46,13 @@ class Inbox:
 
 
 class StreamJob(ABC):
-    """A stream from one or more inboxes into a warehouse. Started again, it resumes from its checkpoint there."""
+    """A stream from one or more inboxes into a warehouse. Started again, it resumes from its checkpoint there.
+
+    ``reads`` declares, inbox by inbox, the columns that the job needs. The files may hold more.
+    """
 
     name: ClassVar[str]
+    reads: ClassVar[Sequence[StructType]]
     output_mode: ClassVar[str] = "append"
     settings: ClassVar[Mapping[str, str]] = {}
 
@@ -76,7 +81,7 @@ class StreamJob(ABC):
             .option("checkpointLocation", self.warehouse.path("checkpoints", self.name))
             .foreachBatch(self.write_batch)
         )
-        with _defaults(spark, {**_local_state_layout(spark), **self.settings}):
+        with _defaults(spark, {SHUFFLE_PARTITIONS_SETTING: str(shuffle_partitions(spark)), **self.settings}):
             return (writer.trigger(processingTime=every) if every else writer.trigger(availableNow=True)).start()
 
     def catch_up(self, *inboxes: Inbox) -> None:
@@ -112,14 +117,6 @@ def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
     return rows.withColumn("batch_id", F.lit(str(batch_id)))
 
 
-def _local_state_layout(spark: SparkSession) -> dict[str, str]:
-    """Every state partition is committed in every batch, so one machine gains nothing from more than it has cores."""
-    context = spark.sparkContext
-    if not context.master.startswith("local"):
-        return {}
-    return {"spark.sql.shuffle.partitions": str(context.defaultParallelism)}
-
-
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set those of ``settings`` that the session leaves unset, for as long as a starting stream copies them."""

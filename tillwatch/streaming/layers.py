@@ -12,6 +12,7 @@ from tillwatch.plans.series import TouchedSeries
 from tillwatch.plans.stages import QUARANTINE
 from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
+from tillwatch.session import side_by_side
 from tillwatch.streaming.job import StreamJob, batch_table, in_batch
 
 
@@ -19,6 +20,7 @@ class CleansingStream(StreamJob):
     """Cleanses raw rows into the cleansed layer. A resent id replaces the stored row only with a later version."""
 
     name = "cleansing"
+    reads = (schemas.RAW_FEED,)
 
     def __init__(self, layers: Layers):
         super().__init__(layers.warehouse)
@@ -27,8 +29,11 @@ class CleansingStream(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Quarantine the rows without a usable time and merge the others into their months."""
-        self.quarantine.replace_partitions(in_batch(bad_time_rows(batch), batch_id))
-        self.silver.apply(plan_delivery(self.silver, batch))
+        side_by_side(
+            self.warehouse.spark,
+            lambda: self.silver.apply(plan_delivery(self.silver, batch)),
+            lambda: self.quarantine.replace_partitions(in_batch(bad_time_rows(batch), batch_id)),
+        )
 
     def read(self) -> DataFrame:
         """The cleansed layer."""
@@ -39,6 +44,7 @@ class LabellingStream(StreamJob):
     """Labels cleansed rows into the curated layer, and revises the labels that their arrival changes."""
 
     name = "labelling"
+    reads = (schemas.TRANSACTION,)
 
     def __init__(self, layers: Layers, thresholds: Thresholds = DEFAULT_THRESHOLDS):
         super().__init__(layers.warehouse)

@@ -9,7 +9,7 @@ from tillwatch.functions.money import money_sum
 from tillwatch.functions.times import MINUTE, year_month
 from tillwatch.functions.transactions import has_account_and_time, is_declined, is_foreign
 from tillwatch.operators.sessions import merge_into_sessions, union_of_sets
-from tillwatch.schemas import DOUBLE, LONG, TEXT, TIME, schema
+from tillwatch.schemas import DOUBLE, LONG, POSTED, TEXT, TIME, schema, subset
 from tillwatch.sources.merge import distinct_values
 from tillwatch.sources.warehouse import TableSpec, Warehouse
 from tillwatch.streaming.job import StreamJob
@@ -40,6 +40,7 @@ class ForeignSessions(StreamJob):
     """
 
     name = "foreign_sessions"
+    reads = (subset(POSTED, "account_number", "txn_time", "amount", "status", "country"),)
 
     def __init__(self, warehouse: Warehouse, gap_seconds: int = 45 * MINUTE):
         super().__init__(warehouse)

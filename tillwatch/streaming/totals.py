@@ -14,7 +14,7 @@ from tillwatch.functions.transactions import (
     has_time,
     is_declined,
 )
-from tillwatch.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema
+from tillwatch.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema, subset
 from tillwatch.session import checkpoint
 from tillwatch.sources.merge import distinct_values, upsert
 from tillwatch.sources.warehouse import TableSpec, Warehouse
@@ -58,6 +58,7 @@ class DeclineWindows(StreamJob):
     """Counts declines per channel in overlapping periods. The state grows with the calendar, not with the rows."""
 
     name = "decline_windows"
+    reads = (subset(schemas.POSTED, "txn_time", "status", "channel"),)
     output_mode = "update"
 
     def __init__(self, warehouse: Warehouse, length: str = "60 minutes", every: str = "30 minutes"):
@@ -94,6 +95,7 @@ class LatestBalances(StreamJob):
     """Keeps every account's latest balance. A late row with an older time is counted but replaces nothing."""
 
     name = "latest_balances"
+    reads = (subset(schemas.POSTED, "transaction_id", "account_number", "txn_time", "closing_balance", "country"),)
     output_mode = "update"
     settings = DISK_STATE_SETTINGS
 
@@ -132,6 +134,7 @@ class LateRowSplit(StreamJob):
     """Totals each day's punctual and late rows, and sets the late ones aside for the next reload of their month."""
 
     name = "late_row_split"
+    reads = (schemas.POSTED,)
 
     def __init__(self, warehouse: Warehouse, grace_seconds: int = 48 * HOUR):
         super().__init__(warehouse)
