@@ -10,7 +10,7 @@ from tests.support.rows import at, posted, posted_table, raw, raw_table, setting
 from tillwatch import schemas
 from tillwatch.cleansing import queries
 from tillwatch.cleansing.feed_format import render_as_feed
-from tillwatch.cleansing.standardise import cleanse, rejected_rows, standardise
+from tillwatch.cleansing.standardise import blanks_as_missing, cleanse, rejected_rows, standardise
 from tillwatch.cleansing.surrogates import IDENTITY_COLUMNS, assign_surrogate_ids, id_collisions, with_surrogate_ids
 
 
@@ -68,6 +68,11 @@ def test_standard_forms(spark, column, expected):
     assert standard_forms(spark, column, list(expected)) == expected
 
 
+def test_blank_text_can_count_as_missing(spark):
+    rows = blanks_as_missing(raw_table(spark, raw("a", category=" ", country="", channel=" web")))
+    assert rows_of(cleanse(rows), "category", "country", "channel") == [("N/A", "N/A", "WEB")]
+
+
 def test_the_latest_version_of_an_id_is_kept_and_every_other_row_is_explained(spark):
     rows = raw_table(
         spark,

@@ -118,9 +118,11 @@ def test_a_stream_catches_up_and_stops(spark, command, reopened, tmp_path):
     assert rows_of(reopened().silver.read(), "transaction_id") == [("large",), ("small",)]
 
 
-def test_a_failed_stage_gives_a_failing_status(command, tmp_path):
+def test_a_failed_stage_gives_a_failing_status_and_an_entry_in_the_history(command, tmp_path, capsys):
     (tmp_path / "feed.parquet").write_text("not Parquet")
     assert command("run", tmp_path / "feed.parquet") == 1
+    assert command("history") == 0
+    assert "land|failed" in capsys.readouterr().out
 
 
 def test_named_queries_are_listed_and_run(spark, inputs, tmp_path, capsys):
@@ -136,6 +138,7 @@ def test_named_queries_are_listed_and_run(spark, inputs, tmp_path, capsys):
         ["run", "feed", "--rebuild-accounts"],
         ["label", "--threshold", "high_amount=much"],
         ["label", "--threshold", "unheard_of=1"],
+        ["label", "--month", "2024-03"],
         ["land", "feed", "--export", "bronze=folder"],
         ["stream", "review_matches", "--inbox", "only one"],
     ],

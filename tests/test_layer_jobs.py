@@ -107,6 +107,14 @@ def test_one_month_is_labelled_without_touching_the_others(spark, layers, capsys
     assert labels(layers) == FEED_LABELS
 
 
+@pytest.mark.parametrize("month", ["2024-03", "2024_13", "2024_03/../../elsewhere", ""])
+def test_only_a_month_can_be_labelled_again_or_emptied(spark, layers, month):
+    with pytest.raises(ValueError, match="not a month"):
+        stages.relabel_months(layers, [month])
+    with pytest.raises(ValueError, match="not a month"):
+        layers.gold.export.write_empty(spark, [month])
+
+
 def test_rejected_rows_are_stored_whole(spark, warehouse):
     stored = stages.store_rejects(warehouse, raw_table(spark, *FEED))
     assert rows_of(stored.drop("reason")) == rows_of(raw_table(spark, FEED[2], FEED[4]))

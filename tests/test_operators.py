@@ -1,6 +1,7 @@
 """The general operators: exact results, and no task that gets the whole of a dominant key."""
 
 import random
+from itertools import accumulate
 
 import pytest
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from tests.support.rows import AS_IF_HUGE, settings, table
 from tillwatch.operators.components import connected_components
 from tillwatch.operators.dedup import all_but_first, keep_first
 from tillwatch.operators.joins import is_small, lookup
+from tillwatch.operators.line_up import line_up
 from tillwatch.operators.slice_widths import SliceWidths
 from tillwatch.operators.time_slices import Digest, Reach, trailing_total, with_nearby, with_neighbours
 from tillwatch.schemas import LONG, schema
@@ -101,6 +103,14 @@ def test_only_the_slices_of_busy_keys_are_narrowed(spark, skewed):
         SliceWidths.measure(skewed, ["account_number"])
 
 
+def test_rows_are_lined_up_without_gaps_in_an_order_that_only_their_keys_decide(spark):
+    rows, length = spark.range(20_000), F.col("id") % 7 + 1
+    line, total = line_up(rows, "id", length)
+    starts, lengths = zip(*rows_of(line, "start", "length"), strict=True)
+    assert [*starts, total] == list(accumulate(lengths, initial=0))
+    assert rows_of(line_up(rows.orderBy(F.rand(1)).repartition(5), "id", length)[0]) == rows_of(line)
+
+
 def test_components_of_a_long_chain_a_hub_and_scattered_links(spark):
     pick = random.Random(5)
     chain, scattered = pick.sample(range(-500, 500), 1000), range(5000, 5400)

@@ -47,6 +47,12 @@ def standard_category(category: Column) -> Column:
     return F.coalesce(F.try_element_at(spellings, F.upper(category)), F.lit(OTHER_CATEGORY))
 
 
+def blanks_as_missing(raw: DataFrame) -> DataFrame:
+    """An optional step before cleansing, so that blank text becomes N/A as null does, instead of staying empty."""
+    text_columns = schemas.columns_of_type(raw.schema, schemas.TEXT)
+    return raw.withColumns({name: F.when(F.trim(name) != "", F.col(name)) for name in text_columns})
+
+
 def standardise(raw: DataFrame) -> DataFrame:
     """Put every value of ``raw`` in its standard form. No row is dropped; an unusable time becomes null."""
     return raw.withColumns(

@@ -7,6 +7,7 @@ from os.path import abspath
 
 from tillwatch.catalogue import named_queries
 from tillwatch.cli import commands
+from tillwatch.functions.times import month_key
 from tillwatch.plans.layers import ALL_LAYERS
 from tillwatch.rules.rulebook import Thresholds
 from tillwatch.sources.warehouse import is_relative
@@ -43,6 +44,8 @@ def _parser() -> ArgumentParser:
     run.add_argument("--rebuild-accounts", action="store_true", help="then rebuild the account master")
     run.add_argument("--intake", metavar="PATH", help="Parquet files of candidate accounts")
 
+    command(commands.history, stored, result)
+
     accounts = command(commands.accounts, stored)
     accounts.add_argument("intake", help="Parquet files of candidate accounts")
     accounts.add_argument("--merge", action="store_true", help="merge into the master instead of replacing it")
@@ -55,7 +58,7 @@ def _parser() -> ArgumentParser:
 
     cleansed_source = command(commands.label, stored, rules).add_mutually_exclusive_group()
     cleansed_source.add_argument("--csv", metavar="ROOT", help="read monthly CSV folders instead of the cleansed table")
-    cleansed_source.add_argument("--month", action="append", metavar="YYYY_MM", help="label only this month again")
+    cleansed_source.add_argument("--month", action="append", type=month_key, help="label only this month, as 2024_03")
 
     command(commands.deliver, stored, rules).add_argument("feed", help="Parquet files of the further raw rows")
 
@@ -70,7 +73,7 @@ def _parser() -> ArgumentParser:
 
     report = command(commands.report, stored, result)
     report.add_argument("name", choices=commands.REPORTS)
-    report.add_argument("--month", action="append", metavar="YYYY_MM", help="read only this month")
+    report.add_argument("--month", action="append", type=month_key, help="read only this month, as 2024_03")
 
     command(commands.reconcile, stored, result)
     command(commands.reset, stored)

@@ -12,6 +12,7 @@ from tillwatch.plans.amendments import PostedBook
 from tillwatch.plans.layers import RAW_LAYER, SILVER_LAYER, Layers, csv_folders
 from tillwatch.plans.medallion import Medallion
 from tillwatch.plans.reload import take_delivery
+from tillwatch.plans.run_log import read_run_log
 from tillwatch.quality.reconciliation import reconcile_layers
 from tillwatch.reports import alerts, worklists
 from tillwatch.rules.rulebook import Thresholds
@@ -62,6 +63,11 @@ def run(options: Namespace) -> None:
     log.info("Finished run %d.", chain.run().run_no)
 
 
+def history(options: Namespace) -> None:
+    """List the stages that earlier runs finished or failed, newest first."""
+    _hand_over(read_run_log(_layers(options).warehouse).drop("inputs").orderBy("logged_at", ascending=False), options)
+
+
 def accounts(options: Namespace) -> None:
     """Build or update the account master, and show its first accounts."""
     warehouse = _layers(options).warehouse
@@ -188,4 +194,4 @@ def _hand_over(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.option("header", "true").save(options.output, options.output_format)
     else:
-        result.show()
+        result.show(truncate=60)

@@ -1,5 +1,7 @@
 """Dates and times. All times are zoneless and mean UTC; nothing here depends on the session's time zone."""
 
+import re
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
@@ -11,6 +13,7 @@ HOUR = 60 * MINUTE
 DAY = 24 * HOUR
 
 MONTH_FORMAT = "yyyy_MM"
+MONTH_PATTERN = r"[+-]?[0-9]{4,}_(0[1-9]|1[0-2])"
 UNKNOWN_MONTH = "unknown"
 
 # The two spellings of the feed: 2024-03-05 10:00:00 and 2024-03-05T10:00:00.250Z. There is no year 0.
@@ -48,6 +51,13 @@ def year_month(time: ColumnOrName) -> Column:
     return F.date_format(date_of(time), MONTH_FORMAT)
 
 
+def month_key(text: str) -> str:
+    """``text`` if it is a month key. Such keys become parts of paths, so anything else is an error."""
+    if not re.fullmatch(MONTH_PATTERN, text):
+        raise ValueError(f"'{text}' is not a month such as 2024_03.")
+    return text
+
+
 def shift_month(month: ColumnOrName, months: int) -> Column:
     """The month key that lies ``months`` calendar months after ``month``."""
     return year_month(F.add_months(F.to_date(month, MONTH_FORMAT), months))

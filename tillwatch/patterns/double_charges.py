@@ -18,9 +18,10 @@ from tillwatch.operators.time_slices import Digest, Reach, in_history_order, wit
 
 def repeated_payments(transactions: DataFrame, within_seconds: int = 2 * MINUTE) -> DataFrame:
     """Completed payments that closely follow one of the same account, merchant and amount."""
+    # Spark normalises a floating-point window key, which would cost a second shuffle; text is exact too.
     payments = (
         transactions.where(is_type(PAYMENT) & is_completed() & has_account_and_time() & (F.col("amount") > 0))
-        .withColumn("merchant_key", merchant_key())
+        .withColumns({"merchant_key": merchant_key(), "amount_key": F.col("amount").cast("string")})
         .where(names_something("merchant_key"))
     )
     reach = Reach(back=within_seconds, digest=Digest())
@@ -29,7 +30,7 @@ def repeated_payments(transactions: DataFrame, within_seconds: int = 2 * MINUTE)
         return {"earlier": F.lag(F.struct(*HISTORY_ORDER)).over(in_history_order(window))}
 
     return (
-        with_nearby(payments, ["account_number", "merchant_key", "amount"], reach, earlier_payment)
+        with_nearby(payments, ["account_number", "merchant_key", "amount_key"], reach, earlier_payment)
         .select(
             "transaction_id",
             F.col("earlier.transaction_id").alias("earlier_id"),

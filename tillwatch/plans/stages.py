@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch import schemas
 from tillwatch.cleansing.standardise import bad_time_rows, cleanse, rejected_rows
 from tillwatch.functions.money import sum_or_zero
-from tillwatch.functions.times import year_month
+from tillwatch.functions.times import month_key, year_month
 from tillwatch.plans.layers import Layers
 from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
@@ -113,8 +113,9 @@ def build_gold(layers: Layers, cleansed: DataFrame, thresholds: Thresholds = DEF
 
 def relabel_months(layers: Layers, months: Sequence[str], thresholds: Thresholds = DEFAULT_THRESHOLDS) -> None:
     """Label the named months again. The rules never look across a month's ends, so no other month is read."""
+    months = [month_key(month) for month in months]
     layers.gold.replace_months(curate(layers.silver.read(months), thresholds), months)
-    log.info("Labelled the months %s again.", list(months))
+    log.info("Labelled the months %s again.", months)
 
 
 def _with_arrival(raw: DataFrame) -> DataFrame:

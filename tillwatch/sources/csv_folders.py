@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, DataFrameReader, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.times import month_key
 from tillwatch.operators.literals import literal_table
 
 # Files that belong to a delivery lie exactly one folder deep and end in .csv.
@@ -61,7 +62,7 @@ class CsvFolders:
 
     def write_empty(self, spark: SparkSession, months: Iterable[str]) -> None:
         """Leave only a header in the folders of ``months``, which tells receivers that their rows are gone."""
-        for month in months:
+        for month in map(month_key, months):
             nothing = literal_table(spark, [], self.schema)
             nothing.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(f"{self.root}/{FOLDER_COLUMN}={month}")
 
