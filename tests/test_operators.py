@@ -13,7 +13,15 @@ from tillwatch.operators.dedup import all_but_first, keep_first
 from tillwatch.operators.joins import is_small, lookup
 from tillwatch.operators.line_up import line_up
 from tillwatch.operators.slice_widths import SliceWidths
-from tillwatch.operators.time_slices import Digest, Reach, trailing_total, with_nearby, with_neighbours
+from tillwatch.operators.time_slices import (
+    SLICE,
+    Digest,
+    Reach,
+    into_overlapping_slices,
+    trailing_total,
+    with_nearby,
+    with_neighbours,
+)
 from tillwatch.schemas import LONG, schema
 from tillwatch.settings import BROADCAST_BYTES, SLICE_ROWS, SLICE_SECONDS
 
@@ -66,6 +74,18 @@ def test_windows_spread_a_dominant_account_whose_rows_all_fall_within_one_span(s
         assert rows_of(with_recent_count(burst)) == by_day
 
 
+def test_a_burst_neither_multiplies_the_quiet_days_of_its_account_nor_floods_the_next_day(spark):
+    def rows_at(count, second):
+        time = f"TIMESTAMP_NTZ '2024-03-01 23:55:00' + make_dt_interval(0, 0, 0, {second}) AS txn_time"
+        return spark.range(count).selectExpr("string(id) AS transaction_id", "0 AS account_number", time)
+
+    rows = rows_at(30_000, "id div 100").union(rows_at(30_000, "300 + id * 600"))
+    with settings(spark, {SLICE_ROWS.key: "50"}):
+        sliced = into_overlapping_slices(rows, ["account_number"], Reach(back=600, digest=Digest()))
+    sizes = [size for _, size in rows_of(sliced.groupBy(SLICE).count())]
+    assert sum(sizes) < 2 * 60_000 and max(sizes) < 1000
+
+
 def test_a_lookup_spreads_a_dominant_key_and_loses_no_row(spark, skewed):
     dimension = spark.range(0, 5000, 2).selectExpr("id AS account_number", "-id AS attribute")
     assert largest_task_share(lookup(skewed, dimension, ["account_number"])) < 0.1

@@ -1,4 +1,4 @@
-"""How finely each key's history is cut: a day for ordinary keys, down to a second for the busiest."""
+"""How finely a key's rows must be cut by time to fit a task: not at all for most, to the second for the busiest."""
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
@@ -13,8 +13,8 @@ from tillwatch.settings import SLICE_ROWS, SLICE_SECONDS
 
 WIDTH = "_width"
 
-# Any key outside the thousand busiest has less than a thousandth of all rows in its fullest hour.
-BUSY_KEYS = 1000
+# Bounds what is collected and broadcast. Any other key has under 1/100,000 of all rows in its fullest hour.
+BUSY_KEYS = 100_000
 SAMPLED_ROWS_PER_SLICE = 250
 
 
@@ -34,17 +34,18 @@ class SliceWidths:
         """
         usual, slice_rows = SLICE_SECONDS.get(rows.sparkSession), SLICE_ROWS.get(rows.sparkSession)
         fraction = min(1.0, SAMPLED_ROWS_PER_SLICE / slice_rows)
+        period = min(HOUR, usual)
         busiest = (
             rows.sample(fraction, seed=0)
-            .groupBy(F.xxhash64(*keys).alias("key"), period_number("txn_time", HOUR))
-            .agg(F.floor(HOUR * slice_rows * fraction / F.count("*")).alias("width"))
+            .groupBy(F.xxhash64(*keys).alias("key"), period_number("txn_time", period))
+            .agg(F.greatest(F.floor(period * slice_rows * fraction / F.count("*")), F.lit(at_least)).alias("width"))
             .where(F.col("width") < usual)
             .groupBy("key")
             .agg(F.min("width").alias("width"))
             .orderBy("width", "key")
             .take(BUSY_KEYS)
         )
-        return cls(keys, usual, {key: max(width, at_least) for key, width in busiest})
+        return cls(keys, usual, dict(busiest))
 
     @property
     def narrowest(self) -> int:
@@ -53,8 +54,6 @@ class SliceWidths:
 
     def attach(self, rows: DataFrame) -> DataFrame:
         """Add the ``WIDTH`` of each row's key."""
-        if not self.busy:
-            return rows.withColumn(WIDTH, F.lit(self.usual))
         busy = literal_table(rows.sparkSession, self.busy.items(), schema(_busy_key=LONG, **{WIDTH: LONG}))
         matched = rows.join(F.broadcast(busy), F.xxhash64(*self.keys) == F.col("_busy_key"), "left")
         return matched.drop("_busy_key").fillna({WIDTH: self.usual})

@@ -8,8 +8,8 @@ every history into slices of time, which Spark spreads like any other keys, and
 * :func:`with_neighbours` serves the previous and next row however distant. The rows at the ends of the
   slices meet in a second window, whose size the calendar bounds. It costs two shuffles.
 
-The busier a key, the narrower its slices (see :mod:`tillwatch.operators.slice_widths`). Results never depend
-on the width of a slice.
+A slice is a day, and is named by its first second. A crowded one is cut again, down to single seconds (see
+:mod:`tillwatch.operators.slice_widths`). Results never depend on the width of a slice.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import epoch_second
 from tillwatch.functions.transactions import HISTORY_ORDER
 from tillwatch.operators.slice_widths import WIDTH, SliceWidths
+from tillwatch.settings import SLICE_SECONDS
 
 SLICE = "_slice"
 SECOND = "_second"
@@ -56,6 +57,11 @@ class Reach:
         """The whole span that is looked at."""
         return self.back + self.ahead
 
+    @property
+    def includes_row(self) -> Column:
+        """Whether other rows look at a row."""
+        return F.lit(True) if self.only is None else self.only
+
 
 def with_nearby(
     rows: DataFrame, keys: Sequence[str], reach: Reach, columns: Callable[[WindowSpec], Mapping[str, Column]]
@@ -70,22 +76,17 @@ def with_nearby(
 
 def into_overlapping_slices(rows: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
     """Spread each key's rows over slices, and give every slice, marked ``LENT``, what it can reach in others."""
-    widths = SliceWidths.measure(rows, keys, at_least=1 if reach.digest else max(reach.seconds, 1))
-    timed = widths.attach(rows).withColumn(SECOND, epoch_second("txn_time"))
-    own_slice = _slice_at(F.col(SECOND))
-    is_reached = F.lit(True) if reach.only is None else reach.only
-
-    def copies(is_lent_whole: Column) -> DataFrame:
-        slices = F.when(is_lent_whole, _slices_served(reach)).otherwise(F.array(own_slice))
-        return timed.withColumn(SLICE, F.explode(slices))
-
-    if reach.digest and widths.narrowest < reach.seconds:
-        is_narrow = F.col(WIDTH) < reach.seconds
-        digests = _lent_digests(timed.where(is_reached & is_narrow), keys, reach)
-        placed = copies(is_reached & ~is_narrow).unionByName(digests, allowMissingColumns=True)
-    else:
-        placed = copies(is_reached)
-    return _spread(placed.withColumn(LENT, F.col(SLICE) != own_slice).drop(WIDTH), keys)
+    width, second = SLICE_SECONDS.get(rows.sparkSession), F.col(SECOND)
+    own_slice = _round_down(second, width)
+    first, last = _round_down(second - reach.ahead, width), _round_down(second + reach.back, width)
+    slices = F.when(reach.includes_row, F.sequence(first, last, F.lit(width))).otherwise(F.array(own_slice))
+    sliced = (
+        rows.withColumn(SECOND, epoch_second("txn_time"))
+        .withColumn(SLICE, F.explode(slices))
+        .withColumn(LENT, F.col(SLICE) != own_slice)
+    )
+    widths = SliceWidths.measure(sliced, [*keys, SLICE], at_least=1 if reach.digest else max(reach.seconds, 1))
+    return _spread(_split_crowded(sliced, widths, reach) if widths.busy else sliced, keys)
 
 
 def in_history_order(window: WindowSpec) -> WindowSpec:
@@ -112,8 +113,12 @@ def slice_window(keys: Sequence[str]) -> WindowSpec:
 
 def into_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread each key's rows over slices that do not overlap."""
-    sized = SliceWidths.measure(rows, keys).attach(rows)
-    return _spread(sized.withColumn(SLICE, _slice_at(epoch_second("txn_time"))).drop(WIDTH), keys)
+    second = epoch_second("txn_time")
+    sliced = rows.withColumn(SLICE, _round_down(second, SLICE_SECONDS.get(rows.sparkSession)))
+    widths = SliceWidths.measure(sliced, [*keys, SLICE])
+    if widths.busy:
+        sliced = widths.attach(sliced).withColumn(SLICE, _part_at(second, widths)).drop(WIDTH)
+    return _spread(sliced, keys)
 
 
 def gather_slice_ends(sliced: DataFrame, keys: Sequence[str], is_end: Column) -> DataFrame:
@@ -138,25 +143,46 @@ def with_neighbours(
     return ends.withColumns({name: F.coalesce(name, across_cut) for name, across_cut in adjacent.items()})
 
 
-def _lent_digests(timed: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
-    """One row per second of a key and other slice that reaches it. A busy second is reduced before the shuffle."""
-    totals, own_slice = reach.digest.totals, _slice_at(F.col(SECOND))
-    row = F.struct(*HISTORY_ORDER, *reach.digest.nearest)
-    return (
-        timed.groupBy(*keys, WIDTH, SECOND)
-        .agg(F.min(row).alias("first"), F.max(row).alias("last"), *[F.sum(name).alias(name) for name in totals])
-        .withColumn(SLICE, F.explode(F.array_remove(_slices_served(reach), own_slice)))
-        .withColumn("nearest", F.when(F.col(SLICE) < own_slice, F.col("first")).otherwise(F.col("last")))
-        .select(*keys, WIDTH, SECOND, SLICE, "nearest.*", *totals)
-    )
+def _split_crowded(sliced: DataFrame, widths: SliceWidths, reach: Reach) -> DataFrame:
+    """Cut the crowded slices into parts, which become slices of their own and borrow from each other."""
+    second, is_lent = F.col(SECOND), F.col(LENT)
+    sized = widths.attach(sliced)
+    own_part = F.when(~is_lent, _part_at(second, widths))
+    parts_served = F.sequence(_part_at(second - reach.ahead, widths), _part_at(second + reach.back, widths), WIDTH)
+
+    # In parts narrower than the reach, lent rows would outnumber the others.
+    digest_below = min(reach.seconds, widths.usual) if reach.digest else 0
+    is_digested = F.col(WIDTH) < digest_below
+    parts = F.when(reach.includes_row & ~is_digested, parts_served).when(~is_lent, F.array(own_part))
+    is_away = ~F.col("_part").eqNullSafe(own_part)
+    placed = sized.withColumn("_part", F.explode(parts))
+    if widths.narrowest < digest_below:
+        seconds = _by_second(sized.where(reach.includes_row & is_digested), [*widths.keys, WIDTH, LENT], reach.digest)
+        digests = _nearest_row(seconds.withColumn("_part", F.explode(parts_served)).where(is_away))
+        placed = placed.unionByName(digests, allowMissingColumns=True)
+    return placed.withColumns({LENT: is_away, SLICE: F.col("_part")}).drop("_part", WIDTH)
+
+
+def _by_second(rows: DataFrame, keys: Sequence[str], digest: Digest) -> DataFrame:
+    """The totals and the first and last row of each second. A busy second is reduced before the shuffle."""
+    row = F.struct(*HISTORY_ORDER, *digest.nearest)
+    totals = [F.sum(name).alias(name) for name in digest.totals]
+    return rows.groupBy(*keys, SECOND).agg(F.min(row).alias("_first"), F.max(row).alias("_last"), *totals)
+
+
+def _nearest_row(digests: DataFrame) -> DataFrame:
+    nearest = F.when(F.col("_part") > F.col(SECOND), F.col("_last")).otherwise(F.col("_first"))
+    return digests.withColumn("_nearest", nearest).select("*", "_nearest.*").drop("_first", "_last", "_nearest")
 
 
-def _slices_served(reach: Reach) -> Column:
-    return F.sequence(_slice_at(F.col(SECOND) - reach.ahead), _slice_at(F.col(SECOND) + reach.back))
+def _part_at(second: Column, widths: SliceWidths) -> Column:
+    """The start of that part of a row's slice which holds ``second``, or is closest to it."""
+    offset = F.least(F.greatest(second - F.col(SLICE), F.lit(0)), F.lit(widths.usual - 1))
+    return F.col(SLICE) + _round_down(offset, F.col(WIDTH))
 
 
-def _slice_at(second: Column) -> Column:
-    return F.floor(second / F.col(WIDTH))
+def _round_down(second: Column, width: Column | int) -> Column:
+    return second - F.pmod(second, width)
 
 
 def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
