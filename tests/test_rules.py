@@ -10,7 +10,7 @@ from tests.support.rows import posted, posted_table, settings
 from tillwatch import schemas
 from tillwatch.rules.context import Scope, trailing_counts
 from tillwatch.rules.labels import curate, rule_hits, with_labels
-from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS
+from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.settings import SLICE_ROWS, SLICE_SECONDS
 from tillwatch.sources.inputs import POSTED
 
@@ -146,6 +146,13 @@ def test_thresholds_are_parameters(cases):
     }
 
 
+def test_the_home_country_is_a_parameter_and_spans_cannot_be_negative(cases):
+    labels = by_key(curate(cases, Thresholds(home_country="France")), "transaction_id", "fraud_type", "monitor_type")
+    assert [labels[f"abroad after 30 minutes {number}"] for number in (0, 1)] == [("", "foreign_activity"), ("", "")]
+    with pytest.raises(ValueError, match="retry_minutes"):
+        Thresholds(retry_minutes=-1)
+
+
 def test_hits_show_the_rules_that_priority_hides(cases):
     hits = rule_hits(cases).where("transaction_id = 'burst outranks foreign decline 1'")
     assert by_key(hits, "rule_name", "evidence", "is_label") == {

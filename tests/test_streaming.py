@@ -15,12 +15,13 @@ from tillwatch.sources.warehouse import StoredTable, Warehouse
 from tillwatch.streaming.backfill import History
 from tillwatch.streaming.feeds import FirstDeliveries, InstantAlerts, ReviewMatches
 from tillwatch.streaming.job import Inbox
-from tillwatch.streaming.layers import CleansingStream, LabellingStream
+from tillwatch.streaming.layers import CleansingStream, DeliveryStream, LabellingStream
 from tillwatch.streaming.sessions import ForeignSessions
 from tillwatch.streaming.totals import DeclineWindows, LateRowSplit, LatestBalances
 
 # For the SQL that states a job's result: how to make the job, and its inputs.
 JOBS = {
+    "medallion_full_run": (lambda warehouse, _: DeliveryStream(Layers(warehouse)), [RAW]),
     "silver_cleanse": (lambda warehouse, _: CleansingStream(Layers(warehouse)), [RAW]),
     "gold_curate": (lambda warehouse, _: LabellingStream(Layers(warehouse)), [POSTED]),
     "stream_instant_alerts": (InstantAlerts, [POSTED]),

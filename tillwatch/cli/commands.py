@@ -22,7 +22,7 @@ from tillwatch.sources.inputs import AMENDMENTS, INTAKE, POSTED, RAW
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.feeds import FirstDeliveries, InstantAlerts, ReviewMatches
 from tillwatch.streaming.job import Inbox, StreamJob
-from tillwatch.streaming.layers import CleansingStream, LabellingStream
+from tillwatch.streaming.layers import CleansingStream, DeliveryStream, LabellingStream
 from tillwatch.streaming.sessions import ForeignSessions
 from tillwatch.streaming.totals import DeclineWindows, LateRowSplit, LatestBalances
 
@@ -31,6 +31,7 @@ log = logging.getLogger(__name__)
 STREAMS = {
     job.name: job
     for job in (
+        DeliveryStream,
         CleansingStream,
         LabellingStream,
         InstantAlerts,
@@ -178,8 +179,8 @@ def _stream_job(options: Namespace) -> StreamJob:
     match options.job:
         case CleansingStream.name:
             return CleansingStream(layers)
-        case LabellingStream.name:
-            return LabellingStream(layers, thresholds)
+        case DeliveryStream.name | LabellingStream.name as name:
+            return STREAMS[name](layers, thresholds)
         case InstantAlerts.name:
             return InstantAlerts(layers.warehouse, master.read_master(layers.warehouse), thresholds)
         case name:

@@ -42,7 +42,7 @@ def is_completed() -> Column:
 
 def is_foreign(home_country: str = HOME_COUNTRY) -> Column:
     """The country is not the home country. N/A counts as foreign; a null country gives null."""
-    return F.upper("country") != home_country
+    return F.upper("country") != home_country.upper()
 
 
 def is_online() -> Column:

@@ -1,14 +1,11 @@
 """Risk that spreads from accounts with confirmed fraud to others, through the merchants that they pay.
 
 A merchant's risk is the mean score of the accounts behind its payments. An account's score is half the
-mean risk of the merchants behind its payments, plus one half if it is a seed. One update of both halves any
-error, so the equations have a single solution, and the last change bounds the distance from it.
-
-The update is a random walk there and back, whose eigenvalues lie between 0 and 1. That allows momentum
-(Polyak, 1964), which cuts the error to a sixth per pass instead of a half.
+mean risk of the merchants behind its payments, plus one half if it is a seed. One pass over both at least halves
+any error, so the equations have a single solution, and the last change bounds the distance from it.
 """
 
-from math import sqrt
+from math import ceil, log
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -19,9 +16,6 @@ from tillwatch.operators.joins import lookup, plan_lookup
 from tillwatch.session import checkpoint
 
 SPREAD = 0.5
-STEP = 4 / (1 + sqrt(1 - SPREAD)) ** 2
-MOMENTUM = ((1 - sqrt(1 - SPREAD)) / (1 + sqrt(1 - SPREAD))) ** 2
-MAX_PASSES = 60
 
 
 def propagate_risk(
@@ -29,14 +23,10 @@ def propagate_risk(
 ) -> DataFrame:
     """``risk_score`` of every account with payments, proven to be within the greater of the two errors."""
     links = checkpoint(_payment_links(transactions, reviews))
-    merchants = checkpoint(
-        links.groupBy("merchant_key")
-        .agg(_mean(F.col("is_seed").cast("double")).alias("risk"))
-        .withColumn("last_move", F.lit(0.0))
-    )
+    # The seeds' share of a merchant's payments is already right on average, which saves most of the passes.
+    merchants = checkpoint(links.groupBy("merchant_key").agg(_mean(F.col("is_seed").cast("double")).alias("risk")))
     by_merchant = plan_lookup(links, merchants, ["merchant_key"])
     by_account = plan_lookup(links, links.groupBy("account_number").count(), ["account_number"])
-    arranged = by_account.arrange(links).persist()
 
     def account_scores(source: DataFrame, merchant_risk: DataFrame) -> DataFrame:
         score = SPREAD * _mean(F.col("risk")) + (1 - SPREAD) * F.col("is_seed").cast("double")
@@ -46,25 +36,26 @@ def propagate_risk(
             .agg(F.sum("payments").alias("payment_count"), score.alias("risk_score"))
         )
 
+    arranged = by_account.arrange(links).persist()
     try:
-        for _ in range(MAX_PASSES):
+        for _ in range(ceil(log(absolute_error, SPREAD))):
             scores = account_scores(arranged, merchants).select("account_number", "risk_score")
             scored_links = by_account.join(arranged, scores, "inner")
-            updates = scored_links.groupBy("merchant_key").agg(_mean(F.col("risk_score")).alias("update"))
-            updated = checkpoint(updates.join(merchants, "merchant_key"))
-
-            change = F.col("update") - F.col("risk")
-            largest_change, lowest_risk = updated.agg(F.max(F.abs(change)), F.min("update")).fillna(0.0).first()
-            error, lowest_score = SPREAD * largest_change, SPREAD * (lowest_risk - largest_change)
-            if error <= max(absolute_error, relative_error * lowest_score):
-                within_range = F.least(F.greatest("update", F.lit(0)), F.lit(1))
-                return account_scores(links, updated.withColumn("risk", within_range))
-
-            move = STEP * change + MOMENTUM * F.col("last_move")
-            merchants = updated.select("merchant_key", (F.col("risk") + move).alias("risk"), move.alias("last_move"))
+            updated = scored_links.groupBy("merchant_key").agg(_mean(F.col("risk_score")).alias("risk"))
+            earlier = merchants.select("merchant_key", F.col("risk").alias("earlier_risk"))
+            merchants = checkpoint(updated.join(earlier, "merchant_key"))
+            if _has_settled(merchants, relative_error, absolute_error):
+                break
     finally:
         arranged.unpersist()
-    raise RuntimeError(f"Risk scores did not reach the requested accuracy in {MAX_PASSES} passes.")
+    return account_scores(links, merchants)
+
+
+def _has_settled(merchants: DataFrame, relative_error: float, absolute_error: float) -> bool:
+    change = F.abs(F.col("risk") - F.col("earlier_risk"))
+    largest_change, lowest_risk = merchants.agg(F.max(change), F.min("risk")).fillna(0.0).first()
+    error, lowest_score = SPREAD * largest_change, SPREAD * (lowest_risk - largest_change)
+    return error <= max(absolute_error, relative_error * lowest_score)
 
 
 def _payment_links(transactions: DataFrame, reviews: DataFrame) -> DataFrame:

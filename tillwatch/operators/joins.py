@@ -5,12 +5,15 @@ from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegralType, TimestampNTZType
 
 from tillwatch.session import shuffle_partitions
 from tillwatch.settings import BROADCAST_BYTES
 
-# What a row costs in a broadcast hash table on top of its values.
+# What a row and each of its fields cost in a broadcast hash table, on top of the values whose length varies.
 ROW_OVERHEAD_BYTES = 48
+FIELD_BYTES = 8
+FIXED_WIDTH_TYPES = (BooleanType, DateType, DoubleType, IntegralType, TimestampNTZType)
 
 # Any key outside the thousand most frequent holds less than a thousandth of the rows.
 SALTED_KEYS = 1000
@@ -19,7 +22,9 @@ KEY_SAMPLE_FRACTION = 0.01
 
 def is_small(rows: DataFrame) -> bool:
     """Measure whether ``rows`` fit the broadcast limit."""
-    row_bytes = F.octet_length(F.struct(*rows.columns).cast("string")) + ROW_OVERHEAD_BYTES
+    varying = [field.name for field in rows.schema if not isinstance(field.dataType, FIXED_WIDTH_TYPES)]
+    lengths = [F.zeroifnull(F.octet_length(F.col(name).cast("string"))) for name in varying]
+    row_bytes = sum(lengths, F.lit(ROW_OVERHEAD_BYTES + FIELD_BYTES * len(rows.columns)))
     return (rows.agg(F.sum(row_bytes)).first()[0] or 0) <= BROADCAST_BYTES.get(rows.sparkSession)
 
 

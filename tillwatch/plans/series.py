@@ -20,13 +20,13 @@ class TouchedSeries:
 
     def __init__(self, gold: Layer, changed: DataFrame):
         self._gold = gold
-        self._series = checkpoint(_keyed(changed).select("_series").distinct())
-        self._months = distinct_values(self._series, "_series.year_month")
+        touched = checkpoint(_keyed(changed).select("_series", "year_month").distinct())
+        self._series, self._months = touched.select("_series"), distinct_values(touched, "year_month")
         self._lookup = plan_lookup(_keyed(gold.read(self._months)), self._series, ["_series"])
 
     def among(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` that belong to these series."""
-        return self._filter(rows, "left_semi")
+        return self._filter(rows.where(F.col("year_month").isin(self._months)), "left_semi")
 
     def stored(self) -> DataFrame:
         """The curated rows that these series have now."""
@@ -48,5 +48,5 @@ def entered_or_left(change: Change) -> DataFrame:
 
 
 def _keyed(rows: DataFrame) -> DataFrame:
-    # Inside a struct null equals null, so the rows without an account match as the one series they are.
-    return rows.withColumn("_series", F.struct(*SERIES))
+    # A hash is compact and also matches the series without an account. A collision only relabels one series more.
+    return rows.withColumn("_series", F.xxhash64(*SERIES))

@@ -37,6 +37,11 @@ class Thresholds:
     velocity_min_count: int = 4
     velocity_max_count: int = 7
 
+    def __post_init__(self) -> None:
+        negative = [name for name, value in vars(self).items() if name.endswith("_minutes") and value < 0]
+        if negative:
+            raise ValueError(f"A span cannot be negative: {', '.join(negative)}.")
+
     @property
     def seconds_back(self) -> int:
         """How far into the past any rule looks."""

@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
 from tillwatch.schemas import TEXT, schema
-from tillwatch.session import SHUFFLE_PARTITIONS_SETTING, shuffle_partitions
+from tillwatch.session import SHUFFLE_PARTITIONS_SETTING, set_defaults, shuffle_partitions
 from tillwatch.sources.warehouse import TableSpec, Warehouse
 
 # State that grows with the book is kept on disk, and only its changes are uploaded after a batch.
@@ -120,9 +120,7 @@ def in_batch(rows: DataFrame, batch_id: int) -> DataFrame:
 @contextmanager
 def _defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Set those of ``settings`` that the session leaves unset, for as long as a starting stream copies them."""
-    unset = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in unset:
-        spark.conf.set(key, settings[key])
+    unset = set_defaults(spark, settings)
     try:
         yield
     finally:

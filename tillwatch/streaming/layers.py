@@ -1,4 +1,4 @@
-"""The cleansed and curated layers, kept current. The stored layer is the only state that these jobs need."""
+"""The layers, kept current. The stored layers are the only state that these jobs need."""
 
 from pyspark.sql import DataFrame
 
@@ -6,13 +6,14 @@ from tillwatch import schemas
 from tillwatch.cleansing.standardise import bad_time_rows
 from tillwatch.functions.times import year_month
 from tillwatch.functions.transactions import has_time
+from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.plans.layers import Layers
-from tillwatch.plans.reload import plan_delivery
+from tillwatch.plans.reload import plan_delivery, take_delivery
 from tillwatch.plans.series import TouchedSeries
-from tillwatch.plans.stages import QUARANTINE
+from tillwatch.plans.stages import QUARANTINE, land_delivery
 from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
-from tillwatch.session import side_by_side
+from tillwatch.session import checkpoint, side_by_side
 from tillwatch.streaming.job import StreamJob, batch_table, in_batch
 
 
@@ -55,9 +56,33 @@ class LabellingStream(StreamJob):
         """Label anew each account and month that gains a row, from its stored rows and the new ones."""
         arrivals = batch.where(has_time()).selectExpr(*schemas.TRANSACTION.names)
         touched = TouchedSeries(self.gold, arrivals.withColumn("year_month", year_month("txn_time")))
-        earlier = touched.stored().selectExpr(*schemas.TRANSACTION.names).join(arrivals, "transaction_id", "left_anti")
+        stored = touched.stored().selectExpr(*schemas.TRANSACTION.names)
+        # Only a batch that is run again has ids that are stored already, so just the ids are shuffled to find them.
+        repeated = checkpoint(stored.select("transaction_id").join(arrivals.hint("merge"), "transaction_id", "semi"))
+        earlier = stored.join(broadcast_if_small(repeated), "transaction_id", "left_anti")
         touched.replace_with(curate(earlier.unionByName(arrivals), self.thresholds))
 
     def read(self) -> DataFrame:
         """The curated layer."""
         return self.gold.read()
+
+
+class DeliveryStream(StreamJob):
+    """Takes raw rows through the whole chain, so that all three layers follow the feed."""
+
+    name = "deliveries"
+    reads = (schemas.RAW_FEED,)
+
+    def __init__(self, layers: Layers, thresholds: Thresholds = DEFAULT_THRESHOLDS):
+        super().__init__(layers.warehouse)
+        self.layers = layers
+        self.thresholds = thresholds
+
+    def write_batch(self, batch: DataFrame, batch_id: int) -> None:
+        """Land, cleanse and label the batch as a further delivery."""
+        land_delivery(self.layers, batch)
+        take_delivery(self.layers, batch, self.thresholds)
+
+    def read(self) -> DataFrame:
+        """The curated layer."""
+        return self.layers.gold.read()
