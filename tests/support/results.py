@@ -57,10 +57,14 @@ def physical_plan(frame, capsys):
     return capsys.readouterr().out
 
 
+def local_path(folder):
+    return Path(str(folder).removeprefix("file:"))
+
+
 def data_files(folder):
     """The data files under a folder, by the name of the subfolder that holds them."""
     files = {}
-    for path in sorted(Path(folder).rglob("part-*")):
+    for path in sorted(local_path(folder).rglob("part-*")):
         files.setdefault(path.parent.name.split("=")[-1], []).append(path)
     return files
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from tillwatch import schemas
 from tillwatch.operators.literals import literal_table
-from tillwatch.settings import BROADCAST_BYTES, SLICE_ROWS, SLICE_SECONDS
+from tillwatch.settings import BROADCAST_BYTES, SALTED_KEY_ROWS, SLICE_ROWS, SLICE_SECONDS
 
 ORDINARY_PAYMENT = {
     "account_number": 1,
@@ -29,6 +29,7 @@ AS_IF_HUGE = {
     SLICE_SECONDS.key: "420",
     SLICE_ROWS.key: "2",
     BROADCAST_BYTES.key: "0",
+    SALTED_KEY_ROWS.key: "5",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
     "spark.sql.adaptive.coalescePartitions.enabled": "false",
     "spark.sql.shuffle.partitions": "3",

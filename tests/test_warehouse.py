@@ -1,12 +1,10 @@
 """Stored tables, merges into them, and the reset of their namespace."""
 
-from pathlib import Path
-
 import pytest
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
-from tests.support.results import data_files, rewritten, rows_of
+from tests.support.results import data_files, local_path, rewritten, rows_of
 from tests.support.rows import table
 from tillwatch.plans.reset import reset_with_report
 from tillwatch.schemas import LONG, TEXT, schema
@@ -91,7 +89,7 @@ def test_a_reset_drops_the_managed_tables_of_its_namespace_and_nothing_else(spar
     elsewhere = Warehouse.scratch(spark, "test").save("items", items(spark, *FIRST_ROWS))
 
     assert rows_of(reset_with_report(warehouse)) == [("items", 3, True), ("kept", 1, False)]
-    assert not Path(warehouse.path("tables", "items")).exists()
+    assert not local_path(warehouse.path("tables", "items")).exists()
     assert warehouse.list_tables() == {"kept": "EXTERNAL", "a_view": "VIEW"}
     assert (external.read().count(), elsewhere.count(), spark.table("a_temporary_view").count()) == (1, 3, 1)
     assert warehouse.reset() == []

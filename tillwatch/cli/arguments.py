@@ -10,7 +10,7 @@ from tillwatch.cli import commands
 from tillwatch.functions.times import month_key
 from tillwatch.plans.layers import ALL_LAYERS
 from tillwatch.rules.rulebook import Thresholds
-from tillwatch.sources.warehouse import is_relative
+from tillwatch.session import is_relative
 
 
 def parse_arguments(arguments: Sequence[str] | None = None) -> Namespace:

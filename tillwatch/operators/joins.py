@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import BooleanType, DateType, DoubleType, IntegralType, TimestampNTZType
 
 from tillwatch.session import shuffle_partitions
-from tillwatch.settings import BROADCAST_BYTES
+from tillwatch.settings import BROADCAST_BYTES, SALTED_KEY_ROWS
 
 # What a row and each of its fields cost in a broadcast hash table, on top of the values whose length varies.
 ROW_OVERHEAD_BYTES = 48
@@ -17,7 +17,7 @@ FIXED_WIDTH_TYPES = (BooleanType, DateType, DoubleType, IntegralType, TimestampN
 
 # Any key outside the thousand most frequent holds less than a thousandth of the rows.
 SALTED_KEYS = 1000
-KEY_SAMPLE_FRACTION = 0.01
+SAMPLED_ROWS_PER_SALTED_KEY = 100
 
 
 def is_small(rows: DataFrame) -> bool:
@@ -85,8 +85,10 @@ def plan_lookup(facts: DataFrame, dimension: DataFrame, keys: Sequence[str]) ->
     """
     if is_small(dimension):
         return BroadcastLookup(keys)
-    sample = facts.select(F.xxhash64(*keys).alias("key")).sample(KEY_SAMPLE_FRACTION, seed=0)
-    frequent = sample.groupBy("key").count().orderBy(F.desc("count"), "key").take(SALTED_KEYS)
+    salted_from = SALTED_KEY_ROWS.get(facts.sparkSession)
+    fraction = min(1.0, SAMPLED_ROWS_PER_SALTED_KEY / salted_from)
+    sampled = facts.sample(fraction, seed=0).groupBy(F.xxhash64(*keys).alias("key")).count()
+    frequent = sampled.where(F.col("count") >= salted_from * fraction).orderBy(F.desc("count"), "key").take(SALTED_KEYS)
     return SaltedLookup(keys, [row.key for row in frequent])
 
 

@@ -4,6 +4,7 @@ import tempfile
 import uuid
 from collections.abc import Callable, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from urllib.parse import urlsplit
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -66,7 +67,13 @@ def shared_folder(spark: SparkSession) -> str:
         folder = tempfile.mkdtemp(prefix="tillwatch-")
     if not context.getCheckpointDir():
         context.setCheckpointDir(folder)
-    return folder.rstrip("/")
+    # Spark's own checkpoints lie in a subfolder, whose path it has made absolute.
+    return context.getCheckpointDir() if is_relative(folder) else folder.rstrip("/")
+
+
+def is_relative(path: str) -> bool:
+    """Whether ``path`` is neither an absolute path nor a URI."""
+    return not (path.startswith("/") or urlsplit(path).scheme)
 
 
 def unique_name(purpose: str) -> str:

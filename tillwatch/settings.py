@@ -24,6 +24,9 @@ class Setting:
 # The measured size up to which a table is sent to every executor instead of being shuffled.
 BROADCAST_BYTES = Setting("spark.tillwatch.broadcastBytes", default=64 * 1024 * 1024, at_least=0)
 
+# The number of rows from which a key is salted in a join that has to shuffle.
+SALTED_KEY_ROWS = Setting("spark.tillwatch.saltedKeyRows", default=10_000, at_least=1)
+
 # Windows see an account's history in slices of at most this many seconds, and of about this many rows at most.
 SLICE_SECONDS = Setting("spark.tillwatch.sliceSeconds", default=24 * 60 * 60, at_least=1)
 SLICE_ROWS = Setting("spark.tillwatch.sliceRows", default=250_000, at_least=1)

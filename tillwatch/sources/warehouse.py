@@ -2,14 +2,13 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
-from urllib.parse import urlsplit
 
 from pyspark.errors import SparkRuntimeException
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tillwatch.session import shared_folder, unique_name
+from tillwatch.session import is_relative, shared_folder, unique_name
 
 
 @dataclass(frozen=True)
@@ -182,11 +181,6 @@ class Warehouse:
         self.spark.sql(" ".join(clauses))
 
 
-def is_relative(path: str) -> bool:
-    """Whether ``path`` is neither an absolute path nor a URI."""
-    return not (path.startswith("/") or urlsplit(path).scheme)
-
-
 def sql_name(name: str) -> str:
     """``name`` as a quoted SQL identifier."""
     return "`" + name.replace("`", "``") + "`"
