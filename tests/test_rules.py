@@ -35,6 +35,11 @@ CASES = {
         ("10:05:00", DECLINED, "", ""),
         ("10:10:01", DECLINED, "", ""),
     ],
+    "declines over exactly ten minutes before 1970": [
+        ("1969-12-31 23:49:59", DECLINED, "", ""),
+        ("1969-12-31 23:55:00", DECLINED, "", ""),
+        ("1969-12-31 23:59:59.999", DECLINED, "repeated_declines", ""),
+    ],
     "declines in one second all count": [
         ("10:00:00", DECLINED, "repeated_declines", ""),
         ("10:00:00.100", DECLINED, "repeated_declines", ""),

@@ -70,7 +70,9 @@ def calendar_columns(time: ColumnOrName) -> dict[str, Column]:
 
 def epoch_second(time: ColumnOrName) -> Column:
     """Seconds since 1970, fractions cut off."""
-    return F.unix_timestamp(time)
+    # Spark cuts towards 1970, which moves an earlier time into the next second. The clock's second undoes that.
+    towards_1970 = F.unix_timestamp(time)
+    return towards_1970 - F.pmod(towards_1970 - F.second(time), MINUTE)
 
 
 def epoch_micros(time: ColumnOrName) -> Column:
