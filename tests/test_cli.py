@@ -92,13 +92,17 @@ def test_untrusted_files_are_cleansed_line_by_line(command, reopened, tmp_path):
     assert command("cleanse", "--csv-lines", tmp_path / "drop", "--no-export") == 0
     assert rows_of(reopened().silver.read(), "transaction_id") == [("large",)]
     assert rows_of(reopened().warehouse.table(LINE_QUARANTINE).read()) == [("2024_03/a.csv", '"broken')]
+    assert command("reset") == 0
+    assert rows_of(reopened().warehouse.table(LINE_QUARANTINE).read()) == []
 
 
-def test_accounts_are_built_and_merged(command, reopened, inputs):
+def test_accounts_are_built_merged_and_reset(command, reopened, inputs):
     assert command("accounts", INTAKE.path(inputs)) == 0
     assert rows_of(read_master(reopened().warehouse), "current_balance") == [(300.0,)]
     assert command("accounts", INTAKE.path(inputs), "--merge") == 0
     assert rows_of(read_master(reopened().warehouse), "current_balance") == [(400.0,)]
+    assert command("reset") == 0
+    assert rows_of(read_master(reopened().warehouse)) == []
 
 
 def test_amendments_need_a_loaded_book_in_a_warehouse_of_its_own(command, reopened, inputs):

@@ -12,6 +12,7 @@ from tillwatch.plans.amendments import PostedBook
 from tillwatch.plans.layers import RAW_LAYER, SILVER_LAYER, Layers, csv_folders
 from tillwatch.plans.medallion import Medallion
 from tillwatch.plans.reload import take_delivery
+from tillwatch.plans.reset import reset_layers
 from tillwatch.plans.run_log import read_run_log
 from tillwatch.quality.reconciliation import reconcile_layers
 from tillwatch.reports import alerts, worklists
@@ -153,7 +154,7 @@ def reconcile(options: Namespace) -> None:
 
 def reset(options: Namespace) -> None:
     """Drop the warehouse's managed tables and empty its layers."""
-    log.info("Emptied the layers and dropped the tables %s.", _layers(options).reset())
+    log.info("Emptied the layers and dropped the tables %s.", reset_layers(_layers(options)))
 
 
 def query(options: Namespace) -> None:

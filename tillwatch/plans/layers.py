@@ -132,20 +132,21 @@ class Layers:
         """Labelled transactions, by month of transaction."""
         return self._open(GOLD_LAYER)
 
-    def reset(self) -> list[str]:
+    def reset(self, side_tables: Iterable[TableSpec] = ()) -> list[str]:
         """Drop the warehouse's managed tables, and return their names.
 
-        What dropping cannot reach is emptied: the CSV folders, and a layer that this process has attached as
-        an external table.
+        What dropping cannot reach is emptied: the CSV folders, and those layers and ``side_tables`` that this
+        process has attached as external tables.
         """
         layers = [self._open(spec) for spec in ALL_LAYERS]
+        tables = [*[layer.table for layer in layers], *map(self.warehouse.table, side_tables)]
         for layer in layers:
             if layer.export:
                 layer.export.write_empty(self.spark, layer.table.partitions())
         dropped = self.warehouse.reset()
-        for layer in layers:
-            if layer.table.spec.name not in dropped:
-                layer.table.empty_partitions(layer.table.partitions())
+        for table in tables:
+            if table.spec.name not in dropped:
+                table.clear()
         return dropped
 
     def _open(self, spec: LayerSpec) -> Layer:

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from tillwatch.accounts.master import build_master, store_master
 from tillwatch.plans.layers import Layers
+from tillwatch.plans.reset import reset_layers
 from tillwatch.plans.run_log import FAILED, FINISHED, Run
 from tillwatch.plans.stages import build_gold, build_silver, land_raw
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
@@ -77,7 +78,7 @@ class Medallion:
 
     def reset_tables(self) -> str:
         """Drop the managed tables, so that nothing of an earlier feed remains."""
-        return f"dropped {self.layers.reset()}"
+        return f"dropped {reset_layers(self.layers)}"
 
     def build_accounts(self) -> str:
         """Replace the account master."""

@@ -1,17 +1,26 @@
-"""Resetting a warehouse before a rebuild, with a record of what was in it."""
+"""Resetting a warehouse before a rebuild."""
 
 from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.accounts.master import MASTER
 from tillwatch.operators.literals import literal_table
+from tillwatch.plans.amendments import BOOK
+from tillwatch.plans.layers import Layers
+from tillwatch.plans.stages import LINE_QUARANTINE, QUARANTINE, REJECTS
 from tillwatch.schemas import BOOLEAN, LONG, TEXT, schema
 from tillwatch.sources.warehouse import Warehouse
 
 RESET_REPORT = schema(table_name=TEXT, row_count=LONG, dropped=BOOLEAN)
 
 
+def reset_layers(layers: Layers) -> list[str]:
+    """Clear all that the batch jobs have stored, in this process or an earlier one. Returns the dropped tables."""
+    return layers.reset(side_tables=(MASTER, BOOK, QUARANTINE, REJECTS, LINE_QUARANTINE))
+
+
 def reset_with_report(warehouse: Warehouse) -> DataFrame:
     """Drop the warehouse's managed tables. Returns every table that it had, its rows, and whether it is gone."""
     spark = warehouse.spark

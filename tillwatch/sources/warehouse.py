@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.operators.literals import literal_table
 from tillwatch.session import is_relative, shared_folder, unique_name
 
 
@@ -60,6 +61,10 @@ class StoredTable:
         else:
             self._insert(self._arranged(rows), overwrite=True)
 
+    def clear(self) -> None:
+        """Leave the table without rows."""
+        self.overwrite(literal_table(self.spark, [], self.spec.schema))
+
     def replace_partitions(
         self, rows: DataFrame, partitions: Iterable[str] = (), kept: DataFrame | None = None
     ) -> list[str]:
