@@ -3,7 +3,7 @@
 A transaction offers several clues, from its exact merchant down to nothing at all. Training finds each
 clue's most frequent category and how reliable that is; a transaction gets the category of its most reliable
 clue (a decision list; Yarowsky, 1994). An unseen merchant is still placed by its trade or its channel, and one
-that sells everything by how and how much it was paid.
+that sells everything by how, where and how much it was paid.
 """
 
 from datetime import date
@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from tillwatch.cleansing.standardise import OTHER_CATEGORY
 from tillwatch.functions.columns import holds
 from tillwatch.functions.text import MISSING, match_key
-from tillwatch.functions.transactions import has_time
+from tillwatch.functions.transactions import has_time, is_foreign
 from tillwatch.models.signals import DEFAULT_CUTOFF, start_of
 from tillwatch.operators.joins import lookup
 from tillwatch.session import checkpoint
@@ -34,10 +34,11 @@ def predict_categories(transactions: DataFrame, cutoff: date = DEFAULT_CUTOFF) -
     Both steps work on distinct descriptions, of which there are far fewer than transactions.
     """
     size = F.floor(F.log(SIZE_STEP, "amount")).cast("string").alias("size")
+    abroad = is_foreign().cast("string").alias("abroad")
     described = transactions.where(has_time()).select(
         "transaction_id",
         "category",
-        F.struct(*[match_key(name).alias(name) for name in DESCRIPTION], size).alias("description"),
+        F.struct(*[match_key(name).alias(name) for name in DESCRIPTION], size, abroad).alias("description"),
         ((F.col("txn_time") < start_of(cutoff)) & _is_known("category")).alias("is_example"),
     )
     taught = F.when(F.col("is_example"), F.col("category")).alias("category")
@@ -75,10 +76,11 @@ def _is_known(category: str) -> Column:
 
 
 def _clues() -> Column:
-    merchant, txn_type, channel, mode, size = (F.col("description")[name] for name in (*DESCRIPTION, "size"))
+    fields = (*DESCRIPTION, "size", "abroad")
+    merchant, txn_type, channel, mode, size, abroad = (F.col("description")[name] for name in fields)
     trade = F.substring_index(merchant, " ", -1)
     clues = {
-        "purchase": (merchant, txn_type, channel, mode, size),
+        "purchase": (merchant, txn_type, channel, mode, size, abroad),
         "merchant and type": (merchant, txn_type),
         "merchant": (merchant,),
         "trade": (trade,),
