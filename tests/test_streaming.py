@@ -16,8 +16,8 @@ from tillwatch.streaming.backfill import History
 from tillwatch.streaming.feeds import FirstDeliveries, InstantAlerts, ReviewMatches
 from tillwatch.streaming.job import Inbox
 from tillwatch.streaming.layers import CleansingStream, DeliveryStream, LabellingStream
-from tillwatch.streaming.sessions import ForeignSessions
-from tillwatch.streaming.totals import DeclineWindows, LateRowSplit, LatestBalances
+from tillwatch.streaming.sessions import FOREIGN_SESSIONS, ForeignSessions
+from tillwatch.streaming.totals import DAILY_TOTALS, DeclineWindows, LateRowSplit, LatestBalances
 
 # For the SQL that states a job's result: how to make the job, and its inputs.
 JOBS = {
@@ -117,6 +117,34 @@ def test_a_late_row_joins_two_sessions_even_if_the_job_stops_halfway_through_it(
     assert rows_of(job.read()) == [(1, at("2024-03-31 23:30:00"), at("2024-04-01 01:00:00"), 3, 1, 2, 30.0)]
 
 
+@pytest.mark.parametrize(("make_job", "spec"), [(ForeignSessions, FOREIGN_SESSIONS), (LateRowSplit, DAILY_TOTALS)])
+def test_totals_survive_a_stop_while_their_partitions_are_swapped(spark, warehouse, posted_inbox, make_job, spec):
+    replace_partitions = StoredTable.replace_partitions
+
+    def stop_midway(table, rows, *others):
+        """The first partition is replaced, the second is gone, and the third is still the old one."""
+        if table.spec != spec:
+            return replace_partitions(table, rows, *others)
+        first, second, _ = table.partitions()
+        replace_partitions(table, rows.where(F.col(spec.partition_by) == first), [second])
+        raise OSError("stopped on purpose")
+
+    def lot(time):
+        days = [f"{year}-03-05 {time}" for year in (2022, 2023, 2024)]
+        return posted_table(spark, *[posted(day, day, country="USA") for day in days])
+
+    job, unbroken = make_job(warehouse), make_job(Warehouse.scratch(spark, "test"))
+    posted_inbox.deliver(lot("10:00:00"))
+    job.catch_up(posted_inbox)
+    posted_inbox.deliver(lot("10:05:00"))
+    with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped on purpose"):
+        patched.setattr(StoredTable, "replace_partitions", stop_midway)
+        job.catch_up(posted_inbox)
+    job.catch_up(posted_inbox)
+    unbroken.catch_up(posted_inbox)
+    assert rows_of(job.read()) == rows_of(unbroken.read())
+
+
 def test_late_rows_are_set_aside_whole_by_month_and_once(spark, warehouse, posted_inbox):
     job = LateRowSplit(warehouse)
     late = [posted("march", "2024-03-30 23:59:59.999"), posted("january", "2024-01-05 10:00:00")]

@@ -10,9 +10,8 @@ from tillwatch.functions.times import MINUTE, year_month
 from tillwatch.functions.transactions import has_account_and_time, is_declined, is_foreign
 from tillwatch.operators.sessions import merge_into_sessions, union_of_sets
 from tillwatch.schemas import DOUBLE, LONG, POSTED, TEXT, TIME, schema, subset
-from tillwatch.sources.merge import distinct_values
 from tillwatch.sources.warehouse import TableSpec, Warehouse
-from tillwatch.streaming.job import StreamJob
+from tillwatch.streaming.job import StreamJob, WriteAhead
 
 FOREIGN_SESSIONS = TableSpec(
     "foreign_sessions",
@@ -24,7 +23,6 @@ FOREIGN_SESSIONS = TableSpec(
         declined_count=LONG,
         countries=ArrayType(TEXT),
         amount_sum=DOUBLE,
-        batch_id=LONG,
         end_month=TEXT,
     ),
     partition_by="end_month",
@@ -45,6 +43,7 @@ class ForeignSessions(StreamJob):
     def __init__(self, warehouse: Warehouse, gap_seconds: int = 45 * MINUTE):
         super().__init__(warehouse)
         self.table = warehouse.table(FOREIGN_SESSIONS)
+        self.writer = WriteAhead(warehouse, self.table)
         self.gap_seconds = gap_seconds
 
     def transform(self, transactions: DataFrame) -> DataFrame:
@@ -60,18 +59,12 @@ class ForeignSessions(StreamJob):
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Merge the batch with the stored sessions within its reach, unless those already carry its id."""
+        """Merge the batch with the stored sessions within its reach."""
         reach = year_month(F.min("first_time") - F.make_dt_interval(secs=F.lit(self.gap_seconds)))
         earliest_month = batch.agg(reach).first()[0]
         if earliest_month is None:
             return
         months = [month for month in self.table.partitions() if month >= earliest_month]
-        stored = self.table.read(months)
-
-        if rewritten := distinct_values(stored.where(F.col("batch_id") >= batch_id), "end_month"):
-            # All that a stop can have left undone is clearing the months whose sessions moved to later ones.
-            self.table.empty_partitions(set(months).difference(rewritten))
-            return
 
         measures = [
             F.sum("txn_count").alias("txn_count"),
@@ -79,11 +72,9 @@ class ForeignSessions(StreamJob):
             union_of_sets("countries").alias("countries"),
             money_sum("amount_sum").alias("amount_sum"),
         ]
-        spans = stored.drop("batch_id", "end_month").unionByName(batch)
+        spans = self.table.read(months).drop("end_month").unionByName(batch)
         sessions = merge_into_sessions(spans, ["account_number"], self.gap_seconds, measures)
-        self.table.replace_partitions(
-            sessions.withColumns({"batch_id": F.lit(batch_id), "end_month": year_month("last_time")}), months
-        )
+        self.writer.replace_partitions(batch_id, sessions.withColumn("end_month", year_month("last_time")), months)
 
     def read(self) -> DataFrame:
         """One row per session, open ones included."""

@@ -18,7 +18,7 @@ from tillwatch.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema, subset
 from tillwatch.session import checkpoint
 from tillwatch.sources.merge import distinct_values, upsert
 from tillwatch.sources.warehouse import TableSpec, Warehouse
-from tillwatch.streaming.job import DISK_STATE_SETTINGS, StreamJob
+from tillwatch.streaming.job import DISK_STATE_SETTINGS, StreamJob, WriteAhead
 
 DECLINE_WINDOWS = TableSpec(
     "decline_windows",
@@ -46,7 +46,6 @@ DAILY_TOTALS = TableSpec(
         on_time_amount=DOUBLE,
         late_rows=LONG,
         late_amount=DOUBLE,
-        batch_id=LONG,
         year=TEXT,
     ),
     partition_by="year",
@@ -139,6 +138,7 @@ class LateRowSplit(StreamJob):
     def __init__(self, warehouse: Warehouse, grace_seconds: int = 48 * HOUR):
         super().__init__(warehouse)
         self.totals = warehouse.table(DAILY_TOTALS)
+        self.writer = WriteAhead(warehouse, self.totals)
         self.late_rows = warehouse.table(LATE_ROWS)
         self.grace_seconds = grace_seconds
 
@@ -148,7 +148,7 @@ class LateRowSplit(StreamJob):
         return transactions.where(has_time()).withColumns({"is_late": is_late, "year_month": year_month("txn_time")})
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Append the late rows that are not stored yet, and add to the days that have not seen this batch."""
+        """Append the late rows that are not stored yet, and add the batch to the totals."""
         late = F.col("is_late")
         days = checkpoint(
             batch.groupBy(date_of("txn_time").alias("txn_date")).agg(
@@ -162,23 +162,20 @@ class LateRowSplit(StreamJob):
         if late_months:
             stored = self.late_rows.read(late_months)
             self.late_rows.append(batch.where(late).join(stored, "transaction_id", "left_anti"))
-        self._add_to_totals(days, batch_id)
+        self.writer.replace_partitions(batch_id, self._totals_with(days))
 
     def read(self) -> DataFrame:
         """One row per date with rows."""
-        return self.totals.read().drop("batch_id", "year")
+        return self.totals.read().drop("year")
 
-    def _add_to_totals(self, days: DataFrame, batch_id: int) -> None:
-        stored = self.totals.read()
-        unseen = days.join(stored.where(F.col("batch_id") >= batch_id), "txn_date", "left_anti").withColumns(
-            {"batch_id": F.lit(batch_id), "year": F.year("txn_date").cast("string")}
-        )
-        self.totals.replace_partitions(
-            stored.unionByName(unseen)
-            .groupBy("txn_date", "year")
+    def _totals_with(self, days: DataFrame) -> DataFrame:
+        return (
+            self.read()
+            .unionByName(days)
+            .groupBy("txn_date")
             .agg(
                 *[F.sum(name).alias(name) for name in ("on_time_rows", "late_rows")],
                 *[money_sum(name).alias(name) for name in ("on_time_amount", "late_amount")],
-                F.max("batch_id").alias("batch_id"),
             )
+            .withColumn("year", F.year("txn_date").cast("string"))
         )
