@@ -5,11 +5,11 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support.results import data_files, local_path, rewritten, rows_of
-from tests.support.rows import table
+from tests.support.rows import at, settings, table
 from tillwatch.plans.reset import reset_with_report
-from tillwatch.schemas import LONG, TEXT, schema
+from tillwatch.schemas import LONG, TEXT, TIME, schema
 from tillwatch.session import unique_name
-from tillwatch.sources.merge import plan_merge, upsert
+from tillwatch.sources.merge import append_once, plan_merge, upsert
 from tillwatch.sources.warehouse import TableSpec, Warehouse
 
 ITEMS = TableSpec("items", schema(key=TEXT, part=TEXT, version=LONG), partition_by="part")
@@ -67,6 +67,18 @@ def test_upserting_twice_is_upserting_once(spark, stored):
         assert rows_of(stored.read()) == [("a", "p1", 5), ("b", "p2", 1), ("c", "p3", 1), ("d", "p2", 5)]
 
 
+@pytest.mark.parametrize("times", [["2024-03-10 02:30:00.000001"] * 2 + ["2024-03-10 03:00:00", None], [None], []])
+def test_appending_once_keeps_repeats_and_stored_files_in_any_time_zone(spark, warehouse, times):
+    arrivals = warehouse.table(TableSpec("arrivals", schema(arrival=TIME)))
+    earlier, delivery = (table(spark, arrivals.spec.schema, [(at(t),) for t in lot]) for lot in (["10:00:00"], times))
+    arrivals.append(earlier)
+    [first_file] = data_files(warehouse.root)["arrivals"]
+    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
+        for _ in range(2):
+            append_once(arrivals, delivery, "arrival")
+    assert rows_of(arrivals.read()) == rows_of(earlier.union(delivery)) and first_file.exists()
+
+
 def test_a_catalog_that_forgot_a_table_finds_its_files_again(spark, warehouse, stored):
     attached = Warehouse(spark, unique_name("test"), warehouse.root).table(ITEMS)
     assert rows_of(attached.read()) == FIRST_ROWS

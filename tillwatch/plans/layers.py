@@ -4,7 +4,7 @@ A layer is one table partitioned by month, so all months are written in a single
 month can still be read by name through a view, and can be exported as a CSV folder.
 """
 
-from collections.abc import Iterable, Mapping
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -67,12 +67,16 @@ class Layer:
         """
         months = set(months)
         written = self.table.replace_partitions(rows, months, kept)
+        self.publish(written, emptied=months.difference(written))
+        return written
+
+    def publish(self, months: Sequence[str], emptied: Iterable[str] = ()) -> None:
+        """Bring the views and CSV folders of ``months`` in line with the table, and clear the ``emptied`` folders."""
         side_by_side(
             self.warehouse.spark,
-            lambda: self._name_months(written),
-            lambda: self._export(self.read(written), emptied=months.difference(written)),
+            lambda: self._name_months(months),
+            lambda: self._export(self.read(months), emptied),
         )
-        return written
 
     def apply(self, change: Change) -> None:
         """Write a merge. The table goes last: until it has changed, a rerun finds the same work to do."""

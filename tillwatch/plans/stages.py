@@ -21,7 +21,7 @@ from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.schemas import TEXT, TIME, schema
 from tillwatch.session import side_by_side
 from tillwatch.sources.csv_lines import malformed_lines, parse_lines
-from tillwatch.sources.merge import distinct_values, not_yet_in
+from tillwatch.sources.merge import append_once, distinct_values
 from tillwatch.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
@@ -60,8 +60,10 @@ def land_raw(layers: Layers, feed: DataFrame) -> list[str]:
 def land_delivery(layers: Layers, delivery: DataFrame) -> list[str]:
     """Add a further delivery to the raw layer's months, unless it is there already, and return those months."""
     raw, rows = layers.raw, with_delivery_month(delivery)
-    stored = raw.read(distinct_values(rows, "delivery_month"))
-    return raw.replace_months(not_yet_in(stored, rows), kept=stored)
+    months = distinct_values(rows, "delivery_month")
+    append_once(raw.table, rows, "landed_at", months)
+    raw.publish(months)
+    return months
 
 
 def delivery_summary(landed: DataFrame) -> DataFrame:
@@ -93,8 +95,7 @@ def build_silver(layers: Layers, raw: DataFrame) -> CleansingReport:
 
 def add_to_quarantine(warehouse: Warehouse, delivery: DataFrame) -> None:
     """Quarantine a further delivery's rows without a usable time, unless they are there already."""
-    quarantine = warehouse.table(QUARANTINE)
-    quarantine.append(not_yet_in(quarantine.read(), bad_time_rows(_with_arrival(delivery))))
+    append_once(warehouse.table(QUARANTINE), bad_time_rows(_with_arrival(delivery)), "landed_at")
 
 
 def store_rejects(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

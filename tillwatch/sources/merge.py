@@ -1,6 +1,6 @@
 """Row-level changes to stored tables, made by rewriting only the partitions that they touch."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import Column, DataFrame
@@ -78,10 +78,17 @@ def plan_merge(
     return Change(applied, partitions, table.read(partitions).join(replaced, key, "left_anti"))
 
 
-def not_yet_in(stored: DataFrame, rows: DataFrame) -> DataFrame:
-    """Those of ``rows``, repeats included, that equal no ``stored`` row. Appending just these is repeatable."""
-    whole_row = F.struct(*stored.columns).alias("row")
-    return lookup(rows.select(whole_row), stored.distinct().select(whole_row), ["row"], "left_anti").select("row.*")
+def append_once(table: StoredTable, rows: DataFrame, arrival: str, partitions: Iterable[str] | None = None) -> None:
+    """Append those of ``rows``, repeats included, that equal no stored row. Doing it twice changes nothing.
+
+    Only stored rows of the named ``partitions`` and of the same span of ``arrival`` times are compared.
+    """
+    time = F.col(arrival)
+    first, last = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
+    alongside = table.read(partitions).where(time.between(F.lit(first), F.lit(last)) | time.isNull())
+    whole_row = F.struct(*alongside.columns).alias("row")
+    unseen = lookup(rows.select(whole_row), alongside.distinct().select(whole_row), ["row"], "left_anti")
+    table.append(unseen.select("row.*"))
 
 
 def upsert(table: StoredTable, incoming: DataFrame, keys: Sequence[str]) -> None:
