@@ -1,14 +1,16 @@
 """The commands, each called as a scheduler would call it: with a catalog that knows nothing of the call before."""
 
+import pyarrow.parquet as pq
 import pytest
 
 from tests.support.books import write_tables
 from tests.support.results import by_key, data_files, rows_of
-from tests.support.rows import amendment, posted, raw, raw_table
+from tests.support.rows import amendment, at, posted, raw, raw_table, table
 from tillwatch import schemas
 from tillwatch.accounts.master import read_master
 from tillwatch.catalogue import named_queries
 from tillwatch.cli import main
+from tillwatch.cli.commands import STREAMS
 from tillwatch.plans.layers import Layers
 from tillwatch.plans.stages import LINE_QUARANTINE
 from tillwatch.session import unique_name
@@ -122,6 +124,18 @@ def test_a_stream_catches_up_and_stops(spark, command, reopened, tmp_path):
     assert rows_of(reopened().silver.read(), "transaction_id") == [("large",), ("small",)]
 
 
+@pytest.mark.parametrize("job", STREAMS)
+def test_every_stream_runs_on_just_the_columns_that_it_declares(spark, command, tmp_path, job):
+    row = posted("a", "10:00:00", amount=2500.0, country="USA", opened_on=at("10:00:00").date(), confirmed_fraud=True)
+    options = []
+    for number, columns in enumerate(STREAMS[job].reads):
+        inbox = Inbox(str(tmp_path / f"inbox{number}"), columns)
+        inbox.deliver(table(spark, columns, [FEED[0] if schemas.RAW["txn_time"] in columns.fields else row]))
+        options += ["--inbox", inbox.folder]
+    assert command("stream", job, *options, "--no-export") == 0
+    assert any(pq.read_metadata(file).num_rows for files in data_files(tmp_path / "bank").values() for file in files)
+
+
 def test_a_failed_stage_gives_a_failing_status_and_an_entry_in_the_history(command, tmp_path, capsys):
     (tmp_path / "feed.parquet").write_text("not Parquet")
     assert command("run", tmp_path / "feed.parquet") == 1
