@@ -132,6 +132,12 @@ def test_a_finished_chain_runs_afresh_and_its_switches_reset_and_rebuild(spark,
     assert layers.raw.export.read(spark).count() == len(FEED)
 
 
+def test_a_new_process_can_read_the_months_by_name_again(spark, layers):
+    stages.land_raw(layers, raw_table(spark, *FEED))
+    reopened = in_a_new_process(layers).raw
+    assert spark.table(reopened.warehouse.qualified("transactions_2024_04")).count() == len(FEED)
+
+
 def test_a_reset_also_clears_layers_that_an_earlier_process_wrote(spark, layers):
     stages.land_raw(layers, raw_table(spark, *FEED))
     in_a_new_process(layers).reset()

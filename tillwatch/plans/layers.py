@@ -51,6 +51,8 @@ class Layer:
         self.spec = spec
         self.table = warehouse.table(spec.table)
         self.export = export
+        if self.table.just_attached:
+            self._name_months(self.table.partitions())
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, of all months or of the named ones."""

@@ -32,13 +32,15 @@ class StoredTable:
     """A table in the catalog.
 
     Spark stages rewritten partitions and swaps them in only when all tasks have succeeded. A write
-    therefore survives lost executors, and may read the very partitions that it replaces.
+    therefore survives lost executors, and may read the very partitions that it replaces. ``just_attached``
+    says that the catalog had forgotten the table, and so all views of it.
     """
 
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec):
+    def __init__(self, spark: SparkSession, name: str, spec: TableSpec, just_attached: bool = False):
         self.spark = spark
         self.name = name
         self.spec = spec
+        self.just_attached = just_attached
 
     def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
         """The table's rows. With ``partitions``, the files of all others stay unopened."""
@@ -153,6 +155,7 @@ class Warehouse:
                 self._create(spec, external=True)
                 if spec.partition_by:
                     self.spark.catalog.recoverPartitions(name)
+                return StoredTable(self.spark, name, spec, just_attached=True)
         return StoredTable(self.spark, name, spec)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
