@@ -13,10 +13,14 @@ from tillwatch.functions.columns import ColumnOrName
 Kernel = Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]
 
 
+def send_code_with_tasks() -> None:
+    """Let the library's functions travel with the tasks that call them, so that executors need not install it."""
+    cloudpickle.register_pickle_by_value(sys.modules["tillwatch"])
+
+
 def map_batches(rows: DataFrame, kernel: Kernel, schema: str) -> DataFrame:
-    """Stream each task's rows through ``kernel``, which travels with the tasks and need not be installed."""
-    for module in (kernel.__module__, __name__):
-        cloudpickle.register_pickle_by_value(sys.modules[module])
+    """Stream each task's rows through ``kernel``."""
+    send_code_with_tasks()
     return rows.mapInArrow(kernel, schema)
 
 

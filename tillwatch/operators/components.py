@@ -33,6 +33,16 @@ def connected_components(edges: DataFrame) -> DataFrame:
     return lookup(labels, components, ["target"], "inner").drop("target")
 
 
+def least_connected(nodes: int, left: np.ndarray, right: np.ndarray) -> np.ndarray:
+    """Inside a task: for each of the numbers below ``nodes``, the least one that the edges connect it with."""
+    root = np.arange(nodes)
+    while (root[left] != root[right]).any():
+        np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
+        while (root[root] != root).any():
+            root = root[root]
+    return root
+
+
 def _contract(edges: DataFrame) -> Iterator[DataFrame]:
     """Yield, pass by pass, the ``target`` to which each ``node`` moves, until no edge is left."""
     for seed in count():
@@ -58,12 +68,6 @@ def _connect_locally(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBat
         end_ranks = np.concatenate([edges["rank_a"].to_numpy(), edges["rank_b"].to_numpy()])
         # The hash of one 64-bit number is one-to-one, so numbering the ranks numbers the nodes, best first.
         ranks, first_use, numbered = np.unique(end_ranks, return_index=True, return_inverse=True)
-        left, right = np.split(numbered, 2)
-
-        root = np.arange(len(ranks))
-        while (root[left] != root[right]).any():
-            np.minimum.at(root, np.maximum(root[left], root[right]), np.minimum(root[left], root[right]))
-            while (root[root] != root).any():
-                root = root[root]
+        root = least_connected(len(ranks), *np.split(numbered, 2))
         nodes = ends[first_use]
         yield pa.record_batch({"node": nodes, "root": nodes[root], "rank": ranks[root]})
