@@ -1,6 +1,8 @@
 """Turning a column of texts into token ids and back, row for row and without a shuffle."""
 
+import gc
 import hashlib
+import math
 from collections.abc import Iterator
 from itertools import pairwise
 
@@ -15,6 +17,9 @@ from tillwatch.llm.bpe.word_trie import MEMO_ENTRIES, TrieEncoder
 from tillwatch.llm.bpe.words import WordSplitter
 from tillwatch.llm.common.kernels import list_offsets, whole_text, with_results
 
+# Cutting a text into words and walking their trie takes about forty times its size in memory.
+PIECE_BYTES = 1024 * 1024
+
 _ENCODED = pa.schema({"ids": pa.list_(pa.int32()), "n_tokens": pa.int64(), "ids_sha256": pa.string()})
 _DECODED = pa.schema({"decoded": pa.string()})
 
@@ -32,7 +37,7 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fields, reachable = shared.value
         encoder, known = TrieEncoder(Vocabulary(**fields), reachable), {}
-        for batch in batches:
+        for batch in _in_pieces(batches):
             if len(known) > MEMO_ENTRIES:
                 known.clear()
             words, text_offsets = splitter.split(batch["text"].cast(pa.binary()).to_pylist())
@@ -41,6 +46,9 @@ def encode_texts(docs: DataFrame, vocabulary: Vocabulary) -> DataFrame:
             known.update(encoder.encode([word for word in distinct if word not in known]))
             by_word = _id_lists([known[word] for word in distinct]).take(coded.indices)
             yield _encoded_texts(by_word.flatten(), list_offsets(by_word)[text_offsets])
+        # The worker process outlives the task, and the encoder's tables refer to each other.
+        del encoder, known
+        gc.collect()
 
     return with_results(docs, encode, _ENCODED, whole_text())
 
@@ -54,7 +62,7 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     spellings = pa.array([*vocabulary.spellings, b""], pa.binary())
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
+        for batch in _in_pieces(batches):
             ids = batch["ids"].flatten().fill_null(unknown).to_numpy()
             pieces = spellings.take(np.where((ids >= 0) & (ids < unknown), ids, unknown))
             joined = pc.binary_join(pa.ListArray.from_arrays(list_offsets(batch["ids"]), pieces), b"")
@@ -63,6 +71,13 @@ def decode_ids(rows: DataFrame, vocabulary: Vocabulary) -> DataFrame:
     return with_results(rows, decode, _DECODED, F.col("ids"))
 
 
+def _in_pieces(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        rows = math.ceil(len(batch) * PIECE_BYTES / max(batch.nbytes, PIECE_BYTES))
+        yield from (batch.slice(start, rows) for start in range(0, len(batch), rows))
+    pa.default_memory_pool().release_unused()
+
+
 def _id_lists(packed: list[bytes]) -> pa.ListArray:
     ids = np.frombuffer(b"".join(packed), np.int32)
     return pa.ListArray.from_arrays(np.cumsum([0, *map(len, packed)]) // ids.itemsize, ids)
