@@ -123,6 +123,13 @@ def write_crowded_book(folder, rows=1500, seed=1):
             for country, currency in [("UK", "GBP"), ("UK", "GBP"), ("Usa", "usd "), (" USA", "XUS"), ("Île", "EUR")]
         ],
         home_cities=[{"city": city} for city in ("Northtown", "Southtown", "Westtown")],
+        payee_transfers=_with_repeats(
+            pick,
+            [
+                {**_transaction(pick, None), "transfer_id": number, "payee_account": pick.choice([None, 7, 18, 99, 99])}
+                for number in range(600)
+            ],
+        ),
     )
 
 

@@ -5,7 +5,7 @@ from datetime import datetime
 
 from tillwatch import schemas
 from tillwatch.operators.literals import literal_table
-from tillwatch.settings import BROADCAST_BYTES, SALTED_KEY_ROWS, SLICE_ROWS, SLICE_SECONDS
+from tillwatch.settings import BROADCAST_BYTES, SALTED_KEY_ROWS, SLICE_ROWS
 
 ORDINARY_PAYMENT = {
     "account_number": 1,
@@ -26,7 +26,6 @@ ORDINARY_PAYMENT = {
 
 # Settings under which a few rows take the paths of a very large book, in a time zone with daylight saving.
 AS_IF_HUGE = {
-    SLICE_SECONDS.key: "420",
     SLICE_ROWS.key: "2",
     BROADCAST_BYTES.key: "0",
     SALTED_KEY_ROWS.key: "5",

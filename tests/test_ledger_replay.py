@@ -3,13 +3,16 @@
 import random
 from datetime import datetime, timedelta
 
+import numpy as np
 import pytest
+from hypothesis import given, strategies
 
 from tests.support.results import assert_matches_sql, rows_of
 from tests.support.rows import AS_IF_HUGE, posted, posted_table, settings, table
 from tillwatch import schemas
 from tillwatch.catalogue import plain_sql
-from tillwatch.ledger.replay import replay_ledger
+from tillwatch.ledger.balances import balances_before
+from tillwatch.ledger.replay import replay_external, replay_ledger
 from tillwatch.sources.inputs import ACCOUNTS, POSTED
 
 
@@ -41,6 +44,40 @@ def test_splitting_busy_months_changes_no_result(spark, crowded_book, busy_rows)
     with settings(spark, AS_IF_HUGE):
         replayed = replay_ledger(POSTED.read(spark, crowded_book), ACCOUNTS.read(spark, crowded_book), busy_rows)
         assert_matches_sql(replayed, crowded_book, plain_sql("ledger_replay"))
+        replayed = replay_external(POSTED.read(spark, crowded_book), ACCOUNTS.read(spark, crowded_book), busy_rows)
+        assert_matches_sql(replayed, crowded_book, plain_sql("external_ledger_replay"))
+
+
+def test_an_external_month_opens_at_the_first_balance_that_any_of_its_rows_states(spark):
+    rows = posted_table(
+        spark,
+        posted("a", "10:00:00", account_number=2, opening_balance=None, amount=30.0),
+        posted("b", "11:00:00", account_number=2, opening_balance=50.0, amount=20.01),
+        posted("c", "12:00:00", account_number=2, opening_balance=999.0, amount=20.0),
+        posted("d", "2024-04-01 00:00:00", account_number=2, opening_balance=None, txn_type="Deposit"),
+        posted("no amount", "09:00:00", account_number=2, amount=None),
+        posted("no account", "10:00:00", account_number=None),
+        posted("known", "10:00:00"),
+    )
+    replayed = replay_external(rows, table(spark, schemas.ACCOUNT, [(1, 100.0, 1.0, None)]))
+    assert rows_of(replayed, "transaction_id", "balance_before", "replay_status", "balance_after") == [
+        ("a", 50.0, "COMPLETED", 20.0),
+        ("b", 20.0, "DECLINED", 20.0),
+        ("c", 20.0, "COMPLETED", 0.0),
+        ("d", None, None, None),
+    ]
+
+
+@given(strategies.lists(strategies.lists(strategies.integers(-4, 9), min_size=1), min_size=1, max_size=20))
+def test_runs_side_by_side_equal_runs_step_by_step(runs):
+    expected = []
+    for run in runs:
+        balance = 10
+        for amount in run:
+            expected.append(balance)
+            balance -= amount * (amount <= balance)
+    starts, amounts = np.cumsum([0, *map(len, runs[:-1])]), np.concatenate(runs).astype(float)
+    assert balances_before(starts, np.full(len(runs), 10.0), amounts, -amounts).tolist() == expected
 
 
 @pytest.mark.parametrize("deposit_share", [0.1, 0.5, 0.7])

@@ -12,23 +12,24 @@ from tillwatch.operators.components import connected_components
 from tillwatch.operators.dedup import all_but_first, keep_first
 from tillwatch.operators.joins import is_small, lookup
 from tillwatch.operators.line_up import line_up
-from tillwatch.operators.slice_widths import SliceWidths
+from tillwatch.operators.slices import SLICE, Cuts, Running, with_running
 from tillwatch.operators.time_slices import (
-    SLICE,
     Digest,
     Reach,
+    history_cuts,
     into_overlapping_slices,
     trailing_total,
     with_nearby,
     with_neighbours,
 )
 from tillwatch.schemas import LONG, schema
-from tillwatch.settings import BROADCAST_BYTES, SLICE_ROWS, SLICE_SECONDS
+from tillwatch.settings import BROADCAST_BYTES, SLICE_ROWS
 
 ROWS = 90_000
 MANY_TASKS = {
     BROADCAST_BYTES.key: "0",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
+    SLICE_ROWS.key: "500",
     "spark.sql.adaptive.enabled": "false",
     "spark.sql.shuffle.partitions": "32",
 }
@@ -67,11 +68,12 @@ def test_windows_spread_a_dominant_account_even_if_it_arrives_in_one_partition(s
 def test_windows_spread_a_dominant_account_whose_rows_all_fall_within_one_span(spark, skewed):
     squeezed = "TIMESTAMP_NTZ '2024-03-05 10:00:00' + make_dt_interval(0, 0, 0, int(transaction_id) div 300)"
     burst = skewed.withColumn("txn_time", F.expr(f"if(account_number = 0, {squeezed}, txn_time)"))
-    by_day = rows_of(with_recent_count(burst))
+    with settings(spark, {SLICE_ROWS.key: str(10 * ROWS)}):
+        uncut = rows_of(with_recent_count(burst))
     with settings(spark, {SLICE_ROWS.key: "50"}):
         assert largest_task_share(with_recent_count(burst)) < 0.1
         assert largest_task_share(with_neighbours(burst, ["account_number"], previous=["transaction_id"])) < 0.1
-        assert rows_of(with_recent_count(burst)) == by_day
+        assert rows_of(with_recent_count(burst)) == uncut
 
 
 def test_a_burst_neither_multiplies_the_quiet_days_of_its_account_nor_floods_the_next_day(spark):
@@ -112,15 +114,28 @@ def test_only_what_measures_small_is_broadcast(spark, capsys):
         lookup(narrow, narrow, ["id"], "full")
 
 
-def test_only_the_slices_of_busy_keys_are_narrowed(spark, skewed):
-    assert SliceWidths.measure(skewed, ["account_number"]).busy == {}
-    with settings(spark, {SLICE_ROWS.key: "84"}):
-        widths = SliceWidths.measure(skewed, ["account_number"])
-        # Account 0 has about 42 rows an hour.
-        assert (widths.usual, len(widths.busy), widths.narrowest) == (86400, 1, pytest.approx(7200, rel=0.05))
-        assert SliceWidths.measure(skewed, ["account_number"], at_least=9000).narrowest == 9000
-    with settings(spark, {SLICE_SECONDS.key: "0"}), pytest.raises(ValueError, match="at least 1"):
-        SliceWidths.measure(skewed, ["account_number"])
+def test_only_crowded_keys_are_cut_and_into_slices_of_about_the_set_size(spark, skewed):
+    sliced = history_cuts(skewed, ["account_number"]).attach(skewed).where(F.col(SLICE).isNotNull())
+    accounts, _, sizes = zip(*rows_of(sliced.groupBy("account_number", SLICE).count()), strict=True)
+    assert set(accounts) == {0} and len(sizes) == pytest.approx(ROWS / 3 / 500, rel=0.1) and max(sizes) < 1000
+
+    with settings(spark, {SLICE_ROWS.key: str(SLICE_ROWS.default)}):
+        assert not history_cuts(skewed, ["account_number"])
+    with settings(spark, {SLICE_ROWS.key: "0"}), pytest.raises(ValueError, match="at least 1"):
+        history_cuts(skewed, ["account_number"])
+
+
+def test_running_aggregates_carry_across_cuts_through_ties_and_negative_numbers(spark):
+    columns = "bigint(NULL) AS key", "floor(id / 100) AS rank", "string(1300 + id) AS tie"
+    rows = spark.range(-300, 300).selectExpr(*columns)
+    value = F.col("tie").cast("long")
+    with settings(spark, AS_IF_HUGE):
+        cuts = Cuts.measure(rows, ["key"], "rank", "tie")
+        found = with_running(rows, cuts, {"sum": Running(F.sum, value), "next": Running(F.min, value, after=True)})
+        assert len(cuts.positions) > 10
+        assert rows_of(found, "tie", "sum", "next") == [
+            (str(tie), sum(range(1000, tie)) or None, tie + 1 if tie < 1599 else None) for tie in range(1000, 1600)
+        ]
 
 
 def test_rows_are_lined_up_without_gaps_in_an_order_that_only_their_keys_decide(spark):

@@ -3,13 +3,14 @@
 from datetime import date
 
 from tests.support.results import by_key, rows_of
-from tests.support.rows import posted, posted_table
+from tests.support.rows import at, posted, posted_table, table
+from tillwatch import schemas
 from tillwatch.patterns.card_testing import card_testing_bursts
-from tillwatch.patterns.coverage import pattern_coverage, pattern_members
+from tillwatch.patterns.coverage import PATTERN_RULES, pattern_coverage
 from tillwatch.patterns.double_charges import repeated_payments
 from tillwatch.patterns.retries import decline_retry_pairs
 from tillwatch.patterns.spikes import amount_spikes
-from tillwatch.patterns.splitting import split_payments
+from tillwatch.patterns.splitting import split_payments, split_transfers
 from tillwatch.patterns.streaks import decline_streaks
 from tillwatch.patterns.travel import travel_legs
 from tillwatch.rules.labels import with_labels
@@ -100,6 +101,21 @@ def test_only_completed_parts_below_the_limit_add_up_to_a_split_payment(spark):
     assert rows_of(split_payments(rows)) == [(1, "corner shop", date(2024, 3, 5), 2, 2000.0, 1999.9)]
 
 
+def test_transfers_through_one_service_and_withdrawals_at_one_machine_are_no_split_payment(spark):
+    kinds = enumerate(["Transfer", "Transfer", "Withdrawal", "Withdrawal"])
+    rows = [posted(str(number), "10:00:00", amount=1500.0, txn_type=kind) for number, kind in kinds]
+    assert rows_of(split_payments(posted_table(spark, *rows))) == []
+
+
+def test_a_split_transfer_goes_to_one_other_account_and_counts_a_repeated_row_once(spark):
+    def transfer(transfer_id, payee, amount):
+        return (transfer_id, 1, payee, at("10:00:00"), amount, "completed")
+
+    parts = [(1, 2, 1200.0), (2, 2, 800.0), (3, 3, 1500.0), (3, 3, 1500.0), (4, 1, 1500.0), (5, 1, 1500.0)]
+    rows = table(spark, schemas.TRANSFER, [transfer(*part) for part in [*parts, (6, None, 1500.0), (7, None, 1500.0)]])
+    assert rows_of(split_transfers(rows)) == [(1, 2, date(2024, 3, 5), 2, 2000.0, 1200.0)]
+
+
 def test_coverage_shows_the_rows_before_a_rule_fires_and_under_its_limit(spark):
     rows = posted_table(
         spark,
@@ -108,8 +124,9 @@ def test_coverage_shows_the_rows_before_a_rule_fires_and_under_its_limit(spark):
         declined("c", "10:02:00"),
         posted("d", "12:00:00", amount=500.0),
     )
-    coverage = pattern_coverage(pattern_members(rows), with_labels(rows))
+    coverage = pattern_coverage(with_labels(rows))
     assert by_key(coverage, "rule_name", "own_label_rows", "other_label_rows", "missed_rows") == {
+        **dict.fromkeys(PATTERN_RULES, (0, 0, 0)),
         "repeated_declines": (1, 1, 1),
         "high_amount": (1, 0, 1),
     }

@@ -11,7 +11,7 @@ from tillwatch import schemas
 from tillwatch.rules.context import Scope, trailing_counts
 from tillwatch.rules.labels import curate, rule_hits, with_labels
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
-from tillwatch.settings import SLICE_ROWS, SLICE_SECONDS
+from tillwatch.settings import SLICE_ROWS
 from tillwatch.sources.inputs import POSTED
 
 DECLINED = {"status": "DECLINED"}
@@ -115,18 +115,18 @@ def cases(spark):
     return posted_table(spark, *reversed(rows), posted("no time", None, amount=5000.0))
 
 
-@pytest.mark.parametrize("slice_seconds", ["1", "60", "600", "3600", "86400"])
-def test_rules_at_their_limits_whatever_the_slices(spark, cases, slice_seconds):
-    with settings(spark, {SLICE_SECONDS.key: slice_seconds}):
+@pytest.mark.parametrize("slice_rows", ["1", "3", "5", "7", "250000"])
+def test_rules_at_their_limits_whatever_the_slices(spark, cases, slice_rows):
+    with settings(spark, {SLICE_ROWS.key: slice_rows}):
         assert by_key(curate(cases), "transaction_id", "fraud_type", "monitor_type") == EXPECTED
 
 
 @pytest.mark.parametrize("slice_rows", ["1", "8", "60"])
 def test_narrowing_the_slices_of_busy_accounts_changes_no_label_or_evidence(spark, crowded_book, slice_rows):
     transactions = POSTED.read(spark, crowded_book)
-    by_day = rows_of(rule_hits(transactions)), rows_of(trailing_counts(transactions))
+    uncut = rows_of(rule_hits(transactions)), rows_of(trailing_counts(transactions))
     with settings(spark, {SLICE_ROWS.key: slice_rows}):
-        assert (rows_of(rule_hits(transactions)), rows_of(trailing_counts(transactions))) == by_day
+        assert (rows_of(rule_hits(transactions)), rows_of(trailing_counts(transactions))) == uncut
 
 
 def test_flags_follow_the_types_and_no_foreign_row_goes_unlabelled(cases):

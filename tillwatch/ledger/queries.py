@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from tillwatch.ledger import checks
-from tillwatch.ledger.replay import replay_ledger
+from tillwatch.ledger.replay import replay_external, replay_ledger
 from tillwatch.ledger.statements import monthly_statements
 from tillwatch.sources.inputs import ACCOUNTS, POSTED
 
@@ -38,6 +38,11 @@ def ledger_replay(spark: SparkSession, data_dir: str) -> DataFrame:
     return replay_ledger(POSTED.read(spark, data_dir), ACCOUNTS.read(spark, data_dir))
 
 
+def external_ledger_replay(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The months of the accounts that the master lacks, each replayed from the first balance that its rows state."""
+    return replay_external(POSTED.read(spark, data_dir), ACCOUNTS.read(spark, data_dir))
+
+
 def account_monthly_statement(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each account's monthly balances, money in and out, declines and unexplained remainder."""
     return monthly_statements(POSTED.read(spark, data_dir))

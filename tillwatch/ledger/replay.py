@@ -20,9 +20,11 @@ from pyspark.sql import functions as F
 from tillwatch.functions.money import cents, from_cents
 from tillwatch.functions.times import year_month
 from tillwatch.functions.transactions import COMPLETED, DECLINED, DEPOSIT, HISTORY_ORDER, has_time, is_type
+from tillwatch.ledger.balances import balances_before, closing_balance
 from tillwatch.operators.batches import in_sorted_groups, map_batches, values_of
 from tillwatch.operators.joins import lookup, plan_lookup
-from tillwatch.operators.time_slices import SLICE, into_slices
+from tillwatch.operators.slices import SLICE
+from tillwatch.operators.time_slices import into_slices
 from tillwatch.session import checkpoint
 
 # One task replays this many rows in a few seconds, which is about what splitting them would cost.
@@ -43,20 +45,41 @@ def replay_ledger(transactions: DataFrame, accounts: DataFrame, busy_rows: int =
 
     Each month opens at the account's ``current_balance``. Months of more than about ``busy_rows`` are split.
     """
-    # A step, in cents, moves the balance by ``change`` if the balance is at least ``needs``.
-    steps = transactions.where(has_time() & F.col("amount").isNotNull()).select(
+    steps = _steps(transactions)
+    openings = accounts.select("account_number", cents("current_balance").alias("opening"))
+    return _replay(lookup(steps, openings, ["account_number"], "inner"), _busy_months(steps, busy_rows))
+
+
+def replay_external(transactions: DataFrame, accounts: DataFrame, busy_rows: int = BUSY_MONTH_ROWS) -> DataFrame:
+    """The same for the accounts that the master lacks. A month opens at the first balance that its own rows state.
+
+    Balances and statuses are null throughout a month in which no row states one.
+    """
+    steps = _steps(transactions.where(F.col("account_number").isNotNull()))
+    first_stated = F.min(F.when(F.col("stated").isNotNull(), F.struct(*HISTORY_ORDER, "stated")))["stated"]
+    months = steps.groupBy(*_SERIES).agg(first_stated.alias("opening"), F.count("*").alias("rows"))
+    months = checkpoint(months.join(accounts, "account_number", "left_anti"))
+    # NaN stands for the unknown balance, because no step changes it.
+    openings = months.select(*_SERIES, F.coalesce("opening", F.lit(float("nan"))).alias("opening"))
+    return _replay(lookup(steps, openings, _SERIES, "inner"), months.where(F.col("rows") > busy_rows).select(*_SERIES))
+
+
+def _steps(transactions: DataFrame) -> DataFrame:
+    """A step, in cents, moves the balance by ``change`` if the balance is at least ``needs``."""
+    return transactions.where(has_time() & F.col("amount").isNotNull()).select(
         "transaction_id",
         "account_number",
         "txn_time",
         year_month("txn_time").alias("year_month"),
         F.when(is_type(DEPOSIT), float("-inf")).otherwise(cents("amount")).alias("needs"),
         F.when(is_type(DEPOSIT), cents("amount")).otherwise(-cents("amount")).alias("change"),
+        cents("opening_balance").alias("stated"),
     )
-    openings = accounts.select("account_number", cents("current_balance").alias("opening"))
-    runs = _runs(lookup(steps, openings, ["account_number"], "inner"), _busy_months(steps, busy_rows))
 
+
+def _replay(opened_steps: DataFrame, busy: DataFrame) -> DataFrame:
     replayed = map_batches(
-        runs,
+        _runs(opened_steps, busy),
         _walk_steps,
         "account_number long, year_month string, transaction_id string, needs double, change double, before double",
     )
@@ -65,7 +88,7 @@ def replay_ledger(transactions: DataFrame, accounts: DataFrame, busy_rows: int =
         "transaction_id",
         *_SERIES,
         from_cents("before").alias("balance_before"),
-        F.when(covered, COMPLETED).otherwise(DECLINED).alias("replay_status"),
+        F.when(covered, COMPLETED).when(~covered, DECLINED).alias("replay_status"),
         from_cents(F.col("before") + F.when(covered, F.col("change")).otherwise(0)).alias("balance_after"),
     )
 
@@ -139,25 +162,22 @@ def _walk_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if starts_month:
                 balance = opening
             balances.append(balance)
-            if balance >= covers_all:
+            if balance < covers_all:
+                needs, changes = (batch[name][block].values.to_numpy() for name in ("needs", "changes"))
+                balance = closing_balance(balance, needs, changes)
+            else:
                 balance += total_change
-                continue
-            steps = (batch[name][block].values.to_numpy().tolist() for name in ("needs", "changes"))
-            for needs, change in zip(*steps, strict=True):
-                if balance >= needs:
-                    balance += change
         yield batch.select(_BLOCK).append_column("opening", pa.array(balances, pa.float64()))
 
 
 def _walk_steps(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Find the balance before each step of a run."""
-    balance = 0.0
+    """Find the balance before each step of a run. A run that began in the batch before carries on from there."""
+    carried = 0.0
     for batch in batches:
-        balances = []
-        for starts_run, opening, needs, change in values_of(batch, "starts_group", "opening", "needs", "change"):
-            if starts_run:
-                balance = opening
-            balances.append(balance)
-            if balance >= needs:
-                balance += change
-        yield batch.select([*_SERIES, *_STEP]).append_column("before", pa.array(balances, pa.float64()))
+        starts_run = batch["starts_group"].to_numpy(zero_copy_only=False)
+        starts = np.union1d(np.flatnonzero(starts_run), [0])
+        openings = np.where(starts_run[starts], batch["opening"].to_numpy()[starts], carried)
+        needs, changes = batch["needs"].to_numpy(), batch["change"].to_numpy()
+        before = balances_before(starts, openings, needs, changes)
+        carried = closing_balance(before[-1], needs[-1:], changes[-1:])
+        yield batch.select([*_SERIES, *_STEP]).append_column("before", pa.array(before, mask=np.isnan(before)))

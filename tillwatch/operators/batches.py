@@ -3,6 +3,7 @@
 import sys
 from collections.abc import Callable, Iterator, Sequence
 
+import numpy as np
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, Window
@@ -29,6 +30,19 @@ def values_of(batch: pa.RecordBatch, *columns: str) -> Iterator[tuple]:
     return zip(*[batch[name].to_numpy(zero_copy_only=False).tolist() for name in columns], strict=True)
 
 
+def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """Inside a kernel: rows laid out by :func:`in_sorted_groups`, in batches that end where a group does."""
+    held = []
+    for batch in batches:
+        starts = np.flatnonzero(batch["starts_group"].to_numpy(zero_copy_only=False))
+        if len(starts) and (held or starts[-1]):
+            yield pa.concat_batches([*held, batch.slice(0, starts[-1])])
+            held, batch = [], batch.slice(starts[-1])
+        held.append(batch)
+    if held:
+        yield pa.concat_batches(held)
+
+
 def in_sorted_groups(rows: DataFrame, keys: Sequence[str], order: Sequence[ColumnOrName]) -> DataFrame:
     """Lay out groups one after another, each in ``order``, with ``starts_group`` true on their first rows.
 

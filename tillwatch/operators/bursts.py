@@ -2,53 +2,44 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import MICROS_PER_SECOND, epoch_micros, period_number
-from tillwatch.operators.time_slices import Reach, with_nearby
+from tillwatch.functions.columns import one_if
+from tillwatch.functions.times import MICROS_PER_SECOND, epoch_micros
+from tillwatch.operators.slices import Cuts, Running, with_running
 
 
-def in_bursts(rows: DataFrame, keys: Sequence[str], span_seconds: int, min_rows: int) -> DataFrame:
+def in_bursts(rows: DataFrame, keys: Sequence[str], span_seconds: int | Column, min_rows: int | Column) -> DataFrame:
     """The rows that lie in a span with ``min_rows`` of their key, and as ``peak_count`` the most in any such span.
 
     A span can slide forward until it starts on a row without losing one. So it is enough to count the span
     that starts at each row, and to give each row the greatest count among the spans that cover it.
-    """
-    span = span_seconds * MICROS_PER_SECOND
-
-    def spans(window: WindowSpec) -> dict[str, Column]:
-        def rows_until(offset: int) -> Column:
-            return F.count("*").over(window.orderBy("_micros").rangeBetween(Window.unboundedPreceding, offset))
-
-        return {
-            "_span_count": rows_until(span) - rows_until(-1),
-            "_either_side": rows_until(span) - rows_until(-span - 1),
-        }
-
-    timed = rows.withColumn("_micros", epoch_micros("txn_time"))
-    counted = with_nearby(timed, keys, Reach(back=span_seconds, ahead=span_seconds), spans)
-    return (
-        _with_peak_count(counted.where(F.col("_either_side") >= min_rows), keys, span_seconds)
-        .where(F.col("peak_count") >= min_rows)
-        .select(*rows.columns, "peak_count")
-    )
-
-
-def _with_peak_count(counted: DataFrame, keys: Sequence[str], span_seconds: int) -> DataFrame:
-    """The greatest span count of the last ``span_seconds``, without the quadratic cost of a sliding frame.
 
-    With time cut into blocks of one span, a row looks back over the start of its own block and the rest of
-    the block before, from the same offset on. Both are running maxima (van Herk, 1992).
+    With time cut into blocks of one span, a span covers the rest of one block from some offset on, and the next
+    block up to that offset (van Herk, 1992). So when the rows of two adjacent blocks are sorted by offset, both
+    steps are running aggregates. These take linear time, and a crowded pair of blocks can be cut anywhere.
     """
-    from_before = F.col("_from_before")
-    placed = counted.withColumn("_from_before", F.explode(F.lit([False, True]))).withColumns(
-        {
-            "_block": period_number("txn_time", span_seconds) + from_before.cast("int"),
-            "_offset": F.pmod("_micros", span_seconds * MICROS_PER_SECOND),
-        }
-    )
-    block = Window.partitionBy(*keys, "_block")
-    in_own_block = F.max(F.when(~from_before, F.col("_span_count"))).over(block.orderBy("_offset"))
-    in_block_before = F.max(F.when(from_before, F.col("_span_count"))).over(block.orderBy(F.desc("_offset")))
-    return placed.withColumn("peak_count", F.greatest(in_own_block, in_block_before)).where(~from_before)
+    span = F.lit(span_seconds).cast("long") * MICROS_PER_SECOND
+    is_earlier = F.col("_is_earlier")
+
+    def in_both_pairs(placed: DataFrame) -> DataFrame:
+        doubled = placed.withColumn("_is_earlier", F.explode(F.lit([False, True])))
+        return doubled.withColumn("_pair", F.col("_block") + one_if(is_earlier) * span)
+
+    micros = F.col("_block")
+    timed = rows.withColumn("_block", epoch_micros("txn_time"))
+    timed = timed.withColumns({"_offset": F.pmod(micros, span), "_block": micros - F.pmod(micros, span)})
+    cuts = Cuts.measure(in_both_pairs(timed), [*keys, "_pair"], "_offset", is_earlier, "transaction_id")
+
+    ahead = {"_own": Running(F.sum, one_if(is_earlier), after=True), "_next": Running(F.sum, one_if(~is_earlier))}
+    count = (1 + F.zeroifnull("_own") + F.zeroifnull("_next")).alias("_count")
+    counted = with_running(in_both_pairs(timed), cuts, ahead).where(is_earlier).select(*timed.columns, count)
+
+    behind = {
+        "_own": Running(F.max, F.when(~is_earlier, F.col("_count"))),
+        "_before": Running(F.max, F.when(is_earlier, F.col("_count")), after=True),
+    }
+    covered = with_running(in_both_pairs(counted), cuts, behind).where(~is_earlier)
+    peaked = covered.select(*rows.columns, F.greatest("_count", "_own", "_before").alias("peak_count"))
+    return peaked.where(F.col("peak_count") >= min_rows)

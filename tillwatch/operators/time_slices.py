@@ -1,15 +1,13 @@
-"""Windows over a key's history that never put the whole history into one task.
+"""Windows over a key's history that never put a crowded history into one task.
 
-A window partitioned by account alone hands the busiest account to a single task. These operators cut
-every history into slices of time, which Spark spreads like any other keys, and make up for the cuts:
+A window partitioned by account alone hands the busiest account to a single task. These operators cut such a
+history into :mod:`~tillwatch.operators.slices`, and make up for the cuts:
 
-* :func:`with_nearby` serves columns that look a limited time back and ahead. Rows close to a cut are also
-  lent to the slice on its other side. It costs one shuffle.
-* :func:`with_neighbours` serves the previous and next row however distant. The rows at the ends of the
-  slices meet in a second window, whose size the calendar bounds. It costs two shuffles.
+* :func:`with_nearby` serves columns that look a limited time back and ahead. Each slice borrows one digest row
+  for every second of the other slices that lies within its reach.
+* :func:`with_neighbours` serves the previous and next row however distant.
 
-A slice is a day, and is named by its first second. A crowded one is cut again, down to single seconds (see
-:mod:`tillwatch.operators.slice_widths`). Results never depend on the width of a slice.
+Each costs one shuffle, and a second scan where something is cut. Results never depend on the cuts.
 """
 
 from collections.abc import Callable, Mapping, Sequence
@@ -18,19 +16,17 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tillwatch.functions.times import epoch_second
+from tillwatch.functions.times import MICROS_PER_SECOND, epoch_micros, epoch_second
 from tillwatch.functions.transactions import HISTORY_ORDER
-from tillwatch.operators.slice_widths import WIDTH, SliceWidths
-from tillwatch.settings import SLICE_SECONDS
+from tillwatch.operators.slices import SLICE, Cuts, Running, completed_across_cuts, slice_window
 
-SLICE = "_slice"
 SECOND = "_second"
 LENT = "_lent"
 
 
 @dataclass(frozen=True)
 class Digest:
-    """How one row can stand in for all of a key's rows in one second, when they are lent to another slice.
+    """How one row stands in for a slice's rows of one second, when they are lent to another slice.
 
     The ``totals`` are added up. Time, id and the ``nearest`` columns come from the row closest to that slice.
     """
@@ -43,24 +39,20 @@ class Digest:
 class Reach:
     """What window columns look at: a key's rows from ``back`` seconds before a row to ``ahead`` seconds after.
 
-    ``only`` limits that to some of the rows. With a ``digest``, a slice borrows at most one row per second and
-    may be as narrow as a second. Without one, no slice is narrowed below the reach.
+    ``only`` limits that to some of the rows. ``ties`` name the flags by which the window orders rows of one instant,
+    before it goes by their ids.
     """
 
     back: int = 0
     ahead: int = 0
     only: Column | None = None
-    digest: Digest | None = None
+    digest: Digest = Digest()
+    ties: Sequence[str] = ()
 
-    @property
-    def seconds(self) -> int:
-        """The whole span that is looked at."""
-        return self.back + self.ahead
 
-    @property
-    def includes_row(self) -> Column:
-        """Whether other rows look at a row."""
-        return F.lit(True) if self.only is None else self.only
+def history_cuts(rows: DataFrame, keys: Sequence[str], ties: Sequence[str] = ()) -> Cuts:
+    """Where to cut the crowded histories."""
+    return Cuts.measure(rows, keys, epoch_micros("txn_time"), *ties, "transaction_id")
 
 
 def with_nearby(
@@ -76,17 +68,11 @@ def with_nearby(
 
 def into_overlapping_slices(rows: DataFrame, keys: Sequence[str], reach: Reach) -> DataFrame:
     """Spread each key's rows over slices, and give every slice, marked ``LENT``, what it can reach in others."""
-    width, second = SLICE_SECONDS.get(rows.sparkSession), F.col(SECOND)
-    own_slice = _round_down(second, width)
-    first, last = _round_down(second - reach.ahead, width), _round_down(second + reach.back, width)
-    slices = F.when(reach.includes_row, F.sequence(first, last, F.lit(width))).otherwise(F.array(own_slice))
-    sliced = (
-        rows.withColumn(SECOND, epoch_second("txn_time"))
-        .withColumn(SLICE, F.explode(slices))
-        .withColumn(LENT, F.col(SLICE) != own_slice)
-    )
-    widths = SliceWidths.measure(sliced, [*keys, SLICE], at_least=1 if reach.digest else max(reach.seconds, 1))
-    return _spread(_split_crowded(sliced, widths, reach) if widths.busy else sliced, keys)
+    cuts = history_cuts(rows, keys, reach.ties)
+    sliced = cuts.attach(rows).withColumns({SECOND: epoch_second("txn_time"), LENT: F.lit(False)})
+    if cuts:
+        sliced = sliced.unionByName(_lent_digests(sliced, cuts, reach), allowMissingColumns=True)
+    return cuts.spread(sliced)
 
 
 def in_history_order(window: WindowSpec) -> WindowSpec:
@@ -106,85 +92,38 @@ def trailing_total(column: str, seconds: int, window: WindowSpec) -> Column:
     return until_now - F.zeroifnull(before_span)
 
 
-def slice_window(keys: Sequence[str]) -> WindowSpec:
-    """The window over one slice of one key, or over the gathered ends of its slices."""
-    return Window.partitionBy(*keys, SLICE)
-
-
 def into_slices(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Spread each key's rows over slices that do not overlap."""
-    second = epoch_second("txn_time")
-    sliced = rows.withColumn(SLICE, _round_down(second, SLICE_SECONDS.get(rows.sparkSession)))
-    widths = SliceWidths.measure(sliced, [*keys, SLICE])
-    if widths.busy:
-        sliced = widths.attach(sliced).withColumn(SLICE, _part_at(second, widths)).drop(WIDTH)
-    return _spread(sliced, keys)
-
-
-def gather_slice_ends(sliced: DataFrame, keys: Sequence[str], is_end: Column) -> DataFrame:
-    """Move the rows at the ends of a key's slices into one window; all other rows stay in their slice."""
-    return _spread(sliced.withColumn(SLICE, F.when(~is_end, F.col(SLICE))), keys)
+    cuts = history_cuts(rows, keys)
+    return cuts.spread(cuts.attach(rows))
 
 
 def with_neighbours(
     rows: DataFrame, keys: Sequence[str], *, previous: Sequence[str] = (), following: Sequence[str] = ()
 ) -> DataFrame:
-    """Add the structs ``previous`` and ``following``: the named columns of the adjacent rows of a key.
+    """Add the structs ``previous`` and ``following``: time, id and the named columns of the adjacent rows of a key.
 
     A struct is null where there is no such row.
     """
-    window = slice_window(keys).orderBy(*HISTORY_ORDER)
-    adjacent = {
-        "previous": F.lag(F.struct(*previous)).over(window),
-        "following": F.lead(F.struct(*following)).over(window),
-    }
-    within_slices = into_slices(rows, keys).withColumns(adjacent)
-    ends = gather_slice_ends(within_slices, keys, F.col("previous").isNull() | F.col("following").isNull())
-    return ends.withColumns({name: F.coalesce(name, across_cut) for name, across_cut in adjacent.items()})
-
-
-def _split_crowded(sliced: DataFrame, widths: SliceWidths, reach: Reach) -> DataFrame:
-    """Cut the crowded slices into parts, which become slices of their own and borrow from each other."""
-    second, is_lent = F.col(SECOND), F.col(LENT)
-    sized = widths.attach(sliced)
-    own_part = F.when(~is_lent, _part_at(second, widths))
-    parts_served = F.sequence(_part_at(second - reach.ahead, widths), _part_at(second + reach.back, widths), WIDTH)
-
-    # In parts narrower than the reach, lent rows would outnumber the others.
-    digest_below = min(reach.seconds, widths.usual) if reach.digest else 0
-    is_digested = F.col(WIDTH) < digest_below
-    parts = F.when(reach.includes_row & ~is_digested, parts_served).when(~is_lent, F.array(own_part))
-    is_away = ~F.col("_part").eqNullSafe(own_part)
-    placed = sized.withColumn("_part", F.explode(parts))
-    if widths.narrowest < digest_below:
-        seconds = _by_second(sized.where(reach.includes_row & is_digested), [*widths.keys, WIDTH, LENT], reach.digest)
-        digests = _nearest_row(seconds.withColumn("_part", F.explode(parts_served)).where(is_away))
-        placed = placed.unionByName(digests, allowMissingColumns=True)
-    return placed.withColumns({LENT: is_away, SLICE: F.col("_part")}).drop("_part", WIDTH)
-
-
-def _by_second(rows: DataFrame, keys: Sequence[str], digest: Digest) -> DataFrame:
-    """The totals and the first and last row of each second. A busy second is reduced before the shuffle."""
-    row = F.struct(*HISTORY_ORDER, *digest.nearest)
-    totals = [F.sum(name).alias(name) for name in digest.totals]
-    return rows.groupBy(*keys, SECOND).agg(F.min(row).alias("_first"), F.max(row).alias("_last"), *totals)
-
-
-def _nearest_row(digests: DataFrame) -> DataFrame:
-    nearest = F.when(F.col("_part") > F.col(SECOND), F.col("_last")).otherwise(F.col("_first"))
-    return digests.withColumn("_nearest", nearest).select("*", "_nearest.*").drop("_first", "_last", "_nearest")
-
-
-def _part_at(second: Column, widths: SliceWidths) -> Column:
-    """The start of that part of a row's slice which holds ``second``, or is closest to it."""
-    offset = F.least(F.greatest(second - F.col(SLICE), F.lit(0)), F.lit(widths.usual - 1))
-    return F.col(SLICE) + _round_down(offset, F.col(WIDTH))
-
-
-def _round_down(second: Column, width: Column | int) -> Column:
-    return second - F.pmod(second, width)
-
-
-def _spread(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
-    # Input that is already partitioned by the keys alone would satisfy the window and keep a busy key whole.
-    return rows.repartition(*keys, SLICE)
+    before, after = (F.struct(*dict.fromkeys([*HISTORY_ORDER, *names])) for names in (previous, following))
+    cuts, window = history_cuts(rows, keys), slice_window(keys).orderBy(*HISTORY_ORDER)
+    sliced = cuts.attach(rows)
+    adjacent = {"previous": F.lag(before).over(window), "following": F.lead(after).over(window)}
+    nearest = {"previous": Running(F.max, before), "following": Running(F.min, after, after=True)}
+    return completed_across_cuts(cuts.spread(sliced).withColumns(adjacent), sliced, cuts, nearest)
+
+
+def _lent_digests(sliced: DataFrame, cuts: Cuts, reach: Reach) -> DataFrame:
+    """One row for each second of a slice and each other slice that reaches it. A second shrinks before the shuffle."""
+    row = F.struct(*HISTORY_ORDER, *reach.digest.nearest)
+    totals = [F.sum(name).alias(name) for name in reach.digest.totals]
+    looked_at = sliced.where(F.col(SLICE).isNotNull() & (F.lit(True) if reach.only is None else reach.only))
+    seconds = looked_at.groupBy(*cuts.keys, SLICE, SECOND)
+    seconds = seconds.agg(F.min(row).alias("_first"), F.max(row).alias("_last"), *totals)
+
+    ends = [cuts.slice_at((F.col(SECOND) + shift) * MICROS_PER_SECOND) for shift in (-reach.ahead, reach.back + 1)]
+    borrower = F.col("_borrower")
+    lent = seconds.withColumn("_borrower", F.explode(F.sequence(*ends))).where(borrower != F.col(SLICE))
+    nearest = F.when(borrower > F.col(SLICE), F.col("_last")).otherwise(F.col("_first"))
+    placed = lent.withColumns({"_nearest": nearest, SLICE: borrower, LENT: F.lit(True)})
+    return placed.select(*cuts.keys, SLICE, SECOND, LENT, *reach.digest.totals, "_nearest.*")

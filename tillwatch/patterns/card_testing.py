@@ -1,22 +1,29 @@
 """Bursts of small online payments, the way in which stolen cards are tried out."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.times import MINUTE
 from tillwatch.functions.transactions import PAYMENT, SMALL_AMOUNTS, has_account_and_time, is_online, is_type
 from tillwatch.operators.bursts import in_bursts
 
+SPAN_SECONDS = 5 * MINUTE
+MIN_PAYMENTS = 4
+
+
+def is_test_payment(amounts: tuple[float, float] = SMALL_AMOUNTS) -> Column:
+    """Whether a transaction is an online payment small enough to be a trial."""
+    return is_type(PAYMENT) & is_online() & F.col("amount").between(*amounts)
+
 
 def card_testing_bursts(
     transactions: DataFrame,
-    span_seconds: int = 5 * MINUTE,
-    min_payments: int = 4,
+    span_seconds: int = SPAN_SECONDS,
+    min_payments: int = MIN_PAYMENTS,
     amounts: tuple[float, float] = SMALL_AMOUNTS,
 ) -> DataFrame:
     """Small online payments that share some span with enough others, and the most that any such span holds."""
-    is_small = is_type(PAYMENT) & is_online() & F.col("amount").between(*amounts)
-    small = transactions.where(has_account_and_time() & is_small).select(
+    small = transactions.where(has_account_and_time() & is_test_payment(amounts)).select(
         "transaction_id", "account_number", "txn_time", "amount"
     )
     return in_bursts(small, ["account_number"], span_seconds, min_payments)

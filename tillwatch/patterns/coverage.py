@@ -4,53 +4,46 @@ Each of eight rules is aimed at a pattern, but labels only part of it: a countin
 count is reached, an amount rule the rows under its limit, and a rule of higher priority takes others away.
 """
 
-from functools import reduce
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch import schemas
+from tillwatch.functions.columns import all_matches
 from tillwatch.functions.money import money_sum
 from tillwatch.functions.transactions import LARGE_AMOUNT, NIGHT_HOURS, PAYMENT, has_account_and_time, is_type
 from tillwatch.operators.bursts import in_bursts
-from tillwatch.patterns.card_testing import card_testing_bursts
+from tillwatch.operators.literals import literal_table
+from tillwatch.patterns import card_testing
 from tillwatch.patterns.retries import decline_retry_pairs
 from tillwatch.patterns.travel import travel_legs
-from tillwatch.rules.rulebook import counting_rules, instant_rules, with_facts
+from tillwatch.rules.rulebook import counting_rules, instant_rules
+from tillwatch.session import checkpoint
+
+# The rules that are aimed at a pattern.
+PATTERN_RULES = (
+    "repeated_declines",
+    "foreign_burst",
+    "high_amount",
+    "international_decline",
+    "impossible_travel",
+    "back_to_back",
+    "night_high",
+    "high_velocity",
+)
 
 # The least payment that stands out in the dead of night.
 NIGHT_PAYMENT_AMOUNT = 200.0
 
 
-def pattern_members(transactions: DataFrame) -> DataFrame:
-    """``transaction_id`` of every row of a pattern, with the ``rule_name`` of the rule that is aimed at it."""
-    placed = with_facts(transactions.where(has_account_and_time()))
-    payments, amount = placed.where(is_type(PAYMENT)), F.col("amount")
-
-    def whole_bursts(rule_name: str) -> DataFrame:
-        rule = counting_rules()[rule_name]
-        return in_bursts(placed.where(rule.counted), ["account_number"], rule.seconds, rule.min_count)
-
-    retried = decline_retry_pairs(placed).select(F.explode(F.array("decline_id", "retry_id")).alias("transaction_id"))
-    patterns = {
-        "repeated_declines": whole_bursts("repeated_declines"),
-        "foreign_burst": whole_bursts("foreign_burst"),
-        "high_amount": payments.where(amount >= LARGE_AMOUNT),
-        "international_decline": placed.where(instant_rules()["international_decline"].matches),
-        "impossible_travel": travel_legs(placed).withColumnRenamed("foreign_id", "transaction_id"),
-        "back_to_back": retried.distinct(),
-        "night_high": payments.where(F.hour("txn_time").between(*NIGHT_HOURS) & (amount >= NIGHT_PAYMENT_AMOUNT)),
-        "high_velocity": card_testing_bursts(placed),
-    }
-    named = [rows.select("transaction_id", F.lit(name).alias("rule_name")) for name, rows in patterns.items()]
-    return reduce(DataFrame.union, named)
-
+def pattern_coverage(labelled: DataFrame) -> DataFrame:
+    """For each of the eight patterns: its rows, and how many carry its own rule's label, only another, or none.
 
-def pattern_coverage(members: DataFrame, labelled: DataFrame) -> DataFrame:
-    """Per pattern: its rows, and how many carry the label of its own rule, only another label, or none."""
+    A pattern without rows has zeros, and a null ``coverage``. ``labelled`` is read once.
+    """
     by_own_rule = F.col("rule_name").isin(F.col("fraud_type"), F.col("monitor_type"))
     is_alert = F.col("is_fraud") | F.col("need_monitor")
-    return (
-        members.join(labelled, "transaction_id")
+    counted = (
+        pattern_members(labelled)
         .groupBy("rule_name")
         .agg(
             F.count("*").alias("pattern_rows"),
@@ -58,6 +51,44 @@ def pattern_coverage(members: DataFrame, labelled: DataFrame) -> DataFrame:
             F.count_if(is_alert & ~by_own_rule).alias("other_label_rows"),
             F.count_if(~is_alert).alias("missed_rows"),
             money_sum("amount", ~is_alert).alias("missed_amount"),
-            (F.count_if(is_alert) / F.count("*")).alias("coverage"),
         )
     )
+    patterns = literal_table(labelled.sparkSession, zip(PATTERN_RULES), schemas.schema(rule_name=schemas.TEXT))
+    coverage = F.try_divide(F.col("pattern_rows") - F.col("missed_rows"), F.col("pattern_rows"))
+    return patterns.join(F.broadcast(counted), "rule_name", "left").fillna(0).withColumn("coverage", coverage)
+
+
+def pattern_members(labelled: DataFrame) -> DataFrame:
+    """The id, amount and labels of every row of a pattern, with the ``rule_name`` of the rule that is aimed at it."""
+    amount, rules = F.col("amount"), counting_rules()
+    is_night = F.hour("txn_time").between(*NIGHT_HOURS)
+    single_rows = {
+        "high_amount": is_type(PAYMENT) & (amount >= LARGE_AMOUNT),
+        "international_decline": instant_rules()["international_decline"].matches,
+        "night_high": is_type(PAYMENT) & is_night & (amount >= NIGHT_PAYMENT_AMOUNT),
+    }
+    # For each kind of burst: the rows that count, its span, and its least number of rows.
+    bursts = {name: (rule.counted, rule.seconds, rule.min_count) for name, rule in rules.items()}
+    bursts["high_velocity"] = (card_testing.is_test_payment(), card_testing.SPAN_SECONDS, card_testing.MIN_PAYMENTS)
+
+    reported = ["transaction_id", "amount", *schemas.LABELS.names]
+    rows = checkpoint(
+        labelled.where(has_account_and_time()).select(
+            *reported,
+            *("account_number", "txn_time", "status", "country", "merchant_name", "txn_location"),
+            all_matches(single_rows).alias("single_rows"),
+            all_matches({name: counts for name, (counts, _, _) in bursts.items()}).alias("bursts"),
+        )
+    )
+    limits = F.create_map(*[F.lit(part) for name, (_, *pair) in bursts.items() for part in (name, pair)])
+    span_seconds, min_rows = (limits[F.col("rule_name")][place] for place in (0, 1))
+    counting = rows.select(*reported, "account_number", "txn_time", F.explode("bursts").alias("rule_name"))
+    in_a_burst = in_bursts(counting, ["account_number", "rule_name"], span_seconds, min_rows)
+
+    retried = decline_retry_pairs(rows).select(F.explode(F.array("decline_id", "retry_id")), F.lit("back_to_back"))
+    paired = travel_legs(rows).select("foreign_id", F.lit("impossible_travel")).union(retried).distinct()
+    return (
+        rows.select(*reported, F.explode("single_rows").alias("rule_name"))
+        .union(in_a_burst.select(*reported, "rule_name"))
+        .unionByName(rows.select(*reported).join(paired.toDF("transaction_id", "rule_name"), "transaction_id"))
+    )

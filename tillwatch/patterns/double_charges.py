@@ -13,7 +13,7 @@ from tillwatch.functions.transactions import (
     is_type,
     merchant_key,
 )
-from tillwatch.operators.time_slices import Digest, Reach, in_history_order, with_nearby
+from tillwatch.operators.time_slices import Reach, in_history_order, with_nearby
 
 
 def repeated_payments(transactions: DataFrame, within_seconds: int = 2 * MINUTE) -> DataFrame:
@@ -24,7 +24,7 @@ def repeated_payments(transactions: DataFrame, within_seconds: int = 2 * MINUTE)
         .withColumns({"merchant_key": merchant_key(), "amount_key": F.col("amount").cast("string")})
         .where(names_something("merchant_key"))
     )
-    reach = Reach(back=within_seconds, digest=Digest())
+    reach = Reach(back=within_seconds)
 
     def earlier_payment(window: WindowSpec) -> dict[str, Column]:
         return {"earlier": F.lag(F.struct(*HISTORY_ORDER)).over(in_history_order(window))}

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from tillwatch.patterns import card_testing, coverage, retries, spikes, splitting, streaks, travel
 from tillwatch.patterns.double_charges import repeated_payments
 from tillwatch.rules.labels import with_labels
-from tillwatch.sources.inputs import POSTED
+from tillwatch.sources.inputs import POSTED, TRANSFERS
 
 
 def decline_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -39,11 +39,15 @@ def amount_spike_alerts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def split_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Days on which an account paid one payee the high-amount limit or more, in parts that each stay below it."""
+    """Days on which an account paid one merchant the high-amount limit or more, in payments each below it."""
     return splitting.split_payments(POSTED.read(spark, data_dir))
 
 
+def split_transfers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days on which an account sent one payee the high-amount limit or more, in transfers each below it."""
+    return splitting.split_transfers(TRANSFERS.read(spark, data_dir))
+
+
 def pattern_coverage(spark: SparkSession, data_dir: str) -> DataFrame:
     """For each of eight known fraud patterns in the book, the rows that the rules label and those that they miss."""
-    posted = POSTED.read(spark, data_dir)
-    return coverage.pattern_coverage(coverage.pattern_members(posted), with_labels(posted))
+    return coverage.pattern_coverage(with_labels(POSTED.read(spark, data_dir)))

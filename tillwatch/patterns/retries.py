@@ -1,26 +1,29 @@
 """Declines that were followed by a smaller, successful payment to the same merchant."""
 
-from bisect import bisect_left
 from collections.abc import Iterator
 
+import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from tillwatch.functions.columns import holds
 from tillwatch.functions.text import names_something
-from tillwatch.functions.times import MINUTE, seconds_between
+from tillwatch.functions.times import MICROS_PER_SECOND, MINUTE, epoch_micros, seconds_between
 from tillwatch.functions.transactions import has_account_and_time, is_completed, is_declined, merchant_key
-from tillwatch.operators.batches import in_sorted_groups, map_batches, values_of
-from tillwatch.operators.time_slices import SLICE, Reach, into_overlapping_slices, slice_window
+from tillwatch.operators.batches import in_sorted_groups, map_batches, whole_groups
+from tillwatch.operators.slices import SLICE, Cuts, slice_window
+from tillwatch.operators.time_slices import history_cuts
 
 _PAYEE = ["account_number", "merchant_key"]
+_ORDER = ["txn_time", "completed", "transaction_id"]
 
 
 def decline_retry_pairs(transactions: DataFrame, within_seconds: int = 10 * MINUTE) -> DataFrame:
     """Each decline with the earliest completed, smaller transaction of its account and merchant after it.
 
-    Joining declines to later rows would be quadratic in a burst. Instead each slice of an account's dealings
-    with a merchant is walked once, backwards, and only if it holds both a decline and a completed row.
+    Joining declines to later rows would be quadratic in a burst. Instead an account's dealings with a merchant
+    are sorted and searched as arrays, and only if they hold both a decline and a completed row.
     """
     attempts = transactions.where(
         has_account_and_time()
@@ -33,48 +36,62 @@ def decline_retry_pairs(transactions: DataFrame, within_seconds: int = 10 * MINU
         "txn_time",
         "amount",
         merchant_key().alias("merchant_key"),
-        is_declined().alias("declined"),
+        is_completed().alias("completed"),
     )
-    sliced = into_overlapping_slices(attempts, _PAYEE, Reach(ahead=within_seconds, only=~F.col("declined")))
-    backwards = in_sorted_groups(sliced, [*_PAYEE, SLICE], [F.desc("txn_time"), "declined", F.desc("transaction_id")])
-    has_both = F.max("declined").over(slice_window(_PAYEE)) & ~F.min("declined").over(slice_window(_PAYEE))
-    candidates = backwards.withColumn("has_both", has_both).where("has_both")
+    cuts = history_cuts(attempts, _PAYEE, ties=["completed"])
+    sliced = cuts.attach(attempts)
+    if cuts:
+        sliced = sliced.unionByName(_lent_to_earlier_slices(sliced, cuts, within_seconds))
+    ordered = in_sorted_groups(cuts.spread(sliced), [*_PAYEE, SLICE], _ORDER)
+    has_both = F.max("completed").over(slice_window(_PAYEE)) & ~F.min("completed").over(slice_window(_PAYEE))
+    candidates = ordered.withColumn("has_both", has_both).where("has_both")
 
     pairs = map_batches(
-        candidates.select("starts_group", "declined", "transaction_id", "account_number", "txn_time", "amount"),
+        candidates.select("starts_group", "account_number", "amount", *_ORDER),
         _next_smaller_completed,
-        "transaction_id string, account_number long, txn_time timestamp_ntz, amount double, "
-        "retry struct<id: string, time: timestamp_ntz, amount: double>",
+        "account_number long, decline struct<transaction_id: string, txn_time: timestamp_ntz, amount: double>, "
+        "retry struct<transaction_id: string, txn_time: timestamp_ntz, amount: double>",
     )
     return pairs.select(
-        F.col("transaction_id").alias("decline_id"),
-        F.col("retry.id").alias("retry_id"),
+        F.col("decline.transaction_id").alias("decline_id"),
+        F.col("retry.transaction_id").alias("retry_id"),
         "account_number",
-        F.col("amount").alias("declined_amount"),
+        F.col("decline.amount").alias("declined_amount"),
         F.col("retry.amount").alias("retry_amount"),
-        seconds_between("txn_time", "retry.time").alias("gap_seconds"),
+        seconds_between("decline.txn_time", "retry.txn_time").alias("gap_seconds"),
     ).where(F.col("gap_seconds") <= within_seconds)
 
 
+def _lent_to_earlier_slices(sliced: DataFrame, cuts: Cuts, within_seconds: int) -> DataFrame:
+    """Only a completed row that is smaller than all before it in its slice can be the retry of an earlier slice."""
+    so_far = slice_window(_PAYEE).orderBy(*_ORDER).rowsBetween(Window.unboundedPreceding, -1)
+    completed = sliced.where(F.col(SLICE).isNotNull() & F.col("completed"))
+    lows = completed.withColumn("is_low", ~holds(F.min("amount").over(so_far) <= F.col("amount"))).where("is_low")
+    first, last = cuts.slice_at(epoch_micros("txn_time") - within_seconds * MICROS_PER_SECOND), F.col(SLICE) - 1
+    return lows.drop("is_low").withColumn(SLICE, F.explode(F.when(first <= last, F.sequence(first, last))))
+
+
 def _next_smaller_completed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Walk back in time, keeping the completed rows that are smaller than every completed row before them.
+    for batch in whole_groups(batches):
+        starts, completed = (batch[name].to_numpy(zero_copy_only=False) for name in ("starts_group", "completed"))
+        amounts, groups, declines = batch["amount"].to_numpy(), np.cumsum(starts), np.flatnonzero(~completed)
+        offers = np.where(completed, amounts, np.inf)
+        retries = _first_below(offers, declines + 1, amounts[declines], within=np.bincount(groups).max())
+        is_found = np.append(groups, 0)[retries] == groups[declines]
+        declines, retries = declines[is_found], retries[is_found]
+        rows = batch.select(["transaction_id", "txn_time", "amount"]).to_struct_array()
+        accounts = batch["account_number"].take(declines)
+        yield pa.record_batch({"account_number": accounts, "decline": rows.take(declines), "retry": rows.take(retries)})
+
+
+def _first_below(values: np.ndarray, starts: np.ndarray, limits: np.ndarray, within: int) -> np.ndarray:
+    """From each start, the first place whose value is below the limit; else one past ``within`` places, or the end.
 
-    Their amounts rise towards the earliest one, so a decline finds its retry by bisection.
+    All searches leap together over stretches of halving length whose least value is still too high.
     """
-    amounts, completed = [], []
-    for batch in batches:
-        positions, retries = [], []
-        rows = values_of(batch, "starts_group", "declined", "transaction_id", "txn_time", "amount")
-        for position, (starts_group, declined, transaction_id, time, amount) in enumerate(rows):
-            if starts_group:
-                amounts, completed = [], []
-            smaller = bisect_left(amounts, amount)
-            if not declined:
-                amounts[smaller:] = [amount]
-                completed[smaller:] = [(transaction_id, time, amount)]
-            elif smaller:
-                positions.append(position)
-                retries.append(completed[smaller - 1])
-        declines = batch.select(["transaction_id", "account_number", "txn_time", "amount"])
-        retry_type = pa.struct({"id": batch["transaction_id"].type, "time": pa.timestamp("us"), "amount": pa.float64()})
-        yield declines.take(pa.array(positions, pa.int64())).append_column("retry", pa.array(retries, retry_type))
+    least = [np.append(values, -np.inf)]
+    for width in 2 ** np.arange(int(within).bit_length() - 1):
+        least.append(np.minimum(least[-1], np.roll(least[-1], -width)))
+    for level in reversed(range(len(least))):
+        starts = starts + (least[level][starts] >= limits) * 2**level
+    return starts

@@ -1,21 +1,38 @@
 """Spending that stays under the high-amount limit only because it was paid in parts."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.money import money_sum
 from tillwatch.functions.text import names_something
 from tillwatch.functions.times import date_of
-from tillwatch.functions.transactions import SPENDING_TYPES, has_account_and_time, is_completed, is_type, merchant_key
+from tillwatch.functions.transactions import PAYMENT, has_account_and_time, is_completed, is_type, merchant_key
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS
 
 
 def split_payments(transactions: DataFrame, limit: float = DEFAULT_THRESHOLDS.high_amount) -> DataFrame:
-    """Each account, payee and date whose completed amounts below ``limit`` reach it together."""
-    is_part = is_type(*SPENDING_TYPES) & is_completed() & (F.col("amount") > 0) & (F.col("amount") < limit)
+    """Each account, merchant and date whose completed payments below ``limit`` reach it together.
+
+    Only a payment names its payee. On a transfer or a withdrawal the name is that of the service or the machine.
+    """
+    payments = transactions.where(is_type(PAYMENT) & names_something(merchant_key()))
+    return _parts_that_reach(limit, payments, merchant_key().alias("merchant_key"))
+
+
+def split_transfers(transfers: DataFrame, limit: float = DEFAULT_THRESHOLDS.high_amount) -> DataFrame:
+    """Each account, ``payee_account`` and date whose completed transfers below ``limit`` reach it together.
+
+    A repeated row counts once, and moving money to the paying account itself does not count.
+    """
+    to_others = transfers.where(F.col("payee_account") != F.col("account_number")).distinct()
+    return _parts_that_reach(limit, to_others, F.col("payee_account"))
+
+
+def _parts_that_reach(limit: float, rows: DataFrame, payee: Column) -> DataFrame:
+    is_part = is_completed() & (F.col("amount") > 0) & (F.col("amount") < limit)
     return (
-        transactions.where(has_account_and_time() & is_part & names_something(merchant_key()))
-        .groupBy("account_number", merchant_key().alias("merchant_key"), date_of("txn_time").alias("txn_date"))
+        rows.where(has_account_and_time() & is_part)
+        .groupBy("account_number", payee, date_of("txn_time").alias("txn_date"))
         .agg(
             F.count("*").alias("part_count"),
             money_sum("amount").alias("amount_sum"),

@@ -19,11 +19,15 @@ counted AS (
           WHERE txn_type = 'Payment' AND hour(txn_time) <= 3 AND amount >= 200
     UNION SELECT transaction_id, 'high_velocity' FROM {{card_testing_bursts}}
 )
-SELECT rule_name, count(*) AS pattern_rows,
+SELECT rule_name, count(transaction_id) AS pattern_rows,
        count(*) FILTER (rule_name IN (fraud_type, monitor_type)) AS own_label_rows,
        count(*) FILTER (is_fraud OR need_monitor) - own_label_rows AS other_label_rows,
        count(*) FILTER (NOT (is_fraud OR need_monitor)) AS missed_rows,
        coalesce(sum(amount) FILTER (NOT (is_fraud OR need_monitor)), 0) AS missed_amount,
-       1 - missed_rows / pattern_rows AS coverage
+       1 - missed_rows / nullif(pattern_rows, 0) AS coverage
 FROM members JOIN placed USING (transaction_id)
+RIGHT JOIN (
+    SELECT unnest(['repeated_declines', 'foreign_burst', 'high_amount', 'international_decline', 'impossible_travel',
+                   'back_to_back', 'night_high', 'high_velocity']) AS rule_name
+) USING (rule_name)
 GROUP BY rule_name

@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import holds
 from tillwatch.functions.money import cents, from_cents, sum_or_zero
 from tillwatch.functions.transactions import HISTORY_ORDER, has_account_and_time, is_declined
-from tillwatch.operators.time_slices import SLICE, gather_slice_ends, into_slices, slice_window
+from tillwatch.operators.slices import SLICE, slice_window
+from tillwatch.operators.time_slices import history_cuts
 
 _ACCOUNT = ["account_number"]
 
@@ -18,7 +19,9 @@ def decline_streaks(transactions: DataFrame, min_declines: int = 3) -> DataFrame
     belong to a longer run, so just those two are joined up across the slices.
     """
     declined = holds(is_declined())
-    single_rows = into_slices(transactions.where(has_account_and_time()), _ACCOUNT).select(
+    placed = transactions.where(has_account_and_time())
+    cuts = history_cuts(placed, _ACCOUNT)
+    single_rows = cuts.spread(cuts.attach(placed)).select(
         "account_number",
         SLICE,
         F.struct(*HISTORY_ORDER).alias("first"),
@@ -29,8 +32,9 @@ def decline_streaks(transactions: DataFrame, min_declines: int = 3) -> DataFrame
     )
     long_enough = F.col("decline_count") >= min_declines
     touches_cut = (F.col("run_no") == 0) | F.col("ended_by").isNull()
-    pieces = _join_up(single_rows).where(touches_cut | long_enough)
-    runs = _join_up(gather_slice_ends(pieces, _ACCOUNT, touches_cut))
+    runs = _join_up(single_rows).where(touches_cut | long_enough)
+    if cuts:
+        runs = _join_up(cuts.spread(runs.withColumn(SLICE, F.when(~touches_cut, F.col(SLICE)))))
     return runs.where(long_enough).select(
         F.col("first.transaction_id").alias("first_id"),
         "account_number",

@@ -16,7 +16,7 @@ def travel_legs(transactions: DataFrame, within_seconds: int = 30 * MINUTE) -> D
     located = transactions.where(has_account_and_time() & F.col("country").isNotNull())
     at_home = ~F.col("abroad")
     home_row = F.when(at_home, F.struct("transaction_id", "txn_time", "txn_location"))
-    reach = Reach(back=within_seconds, only=at_home, digest=Digest(nearest=("abroad", "txn_location")))
+    reach = Reach(back=within_seconds, only=at_home, digest=Digest(nearest=("abroad", "txn_location")), ties=["abroad"])
 
     def last_at_home(window: WindowSpec) -> dict[str, Column]:
         so_far = window.orderBy("txn_time", "abroad", "transaction_id").rowsBetween(Window.unboundedPreceding, 0)

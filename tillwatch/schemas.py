@@ -65,6 +65,7 @@ POSTED = schema(TRANSACTION, landed_at=TIME)
 AMENDMENT = schema(schema(amendment_id=LONG, is_void=BOOLEAN), POSTED)
 CSV_LINE = schema(file_path=TEXT, line_no=LONG, line_text=TEXT)
 REVIEW = schema(transaction_id=TEXT, opened_on=DATE, confirmed_fraud=BOOLEAN)
+TRANSFER = schema(transfer_id=LONG, account_number=LONG, payee_account=LONG, txn_time=TIME, amount=DOUBLE, status=TEXT)
 ACCOUNT = schema(account_number=LONG, current_balance=DOUBLE, usage_weight=DOUBLE, home_city=TEXT)
 ACCOUNT_INTAKE = schema(schema(intake_id=LONG), ACCOUNT)
 COUNTRY_CURRENCY = schema(country=TEXT, currency=TEXT)

@@ -27,6 +27,5 @@ BROADCAST_BYTES = Setting("spark.tillwatch.broadcastBytes", default=64 * 1024 *
 # The number of rows from which a key is salted in a join that has to shuffle.
 SALTED_KEY_ROWS = Setting("spark.tillwatch.saltedKeyRows", default=10_000, at_least=1)
 
-# Windows see an account's history in slices of at most this many seconds, and of about this many rows at most.
-SLICE_SECONDS = Setting("spark.tillwatch.sliceSeconds", default=24 * 60 * 60, at_least=1)
+# A window sees about this many rows of one key at most. A key with more is cut into slices.
 SLICE_ROWS = Setting("spark.tillwatch.sliceRows", default=250_000, at_least=1)

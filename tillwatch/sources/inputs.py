@@ -33,10 +33,23 @@ CSV_LINES = InputTable("raw_csv_lines", schemas.CSV_LINE)
 POSTED = InputTable("posted_transactions", schemas.POSTED)
 AMENDMENTS = InputTable("amended_transactions", schemas.AMENDMENT)
 REVIEWS = InputTable("fraud_reviews", schemas.REVIEW)
+TRANSFERS = InputTable("payee_transfers", schemas.TRANSFER)
 ACCOUNTS = InputTable("account_pool", schemas.ACCOUNT)
 INTAKE = InputTable("account_intake", schemas.ACCOUNT_INTAKE)
 MERCHANT_RULES = InputTable("merchant_rules", schemas.MERCHANT_RULE)
 CURRENCIES = InputTable("country_currencies", schemas.COUNTRY_CURRENCY)
 CITIES = InputTable("home_cities", schemas.CITY)
 
-ALL_INPUTS = (RAW, CSV_LINES, POSTED, AMENDMENTS, REVIEWS, ACCOUNTS, INTAKE, MERCHANT_RULES, CURRENCIES, CITIES)
+ALL_INPUTS = (
+    RAW,
+    CSV_LINES,
+    POSTED,
+    AMENDMENTS,
+    REVIEWS,
+    TRANSFERS,
+    ACCOUNTS,
+    INTAKE,
+    MERCHANT_RULES,
+    CURRENCIES,
+    CITIES,
+)
