@@ -36,7 +36,7 @@ def test_the_fraud_score_ranks_later_verdicts(spark, sample_book):
     scored, reviews = queries.fraud_score_model(spark, sample_book), REVIEWS.read(spark, sample_book)
     area = area_under_roc(by_key(scored, "transaction_id", "fraud_score"), reviews)
     assert area >= 0.8
-    assert fraud_score.area_under_roc(scored, reviews) == pytest.approx(area, abs=1e-3)
+    assert fraud_score.area_under_roc(scored, reviews) == pytest.approx(area, abs=1e-12)
 
 
 def test_the_fraud_score_knows_neither_later_verdicts_nor_later_rows(spark, sample_book):
@@ -75,20 +75,34 @@ def test_every_odd_row_gets_a_finite_anomaly_score(spark, crowded_book):
     assert np.isfinite(list(scores.values())).all()
 
 
-def test_a_pace_that_is_usual_on_a_busy_account_is_unusual_on_a_quiet_one(spark):
-    def paced(account, rows, seconds):
-        return spark.range(rows).selectExpr(
-            f"concat('{seconds}/{rows}/', id) AS transaction_id",
-            f"bigint({account}) AS account_number",
-            f"TIMESTAMP_NTZ '2024-03-05 10:00:00' + make_dt_interval(0, 0, 0, id * {seconds}) AS txn_time",
-        )
+def paced(spark, account, rows, seconds, **values):
+    """Made-up rows at a steady pace, whose ids read ``seconds/rows/number``."""
+    constant = {name: F.lit(value) for name, value in (ORDINARY_PAYMENT | values).items() if name != "account_number"}
+    return spark.range(rows).selectExpr(
+        f"concat('{seconds}/{rows}/', id) AS transaction_id",
+        f"bigint({account}) AS account_number",
+        f"TIMESTAMP_NTZ '2024-03-05 00:00:00' + make_dt_interval(0, 0, 0, id * {seconds}) AS txn_time",
+    ).withColumns(constant)
 
-    ordinary = {name: F.lit(value) for name, value in ORDINARY_PAYMENT.items() if name != "account_number"}
-    book = paced(-1, 20_000, 60).union(paced(-2, 6, 60)).union(paced("id", 500, 0)).withColumns(ordinary)
+
+def test_a_pace_that_is_usual_on_a_busy_account_is_unusual_on_a_quiet_one(spark):
+    book = paced(spark, -1, 20_000, 60).union(paced(spark, -2, 6, 60)).union(paced(spark, "id", 500, 0))
     scores = by_key(anomaly_scores(book), "transaction_id", "anomaly_score")
-    # The busy account pays around the clock, so all that is left of its score is the chance of daytime.
-    assert scores["60/20000/5"] == pytest.approx(np.log2(24 / 18), abs=0.01)
-    assert scores["0/500/5"] < 0.1 and scores["60/6/5"] > 8
+    assert scores["60/20000/5"] == scores["0/500/5"] < 0.5
+    assert scores["60/6/5"] > 8
+
+
+def test_an_attack_scores_above_ordinary_rows_whatever_its_size(spark, sample_book):
+    def median_and_highest_ordinary_score(rows):
+        attack = paced(spark, -1, rows, 1, amount=2500.0, status="DECLINED", country="USA")
+        scored = anomaly_scores(POSTED.read(spark, sample_book).unionByName(attack))
+        scores = by_key(scored, "transaction_id", "anomaly_score")
+        ordinary = [score for key, score in scores.items() if "/" not in key]
+        return np.median([score for key, score in scores.items() if "/" in key]), np.quantile(ordinary, 0.99)
+
+    found = {rows: median_and_highest_ordinary_score(rows) for rows in (9_999, 10_000, 100_000)}
+    assert found[9_999] == pytest.approx(found[10_000], rel=1e-3)
+    assert all(attack > ordinary for attack, ordinary in found.values())
 
 
 def test_segments_are_compact_and_settled(spark, sample_book):

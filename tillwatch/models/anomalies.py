@@ -1,8 +1,13 @@
 """How unusual a transaction is, learned from the book alone: no verdicts and no rule labels.
 
 The score is a histogram-based outlier score (Goldstein and Dengel, 2012). A transaction has several traits,
-each of which falls into one of a few levels. Its score adds up how surprising each level is, in bits, among its
-peers: the transactions of its type on accounts that are about as busy.
+each of which falls into a level. Its score adds up how surprising each level is, in bits, among the transactions
+of its type. Three things let one model serve accounts of every size:
+
+* Recent counts are measured against what the account's own average pace over the whole book would give. An
+  account that is always busy looks ordinary; the same rows in one night do not.
+* An account weighs in the histograms with the square root of its number of rows, so no attack can become the norm.
+* A count's level is at least that many bits surprising, however many rows share it.
 """
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,68 +15,80 @@ from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import one_if
 from tillwatch.functions.text import match_key, names_something
-from tillwatch.functions.transactions import DEPOSIT, SPENDING_TYPES, is_online
+from tillwatch.functions.times import DAY, date_of
+from tillwatch.functions.transactions import DEPOSIT, SPENDING_TYPES, has_time, is_online
 from tillwatch.operators.joins import lookup
 from tillwatch.rules.context import Scope, with_context
-from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS
+from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, counting_rules, with_facts
 from tillwatch.session import checkpoint
 
 KINDS = (*SPENDING_TYPES, DEPOSIT)
-LEVELS = 12
-
-# Accounts with fewer rows are all peers. From here on, every tenfold forms a class of its own.
-BUSY_ACCOUNT_ROWS = 10_000
+# Levels are logarithms. No count and no finite amount has a higher one than this.
+LEVELS = 1024
+# Weights are whole numbers, so that their sums do not depend on the order of the rows.
+WEIGHT_OF_A_LONE_ROW = 2**20
 
 
 def anomaly_scores(transactions: DataFrame) -> DataFrame:
     """``anomaly_score`` of every transaction with a time; higher is more unusual."""
+    # Inside a struct null equals null, so the rows without an account get the pace of the one series they are.
+    account = F.struct("account_number").alias("account")
+    timed = with_facts(transactions.where(has_time()))
+    book_seconds = DAY * max(timed.select(date_of("txn_time")).distinct().count(), 1)
+    usual_counts = [
+        (F.count_if(rule.counted) * rule.seconds / book_seconds).alias(f"usual_{rule.count_column}")
+        for rule in counting_rules().values()
+    ]
+    weight = F.ceil(WEIGHT_OF_A_LONE_ROW / F.sqrt(F.count("*"))).alias("weight")
+    paces = checkpoint(timed.groupBy(account).agg(weight, *usual_counts))
+    paced = with_context(lookup(timed.select("*", account), paces, ["account"]), scope=Scope.HISTORY)
+
     kind = F.coalesce(F.array_position(F.lit(list(KINDS)), F.col("txn_type")), F.lit(0))
-    peers = F.col("busy_class") * (len(KINDS) + 1) + kind
-    traits = _traits()
-    # A cell is one level of one trait for one group of peers; each run of LEVELS cells is one histogram.
-    cells = [(F.col("peers") * len(traits) + number) * LEVELS + level for number, level in enumerate(traits.values())]
-    described = checkpoint(
-        with_context(_with_busy_class(transactions).withColumn("peers", peers), scope=Scope.HISTORY).select(
-            "transaction_id", "account_number", "txn_time", F.array(*cells).cast("array<int>").alias("cells")
-        )
-    )
+    traits = _count_traits() | _other_traits()
+    # A cell is one level of one trait for one kind of transaction; each run of LEVELS cells is one histogram.
+    cells = [(kind * len(traits) + number) * LEVELS + level for number, level in enumerate(traits.values())]
+    identity = ("transaction_id", "account_number", "txn_time")
+    described = checkpoint(paced.select(*identity, "weight", F.array(*cells).cast("array<int>").alias("cells")))
     surprise_of = _surprise_by_cell(described)
-    score = sum(surprise_of[F.col("cells")[number]] for number in range(len(traits)))
-    return described.select("transaction_id", "account_number", "txn_time", score.alias("anomaly_score"))
+    counts, others = range(len(_count_traits())), range(len(_count_traits()), len(traits))
+    cell = F.col("cells").getItem
+    score = sum(F.greatest(surprise_of[cell(number)], cell(number) % LEVELS) for number in counts)
+    score += sum(surprise_of[cell(number)] for number in others)
+    return described.select(*identity, score.alias("anomaly_score"))
 
 
-def _with_busy_class(transactions: DataFrame) -> DataFrame:
-    # Inside a struct null equals null, so the rows without an account get the class of the one series they are.
-    keyed = transactions.withColumn("account", F.struct("account_number"))
-    busy_class = _capped(F.floor(F.log10(F.col("count") / BUSY_ACCOUNT_ROWS)) + 1).alias("busy_class")
-    busy = keyed.groupBy("account").count().where(F.col("count") >= BUSY_ACCOUNT_ROWS).select("account", busy_class)
-    return lookup(keyed, checkpoint(busy), ["account"]).fillna({"busy_class": 0})
+def _surprise_by_cell(described: DataFrame) -> Column:
+    """The learned model as a constant array. Its size is bounded by the numbers of kinds, traits and levels."""
+    in_histogram = F.sum("weight").over(Window.partitionBy(F.floor(F.col("cell") / LEVELS)))
+    tally = described.select("weight", F.explode("cells").alias("cell")).groupBy("cell")
+    tally = tally.agg(F.sum("weight").alias("weight"))
+    bits = dict(tally.select("cell", F.log2(in_histogram / F.col("weight"))).collect())
+    listed = ",".join(repr(bits.get(cell, 0)) for cell in range(max(bits, default=0) + 1))
+    return F.split(F.lit(listed), ",").cast("array<double>")
 
 
-def _surprise_by_cell(described: DataFrame) -> Column:
-    """The learned model as an array literal. Its size is bounded by the numbers of classes, traits and levels."""
-    in_histogram = F.sum("count").over(Window.partitionBy(F.floor(F.col("cell") / LEVELS)))
-    tally = described.select(F.explode("cells").alias("cell")).groupBy("cell").count()
-    bits = dict(tally.select("cell", F.log2(in_histogram / F.col("count"))).collect())
-    return F.expr(f"array({', '.join(f'{bits.get(cell, 0.0)!r}D' for cell in range(max(bits, default=0) + 1))})")
+def _count_traits() -> dict[str, Column]:
+    """The levels, from 0 up, of what the account has done just before."""
+    return {
+        "pace": _excess(F.col("recent_txns") - 1, "usual_recent_txns"),
+        "recent declines": _excess(F.col("recent_declines") - one_if(F.col("is_declined")), "usual_recent_declines"),
+        "recent foreign": _excess(F.col("recent_foreign"), "usual_recent_foreign"),
+    }
 
 
-def _traits() -> dict[str, Column]:
-    """Each trait's level, from 0 to ``LEVELS - 1``."""
-    declined = one_if(F.col("is_declined"))
+def _other_traits() -> dict[str, Column]:
+    """The levels, from 0 up, of the transaction's own values."""
     return {
-        "size": _capped(F.floor(F.log(4.0, F.greatest(F.abs("amount"), F.lit(1.0))))),
+        "size": F.floor(F.log(4.0, F.greatest(F.abs("amount"), F.lit(1.0)))),
         "place": _flags(F.col("is_foreign"), is_online(), names_something(match_key("txn_location"))),
-        "outcome": declined,
+        "outcome": one_if(F.col("is_declined")),
         "night": one_if(F.hour("txn_time") <= DEFAULT_THRESHOLDS.night_last_hour),
-        "pace": _capped(F.col("recent_txns")),
-        "recent declines": _capped(F.col("recent_declines") - declined),
-        "recent foreign": _capped(F.col("recent_foreign")),
     }
 
 
-def _capped(count: Column) -> Column:
-    return F.least(count, F.lit(LEVELS - 1))
+def _excess(count: Column, usual: str) -> Column:
+    """Two levels for each doubling of a count beyond the account's usual one."""
+    return F.greatest(F.round(2 * F.log2((count + 1) / (F.col(usual) + 1))).cast("int"), F.lit(0))
 
 
 def _flags(*conditions: Column) -> Column:

@@ -4,7 +4,7 @@ from datetime import date
 
 from pyspark.ml.classification import LogisticRegression, LogisticRegressionModel
 from pyspark.ml.functions import array_to_vector
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tillwatch.models.signals import DEFAULT_CUTOFF, SIGNALS, signal, start_of
@@ -22,7 +22,7 @@ COMBINED_SIGNALS = (
 )
 FEATURES = SIGNALS + COMBINED_SIGNALS
 
-SCORE_STEPS = 10_000
+SCORE_RANGES = 10_000
 
 
 def train_fraud_model(
@@ -59,16 +59,20 @@ def score_transactions(
 def area_under_roc(scored: DataFrame, reviews: DataFrame) -> float | None:
     """How often a confirmed fraud outscores a cleared transaction, ties counting half; None without both.
 
-    Scores are compared in ``SCORE_STEPS`` steps, which bounds the tally that is collected.
+    Scores are compared exactly. They are ranked within ``SCORE_RANGES`` ranges in parallel, and only the totals of
+    those ranges are collected.
     """
-    tally = (
+    verdict = F.col("confirmed_fraud")
+    by_score = (
         scored.join(verdicts(reviews), "transaction_id")
-        .groupBy(F.floor(F.col("fraud_score") * SCORE_STEPS))
-        .agg(F.count_if("confirmed_fraud"), F.count_if(~F.col("confirmed_fraud")))
+        .groupBy("fraud_score", F.floor(F.col("fraud_score") * SCORE_RANGES).alias("range"))
+        .agg(F.count_if(verdict).alias("frauds"), F.count_if(~verdict).alias("cleared"))
     )
+    beaten = F.sum("cleared").over(Window.partitionBy("range").orderBy("fraud_score")) - F.col("cleared") / 2
+    ranges = by_score.withColumn("wins", F.col("frauds") * beaten).groupBy("range").sum("frauds", "cleared", "wins")
     wins = all_frauds = cleared_below = 0
-    for _, frauds, cleared in sorted(tally.collect()):
-        wins += frauds * (cleared_below + cleared / 2)
+    for _, frauds, cleared, wins_within in sorted(ranges.collect()):
+        wins += wins_within + frauds * cleared_below
         all_frauds += frauds
         cleared_below += cleared
     return wins / (all_frauds * cleared_below) if all_frauds and cleared_below else None
