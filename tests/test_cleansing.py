@@ -31,6 +31,7 @@ def standard_forms(spark, column, values):
             {
                 "BIG ATM": "Big Atm",
                 "McBurger": "Mcburger",
+                "ǆEP ანა ΟΔΟΣ İZ": "Ǆep Ანა Οδος İz",
                 "N/A": "N/A",
                 "n/a": "N/a",
                 None: "N/A",

@@ -23,7 +23,15 @@ def tidy(text: ColumnOrName) -> Column:
 
 def title_case(text: ColumnOrName) -> Column:
     """Capitalise each space-separated word and lower the rest, leaving the N/A marker as it is."""
-    return F.when(as_column(text) == MISSING, MISSING).otherwise(F.initcap(text))
+
+    def capitalised(word: Column) -> Column:
+        first = F.left(word, F.lit(1))
+        return F.concat(F.upper(first), F.substr(F.lower(word), F.length(F.lower(first)) + 1))
+
+    # Beyond ASCII, the title case that initcap gives is not always the upper case.
+    is_ascii = F.octet_length(text) == F.length(text)
+    by_word = F.array_join(F.transform(F.split(text, " "), capitalised), " ")
+    return F.when(as_column(text) == MISSING, MISSING).when(is_ascii, F.initcap(text)).otherwise(by_word)
 
 
 def upper_or_missing(text: ColumnOrName) -> Column:
