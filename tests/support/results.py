@@ -62,10 +62,11 @@ def local_path(folder):
 
 
 def data_files(folder):
-    """The data files under a folder, by the name of the subfolder that holds them."""
+    """The data files under a folder, by the name of the subfolder that holds them. Rows set aside are not data."""
     files = {}
     for path in sorted(local_path(folder).rglob("part-*")):
-        files.setdefault(path.parent.name.split("=")[-1], []).append(path)
+        if "_pending" not in path.parts:
+            files.setdefault(path.parent.name.split("=")[-1], []).append(path)
     return files
 
 

@@ -10,8 +10,12 @@ from hypothesis import settings as hypothesis_settings
 from pyspark.errors import AnalysisException
 
 from tests.support.results import by_key, data_files, rewritten, rows_of
-from tests.support.rows import at, table
-from tillwatch.plans.stages import LINE_QUARANTINE, ingest_csv
+from tests.support.rows import at, settings, table
+from tillwatch import schemas
+from tillwatch.plans.folder_chain import run_folder_chain
+from tillwatch.plans.layers import RAW_LAYER, Layers, csv_folders
+from tillwatch.plans.queries import silver_cleanse
+from tillwatch.plans.stages import LINE_QUARANTINE, QUARANTINE, ingest_csv
 from tillwatch.schemas import DOUBLE, LONG, TEXT, TIME, schema
 from tillwatch.sources.csv_folders import CsvFolders
 from tillwatch.sources.csv_lines import lines_from_folders, lines_from_table, malformed_lines, parse_lines
@@ -123,3 +127,75 @@ def test_real_files_give_the_same_rows_as_their_captured_lines(spark, crowded_bo
     from_files, from_table = lines_from_folders(spark, str(tmp_path)), lines_from_table(captured)
     assert rows_of(parse_lines(from_files)) == rows_of(parse_lines(from_table))
     assert rows_of(malformed_lines(from_files)) == rows_of(malformed_lines(from_table)) != []
+
+
+def payment_line(transaction_id, time="2024-03-05 10:00:00", amount="10", name="Shop", country="uk"):
+    return f"{transaction_id},1,{time},Payment,100,{amount},90,completed,Chip,Food,pos,{name},Town,{country},GBP"
+
+
+def write_file(root, path, *lines, header="header"):
+    (root / path).parent.mkdir(parents=True, exist_ok=True)
+    (root / path).write_text("\n".join([header, *lines, ""]), encoding="utf-8")
+    return str(root)
+
+
+def test_every_line_of_real_files_is_returned_whole_quarantined_or_reported(spark, warehouse, tmp_path):
+    names = {"noncharacters": "G\uffffB\ufffe1P", "after a blank header": "Shop"}
+    write_file(tmp_path, "2024_03/a.csv", payment_line("noncharacters", name=names["noncharacters"]), "too,short")
+    write_file(tmp_path, "2024_03/b.csv", payment_line("after a blank header"), header="")
+    write_file(tmp_path, "2024_03/_late.csv", payment_line("hidden"))
+    parsed = ingest_csv(warehouse, lines_from_folders(spark, str(tmp_path)))
+    assert by_key(parsed, "transaction_id", "merchant_name") == names
+    assert by_key(warehouse.table(LINE_QUARANTINE).read(), "file_path", "line_text") == {
+        "2024_03/_late.csv": None,
+        "2024_03/a.csv": "too,short",
+    }
+
+
+def test_a_file_that_is_split_among_tasks_loses_only_its_header(spark, tmp_path):
+    lines = [payment_line(f"{number:04d}") for number in range(2000)]
+    root = write_file(tmp_path, "2024_03/a.csv", *lines, header=lines[0])
+    with settings(spark, {"spark.sql.files.maxPartitionBytes": "20000"}):
+        assert rows_of(lines_from_folders(spark, root), "line_text") == list(zip(lines))
+
+
+def test_cleansing_a_delivered_drop_confines_a_stray_quote_and_stores_only_finite_money(spark, tmp_path):
+    lines = [payment_line("a", name='"Shop'), payment_line("b", amount="NaN"), payment_line("c", amount="1e999")]
+    root = write_file(tmp_path, "2024_03/a.csv", *lines, "d,1,2024-03-05 10:00:00", payment_line("e"))
+    assert by_key(silver_cleanse(spark, "", root), "transaction_id", "amount") == {"b": None, "c": None, "e": 10.0}
+
+
+@pytest.mark.parametrize("spoilt", [payment_line("a", name='"Shop'), "a,1,2024-03-05 10:00:00"])
+def test_the_reader_of_exports_fails_on_a_malformed_record(spark, tmp_path, spoilt):
+    root = write_file(tmp_path, "2024_03/a.csv", spoilt, payment_line("b"), payment_line("c", name='"Shop, Inc"'))
+    with pytest.raises(Exception, match="FAILED_READ_FILE"):
+        csv_folders(RAW_LAYER, root).read(spark).select("transaction_id").collect()
+
+
+def test_the_reader_of_exports_keeps_money_finite_and_refuses_to_skip_a_file(spark, tmp_path):
+    folders = csv_folders(RAW_LAYER, write_file(tmp_path, "2024_03/a.csv", payment_line("a", amount="NaN")))
+    assert rows_of(folders.read(spark), "amount") == [(None,)]
+    write_file(tmp_path, "2024_03/_late.csv", payment_line("b"))
+    with pytest.raises(ValueError, match="2024_03/_late.csv"):
+        folders.read(spark)
+
+
+def test_the_chain_of_folders_names_them_plainly_and_replaces_them_on_a_rerun(spark, warehouse, tmp_path):
+    april = payment_line("b", "2024-04-01 10:00:00", country="  ")
+    roots = [str(tmp_path / name) for name in ("raw", "cleansed", "curated")]
+    for amount in ("10", "2500"):
+        write_file(tmp_path, "raw/2024_03/a.csv", payment_line("a", amount=amount), april, payment_line("c", "?"), "?")
+        curated = run_folder_chain(warehouse, *roots, single_file=True).read(spark, with_folder_name=True)
+
+    assert by_key(curated, "transaction_id", "folder_name", "fraud_type", "monitor_type") == {
+        "a": ("2024_03", "high_amount", None),
+        "b": ("2024_04", None, None),
+    }
+    for name, columns in [("cleansed", schemas.SILVER.names), ("curated", schemas.GOLD.names)]:
+        files = sorted((tmp_path / name).glob("*/*.csv"))
+        assert [file.parent.name for file in files] == ["2024_03", "2024_04"]
+        assert {file.read_text().splitlines()[0] for file in files} == {",".join(columns)}
+    assert Layers(warehouse).gold.months() == Layers(warehouse).silver.months() == ["2024_03", "2024_04"]
+    assert [warehouse.table(spec).read().count() for spec in (LINE_QUARANTINE, QUARANTINE)] == [1, 1]
+    with pytest.raises(ValueError, match="root of its own"):
+        run_folder_chain(warehouse, roots[0], roots[0], roots[2])

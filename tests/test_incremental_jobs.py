@@ -3,13 +3,15 @@
 import pytest
 
 from tests.support.results import by_key, data_files, rewritten, rows_of
-from tests.support.rows import amendment, posted, posted_table, raw, raw_table, table
+from tests.support.rows import amendment, at, posted, posted_table, raw, raw_table, table
+from tests.support.stops import stopping_midway
 from tillwatch import schemas
 from tillwatch.cleansing.standardise import cleanse
 from tillwatch.plans import stages
 from tillwatch.plans.amendments import PostedBook
 from tillwatch.plans.layers import Layer, Layers
 from tillwatch.plans.reload import take_delivery
+from tillwatch.plans.versions import VersionHistory
 from tillwatch.rules.labels import curate
 
 FIRST_LOAD = [
@@ -93,6 +95,39 @@ def test_a_delivery_is_added_to_its_raw_month_once_with_all_its_repeats(spark, w
         assert rows_of(layers.raw.read().drop("delivery_month")) == rows_of(raw_table(spark, *FIRST_LOAD, *delivery))
 
 
+def test_a_row_that_two_deliveries_hold_is_landed_twice(spark, warehouse):
+    layers = Layers(warehouse)
+    for delivery, delivery_id in [("a", None), ("ab", None), ("ab", "sent again")]:
+        stages.land_delivery(layers, raw_table(spark, *map(raw, delivery)), delivery_id)
+    assert rows_of(layers.raw.read(), "transaction_id") == list(zip("aaabb"))
+
+
+@pytest.mark.parametrize("table_name", ["silver", "curated"])
+def test_a_delivery_survives_a_stop_while_months_are_swapped(spark, warehouse, table_name):
+    months = [f"2024-0{month}-10" for month in (1, 2, 3)]
+    first_load = [raw(f"{name} {day}", f"{day} 10:00:00") for day in months for name in ("stays", "resent")]
+    delivery = [raw(f"resent {day}", f"{day} 10:01:00", amount=2500.0) for day in months]
+    layers = Layers(warehouse)
+    stages.build_silver(layers, raw_table(spark, *first_load))
+    stages.build_gold(layers, layers.silver.read())
+    with stopping_midway(table_name):
+        take_delivery(layers, raw_table(spark, *delivery))
+    take_delivery(layers, raw_table(spark, *delivery))
+    assert rows_of(layers.silver.read()) == rows_of(cleanse(raw_table(spark, *first_load, *delivery)))
+    assert rows_of(layers.gold.read()) == rows_of(curate(layers.silver.read()))
+
+
+def test_layers_that_are_stored_by_day_take_deliveries_and_keep_their_layout(spark, warehouse):
+    daily = Layers.exported(warehouse).by_day()
+    stages.build_silver(daily, raw_table(spark, *FIRST_LOAD))
+    stages.build_gold(daily, daily.silver.read())
+    layers = Layers.exported(warehouse)
+    assert take_delivery(layers, raw_table(spark, *DELIVERY)) == ["2024_01", "2024_03", "2024_05"]
+    stages.relabel_months(layers, ["2024_03"])
+    assert layers.gold.table.partitions() == [f"2024-0{month}-10" for month in (2, 3, 4, 5)]
+    assert_like_one_full_run(spark, layers)
+
+
 def test_an_interrupted_delivery_is_completed_by_taking_it_again(spark, loaded, monkeypatch):
     def stop(*_):
         raise OSError("disk gone")
@@ -115,6 +150,13 @@ def test_amendments_rewrite_only_their_months_and_only_once(spark, warehouse, bo
     assert data_files(warehouse.root) == after
 
 
+def test_amendments_survive_a_stop_while_months_are_swapped(spark, book):
+    with stopping_midway("posted"):
+        book.amend(table(spark, schemas.AMENDMENT, AMENDMENTS))
+    book.amend(table(spark, schemas.AMENDMENT, AMENDMENTS))
+    assert by_key(book.read(), "transaction_id", "origin", "amendment_id") == AMENDED
+
+
 @pytest.mark.parametrize("lots", [(AMENDMENTS[:3], AMENDMENTS[3:]), (AMENDMENTS[3:], AMENDMENTS[:3])])
 def test_the_order_in_which_lots_of_amendments_arrive_does_not_matter(spark, book, lots):
     for lot in lots:
@@ -132,3 +174,31 @@ def test_relabelling_reports_neighbours_and_ends_like_a_full_run(spark, warehous
     ]
     assert rows_of(book.amend_and_relabel(amendments, layers.gold)) == []
     assert rows_of(layers.gold.read()) == rows_of(curate(book.read()))
+
+
+def test_versions_close_each_other_whatever_the_order_of_lots_and_show_the_book_as_it_was_known(spark, warehouse):
+    def first_of(month):
+        return at(f"2024-{month:02d}-01 00:00:00")
+
+    history = VersionHistory(warehouse)
+    history.load(posted_table(spark, *[posted(name, "10:00:00", landed_at=first_of(4)) for name in "ab"]))
+    overtaken, raised, voided, with_its_posting, unknown = [
+        amendment(1, "a", "10:00:00", amount=1.0, landed_at=first_of(6)),
+        amendment(2, "a", "10:00:00", amount=2.0, landed_at=first_of(5)),
+        amendment(3, "a", None, is_void=True, landed_at=first_of(7)),
+        amendment(4, "b", None, amount=4.0, landed_at=first_of(4)),
+        amendment(5, "c", None, is_void=True, landed_at=first_of(5)),
+    ]
+    for lot in ([overtaken, voided, voided], [raised, with_its_posting, unknown]):
+        history.amend(table(spark, schemas.AMENDMENT, lot))
+    assert history.amend(table(spark, schemas.AMENDMENT, [overtaken, raised])) == []
+
+    assert rows_of(history.read(), "transaction_id", "version_no", "amendment_id", "valid_from", "valid_to") == [
+        ("a", 1, None, first_of(4), first_of(5)),
+        ("a", 2, 2, first_of(5), first_of(7)),
+        ("a", 3, 3, first_of(7), None),
+        ("b", 1, 4, first_of(4), None),
+        ("c", 1, 5, first_of(5), None),
+    ]
+    known = [by_key(history.as_known_at(first_of(month)), "transaction_id", "amount") for month in (3, 4, 5, 7)]
+    assert known == [{}, {"a": 10.0, "b": 4.0}, {"a": 2.0, "b": 4.0}, {"b": 4.0}]

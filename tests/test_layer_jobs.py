@@ -138,6 +138,14 @@ def test_a_new_process_can_read_the_months_by_name_again(spark, layers):
     assert spark.table(reopened.warehouse.qualified("transactions_2024_04")).count() == len(FEED)
 
 
+def test_a_reset_drops_the_names_of_months_and_leaves_other_views(spark, layers):
+    stages.land_raw(layers, raw_table(spark, *FEED))
+    stages.build_silver(layers, layers.raw.read())
+    spark.sql(f"CREATE VIEW {layers.warehouse.qualified('targets_2024_04')} AS SELECT 1 AS one")
+    layers.reset()
+    assert layers.warehouse.list_tables() == {"targets_2024_04": "VIEW"}
+
+
 def test_a_reset_also_clears_layers_that_an_earlier_process_wrote(spark, layers):
     stages.land_raw(layers, raw_table(spark, *FEED))
     in_a_new_process(layers).reset()

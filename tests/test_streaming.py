@@ -1,11 +1,13 @@
 """Streaming jobs under rows in any order and under stops at the worst moment."""
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
 from tests.support.results import assert_matches_sql, by_key, data_files, rewritten, rows_of
 from tests.support.rows import at, posted, posted_table, raw, raw_table
+from tests.support.stops import stopping_midway
 from tillwatch import schemas
 from tillwatch.catalogue import plain_sql
 from tillwatch.plans.layers import Layers
@@ -16,8 +18,8 @@ from tillwatch.streaming.backfill import History
 from tillwatch.streaming.feeds import FirstDeliveries, InstantAlerts, ReviewMatches
 from tillwatch.streaming.job import Inbox
 from tillwatch.streaming.layers import CleansingStream, DeliveryStream, LabellingStream
-from tillwatch.streaming.sessions import FOREIGN_SESSIONS, ForeignSessions
-from tillwatch.streaming.totals import DAILY_TOTALS, DeclineWindows, LateRowSplit, LatestBalances
+from tillwatch.streaming.sessions import ForeignSessions
+from tillwatch.streaming.totals import DeclineWindows, LateRowSplit, LatestBalances
 
 # For the SQL that states a job's result: how to make the job, and its inputs.
 JOBS = {
@@ -29,7 +31,7 @@ JOBS = {
     "stream_decline_windows": (lambda warehouse, _: DeclineWindows(warehouse), [POSTED]),
     "stream_review_join": (lambda warehouse, _: ReviewMatches(warehouse), [POSTED, REVIEWS]),
     "stream_foreign_sessions": (lambda warehouse, _: ForeignSessions(warehouse), [POSTED]),
-    "stream_latest_balance": (lambda warehouse, _: LatestBalances(warehouse), [POSTED]),
+    "stream_latest_balance": (lambda warehouse, _: LatestBalances(warehouse, compact_every=2), [POSTED]),
     "stream_late_row_split": (lambda warehouse, _: LateRowSplit(warehouse), [POSTED]),
 }
 
@@ -91,7 +93,7 @@ def test_an_arriving_row_revises_the_label_of_an_earlier_one(spark, warehouse, p
         "retry": "back_to_back",
         "other": "",
     }
-    assert rewritten(before, data_files(warehouse.path("tables"))) == ["2024_03"]
+    assert rewritten(before, data_files(warehouse.path("tables"))) == ["2024-03-05"]
 
 
 def test_a_late_row_joins_two_sessions_even_if_the_job_stops_halfway_through_it(
@@ -117,32 +119,77 @@ def test_a_late_row_joins_two_sessions_even_if_the_job_stops_halfway_through_it(
     assert rows_of(job.read()) == [(1, at("2024-03-31 23:30:00"), at("2024-04-01 01:00:00"), 3, 1, 2, 30.0)]
 
 
-@pytest.mark.parametrize(("make_job", "spec"), [(ForeignSessions, FOREIGN_SESSIONS), (LateRowSplit, DAILY_TOTALS)])
-def test_totals_survive_a_stop_while_their_partitions_are_swapped(spark, warehouse, posted_inbox, make_job, spec):
-    replace_partitions = StoredTable.replace_partitions
+def deliver(spark, inbox, rows):
+    """Deliver posted rows, or the same as raw ones if that is what the inbox takes."""
+    if inbox.schema == schemas.RAW_FEED:
+        inbox.deliver(raw_table(spark, *[{**row, "txn_time": str(row["txn_time"])} for row in rows]))
+    else:
+        inbox.deliver(posted_table(spark, *rows))
+
+
+@pytest.mark.parametrize(
+    ("name", "table_name"),
+    [
+        ("medallion_full_run", "silver"),
+        ("medallion_full_run", "curated"),
+        ("silver_cleanse", "silver"),
+        ("gold_curate", "curated"),
+        ("stream_decline_windows", "decline_windows"),
+        ("stream_foreign_sessions", "foreign_sessions"),
+        ("stream_latest_balance", "balance_changes"),
+        ("stream_late_row_split", "daily_totals"),
+    ],
+)
+def test_every_rewritten_table_survives_a_stop_while_partitions_are_swapped(spark, tmp_path, name, table_name):
+    make_job, (source,) = JOBS[name]
+    inbox = Inbox(str(tmp_path), source.schema)
+    days = [f"{year}-03-05" for year in (2022, 2023, 2024)]
+
+    def lot(time, *names):
+        return [posted(f"{name} {day}", f"{day} {time}", country="USA") for day in days for name in names]
+
+    job, unbroken = (make_job(Warehouse.scratch(spark, "test"), None) for _ in range(2))
+    deliver(spark, inbox, lot("10:00:00", "stays", "first"))
+    job.catch_up(inbox)
+    deliver(spark, inbox, lot("10:05:00", "first" if source is RAW else "second"))
+    with stopping_midway(table_name):
+        job.catch_up(inbox)
+    job.catch_up(inbox)
+    unbroken.catch_up(inbox)
+    assert rows_of(job.read()) == rows_of(unbroken.read())
 
-    def stop_midway(table, rows, *others):
-        """The first partition is replaced, the second is gone, and the third is still the old one."""
-        if table.spec != spec:
-            return replace_partitions(table, rows, *others)
-        first, second, _ = table.partitions()
-        replace_partitions(table, rows.where(F.col(spec.partition_by) == first), [second])
-        raise OSError("stopped on purpose")
 
-    def lot(time):
-        days = [f"{year}-03-05 {time}" for year in (2022, 2023, 2024)]
-        return posted_table(spark, *[posted(day, day, country="USA") for day in days])
+@pytest.mark.parametrize(
+    ("make_job", "source"),
+    [
+        (lambda warehouse: CleansingStream(Layers(warehouse)), RAW),
+        (lambda warehouse: LabellingStream(Layers(warehouse)), POSTED),
+        (ForeignSessions, POSTED),
+        (LatestBalances, POSTED),
+    ],
+)
+def test_a_small_batch_rewrites_no_more_than_the_day_that_it_touches(spark, warehouse, tmp_path, make_job, source):
+    job, inbox = make_job(warehouse), Inbox(str(tmp_path), source.schema)
 
-    job, unbroken = make_job(warehouse), make_job(Warehouse.scratch(spark, "test"))
-    posted_inbox.deliver(lot("10:00:00"))
-    job.catch_up(posted_inbox)
-    posted_inbox.deliver(lot("10:05:00"))
-    with pytest.MonkeyPatch.context() as patched, pytest.raises(StreamingQueryException, match="stopped on purpose"):
-        patched.setattr(StoredTable, "replace_partitions", stop_midway)
-        job.catch_up(posted_inbox)
-    job.catch_up(posted_inbox)
-    unbroken.catch_up(posted_inbox)
-    assert rows_of(job.read()) == rows_of(unbroken.read())
+    def stored_files():
+        return set(sum(data_files(warehouse.path("tables")).values(), []))
+
+    month = [posted(str(n), f"2024-03-{n % 20 + 1:02d} 10:00:00", account_number=n, country="USA") for n in range(200)]
+    deliver(spark, inbox, month)
+    job.catch_up(inbox)
+    before = stored_files()
+    deliver(spark, inbox, [posted("4" if source is RAW else "new", "10:05:00", account_number=4, country="USA")])
+    job.catch_up(inbox)
+    assert 1 <= sum(pq.read_metadata(file).num_rows for file in stored_files() - before) <= 11
+
+
+def test_redeliveries_are_remembered_by_a_digest_alone(spark, warehouse, tmp_path):
+    job, inbox = FirstDeliveries(warehouse), Inbox(str(tmp_path), schemas.RAW_FEED)
+    copies = [raw("a", amount=0.0), raw("a", amount=-0.0), raw("a", status=None), raw("a", status="")]
+    inbox.deliver(raw_table(spark, *copies, *copies))
+    job.catch_up(inbox)
+    state = spark.read.format("statestore").load(warehouse.path("checkpoints", job.name))
+    assert state.schema["key"].dataType.names == ["digest"] and job.read().count() == 3
 
 
 def test_late_rows_are_set_aside_whole_by_month_and_once(spark, warehouse, posted_inbox):

@@ -5,12 +5,14 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from tests.support.results import data_files, local_path, rewritten, rows_of
-from tests.support.rows import at, settings, table
+from tests.support.rows import table
+from tests.support.stops import stopping_midway
 from tillwatch.plans.reset import reset_with_report
-from tillwatch.schemas import LONG, TEXT, TIME, schema
+from tillwatch.schemas import LONG, TEXT, schema
 from tillwatch.session import unique_name
 from tillwatch.sources.merge import append_once, plan_merge, upsert
 from tillwatch.sources.warehouse import TableSpec, Warehouse
+from tillwatch.sources.write_ahead import WriteAhead
 
 ITEMS = TableSpec("items", schema(key=TEXT, part=TEXT, version=LONG), partition_by="part")
 FIRST_ROWS = [("a", "p1", 1), ("b", "p2", 1), ("c", "p3", 1)]
@@ -67,16 +69,25 @@ def test_upserting_twice_is_upserting_once(spark, stored):
         assert rows_of(stored.read()) == [("a", "p1", 5), ("b", "p2", 1), ("c", "p3", 1), ("d", "p2", 5)]
 
 
-@pytest.mark.parametrize("times", [["2024-03-10 02:30:00.000001"] * 2 + ["2024-03-10 03:00:00", None], [None], []])
-def test_appending_once_keeps_repeats_and_stored_files_in_any_time_zone(spark, warehouse, times):
-    arrivals = warehouse.table(TableSpec("arrivals", schema(arrival=TIME)))
-    earlier, delivery = (table(spark, arrivals.spec.schema, [(at(t),) for t in lot]) for lot in (["10:00:00"], times))
-    arrivals.append(earlier)
+def test_appending_once_goes_by_the_delivery_and_completes_one_that_was_stopped(spark, warehouse):
+    arrivals = warehouse.table(TableSpec("arrivals", ITEMS.schema, knows_deliveries=True))
+    a, b, nothing = *FIRST_ROWS[:2], (None, None, None)
+    append_once(arrivals, items(spark, a), "first")
     [first_file] = data_files(warehouse.root)["arrivals"]
-    with settings(spark, {"spark.sql.session.timeZone": "America/New_York"}):
-        for _ in range(2):
-            append_once(arrivals, delivery, "arrival")
-    assert rows_of(arrivals.read()) == rows_of(earlier.union(delivery)) and first_file.exists()
+    arrivals.append(items(spark, b, nothing), "second")
+    for _ in range(2):
+        append_once(arrivals, items(spark, a, b, b, nothing), "second")
+    assert rows_of(arrivals.read()) == [nothing, a, a, b, b] and first_file.exists()
+
+
+def test_a_rewrite_that_lost_a_partition_is_finished_by_a_new_process_and_known_as_made(spark, warehouse, stored):
+    with stopping_midway("items"):
+        WriteAhead(stored).replace_partitions(stored.read().replace(1, 2), ["p1", "p2", "p3"], "raise")
+    assert stored.partitions() == ["p1", "p3"]
+
+    attached = Warehouse(spark, unique_name("test"), warehouse.root).table(ITEMS)
+    assert WriteAhead(attached).has_made("raise") and not WriteAhead(attached).has_made("another")
+    assert rows_of(attached.read()) == [("a", "p1", 2), ("b", "p2", 2), ("c", "p3", 2)]
 
 
 def test_a_catalog_that_forgot_a_table_finds_its_files_again(spark, warehouse, stored):

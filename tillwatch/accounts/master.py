@@ -11,6 +11,7 @@ from tillwatch.schemas import TEXT, schema
 from tillwatch.session import checkpoint
 from tillwatch.sources.merge import distinct_values
 from tillwatch.sources.warehouse import TableSpec, Warehouse
+from tillwatch.sources.write_ahead import WriteAhead
 
 # The balance with which an account may open, and the usage weights of light and of heavy accounts.
 MIN_BALANCE, MAX_BALANCE = 200.0, 5000.0
@@ -66,7 +67,9 @@ def validate_master(accounts: DataFrame) -> None:
 def store_master(warehouse: Warehouse, accounts: DataFrame) -> DataFrame:
     """Validate ``accounts``, replace the stored master with them, and return it."""
     validate_master(accounts)
-    warehouse.table(MASTER).overwrite(accounts.withColumn("account_bucket", account_bucket()))
+    table = warehouse.table(MASTER)
+    WriteAhead(table).finish()
+    table.overwrite(accounts.withColumn("account_bucket", account_bucket()))
     return read_master(warehouse)
 
 
@@ -103,10 +106,12 @@ def merge_accounts(master: DataFrame, intake: DataFrame) -> DataFrame:
 
 def upsert_master(warehouse: Warehouse, intake: DataFrame) -> DataFrame:
     """Merge candidates into the stored master, and return all its accounts with their ``outcome``."""
+    writer = WriteAhead(warehouse.table(MASTER))
+    writer.finish()
     merged = checkpoint(merge_accounts(read_master(warehouse), intake))
     bucketed = merged.withColumn("account_bucket", account_bucket())
     changed_buckets = distinct_values(bucketed.where(F.col("outcome") != "unchanged"), "account_bucket")
-    warehouse.table(MASTER).replace_partitions(bucketed.where(F.col("account_bucket").isin(changed_buckets)))
+    writer.replace_partitions(bucketed.where(F.col("account_bucket").isin(changed_buckets)), changed_buckets)
     return merged
 
 

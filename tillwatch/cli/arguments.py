@@ -53,14 +53,20 @@ def _parser() -> ArgumentParser:
     command(commands.land, stored).add_argument("feed", help="Parquet files of the raw feed")
 
     raw_source = command(commands.cleanse, stored).add_mutually_exclusive_group()
-    raw_source.add_argument("--csv", metavar="ROOT", help="read monthly CSV folders instead of the raw table")
-    raw_source.add_argument("--csv-lines", metavar="ROOT", help="the same line by line, quarantining malformed lines")
+    raw_source.add_argument("--csv", metavar="ROOT", help="read an export of the raw layer instead of its table")
+    raw_source.add_argument("--csv-lines", metavar="ROOT", help="read a delivered drop, quarantining malformed lines")
 
     cleansed_source = command(commands.label, stored, rules).add_mutually_exclusive_group()
     cleansed_source.add_argument("--csv", metavar="ROOT", help="read monthly CSV folders instead of the cleansed table")
     cleansed_source.add_argument("--month", action="append", type=month_key, help="label only this month, as 2024_03")
 
-    command(commands.deliver, stored, rules).add_argument("feed", help="Parquet files of the further raw rows")
+    folders = command(commands.folders, stored, rules)
+    for layer in ALL_LAYERS:
+        folders.add_argument(layer.name, type=_absolute, help=f"the root of the {layer.name} monthly folders")
+
+    deliver = command(commands.deliver, stored, rules)
+    deliver.add_argument("feed", help="Parquet files of the further raw rows")
+    deliver.add_argument("--id", help="the name by which a repeat of this delivery is known (default: from its files)")
 
     amend = command(commands.amend, stored, rules, result)
     amend.add_argument("amendments", help="Parquet files of corrections, late additions and voids")
@@ -91,6 +97,8 @@ def _warehouse_options() -> ArgumentParser:
     options.add_argument("--namespace", default="tillwatch", help="its catalog namespace (default: %(default)s)")
     options.add_argument("--table-format", default="parquet", help="parquet (the default) or orc")
     options.add_argument("--single-file", action="store_true", help="export one CSV file per month")
+    options.add_argument("--plain-names", action="store_true", help="name exported folders 2024_03, not month=2024_03")
+    options.add_argument("--by-day", action="store_true", help="store new layers by day, for frequent small changes")
     exports = options.add_mutually_exclusive_group()
     exports.add_argument("--no-export", action="store_true", help="write tables only, and no CSV folders")
     _add_assignments(exports, "--export", {layer.name: str for layer in ALL_LAYERS}, "a layer's CSV root")

@@ -9,6 +9,7 @@ from tillwatch.accounts import master
 from tillwatch.catalogue import named_queries
 from tillwatch.plans import stages
 from tillwatch.plans.amendments import PostedBook
+from tillwatch.plans.folder_chain import run_folder_chain
 from tillwatch.plans.layers import RAW_LAYER, SILVER_LAYER, Layers, csv_folders
 from tillwatch.plans.medallion import Medallion
 from tillwatch.plans.reload import take_delivery
@@ -20,6 +21,7 @@ from tillwatch.rules.rulebook import Thresholds
 from tillwatch.session import build_session
 from tillwatch.sources.csv_lines import lines_from_folders
 from tillwatch.sources.inputs import AMENDMENTS, INTAKE, POSTED, RAW
+from tillwatch.sources.merge import fingerprint
 from tillwatch.sources.warehouse import Warehouse
 from tillwatch.streaming.feeds import FirstDeliveries, InstantAlerts, ReviewMatches
 from tillwatch.streaming.job import Inbox, StreamJob
@@ -109,12 +111,19 @@ def label(options: Namespace) -> None:
     stages.build_gold(layers, cleansed, _thresholds(options))
 
 
+def folders(options: Namespace) -> None:
+    """Take a delivered CSV drop through cleansing and labelling into folders named like 2024_03."""
+    roots = options.raw, options.cleansed, options.curated
+    run_folder_chain(_layers(options).warehouse, *roots, options.single_file, _thresholds(options))
+
+
 def deliver(options: Namespace) -> None:
     """Take further raw rows into all three layers, rewriting only the months that they touch."""
     layers = _layers(options)
     delivery = RAW.read_path(layers.spark, options.feed)
-    stages.land_delivery(layers, delivery)
-    take_delivery(layers, delivery, _thresholds(options))
+    delivery_id = options.id or fingerprint(delivery)
+    stages.land_delivery(layers, delivery, delivery_id)
+    take_delivery(layers, delivery, _thresholds(options), delivery_id)
 
 
 def amend(options: Namespace) -> None:
@@ -171,8 +180,10 @@ def queries(_: Namespace) -> None:
 def _layers(options: Namespace) -> Layers:
     warehouse = Warehouse(build_session(), options.namespace, options.root, options.table_format)
     if options.no_export:
-        return Layers(warehouse)
-    return Layers.exported(warehouse, options.single_file, **dict(options.export))
+        layers = Layers(warehouse)
+    else:
+        layers = Layers.exported(warehouse, options.single_file, options.plain_names, **dict(options.export))
+    return layers.by_day() if options.by_day else layers
 
 
 def _stream_job(options: Namespace) -> StreamJob:

@@ -13,12 +13,12 @@ from tillwatch.functions.times import UNKNOWN_MONTH, year_month
 from tillwatch.operators.dedup import keep_first
 from tillwatch.plans.layers import Layer
 from tillwatch.plans.series import TouchedSeries, entered_or_left
-from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.schemas import LONG, TEXT, schema
 from tillwatch.session import checkpoint
 from tillwatch.sources.merge import Change, plan_merge
 from tillwatch.sources.warehouse import TableSpec, Warehouse
+from tillwatch.sources.write_ahead import WriteAhead
 
 VOID_PARTITION = "void"
 BOOK = TableSpec("posted", schema(schemas.TRANSACTION, origin=TEXT, amendment_id=LONG, year_month=TEXT), "year_month")
@@ -33,6 +33,7 @@ class PostedBook:
     def load(self, posted: DataFrame) -> None:
         """Start the book afresh from transactions as they were posted."""
         unamended = {"origin": F.lit("posted"), "amendment_id": F.lit(None).cast(LONG), "year_month": _month()}
+        WriteAhead(self.table).finish()
         self.table.overwrite(posted.withColumns(unamended))
 
     def read(self) -> DataFrame:
@@ -42,7 +43,7 @@ class PostedBook:
     def amend(self, amendments: DataFrame) -> list[str]:
         """Apply each transaction's newest amendment, and return the partitions that were rewritten."""
         change = self._plan(amendments)
-        change.write_to(self.table)
+        change.write()
         return change.partitions
 
     def amend_and_relabel(
@@ -55,12 +56,12 @@ class PostedBook:
         """
         change = self._plan(amendments)
         is_labelled = ~F.col("year_month").isin(VOID_PARTITION, UNKNOWN_MONTH)
-        touched = TouchedSeries(gold, entered_or_left(change).where(is_labelled))
+        touched = TouchedSeries(gold, entered_or_left(change).where(is_labelled), thresholds)
 
-        relabelled = checkpoint(curate(touched.among(change.rows), thresholds))
+        relabelled = checkpoint(touched.labelled(touched.around(change.whole_table)))
         report = checkpoint(label_changes(touched.stored(), relabelled, amendments))
         touched.replace_with(relabelled)
-        change.write_to(self.table)
+        change.write()
         return report
 
     def _plan(self, amendments: DataFrame) -> Change:

@@ -1,21 +1,26 @@
 """The raw, cleansed (silver) and curated (gold) layers, and where they are kept.
 
 A layer is one table partitioned by month, so all months are written in a single pass and in parallel. Each
-month can still be read by name through a view, and can be exported as a CSV folder.
+month can still be read by name through a view, and can be exported as a CSV folder. A layer that takes many small
+changes, as from a stream, divides its months into days, so that a change rewrites only the days that it touches.
 """
 
+import re
 from collections.abc import Iterable, Mapping, Sequence
-from dataclasses import dataclass, field
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch import schemas
+from tillwatch.functions.times import MONTH_PATTERN
 from tillwatch.schemas import TEXT, schema
 from tillwatch.session import side_by_side
 from tillwatch.sources.csv_folders import CsvFolders
 from tillwatch.sources.merge import Change, distinct_values
 from tillwatch.sources.warehouse import TableSpec, Warehouse, sql_text
+from tillwatch.sources.write_ahead import WriteAhead
 
 
 @dataclass(frozen=True)
@@ -26,6 +31,16 @@ class LayerSpec:
     table: TableSpec
     export_schema: StructType
 
+    @property
+    def month_column(self) -> str:
+        """The column that names a row's month."""
+        return self.table.partitioning[0]
+
+    def by_day(self) -> "LayerSpec":
+        """The same layer with a partition for each date inside the folder of its month."""
+        table = replace(self.table, partition_by="txn_date", nested_in=self.month_column, rebalance=True)
+        return replace(self, table=table)
+
 
 RAW_LAYER = LayerSpec(
     name="raw",
@@ -35,11 +50,13 @@ RAW_LAYER = LayerSpec(
         partition_by="delivery_month",
         sort_by=("txn_time",),
         rebalance=False,
+        knows_deliveries=True,
     ),
     export_schema=schemas.RAW,
 )
-SILVER_LAYER = LayerSpec("cleansed", TableSpec("silver", schemas.SILVER, "year_month"), schemas.SILVER)
-GOLD_LAYER = LayerSpec("curated", TableSpec("curated", schemas.GOLD, "year_month"), schemas.GOLD)
+# Cleansing and labelling end in a shuffle that spreads rows evenly, so their tasks write the files themselves.
+SILVER_LAYER = LayerSpec("cleansed", TableSpec("silver", schemas.SILVER, "year_month", rebalance=False), schemas.SILVER)
+GOLD_LAYER = LayerSpec("curated", TableSpec("curated", schemas.GOLD, "year_month", rebalance=False), schemas.GOLD)
 ALL_LAYERS = (RAW_LAYER, SILVER_LAYER, GOLD_LAYER)
 
 
@@ -50,28 +67,51 @@ class Layer:
         self.warehouse = warehouse
         self.spec = spec
         self.table = warehouse.table(spec.table)
+        self.writer = WriteAhead(self.table)
         self.export = export
         if self.table.just_attached:
-            self._name_months(self.table.partitions())
+            self._name_months(self.months())
+
+    @property
+    def is_daily(self) -> bool:
+        """Whether the table's partitions are days rather than months."""
+        return self.spec.table.nested_in is not None
+
+    def months(self) -> list[str]:
+        """The months that are stored."""
+        return self.months_of(self.table.partitions())
+
+    def months_of(self, partitions: Iterable[str]) -> list[str]:
+        """The months in which partitions of the table lie."""
+        return sorted({f"{value[:-6]}_{value[-5:-3]}" if self.is_daily else value for value in partitions})
 
     def read(self, months: Iterable[str] | None = None) -> DataFrame:
         """The stored rows, of all months or of the named ones."""
-        return self.table.read(months)
+        return self.table.read() if months is None else self._in_months(self.table.read(), months)
 
     def overwrite(self, rows: DataFrame) -> list[str]:
         """Make ``rows`` the layer's whole content, and return their months."""
-        return self.replace_months(rows, self.table.partitions())
+        self.writer.finish()
+        return self.replace_months(rows, self.months())
 
-    def replace_months(self, rows: DataFrame, months: Iterable[str] = (), kept: DataFrame | None = None) -> list[str]:
-        """Replace the months in which ``rows`` and the stored rows ``kept`` fall, and return them.
+    def replace_months(self, rows: DataFrame, months: Iterable[str] = ()) -> list[str]:
+        """Replace ``months``, and any other partitions in which ``rows`` fall, and return the months written.
 
-        Those of ``months`` that get no row are left empty.
+        ``rows`` must not be computed from this layer. Those of ``months`` that get no row are left empty.
         """
+        self.writer.finish()
         months = set(months)
-        written = self.table.replace_partitions(rows, months, kept)
+        stored = [value for value in self.table.partitions() if months.issuperset(self.months_of([value]))]
+        written = self.months_of(self.table.replace_partitions(rows, stored))
         self.publish(written, emptied=months.difference(written))
         return written
 
+    def rewrite(self, rows: DataFrame, partitions: Sequence[str]) -> None:
+        """Make ``rows``, which may be computed from this layer, the whole content of ``partitions``."""
+        self.writer.replace_partitions(rows, partitions)
+        touched, stored = set(self.months_of(partitions)), self.months()
+        self.publish(sorted(touched.intersection(stored)), emptied=touched.difference(stored))
+
     def publish(self, months: Sequence[str], emptied: Iterable[str] = ()) -> None:
         """Bring the views and CSV folders of ``months`` in line with the table, and clear the ``emptied`` folders."""
         side_by_side(
@@ -82,10 +122,15 @@ class Layer:
 
     def apply(self, change: Change) -> None:
         """Write a merge. The table goes last: until it has changed, a rerun finds the same work to do."""
+        months = self.months_of(change.partitions)
         if self.export:
-            filled = distinct_values(change.rows, self.spec.table.partition_by)
-            self._export(change.rows, emptied=set(change.partitions).difference(filled))
-        self._name_months(change.write_to(self.table))
+            rows = self._in_months(change.whole_table, months)
+            self._export(rows, emptied=set(months).difference(distinct_values(rows, self.spec.month_column)))
+        self._name_months(months)
+        change.write()
+
+    def _in_months(self, rows: DataFrame, months: Iterable[str]) -> DataFrame:
+        return rows.where(F.col(self.spec.month_column).isin(list(months)))
 
     def _name_months(self, months: Iterable[str]) -> None:
         columns = ", ".join(self.spec.table.schema.names)
@@ -93,7 +138,7 @@ class Layer:
             view = self.warehouse.qualified(f"{self.spec.table.name}_{month}")
             self.warehouse.spark.sql(
                 f"CREATE VIEW IF NOT EXISTS {view} AS SELECT {columns} FROM {self.table.name} "
-                f"WHERE {self.spec.table.partition_by} = {sql_text(month)}"
+                f"WHERE {self.spec.month_column} = {sql_text(month)}"
             )
 
     def _export(self, rows: DataFrame, emptied: Iterable[str]) -> None:
@@ -104,19 +149,31 @@ class Layer:
 
 @dataclass(frozen=True)
 class Layers:
-    """The three layers in a warehouse. Those named in ``export_roots`` are also exported as CSV."""
+    """The three layers in a warehouse. Those named in ``export_roots`` are also exported as CSV.
+
+    ``single_file`` and ``plain_names`` are the options of :class:`CsvFolders`. With ``daily``, the cleansed and curated
+    layers are created with a partition for each day. A layer that exists always keeps its layout.
+    """
 
     warehouse: Warehouse
     export_roots: Mapping[str, str] = field(default_factory=dict)
     single_file: bool = False
+    plain_names: bool = False
+    daily: bool = False
 
     @classmethod
-    def exported(cls, warehouse: Warehouse, single_file: bool = False, **roots: str) -> "Layers":
+    def exported(
+        cls, warehouse: Warehouse, single_file: bool = False, plain_names: bool = False, **roots: str
+    ) -> "Layers":
         """Layers that are all exported: to the ``raw``, ``cleansed`` or ``curated`` root, else beside the tables."""
         beside_tables = {spec.name: warehouse.path("csv", spec.name) for spec in ALL_LAYERS}
         if unknown := set(roots).difference(beside_tables):
             raise ValueError(f"There is no layer named {', '.join(sorted(unknown))}.")
-        return cls(warehouse, beside_tables | roots, single_file)
+        return cls(warehouse, beside_tables | roots, single_file, plain_names)
+
+    def by_day(self) -> "Layers":
+        """The same layers, to be created with a partition for each day where they do not exist yet."""
+        return replace(self, daily=True)
 
     @property
     def spark(self) -> SparkSession:
@@ -139,7 +196,7 @@ class Layers:
         return self._open(GOLD_LAYER)
 
     def reset(self, side_tables: Iterable[TableSpec] = ()) -> list[str]:
-        """Drop the warehouse's managed tables, and return their names.
+        """Drop the warehouse's managed tables and the layers' monthly views, and return the names of the tables.
 
         What dropping cannot reach is emptied: the CSV folders, and those layers and ``side_tables`` that this
         process has attached as external tables.
@@ -148,18 +205,28 @@ class Layers:
         tables = [*[layer.table for layer in layers], *map(self.warehouse.table, side_tables)]
         for layer in layers:
             if layer.export:
-                layer.export.write_empty(self.spark, layer.table.partitions())
+                layer.export.write_empty(self.spark, layer.months())
+        monthly_view = re.compile(f"({'|'.join(spec.table.name for spec in ALL_LAYERS)})_{MONTH_PATTERN}")
+        for name, kind in self.warehouse.list_tables().items():
+            if kind == "VIEW" and monthly_view.fullmatch(name):
+                self.spark.sql(f"DROP VIEW {self.warehouse.qualified(name)}")
         dropped = self.warehouse.reset()
         for table in tables:
             if table.spec.name not in dropped:
+                WriteAhead(table).finish()
                 table.clear()
         return dropped
 
     def _open(self, spec: LayerSpec) -> Layer:
+        if "txn_date" in spec.table.schema.names:
+            is_nested = self.warehouse.is_nested(spec.table.name)
+            if self.daily if is_nested is None else is_nested:
+                spec = spec.by_day()
         root = self.export_roots.get(spec.name)
-        return Layer(self.warehouse, spec, csv_folders(spec, root, self.single_file) if root else None)
+        export = csv_folders(spec, root, self.single_file, self.plain_names) if root else None
+        return Layer(self.warehouse, spec, export)
 
 
-def csv_folders(spec: LayerSpec, root: str, single_file: bool = False) -> CsvFolders:
+def csv_folders(spec: LayerSpec, root: str, single_file: bool = False, plain_names: bool = False) -> CsvFolders:
     """The monthly CSV folders of a layer under ``root``."""
-    return CsvFolders(root, spec.export_schema, spec.table.partition_by, single_file)
+    return CsvFolders(root, spec.export_schema, spec.month_column, single_file, plain_names)

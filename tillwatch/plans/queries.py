@@ -16,10 +16,11 @@ from tillwatch.plans.amendments import PostedBook
 from tillwatch.plans.journal import write_journal
 from tillwatch.plans.layers import GOLD_LAYER, RAW_LAYER, SILVER_LAYER, Layers, csv_folders
 from tillwatch.plans.medallion import Medallion
+from tillwatch.plans.versions import VersionHistory
 from tillwatch.rules.labels import LABEL_SUMMARY, curate
 from tillwatch.schemas import TIME
 from tillwatch.session import checkpoint, scratch_folder
-from tillwatch.sources.csv_lines import lines_from_table
+from tillwatch.sources.csv_lines import lines_from_folders, lines_from_table
 from tillwatch.sources.inputs import AMENDMENTS, CSV_LINES, POSTED, RAW
 from tillwatch.sources.warehouse import Warehouse
 
@@ -45,13 +46,22 @@ def captured_csv_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     return stages.ingest_csv(Warehouse.scratch(spark, "ingest"), lines_from_table(CSV_LINES.read(spark, data_dir)))
 
 
-def silver_cleanse(spark: SparkSession, data_dir: str, csv_root: str | None = None) -> DataFrame:
+def silver_cleanse(
+    spark: SparkSession, data_dir: str, csv_root: str | None = None, is_export: bool = False
+) -> DataFrame:
     """Cleanse the raw feed into one typed, standardised row per id, stored and exported by month.
 
-    With ``csv_root``, the raw rows come from the monthly CSV folders there instead of the table.
+    With ``csv_root``, the raw rows come from the monthly CSV folders there instead of the table. They are read line
+    by line, and malformed lines are quarantined. ``is_export`` says that this library wrote the folders; values may
+    then span lines, and a malformed record is an error.
     """
-    raw = csv_folders(RAW_LAYER, csv_root).read(spark) if csv_root else RAW.read(spark, data_dir)
     layers = Layers.exported(Warehouse.scratch(spark, "silver"))
+    if csv_root is None:
+        raw = RAW.read(spark, data_dir)
+    elif is_export:
+        raw = csv_folders(RAW_LAYER, csv_root).read(spark)
+    else:
+        raw = stages.ingest_csv(layers.warehouse, lines_from_folders(spark, csv_root))
     stages.build_silver(layers, raw)
     return layers.silver.read()
 
@@ -125,6 +135,14 @@ def amendment_relabel(spark: SparkSession, data_dir: str) -> DataFrame:
     return book.amend_and_relabel(AMENDMENTS.read(spark, data_dir), layers.gold)
 
 
+def transaction_version_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Store every version of every transaction that was ever in force, with the period in which it was."""
+    history = VersionHistory(Warehouse.scratch(spark, "versions"))
+    history.load(POSTED.read(spark, data_dir))
+    history.amend(AMENDMENTS.read(spark, data_dir))
+    return history.read()
+
+
 def chronological_sequence(spark: SparkSession, data_dir: str) -> DataFrame:
     """Number the whole book in time order, overall and by month, and write it as an ordered journal."""
     return write_journal(POSTED.read(spark, data_dir), scratch_folder(spark, "journal"))

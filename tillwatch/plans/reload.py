@@ -14,7 +14,6 @@ from tillwatch.cleansing.standardise import VERSION_ORDER, cleanse
 from tillwatch.plans.layers import Layer, Layers
 from tillwatch.plans.series import TouchedSeries, entered_or_left
 from tillwatch.plans.stages import add_to_quarantine
-from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.session import side_by_side
 from tillwatch.sources.merge import Change, plan_merge
@@ -28,7 +27,9 @@ def plan_delivery(silver: Layer, delivery: DataFrame) -> Change:
     return plan_merge(silver.table, cleanse(delivery), "transaction_id", is_later)
 
 
-def take_delivery(layers: Layers, delivery: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS) -> list[str]:
+def take_delivery(
+    layers: Layers, delivery: DataFrame, thresholds: Thresholds = DEFAULT_THRESHOLDS, delivery_id: str | None = None
+) -> list[str]:
     """Bring the cleansed and curated layers up to date with raw rows, and return the months that changed.
 
     The cleansed layer is written last, so repeating an interrupted call completes it, and repeating a
@@ -38,14 +39,15 @@ def take_delivery(layers: Layers, delivery: DataFrame, thresholds: Thresholds =
     change, _ = side_by_side(
         layers.spark,
         lambda: plan_delivery(silver, delivery),
-        lambda: add_to_quarantine(layers.warehouse, delivery),
+        lambda: add_to_quarantine(layers.warehouse, delivery, delivery_id),
     )
     if change.partitions:
-        touched = TouchedSeries(layers.gold, entered_or_left(change))
-        touched.replace_with(curate(touched.among(change.rows), thresholds))
+        touched = TouchedSeries(layers.gold, entered_or_left(change), thresholds)
+        touched.replace_with(touched.labelled(touched.around(change.whole_table)))
         silver.apply(change)
-    log.info("The delivery changed the months %s.", change.partitions)
-    return change.partitions
+    months = silver.months_of(change.partitions)
+    log.info("The delivery changed the months %s.", months)
+    return months
 
 
 def month_totals(curated: DataFrame) -> DataFrame:

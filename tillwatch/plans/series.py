@@ -1,52 +1,100 @@
 """Labelling again only where something changed.
 
-The rules see one account in one month: a series. A changed row can alter labels in its own series and
-nowhere else.
+The rules see one account in one month, and a limited time back and ahead. So a changed row can alter labels only
+on its own account, and only in the stored months or days that lie within that reach of it.
 """
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from tillwatch.functions.times import DAY, date_of, month_start, year_month
 from tillwatch.operators.joins import plan_lookup
 from tillwatch.plans.layers import Layer
+from tillwatch.rules.labels import curate
+from tillwatch.rules.rulebook import Thresholds
 from tillwatch.session import checkpoint
 from tillwatch.sources.merge import Change, distinct_values
 
-SERIES = ("account_number", "year_month")
+_PLACE = ("account_number", "txn_time", "year_month")
 
 
 class TouchedSeries:
-    """The series of the curated layer ``gold`` in which any of the ``changed`` rows lies."""
+    """The series of the curated layer ``gold`` whose labels the ``changed`` rows can alter.
 
-    def __init__(self, gold: Layer, changed: DataFrame):
-        self._gold = gold
-        touched = checkpoint(_keyed(changed).select("_series", "year_month").distinct())
-        self._series, self._months = touched.select("_series"), distinct_values(touched, "year_month")
-        self._lookup = plan_lookup(_keyed(gold.read(self._months)), self._series, ["_series"])
+    A series is one account's rows in one partition of the layer, which is a month or a day.
+    """
 
-    def among(self, rows: DataFrame) -> DataFrame:
-        """Those of ``rows`` that belong to these series."""
-        return self._filter(rows.where(F.col("year_month").isin(self._months)), "left_semi")
+    def __init__(self, gold: Layer, changed: DataFrame, thresholds: Thresholds):
+        gold.writer.finish()
+        self._gold, self._thresholds = gold, thresholds
+        series = checkpoint(self._series_around(changed))
+        self._wider = self._touched = _Series(gold, series)
+        if gold.is_daily:
+            self._touched = _Series(gold, series.where("is_touched"))
+
+    def around(self, rows: DataFrame) -> DataFrame:
+        """Those of ``rows`` on which the labels of these series depend."""
+        return self._wider.filter(rows, "left_semi")
 
     def stored(self) -> DataFrame:
         """The curated rows that these series have now."""
-        return self.among(self._gold.read(self._months))
+        return self._touched.filter(self._gold.read(), "left_semi")
+
+    def labelled(self, surroundings: DataFrame) -> DataFrame:
+        """The curated rows of these series, given all transactions :meth:`around` them."""
+        return self._touched.filter(curate(surroundings, self._thresholds), "left_semi")
 
     def replace_with(self, curated: DataFrame) -> None:
         """Make ``curated`` the whole content of these series. Other series keep their labels."""
-        others = self._filter(self._gold.read(self._months), "left_anti")
-        self._gold.replace_months(curated, self._months, kept=others)
+        others = self._touched.filter(self._gold.read(), "left_anti")
+        self._gold.rewrite(curated.unionByName(others), self._touched.partitions)
+
+    def _series_around(self, changed: DataFrame) -> DataFrame:
+        """The account and first date of each series that ``is_touched``, or that a touched one looks into."""
+        time = F.col("txn_time")
+        first = last = month_start(time)
+        margin = 0
+        if self._gold.is_daily:
+            # The rules cut times to whole seconds, which can bring rows up to a second closer.
+            ahead, back = self._thresholds.seconds_ahead + 1, self._thresholds.seconds_back + 1
+            first = F.greatest(date_of(time - _seconds(ahead)), first)
+            last = F.least(date_of(time + _seconds(back)), F.last_day(date_of(time)))
+            margin = max(ahead, back) // DAY + 1
+        touched = changed.select("account_number", F.explode(F.sequence(first, last)).alias("start"))
+        near = touched.withColumn("shift", F.explode(F.lit(list(range(-margin, margin + 1)))))
+        series = near.groupBy("account_number", F.date_add("start", "shift").alias("txn_date"))
+        return series.agg(F.bool_or(F.col("shift") == 0).alias("is_touched"))
+
+
+class _Series:
+    """Some series of a layer, each given by ``account_number`` and its first date as ``txn_date``."""
+
+    def __init__(self, layer: Layer, series: DataFrame):
+        self._layer = layer
+        dated = series.withColumn("year_month", year_month("txn_date"))
+        self.partitions = distinct_values(dated, layer.table.spec.partition_by)
+        # A hash is compact and also matches the series without an account.
+        self._keys = series.select(F.struct(F.xxhash64("account_number").alias("hash"), "txn_date").alias("_series"))
+        self._lookup = plan_lookup(self._keyed(layer.read()), self._keys, ["_series"])
+
+    def filter(self, rows: DataFrame, how: str) -> DataFrame:
+        """Of the ``rows`` in the partitions of these series, those that belong to them, or those that do not."""
+        return self._lookup.join(self._keyed(rows), self._keys, how).drop("_series")
 
-    def _filter(self, rows: DataFrame, how: str) -> DataFrame:
-        return self._lookup.join(_keyed(rows), self._series, how).drop("_series")
+    def _keyed(self, rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("year_month").isin(self._layer.months_of(self.partitions)))
+        start = month_start("txn_time")
+        if self._layer.is_daily:
+            start = F.col("txn_date") if "txn_date" in rows.columns else date_of("txn_time")
+            rows = rows.where(start.isin(self.partitions))
+        return rows.withColumn("_series", F.struct(F.xxhash64("account_number").alias("hash"), start.alias("txn_date")))
 
 
 def entered_or_left(change: Change) -> DataFrame:
-    """The account and month of every row that ``change`` adds or removes."""
+    """The account, time and month of every row that ``change`` adds or removes."""
     removed = change.applied.where(F.col("stored").isNotNull()).select("stored.*")
-    return change.applied.select(*SERIES).union(removed.select(*SERIES))
+    return change.applied.select(*_PLACE).union(removed.select(*_PLACE))
 
 
-def _keyed(rows: DataFrame) -> DataFrame:
-    # A hash is compact and also matches the series without an account. A collision only relabels one series more.
-    return rows.withColumn("_series", F.xxhash64(*SERIES))
+def _seconds(count: int) -> Column:
+    return F.make_dt_interval(secs=F.lit(count))

@@ -21,12 +21,12 @@ from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.schemas import TEXT, TIME, schema
 from tillwatch.session import side_by_side
 from tillwatch.sources.csv_lines import malformed_lines, parse_lines
-from tillwatch.sources.merge import append_once, distinct_values
+from tillwatch.sources.merge import append_once, distinct_values, fingerprint
 from tillwatch.sources.warehouse import TableSpec, Warehouse
 
 log = logging.getLogger(__name__)
 
-QUARANTINE = TableSpec("silver_quarantine", schema(schemas.RAW_FEED, reason=TEXT))
+QUARANTINE = TableSpec("silver_quarantine", schema(schemas.RAW_FEED, reason=TEXT), knows_deliveries=True)
 REJECTS = TableSpec("silver_rejects", schema(schemas.RAW_FEED, reason=TEXT), partition_by="reason")
 LINE_QUARANTINE = TableSpec("csv_quarantine", schema(file_path=TEXT, line_text=TEXT))
 
@@ -46,7 +46,10 @@ def with_delivery_month(feed: DataFrame) -> DataFrame:
 
 def ingest_csv(warehouse: Warehouse, lines: DataFrame) -> DataFrame:
     """Quarantine the malformed lines of a CSV delivery with their file, and return the others as raw rows."""
-    warehouse.table(LINE_QUARANTINE).overwrite(malformed_lines(lines))
+    quarantine = warehouse.table(LINE_QUARANTINE)
+    quarantine.overwrite(malformed_lines(lines))
+    if set_aside := quarantine.read().count():
+        log.warning("%d lines or files could not be read, and are listed in %s.", set_aside, quarantine.name)
     return parse_lines(lines)
 
 
@@ -57,11 +60,14 @@ def land_raw(layers: Layers, feed: DataFrame) -> list[str]:
     return months
 
 
-def land_delivery(layers: Layers, delivery: DataFrame) -> list[str]:
-    """Add a further delivery to the raw layer's months, unless it is there already, and return those months."""
+def land_delivery(layers: Layers, delivery: DataFrame, delivery_id: str | None = None) -> list[str]:
+    """Add a further delivery to the raw layer's months, unless it is there already, and return those months.
+
+    A delivery is known by ``delivery_id``, by default its :func:`fingerprint`. Its rows may repeat those of another.
+    """
     raw, rows = layers.raw, with_delivery_month(delivery)
     months = distinct_values(rows, "delivery_month")
-    append_once(raw.table, rows, "landed_at", months)
+    append_once(raw.table, rows, delivery_id or fingerprint(delivery), months)
     raw.publish(months)
     return months
 
@@ -93,9 +99,10 @@ def build_silver(layers: Layers, raw: DataFrame) -> CleansingReport:
     return report
 
 
-def add_to_quarantine(warehouse: Warehouse, delivery: DataFrame) -> None:
-    """Quarantine a further delivery's rows without a usable time, unless they are there already."""
-    append_once(warehouse.table(QUARANTINE), bad_time_rows(_with_arrival(delivery)), "landed_at")
+def add_to_quarantine(warehouse: Warehouse, delivery: DataFrame, delivery_id: str | None = None) -> None:
+    """Quarantine a further delivery's rows without a usable time, unless that delivery's are there already."""
+    rows = bad_time_rows(_with_arrival(delivery))
+    append_once(warehouse.table(QUARANTINE), rows, delivery_id or fingerprint(delivery))
 
 
 def store_rejects(warehouse: Warehouse, raw: DataFrame) -> DataFrame:

@@ -16,8 +16,6 @@ MAX_CONCURRENT_ACTIONS = 8
 STARTUP_SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
-    # A write learns its partitions from a listener event, which a queue full of task events would drop.
-    "spark.scheduler.listenerbus.eventqueue.shared.capacity": "200000",
     # Recording a Python call site for every column expression makes plans several times slower to build.
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",

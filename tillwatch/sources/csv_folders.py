@@ -2,17 +2,24 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from functools import partial
 
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, DataFrameReader, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameReader, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.functions.times import month_key
 from tillwatch.operators.literals import literal_table
+from tillwatch.schemas import DOUBLE, columns_of_type
+from tillwatch.session import side_by_side
+from tillwatch.sources.folders import Folder
+from tillwatch.sources.merge import distinct_values
 
 # Files that belong to a delivery lie exactly one folder deep and end in .csv.
 MONTHLY_FILES = "*/*.csv"
+# Spark opens no file whose name begins like this, even if it is asked to.
+HIDDEN_MONTHLY_FILES = "*/[_.]*.csv"
 FOLDER_COLUMN = "month"
 
 # Values may hold line breaks, so a file cannot be split among reading tasks. This keeps it near 200 MB.
@@ -31,6 +38,9 @@ _READ_OPTIONS = {
     **DIALECT,
     "header": "true",
     "multiLine": "true",
+    "mode": "FAILFAST",
+    "columnPruning": "false",
+    "unescapedQuoteHandling": "RAISE_ERROR",
     "timestampNTZFormat": "yyyy-MM-dd[ ]['T']HH:mm:ss[.SSSSSS]['Z']",
 }
 
@@ -41,49 +51,80 @@ class CsvFolders:
 
     Values survive the trip exactly, except that empty text comes back as null. ``single_file`` gives each
     month one file, and so one writing task; it is for receivers that need that, with months of modest size.
+
+    Folders are named like ``month=2024_03``, which lets one pass write them all. With ``plain_names`` they are named
+    like ``2024_03``, and each month is written by a job of its own, best from a table that is stored by month.
     """
 
     root: str
     schema: StructType
     month_column: str
     single_file: bool = False
+    plain_names: bool = False
 
     def write(self, rows: DataFrame) -> None:
         """Replace the folders of the months in which ``rows`` fall."""
+        if self.plain_names:
+            Folder(rows.sparkSession, self.root).create()
+            months = distinct_values(rows, self.month_column)
+            parts = {month: rows.where(F.col(self.month_column) == month) for month in months}
+            side_by_side(rows.sparkSession, *[partial(self._write_month, *part) for part in parts.items()])
+            return
         by_folder = rows.selectExpr(*self.schema.names, f"{self.month_column} AS {FOLDER_COLUMN}")
-        if self.single_file:
-            by_folder = by_folder.repartition(FOLDER_COLUMN)
-        writer = by_folder.write.options(
-            **_WRITE_OPTIONS,
-            maxRecordsPerFile=0 if self.single_file else ROWS_PER_FILE,
-            partitionOverwriteMode="dynamic",
-        )
-        writer.mode("overwrite").partitionBy(FOLDER_COLUMN).csv(self.root)
+        writer = self._writer(by_folder.repartition(FOLDER_COLUMN) if self.single_file else by_folder)
+        writer.option("partitionOverwriteMode", "dynamic").partitionBy(FOLDER_COLUMN).csv(self.root)
 
     def write_empty(self, spark: SparkSession, months: Iterable[str]) -> None:
         """Leave only a header in the folders of ``months``, which tells receivers that their rows are gone."""
-        for month in map(month_key, months):
-            nothing = literal_table(spark, [], self.schema)
-            nothing.write.options(**_WRITE_OPTIONS).mode("overwrite").csv(f"{self.root}/{FOLDER_COLUMN}={month}")
+        for month in months:
+            self._write_month(month, literal_table(spark, [], self.schema))
+
+    def read(self, spark: SparkSession, with_folder_name: bool = False) -> DataFrame:
+        """Read all months, by position and with the declared types. Money that is not finite becomes null.
 
-    def read(self, spark: SparkSession) -> DataFrame:
-        """Read all months, by position and with the declared types.
+        A value may span lines here, so one stray quote could swallow the records after it. Reading therefore fails
+        on a malformed record, and on a file that Spark would skip as hidden. Deliveries that may hold such things
+        are read line by line with :mod:`tillwatch.sources.csv_lines`.
 
         Unless the files hold the month, it is taken from the folder, named ``month=2024_03`` or ``2024_03``.
         """
-        rows = read_monthly_files(spark.read.schema(self.schema).options(**_READ_OPTIONS), self.root)
-        if self.month_column in self.schema.names:
-            return rows
+        if hidden := hidden_monthly_files(spark, self.root):
+            raise ValueError(f"Spark cannot open {', '.join(hidden)} under {self.root}. Drop the first character.")
+        rows = read_monthly_files(spark.read.format("csv").schema(self.schema).options(**_READ_OPTIONS), self.root)
         folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
-        return rows.withColumn(self.month_column, F.substring_index(folder, "=", -1))
+        columns = {name: finite(F.col(name)) for name in columns_of_type(self.schema, DOUBLE)}
+        if self.month_column not in self.schema.names:
+            columns[self.month_column] = F.substring_index(folder, "=", -1)
+        return rows.withColumns(columns | ({"folder_name": folder} if with_folder_name else {}))
+
+    def _write_month(self, month: str, rows: DataFrame) -> None:
+        name = month_key(month) if self.plain_names else f"{FOLDER_COLUMN}={month_key(month)}"
+        rows = rows.selectExpr(*self.schema.names)
+        self._writer(rows.repartition(1) if self.single_file else rows).csv(f"{self.root}/{name}")
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        limit = 0 if self.single_file else ROWS_PER_FILE
+        return rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=limit).mode("overwrite")
+
+
+def finite(number: Column) -> Column:
+    """``number``, or null if it is infinite or NaN."""
+    return F.when(F.abs(number) < float("inf"), number)
+
+
+def hidden_monthly_files(spark: SparkSession, root: str) -> list[str]:
+    """The CSV files one folder deep under ``root`` that Spark would skip without a word."""
+    found = Folder(spark, root).matching(HIDDEN_MONTHLY_FILES)
+    # A name like ``_a=b.csv`` looks like a partition, and is not hidden.
+    return [path for path in found if "/." in path or "=" not in path.partition("/")[2]]
 
 
 def read_monthly_files(reader: DataFrameReader, root: str) -> DataFrame:
     """Read the CSV files that lie one folder deep under ``root``, and open no others."""
     try:
-        return reader.csv(f"{root}/{MONTHLY_FILES}")
+        return reader.load(f"{root}/{MONTHLY_FILES}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise
     # A root without such files holds no rows; a root that is missing fails here again.
-    return reader.option("recursiveFileLookup", "true").csv(root).where(F.lit(False))
+    return reader.option("recursiveFileLookup", "true").load(root).where(F.lit(False))

@@ -3,12 +3,21 @@
 Each line is parsed alone, so a stray quote spoils only its own line, and a large file splits among tasks.
 """
 
+import logging
+from collections.abc import Iterator
+
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from tillwatch import schemas
-from tillwatch.sources.csv_folders import DIALECT, read_monthly_files
+from tillwatch.operators.batches import map_batches
+from tillwatch.operators.literals import literal_table
+from tillwatch.sources.csv_folders import DIALECT, finite, hidden_monthly_files, read_monthly_files
+
+log = logging.getLogger(__name__)
 
 # The paths that the pattern of monthly files selects, relative to the delivery's root.
 MONTHLY_PATH_PATTERN = r"\A[^/]+/[^/]+\.csv\z"
@@ -16,21 +25,33 @@ INTEGER_PATTERN = r"\A *[+-]?\d+ *\z"
 DECIMAL_PATTERN = r"\A *[+-]?(\d+(\.\d*)?|\.\d+)([eE][+-]?\d+)? *\z"
 
 _MALFORMED = "_malformed"
+_LINES = schemas.subset(schemas.CSV_LINE, "file_path", "line_text")
+
+# Spark's parser of single lines takes U+FFFF for the end of the line. It is written as two other characters
+# while a line is parsed, and so is the first of those.
+_STAND_INS = {"\ufffe": "\ufffe0", "\uffff": "\ufffe1"}
 
 
 def lines_from_folders(spark: SparkSession, root: str) -> DataFrame:
     """``file_path`` and ``line_text`` of the data lines in the monthly folders under ``root``.
 
-    A file may also be a folder of parts with a header each, as Spark writes it.
+    A file's first line is its header, even if it is blank. A file may also be a folder of parts with a header each,
+    as Spark writes it. A file that Spark cannot open, because its name begins with ``_`` or ``.``, is reported by one
+    row without text, which counts as malformed.
     """
-    # The CSV source is what knows a file's first line. With a separator that is not a character
-    # and no quoting, it hands over every other line whole.
-    whole_lines = {**DIALECT, "header": "true", "sep": "\uffff", "quote": ""}
-    lines = read_monthly_files(spark.read.schema("line_text string").options(**whole_lines), root)
     last_steps = F.substring_index("_metadata.file_path", "/", -3)
     relative_uri = F.substring_index(F.regexp_replace(last_steps, r"\.csv/part-[^/]*\z", ".csv"), "/", -2)
-    file_path = F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B")))
-    return lines.select(file_path.alias("file_path"), "line_text").where(_is_not_blank())
+    lines = read_monthly_files(spark.read.format("text"), root).select(
+        F.url_decode(F.replace(relative_uri, F.lit("+"), F.lit("%2B"))).alias("file_path"),
+        F.col("value").alias("line_text"),
+        F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("split"),
+        (F.col("_metadata.file_block_start") == 0).alias("opens_file"),
+    )
+    data = map_batches(lines, _without_headers, _LINES.toDDL()).where(_is_not_blank())
+    if hidden := hidden_monthly_files(spark, root):
+        log.warning("These files are not read until their names begin otherwise: %s.", ", ".join(hidden))
+        return data.union(literal_table(spark, [(path, None) for path in hidden], _LINES))
+    return data
 
 
 def lines_from_table(lines: DataFrame) -> DataFrame:
@@ -44,12 +65,26 @@ def parse_lines(lines: DataFrame) -> DataFrame:
 
     Empty fields are null. So is a number field that holds anything but a finite number in range.
     """
-    return _fields(lines).where(F.col(_MALFORMED).isNull()).select("file_path", *map(_typed, schemas.RAW))
+    return _fields(lines).where(_is_sound()).select("file_path", *map(_typed, schemas.RAW))
 
 
 def malformed_lines(lines: DataFrame) -> DataFrame:
     """``file_path`` and ``line_text`` of the lines that :func:`parse_lines` leaves out."""
-    return _fields(lines).where(F.col(_MALFORMED).isNotNull()).select("file_path", "line_text")
+    return _fields(lines).where(~_is_sound()).select("file_path", "line_text")
+
+
+def _without_headers(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A task reads its splits of files one after another, so a header is the first line of a split that opens one."""
+    split_before = 0
+    for batch in batches:
+        splits = batch["split"].to_numpy()
+        is_header = (np.diff(splits, prepend=split_before) != 0) & batch["opens_file"].to_numpy(zero_copy_only=False)
+        split_before = splits[-1]
+        yield batch.select(["file_path", "line_text"]).filter(~is_header)
+
+
+def _is_sound() -> Column:
+    return F.col("line_text").isNotNull() & F.col(_MALFORMED).isNull()
 
 
 def _is_not_blank() -> Column:
@@ -58,7 +93,10 @@ def _is_not_blank() -> Column:
 
 def _fields(lines: DataFrame) -> DataFrame:
     all_text = ", ".join(f"{name} string" for name in [*schemas.RAW.names, _MALFORMED])
-    parsed = F.from_csv("line_text", all_text, {**DIALECT, "columnNameOfCorruptRecord": _MALFORMED})
+    line = F.col("line_text")
+    for character, stand_in in _STAND_INS.items():
+        line = F.replace(line, F.lit(character), F.lit(stand_in))
+    parsed = F.from_csv(line, all_text, {**DIALECT, "columnNameOfCorruptRecord": _MALFORMED})
     # Unpacking through a generator keeps filters from being pushed down as a second parse.
     return lines.select("file_path", "line_text", F.inline(F.array(parsed)))
 
@@ -66,8 +104,10 @@ def _fields(lines: DataFrame) -> DataFrame:
 def _typed(field: StructField) -> Column:
     text = F.col(field.name)
     if field.dataType == schemas.TEXT:
-        return text
+        for character, stand_in in reversed(_STAND_INS.items()):
+            text = F.replace(text, F.lit(stand_in), F.lit(character))
+        return text.alias(field.name)
     number = text.try_cast(field.dataType)
     if field.dataType == schemas.LONG:
         return F.when(text.rlike(INTEGER_PATTERN), number).alias(field.name)
-    return F.when(text.rlike(DECIMAL_PATTERN) & (F.abs(number) < float("inf")), number).alias(field.name)
+    return F.when(text.rlike(DECIMAL_PATTERN), finite(number)).alias(field.name)

@@ -1,5 +1,6 @@
 """Row-level changes to stored tables, made by rewriting only the partitions that they touch."""
 
+import hashlib
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass
 
@@ -7,41 +8,48 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.functions.columns import ColumnOrName
-from tillwatch.operators.joins import broadcast_if_small, is_small, lookup
+from tillwatch.operators.joins import broadcast_if_small, is_small
 from tillwatch.session import checkpoint
 from tillwatch.sources.warehouse import StoredTable
+from tillwatch.sources.write_ahead import WriteAhead
 
 
 @dataclass(frozen=True)
 class Change:
     """A merge that has been worked out but not yet written.
 
-    ``applied`` holds the incoming rows that take effect, each with the row it replaces, or null, in the
-    struct ``stored``. ``kept`` is the rest of the touched ``partitions``, valid until the table is written.
+    ``applied`` holds the incoming rows that take effect, each with the row it replaces, or null, in the struct
+    ``stored``. They touch the ``partitions``, of which only the ``rewritten`` ones are entered or left by a new
+    version. ``kept`` is the rest of the whole table, valid until the table is written.
     """
 
+    table: StoredTable
     applied: DataFrame
     partitions: list[str]
+    rewritten: list[str]
     kept: DataFrame
 
     @property
-    def new_rows(self) -> DataFrame:
-        """The applied rows as they are stored."""
-        return self.applied.drop("stored")
+    def whole_table(self) -> DataFrame:
+        """The table as it will be."""
+        return self.kept.unionByName(self.applied.drop("stored"))
 
     @property
     def rows(self) -> DataFrame:
         """The whole new content of the touched partitions."""
-        return self.kept.unionByName(self.new_rows)
+        return self.whole_table.where(F.col(self.table.spec.partition_by).isin(self.partitions))
 
-    def write_to(self, table: StoredTable) -> list[str]:
-        """Rewrite the touched partitions, and return those that still have rows."""
-        return table.replace_partitions(self.new_rows, self.partitions, kept=self.kept) if self.partitions else []
+    def write(self) -> None:
+        """Rewrite the partitions that must be, and append to those that only gain new keys."""
+        is_rewritten = F.col(self.table.spec.partition_by).isin(self.rewritten)
+        WriteAhead(self.table).replace_partitions(self.whole_table.where(is_rewritten), self.rewritten)
+        if self.partitions != self.rewritten:
+            self.table.append(self.applied.where(~is_rewritten))
 
 
 def distinct_values(rows: DataFrame, *columns: ColumnOrName) -> list[str]:
-    """The sorted values that occur in partition columns, such as months."""
-    value_sets = rows.agg(*[F.collect_set(column) for column in columns]).first()
+    """The sorted values that occur in partition columns, such as months or dates, as text."""
+    value_sets = rows.agg(*[F.collect_set(column).cast("array<string>") for column in columns]).first()
     return sorted(set().union(*value_sets))
 
 
@@ -54,6 +62,7 @@ def plan_merge(
     ``updates`` see the incoming row's columns and the struct ``stored``.
     """
     partition, columns = table.spec.partition_by, table.spec.schema.names
+    WriteAhead(table).finish()
     incoming = checkpoint(incoming)
     few_keys = is_small(incoming.select(key))
 
@@ -67,33 +76,38 @@ def plan_merge(
     applied = incoming.join(rivals, key, "left").where(F.col("stored").isNull() | replaces)
     applied = applied.withColumns(dict(updates or {})).selectExpr(*columns, "stored")
     if not holding:
-        partitions = distinct_values(applied, partition)
-        return Change(applied, partitions, table.read(partitions))
+        return Change(table, applied, distinct_values(applied, partition), [], table.read())
 
     applied = checkpoint(applied)
-    partitions = distinct_values(applied, partition, f"stored.{partition}")
+    versions = applied.where(F.col("stored").isNotNull())
+    rewritten = distinct_values(versions, partition, f"stored.{partition}")
+    partitions = sorted({*rewritten, *distinct_values(applied, partition)})
     # Even a large lot usually replaces few rows, and then the rows that stay are never shuffled.
-    replaced = applied.where(F.col("stored").isNotNull()).select(key)
-    replaced = F.broadcast(replaced) if few_keys else broadcast_if_small(replaced)
-    return Change(applied, partitions, table.read(partitions).join(replaced, key, "left_anti"))
+    replaced = F.broadcast(versions.select(key)) if few_keys else broadcast_if_small(versions.select(key))
+    return Change(table, applied, partitions, rewritten, table.read().join(replaced, key, "left_anti"))
 
 
-def append_once(table: StoredTable, rows: DataFrame, arrival: str, partitions: Iterable[str] | None = None) -> None:
-    """Append those of ``rows``, repeats included, that equal no stored row. Doing it twice changes nothing.
+def fingerprint(delivery: DataFrame) -> str:
+    """An id for a delivery that has none: a digest of the names of its files and of its rows."""
+    content = delivery.agg(F.count("*"), F.sum(F.xxhash64(F.to_json(F.struct("*"))).cast("decimal(38)"))).first()
+    return hashlib.sha256(repr([*sorted(delivery.inputFiles()), *content]).encode()).hexdigest()
 
-    Only stored rows of the named ``partitions`` and of the same span of ``arrival`` times are compared.
+
+def append_once(table: StoredTable, rows: DataFrame, delivery_id: str, partitions: Iterable[str] | None = None) -> None:
+    """Append ``rows`` to a table that knows deliveries, unless the delivery of that id has added them already.
+
+    Rows that equal those of another delivery are added like any others. An append that was stopped halfway is
+    completed. Only the named ``partitions`` are searched.
     """
-    time = F.col(arrival)
-    first, last = rows.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-    alongside = table.read(partitions).where(time.between(F.lit(first), F.lit(last)) | time.isNull())
-    whole_row = F.struct(*alongside.columns).alias("row")
-    unseen = lookup(rows.select(whole_row), alongside.distinct().select(whole_row), ["row"], "left_anti")
-    table.append(unseen.select("row.*"))
+    landed = table.read(partitions, delivery_id)
+    table.append(rows if landed.isEmpty() else rows.select(*landed.columns).exceptAll(landed), delivery_id)
 
 
 def upsert(table: StoredTable, incoming: DataFrame, keys: Sequence[str]) -> None:
     """Insert or replace rows whose partition follows from their ``keys``. Doing it twice changes nothing."""
+    writer = WriteAhead(table)
+    writer.finish()
     incoming = checkpoint(incoming)
     partitions = distinct_values(incoming, table.spec.partition_by)
     kept = table.read(partitions).join(broadcast_if_small(incoming.select(*keys)), list(keys), "left_anti")
-    table.replace_partitions(incoming, kept=kept)
+    writer.replace_partitions(kept.unionByName(incoming), partitions)

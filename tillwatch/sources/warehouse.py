@@ -2,109 +2,144 @@
 
 from collections.abc import Iterable
 from dataclasses import dataclass
+from urllib.parse import unquote
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tillwatch.operators.literals import literal_table
+from tillwatch.schemas import TEXT, schema
 from tillwatch.session import is_relative, shared_folder, unique_name
+from tillwatch.sources.folders import Folder
+
+DELIVERY_ID = "delivery_id"
 
 
 @dataclass(frozen=True)
 class TableSpec:
     """A table's name and layout.
 
-    An ``external`` table keeps its files, and its place, in a reset. ``rebalance`` shuffles new rows so that
-    files come out evenly sized; it is needless for rows that are few or that arrive partition by partition.
+    Rows are rewritten by values of ``partition_by``, whose folders may be ``nested_in`` those of a coarser column.
+    An ``external`` table keeps its files, and its place, in a reset. ``rebalance`` shuffles new rows so that files
+    come out evenly sized; it is needless for rows that are few or already evenly spread. A table that
+    ``knows_deliveries`` also stores with each row the delivery that added it, which readers do not see.
     """
 
     name: str
     schema: StructType
     partition_by: str | None = None
+    nested_in: str | None = None
     sort_by: tuple[str, ...] = ()
     external: bool = False
     rebalance: bool = True
+    knows_deliveries: bool = False
+
+    @property
+    def partitioning(self) -> list[str]:
+        """The columns that name folders, from the outside in."""
+        return [name for name in (self.nested_in, self.partition_by) if name]
+
+    @property
+    def stored_schema(self) -> StructType:
+        """All columns that the table stores."""
+        return schema(self.schema, **{DELIVERY_ID: TEXT}) if self.knows_deliveries else self.schema
 
 
 class StoredTable:
-    """A table in the catalog.
+    """A table in the catalog, whose files lie at ``location``.
 
-    Spark stages rewritten partitions and swaps them in only when all tasks have succeeded. A write
-    therefore survives lost executors, and may read the very partitions that it replaces. ``just_attached``
-    says that the catalog had forgotten the table, and so all views of it.
+    Spark stages rewritten partitions and swaps them in only when all tasks have succeeded, so a write survives lost
+    executors. One that reads the very partitions that it replaces must go through
+    :class:`~tillwatch.sources.write_ahead.WriteAhead` to survive a stop too. ``just_attached`` says that the catalog
+    had forgotten the table, and so all views of it.
     """
 
-    def __init__(self, spark: SparkSession, name: str, spec: TableSpec, just_attached: bool = False):
+    def __init__(self, spark: SparkSession, name: str, location: str, spec: TableSpec, just_attached: bool = False):
         self.spark = spark
         self.name = name
+        self.location = location
         self.spec = spec
         self.just_attached = just_attached
 
-    def read(self, partitions: Iterable[str] | None = None) -> DataFrame:
-        """The table's rows. With ``partitions``, the files of all others stay unopened."""
-        rows = self.spark.table(self.name).selectExpr(*self.spec.schema.names)
-        return rows if partitions is None else rows.where(F.col(self.spec.partition_by).isin(list(partitions)))
+    def read(self, partitions: Iterable[str] | None = None, delivery_id: str | None = None) -> DataFrame:
+        """The table's rows, or those of one delivery. With ``partitions``, the files of all others stay unopened."""
+        rows = self.spark.table(self.name)
+        if partitions is not None:
+            rows = rows.where(F.col(self.spec.partition_by).isin(list(partitions)))
+        if delivery_id is not None:
+            rows = rows.where(F.col(DELIVERY_ID) == delivery_id)
+        return rows.selectExpr(*self.spec.schema.names)
 
     def partitions(self) -> list[str]:
         """The partition values that the catalog lists."""
-        listed = self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()
-        return sorted(row.partition.split("=", 1)[1] for row in listed)
+        return sorted(self._listed())
 
-    def append(self, rows: DataFrame) -> None:
+    def append(self, rows: DataFrame, delivery_id: str | None = None) -> None:
         """Add ``rows`` to the table."""
-        self._insert(self._arranged(rows), overwrite=False)
+        self._insert(rows, overwrite=False, delivery_id=delivery_id)
 
     def overwrite(self, rows: DataFrame) -> None:
         """Make ``rows`` the table's whole content."""
         if self.spec.partition_by:
             self.replace_partitions(rows, self.partitions())
         else:
-            self._insert(self._arranged(rows), overwrite=True)
+            self._insert(rows, overwrite=True)
 
     def clear(self) -> None:
         """Leave the table without rows."""
         self.overwrite(literal_table(self.spark, [], self.spec.schema))
 
-    def replace_partitions(
-        self, rows: DataFrame, partitions: Iterable[str] = (), kept: DataFrame | None = None
-    ) -> list[str]:
-        """Replace the partitions in which ``rows`` and ``kept`` fall, and return their values.
+    def write_partitions(self, rows: DataFrame) -> None:
+        """Replace the partitions in which ``rows`` fall. No other partition is touched, or even listed."""
+        self._insert(rows, overwrite=True)
+
+    def replace_partitions(self, rows: DataFrame, partitions: Iterable[str] = ()) -> list[str]:
+        """Replace the partitions in which ``rows`` fall, and leave empty those of ``partitions`` that get no row.
 
-        ``kept`` are stored rows that stay; they are copied as they are read, without a shuffle. Those of
-        ``partitions`` that get no row are left empty. No other partition is touched.
+        Returns the partitions that were written, as told by their new files. If ``partitions`` are named, only they
+        and the partitions that did not exist yet are looked into.
         """
-        seen = Observation()
-        values = F.collect_set(self.spec.partition_by).alias("written")
-        self._insert(self._arranged(rows, kept).observe(seen, values), overwrite=True)
-        written = sorted(seen.get["written"])
-        self.empty_partitions(set(partitions).difference(written))
-        return written
+        named, listed = set(partitions), set(self._listed())
+        watched = listed & named if named else listed
+        old_files = self._files(watched)
+        self.write_partitions(rows)
+        new_files = self._files(watched | self._listed().keys() - listed) - old_files
+        written = {_value_of(unquote(file.rsplit("/", 2)[1])) for file in new_files}
+        self.empty_partitions(named - written)
+        return sorted(written)
 
     def empty_partitions(self, partitions: Iterable[str]) -> None:
         """Overwrite the partitions with no rows, and take them off the catalog's list."""
-        nulls = ", ".join(["NULL"] * (len(self.spec.schema) - 1))
-        for value in partitions:
-            partition = f"PARTITION ({self.spec.partition_by} = {sql_text(value)})"
+        partitions = set(partitions)
+        listed = self._listed() if partitions else {}
+        nulls = ", ".join(["NULL"] * (len(self.spec.stored_schema) - len(self.spec.partitioning)))
+        for value in partitions.intersection(listed):
+            steps = zip(self.spec.partitioning, listed[value], strict=True)
+            partition = f"PARTITION ({', '.join(f'{name} = {sql_text(step)}' for name, step in steps)})"
             self.spark.sql(f"INSERT OVERWRITE {self.name} {partition} SELECT {nulls} WHERE false")
             self.spark.sql(f"ALTER TABLE {self.name} DROP IF EXISTS {partition}")
 
-    def _arranged(self, rows: DataFrame, kept: DataFrame | None = None) -> DataFrame:
-        """Rows in the table's column order and layout.
-
-        Rebalancing splits a large partition among many tasks and lets small ones share a task.
-        """
-        partitioning = [self.spec.partition_by] if self.spec.partition_by else []
-        columns = [name for name in self.spec.schema.names if name not in partitioning] + partitioning
-        arranged = rows.selectExpr(*columns)
-        if self.spec.rebalance:
-            arranged = arranged.hint("rebalance", *partitioning)
-        if kept is not None:
-            arranged = arranged.union(kept.selectExpr(*columns))
-        return arranged.sortWithinPartitions(*partitioning, *self.spec.sort_by) if self.spec.sort_by else arranged
-
-    def _insert(self, rows: DataFrame, overwrite: bool) -> None:
+    def _listed(self) -> dict[str, list[str]]:
+        """For each partition, the values of all folders on the way to it."""
+        paths = [path.split("/") for path, in self.spark.sql(f"SHOW PARTITIONS {self.name}").collect()]
+        return {_value_of(steps[-1]): list(map(_value_of, steps)) for steps in paths}
+
+    def _files(self, partitions: set[str]) -> set[str]:
+        return set(self.read(partitions).inputFiles()) if partitions else set()
+
+    def _insert(self, rows: DataFrame, overwrite: bool, delivery_id: str | None = None) -> None:
+        """Rebalancing splits a large partition among many tasks and lets small ones share a task."""
+        spec = self.spec
+        if spec.knows_deliveries:
+            rows = rows.withColumn(DELIVERY_ID, F.lit(delivery_id).cast(TEXT))
+        columns = [name for name in spec.stored_schema.names if name not in spec.partitioning]
+        rows = rows.selectExpr(*columns, *spec.partitioning)
+        if spec.rebalance:
+            rows = rows.hint("rebalance", *spec.partitioning)
+        if spec.sort_by:
+            rows = rows.sortWithinPartitions(*spec.partitioning, *spec.sort_by)
         rows.write.insertInto(self.name, overwrite=overwrite)
         if rows.sparkSession is not self.spark:
             # A stream writes through a session of its own, which leaves this one's file listing stale.
@@ -145,7 +180,7 @@ class Warehouse:
         A catalog that lives only as long as its process forgets tables whose files remain. Such files are
         attached as an external table, so a new process carries on where the last one stopped.
         """
-        name = self.qualified(spec.name)
+        name, location = self.qualified(spec.name), self.path("tables", spec.name)
         if not self.spark.catalog.tableExists(name):
             try:
                 self._create(spec, external=spec.external)
@@ -155,8 +190,17 @@ class Warehouse:
                 self._create(spec, external=True)
                 if spec.partition_by:
                     self.spark.catalog.recoverPartitions(name)
-                return StoredTable(self.spark, name, spec, just_attached=True)
-        return StoredTable(self.spark, name, spec)
+                return StoredTable(self.spark, name, location, spec, just_attached=True)
+        return StoredTable(self.spark, name, location, spec)
+
+    def is_nested(self, name: str) -> bool | None:
+        """Whether a stored table's partitions lie two folders deep; None if there is no such table yet."""
+        if self.spark.catalog.tableExists(self.qualified(name)):
+            # The description lists a partition column once among the columns, and once more by itself.
+            described = [row.col_name for row in self.spark.sql(f"DESCRIBE TABLE {self.qualified(name)}").collect()]
+            return len(described) - len(set(described)) > 1
+        folder = Folder(self.spark, self.path("tables", name))
+        return folder.holds("*=*/*=*") if folder.holds("*=*") else None
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Store ``rows`` as the whole content of an unpartitioned table, and return them as stored."""
@@ -180,10 +224,11 @@ class Warehouse:
         return managed
 
     def _create(self, spec: TableSpec, external: bool) -> None:
-        columns = ", ".join(f"{sql_name(field.name)} {field.dataType.simpleString()}" for field in spec.schema)
-        clauses = [f"CREATE TABLE {self.qualified(spec.name)} ({columns}) USING {self.file_format}"]
+        columns = [f"{sql_name(field.name)} {field.dataType.simpleString()}" for field in spec.stored_schema]
+        clauses = [f"CREATE TABLE {self.qualified(spec.name)} ({', '.join(columns)}) USING {self.file_format}"]
         if spec.partition_by:
-            clauses.append(f"OPTIONS (partitionOverwriteMode 'dynamic') PARTITIONED BY ({spec.partition_by})")
+            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
+            clauses.append(f"PARTITIONED BY ({', '.join(spec.partitioning)})")
         if external:
             clauses.append(f"LOCATION {sql_text(self.path('tables', spec.name))}")
         self.spark.sql(" ".join(clauses))
@@ -197,3 +242,7 @@ def sql_name(name: str) -> str:
 def sql_text(text: str) -> str:
     """``text`` as a SQL string literal, for statements that take no parameters."""
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
+
+
+def _value_of(folder_name: str) -> str:
+    return unquote(folder_name.partition("=")[2])

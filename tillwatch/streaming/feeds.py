@@ -1,5 +1,9 @@
 """Streams that pass rows on: alerts, first deliveries, and transactions matched with their reviews."""
 
+from collections.abc import Iterator
+
+import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -8,6 +12,7 @@ from tillwatch.accounts.enrichment import with_account
 from tillwatch.functions.columns import all_matches
 from tillwatch.functions.times import date_of
 from tillwatch.functions.transactions import has_time
+from tillwatch.operators.batches import map_batches
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds, instant_rules, with_facts
 from tillwatch.schemas import BOOLEAN, DATE, DOUBLE, INT, LONG, TEXT, TIME, schema, subset
 from tillwatch.sources.warehouse import Warehouse
@@ -52,21 +57,18 @@ class FirstDeliveries(AppendJob):
     name = "first_deliveries"
     reads = (schemas.RAW,)
     columns = schemas.RAW
-    output_mode = "update"
     settings = DISK_STATE_SETTINGS
 
     def transform(self, raw: DataFrame) -> DataFrame:
-        """The rows whose first batch is also their latest.
+        """The rows that were not seen before. The state holds only a 256-bit digest of each.
 
-        ``dropDuplicates`` would send all copies of a row to one task; an aggregation merges them before the
-        shuffle. In a stream the current time is that of the batch, and stays the same if the batch is repeated.
+        All copies of a row go to one task, so they are first thinned out where they are read.
         """
-        return (
-            raw.withColumn("batch_time", F.current_timestamp())
-            .groupBy(*schemas.RAW.names)
-            .agg((F.min("batch_time") == F.max("batch_time")).alias("is_new"))
-            .where("is_new")
-        )
+        # Adding zero unsigns -0.0, which equals 0.0 but is written differently.
+        values = [(raw[name] + 0.0).alias(name) if kind == "double" else name for name, kind in raw.dtypes]
+        digest = F.unhex(F.sha2(F.to_json(F.struct(*schemas.RAW.names)), 256)).alias("digest")
+        digested = raw.select(*values).select(*schemas.RAW.names, digest)
+        return map_batches(digested, _first_of_each_digest, digested.schema.toDDL()).dropDuplicates(["digest"])
 
 
 class ReviewMatches(AppendJob):
@@ -99,3 +101,8 @@ class ReviewMatches(AppendJob):
             .withColumn("days_to_review", F.datediff("opened_on", date_of("txn_time")))
             .where(F.col("days_to_review").between(0, self.max_days))
         )
+
+
+def _first_of_each_digest(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in batches:
+        yield batch.take(pc.index_in(batch["digest"].unique(), batch["digest"]))

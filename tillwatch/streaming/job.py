@@ -1,7 +1,7 @@
 """What all streaming jobs share: the folder they watch, their checkpoint, and how they are started."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass
 from typing import ClassVar
@@ -13,7 +13,7 @@ from pyspark.sql.types import StructType
 
 from tillwatch.schemas import TEXT, schema
 from tillwatch.session import SHUFFLE_PARTITIONS_SETTING, set_defaults, shuffle_partitions
-from tillwatch.sources.warehouse import StoredTable, TableSpec, Warehouse
+from tillwatch.sources.warehouse import TableSpec, Warehouse
 
 # State that grows with the book is kept on disk, and only its changes are uploaded after a batch.
 DISK_STATE_SETTINGS = {
@@ -100,31 +100,13 @@ class AppendJob(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Add the batch's rows."""
-        self.table.replace_partitions(in_batch(batch, batch_id))
+        self.table.write_partitions(in_batch(batch, batch_id))
 
     def read(self) -> DataFrame:
         """All rows added so far."""
         return self.table.read().drop("batch_id")
 
 
-class WriteAhead:
-    """Makes a sink repeatable that adds a batch to its table's own totals.
-
-    The new content is first stored aside, in one step and under the batch's id, and copied into the table from
-    there. A batch that is run again only repeats the copy, whatever state the table was left in.
-    """
-
-    def __init__(self, warehouse: Warehouse, table: StoredTable):
-        self._table = table
-        self._pending = warehouse.table(batch_table(f"{table.spec.name}_pending", table.spec.schema))
-
-    def replace_partitions(self, batch_id: int, rows: DataFrame, partitions: Iterable[str] = ()) -> None:
-        """Replace the table's partitions with the ``rows`` that were first given for this batch."""
-        if str(batch_id) not in self._pending.partitions():
-            self._pending.overwrite(in_batch(rows, batch_id))
-        self._table.replace_partitions(self._pending.read([str(batch_id)]), partitions)
-
-
 def batch_table(name: str, columns: StructType) -> TableSpec:
     """A table with one partition per batch."""
     return TableSpec(name, schema(columns, batch_id=TEXT), partition_by="batch_id")

@@ -1,17 +1,18 @@
-"""The layers, kept current. The stored layers are the only state that these jobs need."""
+"""The layers, kept current. The stored layers are the only state that these jobs need.
+
+Layers that these jobs create are stored by day, so a batch rewrites only the days that it touches.
+"""
 
 from pyspark.sql import DataFrame
 
 from tillwatch import schemas
 from tillwatch.cleansing.standardise import bad_time_rows
-from tillwatch.functions.times import year_month
 from tillwatch.functions.transactions import has_time
 from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.plans.layers import Layers
 from tillwatch.plans.reload import plan_delivery, take_delivery
 from tillwatch.plans.series import TouchedSeries
 from tillwatch.plans.stages import QUARANTINE, land_delivery
-from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.session import checkpoint, side_by_side
 from tillwatch.streaming.job import StreamJob, batch_table, in_batch
@@ -25,7 +26,7 @@ class CleansingStream(StreamJob):
 
     def __init__(self, layers: Layers):
         super().__init__(layers.warehouse)
-        self.silver = layers.silver
+        self.silver = layers.by_day().silver
         self.quarantine = layers.warehouse.table(batch_table("stream_quarantine", QUARANTINE.schema))
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -33,7 +34,7 @@ class CleansingStream(StreamJob):
         side_by_side(
             self.warehouse.spark,
             lambda: self.silver.apply(plan_delivery(self.silver, batch)),
-            lambda: self.quarantine.replace_partitions(in_batch(bad_time_rows(batch), batch_id)),
+            lambda: self.quarantine.write_partitions(in_batch(bad_time_rows(batch), batch_id)),
         )
 
     def read(self) -> DataFrame:
@@ -49,18 +50,18 @@ class LabellingStream(StreamJob):
 
     def __init__(self, layers: Layers, thresholds: Thresholds = DEFAULT_THRESHOLDS):
         super().__init__(layers.warehouse)
-        self.gold = layers.gold
+        self.gold = layers.by_day().gold
         self.thresholds = thresholds
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Label anew each account and month that gains a row, from its stored rows and the new ones."""
+        """Label anew the days of an account that its new rows can affect, from the stored rows and the new ones."""
         arrivals = batch.where(has_time()).selectExpr(*schemas.TRANSACTION.names)
-        touched = TouchedSeries(self.gold, arrivals.withColumn("year_month", year_month("txn_time")))
-        stored = touched.stored().selectExpr(*schemas.TRANSACTION.names)
+        touched = TouchedSeries(self.gold, arrivals, self.thresholds)
+        stored = touched.around(self.gold.read()).selectExpr(*schemas.TRANSACTION.names)
         # Only a batch that is run again has ids that are stored already, so just the ids are shuffled to find them.
         repeated = checkpoint(stored.select("transaction_id").join(arrivals.hint("merge"), "transaction_id", "semi"))
         earlier = stored.join(broadcast_if_small(repeated), "transaction_id", "left_anti")
-        touched.replace_with(curate(earlier.unionByName(arrivals), self.thresholds))
+        touched.replace_with(touched.labelled(earlier.unionByName(arrivals)))
 
     def read(self) -> DataFrame:
         """The curated layer."""
@@ -75,13 +76,14 @@ class DeliveryStream(StreamJob):
 
     def __init__(self, layers: Layers, thresholds: Thresholds = DEFAULT_THRESHOLDS):
         super().__init__(layers.warehouse)
-        self.layers = layers
+        self.layers = layers.by_day()
         self.thresholds = thresholds
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Land, cleanse and label the batch as a further delivery."""
-        land_delivery(self.layers, batch)
-        take_delivery(self.layers, batch, self.thresholds)
+        delivery_id = f"{self.name}/{batch_id}"
+        land_delivery(self.layers, batch, delivery_id)
+        take_delivery(self.layers, batch, self.thresholds, delivery_id)
 
     def read(self) -> DataFrame:
         """The curated layer."""

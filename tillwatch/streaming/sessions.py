@@ -6,12 +6,16 @@ from pyspark.sql.types import ArrayType
 
 from tillwatch.functions.columns import holds
 from tillwatch.functions.money import money_sum
-from tillwatch.functions.times import MINUTE, year_month
+from tillwatch.functions.times import MINUTE, date_of
 from tillwatch.functions.transactions import has_account_and_time, is_declined, is_foreign
+from tillwatch.operators.joins import lookup
 from tillwatch.operators.sessions import merge_into_sessions, union_of_sets
-from tillwatch.schemas import DOUBLE, LONG, POSTED, TEXT, TIME, schema, subset
+from tillwatch.schemas import DATE, DOUBLE, LONG, POSTED, TEXT, TIME, schema, subset
+from tillwatch.session import checkpoint
+from tillwatch.sources.merge import distinct_values
 from tillwatch.sources.warehouse import TableSpec, Warehouse
-from tillwatch.streaming.job import StreamJob, WriteAhead
+from tillwatch.sources.write_ahead import WriteAhead
+from tillwatch.streaming.job import StreamJob
 
 FOREIGN_SESSIONS = TableSpec(
     "foreign_sessions",
@@ -23,9 +27,9 @@ FOREIGN_SESSIONS = TableSpec(
         declined_count=LONG,
         countries=ArrayType(TEXT),
         amount_sum=DOUBLE,
-        end_month=TEXT,
+        end_date=DATE,
     ),
-    partition_by="end_month",
+    partition_by="end_date",
 )
 
 
@@ -33,8 +37,8 @@ class ForeignSessions(StreamJob):
     """Merges foreign rows into each account's sessions, where a late row can join two sessions into one.
 
     Spark's own session windows need a watermark to emit anything, and would drop what comes after it. Here
-    the table is the state. It is stored by the month in which sessions end, so the months that end before a
-    batch's earliest row are neither read nor written.
+    the table is the state. Only the sessions of a batch's own accounts and within its reach are merged again, and
+    only the days on which those end are rewritten.
     """
 
     name = "foreign_sessions"
@@ -43,7 +47,7 @@ class ForeignSessions(StreamJob):
     def __init__(self, warehouse: Warehouse, gap_seconds: int = 45 * MINUTE):
         super().__init__(warehouse)
         self.table = warehouse.table(FOREIGN_SESSIONS)
-        self.writer = WriteAhead(warehouse, self.table)
+        self.writer = WriteAhead(self.table)
         self.gap_seconds = gap_seconds
 
     def transform(self, transactions: DataFrame) -> DataFrame:
@@ -60,11 +64,17 @@ class ForeignSessions(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Merge the batch with the stored sessions within its reach."""
-        reach = year_month(F.min("first_time") - F.make_dt_interval(secs=F.lit(self.gap_seconds)))
-        earliest_month = batch.agg(reach).first()[0]
-        if earliest_month is None:
+        if self.writer.has_made(str(batch_id)):
             return
-        months = [month for month in self.table.partitions() if month >= earliest_month]
+        gap = F.make_dt_interval(secs=F.lit(self.gap_seconds))
+        limits = (F.min("first_time") - gap).alias("earliest"), (F.max("last_time") + gap).alias("latest")
+        reaches = checkpoint(batch.groupBy("account_number").agg(*limits))
+        first_day = reaches.agg(date_of(F.min("earliest")).cast("string")).first()[0]
+        if first_day is None:
+            return
+        stored = self.table.read().where(F.col("end_date") >= first_day)
+        stored = lookup(stored, reaches, ["account_number"])
+        is_reached = holds((F.col("last_time") >= F.col("earliest")) & (F.col("first_time") <= F.col("latest")))
 
         measures = [
             F.sum("txn_count").alias("txn_count"),
@@ -72,9 +82,13 @@ class ForeignSessions(StreamJob):
             union_of_sets("countries").alias("countries"),
             money_sum("amount_sum").alias("amount_sum"),
         ]
-        spans = self.table.read(months).drop("end_month").unionByName(batch)
+        spans = stored.where(is_reached).select(*batch.columns).unionByName(batch)
         sessions = merge_into_sessions(spans, ["account_number"], self.gap_seconds, measures)
-        self.writer.replace_partitions(batch_id, sessions.withColumn("end_month", year_month("last_time")), months)
+        sessions = checkpoint(sessions.withColumn("end_date", date_of("last_time")))
+        old_ends = stored.where(is_reached).select("end_date")
+        days = distinct_values(sessions.select("end_date").union(old_ends), "end_date")
+        others = stored.where(F.col("end_date").isin(days) & ~is_reached).select(*sessions.columns)
+        self.writer.replace_partitions(sessions.union(others), days, str(batch_id))
 
     def read(self) -> DataFrame:
         """One row per session, open ones included."""

@@ -7,37 +7,21 @@ from tillwatch import schemas
 from tillwatch.functions.money import money_sum
 from tillwatch.functions.text import upper_or_missing
 from tillwatch.functions.times import HOUR, date_of, seconds_between, year_month
-from tillwatch.functions.transactions import (
-    HISTORY_ORDER,
-    account_bucket,
-    has_account_and_time,
-    has_time,
-    is_declined,
-)
+from tillwatch.functions.transactions import HISTORY_ORDER, has_account_and_time, has_time, is_declined
 from tillwatch.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema, subset
 from tillwatch.session import checkpoint
 from tillwatch.sources.merge import distinct_values, upsert
 from tillwatch.sources.warehouse import TableSpec, Warehouse
-from tillwatch.streaming.job import DISK_STATE_SETTINGS, StreamJob, WriteAhead
+from tillwatch.sources.write_ahead import WriteAhead
+from tillwatch.streaming.job import DISK_STATE_SETTINGS, StreamJob, batch_table, in_batch
 
 DECLINE_WINDOWS = TableSpec(
     "decline_windows",
     schema(period_start=TIME, channel=TEXT, txn_count=LONG, declined_count=LONG, decline_rate=DOUBLE, year_month=TEXT),
     partition_by="year_month",
 )
-LATEST_BALANCES = TableSpec(
-    "latest_balances",
-    schema(
-        account_number=LONG,
-        last_id=TEXT,
-        last_time=TIME,
-        balance=DOUBLE,
-        last_country=TEXT,
-        txn_count=LONG,
-        bucket=TEXT,
-    ),
-    partition_by="bucket",
-)
+BALANCE = schema(account_number=LONG, last_id=TEXT, last_time=TIME, balance=DOUBLE, last_country=TEXT, txn_count=LONG)
+BALANCE_CHANGES = batch_table("balance_changes", BALANCE)
 DAILY_TOTALS = TableSpec(
     "daily_totals",
     schema(
@@ -91,16 +75,28 @@ class DeclineWindows(StreamJob):
 
 
 class LatestBalances(StreamJob):
-    """Keeps every account's latest balance. A late row with an older time is counted but replaces nothing."""
+    """Keeps every account's latest balance. A late row with an older time is counted but replaces nothing.
+
+    A batch stores only the accounts that it changes, and the view ``latest_balances`` shows the newest row of each.
+    When ``compact_every`` batches have piled up, they are merged into one.
+    """
 
     name = "latest_balances"
     reads = (subset(schemas.POSTED, "transaction_id", "account_number", "txn_time", "closing_balance", "country"),)
     output_mode = "update"
     settings = DISK_STATE_SETTINGS
 
-    def __init__(self, warehouse: Warehouse):
+    def __init__(self, warehouse: Warehouse, compact_every: int = 100):
         super().__init__(warehouse)
-        self.table = warehouse.table(LATEST_BALANCES)
+        self.table = warehouse.table(BALANCE_CHANGES)
+        self.writer = WriteAhead(self.table)
+        self.compact_every = compact_every
+        # Every change raises an account's count, so the row with the highest is the newest.
+        warehouse.spark.sql(
+            f"CREATE VIEW IF NOT EXISTS {warehouse.qualified(self.name)} AS SELECT {', '.join(BALANCE.names)} FROM "
+            "(SELECT *, row_number() OVER (PARTITION BY account_number ORDER BY txn_count DESC) AS age "
+            f"FROM {self.table.name}) WHERE age = 1"
+        )
 
     def transform(self, transactions: DataFrame) -> DataFrame:
         """The current state of the accounts that a batch touches."""
@@ -116,17 +112,20 @@ class LatestBalances(StreamJob):
                 F.col("last.closing_balance").alias("balance"),
                 F.upper("last.country").alias("last_country"),
                 "txn_count",
-                account_bucket().alias("bucket"),
             )
         )
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
-        """Replace those accounts' rows."""
-        upsert(self.table, batch, ["account_number"])
+        """Store those accounts' new rows, which hide their old ones."""
+        self.writer.finish()
+        self.table.write_partitions(in_batch(batch, batch_id))
+        piled_up = self.table.partitions()
+        if len(piled_up) >= self.compact_every:
+            self.writer.replace_partitions(self.read().withColumn("batch_id", F.lit("merged")), {*piled_up, "merged"})
 
     def read(self) -> DataFrame:
         """One row per account."""
-        return self.table.read().drop("bucket")
+        return self.warehouse.spark.table(self.warehouse.qualified(self.name))
 
 
 class LateRowSplit(StreamJob):
@@ -138,7 +137,7 @@ class LateRowSplit(StreamJob):
     def __init__(self, warehouse: Warehouse, grace_seconds: int = 48 * HOUR):
         super().__init__(warehouse)
         self.totals = warehouse.table(DAILY_TOTALS)
-        self.writer = WriteAhead(warehouse, self.totals)
+        self.writer = WriteAhead(self.totals)
         self.late_rows = warehouse.table(LATE_ROWS)
         self.grace_seconds = grace_seconds
 
@@ -149,6 +148,8 @@ class LateRowSplit(StreamJob):
 
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Append the late rows that are not stored yet, and add the batch to the totals."""
+        if self.writer.has_made(str(batch_id)):
+            return
         late = F.col("is_late")
         days = checkpoint(
             batch.groupBy(date_of("txn_time").alias("txn_date")).agg(
@@ -162,15 +163,17 @@ class LateRowSplit(StreamJob):
         if late_months:
             stored = self.late_rows.read(late_months)
             self.late_rows.append(batch.where(late).join(stored, "transaction_id", "left_anti"))
-        self.writer.replace_partitions(batch_id, self._totals_with(days))
+        years = distinct_values(days, F.year("txn_date"))
+        self.writer.replace_partitions(self._totals_with(days, years), years, str(batch_id))
 
     def read(self) -> DataFrame:
         """One row per date with rows."""
         return self.totals.read().drop("year")
 
-    def _totals_with(self, days: DataFrame) -> DataFrame:
+    def _totals_with(self, days: DataFrame, years: list[str]) -> DataFrame:
         return (
-            self.read()
+            self.totals.read(years)
+            .drop("year")
             .unionByName(days)
             .groupBy("txn_date")
             .agg(
