@@ -3,11 +3,10 @@
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import all_matches, holds
+from tillwatch.functions.columns import all_matches
 from tillwatch.functions.money import money_sum
 from tillwatch.functions.text import MISSING, match_key
 from tillwatch.functions.transactions import (
-    HOME_COUNTRY,
     LARGE_AMOUNT,
     PAYMENT,
     SMALL_AMOUNTS,
@@ -16,18 +15,11 @@ from tillwatch.functions.transactions import (
     is_type,
     merchant_key,
 )
-from tillwatch.merchants.pools import ABROAD_POOLS, GLOBAL_POOLS, HOME_POOLS, merge_pools
-from tillwatch.operators.joins import lookup
+from tillwatch.merchants.pools import GLOBAL_POOLS, merge_pools, with_rule
 
 
 def conformance_violations(transactions: DataFrame, rules: DataFrame) -> DataFrame:
     """One row per payment and way in which it departs from its merchant's rule, or has none."""
-    applicable = merge_pools(rules, HOME_POOLS).withColumn("at_home", F.lit(True))
-    applicable = applicable.union(merge_pools(rules, ABROAD_POOLS).withColumn("at_home", F.lit(False)))
-    rule = F.struct("rule_id", "min_amount", "max_amount", "category", "channel").alias("rule")
-    payments = transactions.where(is_type(PAYMENT)).withColumns(
-        {"merchant_key": merchant_key(), "at_home": holds(match_key("country") == HOME_COUNTRY.lower())}
-    )
     violations = all_matches(
         {
             "unknown_merchant": F.col("rule").isNull(),
@@ -37,7 +29,7 @@ def conformance_violations(transactions: DataFrame, rules: DataFrame) -> DataFra
             "channel_mismatch": _contradicts_rule("channel"),
         }
     )
-    return lookup(payments, applicable.select("merchant_key", "at_home", rule), ["merchant_key", "at_home"]).select(
+    return with_rule(transactions.where(is_type(PAYMENT)), rules).select(
         "transaction_id", F.explode(violations).alias("violation"), "rule.rule_id", "merchant_name", "amount"
     )
 

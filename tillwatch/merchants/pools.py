@@ -5,7 +5,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.transactions import merchant_key
+from tillwatch.functions.columns import holds
+from tillwatch.functions.text import match_key
+from tillwatch.functions.transactions import HOME_COUNTRY, merchant_key
+from tillwatch.operators.joins import lookup
 
 # The pools that apply to a payment, from the least to the most specific.
 GLOBAL_POOLS = ("global",)
@@ -25,3 +28,12 @@ def merge_pools(rules: DataFrame, pools: Sequence[str]) -> DataFrame:
         .agg(F.max_by(F.struct(*RULE_COLUMNS), precedence).alias("rule"), (F.count("*") - 1).alias("overridden_rows"))
         .select("merchant_key", "rule.*", "overridden_rows")
     )
+
+
+def with_rule(transactions: DataFrame, rules: DataFrame) -> DataFrame:
+    """Add the struct ``rule`` that applies to each row's merchant, at home or abroad; null if none does."""
+    applicable = merge_pools(rules, HOME_POOLS).withColumn("at_home", F.lit(True))
+    applicable = applicable.union(merge_pools(rules, ABROAD_POOLS).withColumn("at_home", F.lit(False)))
+    keys = {"merchant_key": merchant_key(), "at_home": holds(match_key("country") == HOME_COUNTRY.lower())}
+    rule = F.struct(*RULE_COLUMNS).alias("rule")
+    return lookup(transactions.withColumns(keys), applicable.select(*keys, rule), list(keys))

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.merchants import payments, pools
+from tillwatch.merchants import attributes, payments, pools
 from tillwatch.sources.inputs import MERCHANT_RULES, POSTED
 
 
@@ -16,6 +16,11 @@ def merchant_conformance(spark: SparkSession, data_dir: str) -> DataFrame:
     return payments.conformance_violations(POSTED.read(spark, data_dir), MERCHANT_RULES.read(spark, data_dir))
 
 
+def type_attribute_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Transactions whose category, channel, mode or city contradicts what their type, merchant or country implies."""
+    return attributes.contradicted_attributes(POSTED.read(spark, data_dir), MERCHANT_RULES.read(spark, data_dir))
+
+
 def eligible_merchant_spend(spark: SparkSession, data_dir: str) -> DataFrame:
     """The global merchants that take large amounts, and how much large spending each sees."""
     return payments.large_spend(POSTED.read(spark, data_dir), MERCHANT_RULES.read(spark, data_dir))

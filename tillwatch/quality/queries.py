@@ -7,6 +7,7 @@ from tillwatch.cleansing.standardise import cleanse, rejected_rows
 from tillwatch.quality import arrivals
 from tillwatch.quality.coverage import month_coverage
 from tillwatch.quality.currencies import currency_mismatches
+from tillwatch.quality.drift import monthly_drift
 from tillwatch.quality.profile import repeated_keys, text_column_profile
 from tillwatch.quality.reconciliation import reconcile_layers
 from tillwatch.rules.labels import RULE_INPUTS, with_labels
@@ -41,6 +42,11 @@ def currency_derivation(spark: SparkSession, data_dir: str) -> DataFrame:
     return currency_mismatches(POSTED.read(spark, data_dir), CURRENCIES.read(spark, data_dir))
 
 
+def monthly_drift_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How far each month's mix of transactions has moved from that of all earlier months, feature by feature."""
+    return monthly_drift(POSTED.read(spark, data_dir))
+
+
 def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse and label the raw feed and account for every row and its money. Fails if a month does not balance."""
     raw = RAW.read(spark, data_dir)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from tillwatch.rules import context, labels, tuning
+from tillwatch.rules import blocking, context, labels, tuning
 from tillwatch.sources.inputs import POSTED, REVIEWS
 
 
@@ -39,3 +39,8 @@ def threshold_sweep(spark: SparkSession, data_dir: str) -> DataFrame:
 def month_boundary_misses(spark: SparkSession, data_dir: str) -> DataFrame:
     """What labelling month by month costs: the labels that differ over an account's unbroken history."""
     return tuning.month_boundary_misses(POSTED.read(spark, data_dir))
+
+
+def card_block_backtest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The confirmed fraud and the good spending that blocking an account for a day after a fraud alert would stop."""
+    return blocking.block_backtest(POSTED.read(spark, data_dir), REVIEWS.read(spark, data_dir))
