@@ -3,6 +3,7 @@
 import re
 
 import pytest
+from pyspark.sql import DataFrameWriter
 
 from tests.support.results import physical_plan
 from tests.support.rows import settings
@@ -31,14 +32,38 @@ def plan_of(spark, small_book, capsys):
         ("double_charges", 1),
         ("ledger_replay", 1),
         ("account_monthly_statement", 1),
-        ("neighbour_gaps", 2),
-        ("decline_streaks", 2),
+        ("neighbour_gaps", 1),
+        ("balance_chain_breaks", 1),
+        ("decline_streaks", 1),
+        ("card_testing_bursts", 2),
     ],
 )
 def test_shuffles(plan_of, name, shuffles):
     assert len(re.findall(r"\bExchange ", plan_of(name))) == shuffles
 
 
+@pytest.mark.parametrize(("name", "table"), [("silver_cleanse", "`silver`"), ("gold_curate", "`curated`")])
+def test_a_layer_is_written_straight_from_its_one_shuffle(spark, small_book, capsys, monkeypatch, name, table):
+    insert_into, plans = DataFrameWriter.insertInto, []
+
+    def noting_the_plan(writer, target, overwrite):
+        if target.endswith(table):
+            plans.append(physical_plan(writer._df, capsys))
+        insert_into(writer, target, overwrite)
+
+    monkeypatch.setattr(DataFrameWriter, "insertInto", noting_the_plan)
+    named_queries()[name](spark, small_book)
+    assert [plan.count("Exchange ") for plan in plans] == [1]
+
+
+def test_coverage_reads_the_book_no_more_once_it_is_labelled(plan_of):
+    assert "FileScan" not in plan_of("pattern_coverage")
+
+
+def test_the_audit_sample_is_cut_down_before_its_shuffle(plan_of):
+    assert re.search(r"WindowGroupLimit .*Partial", plan_of("review_sample_stratified"))
+
+
 @pytest.mark.parametrize(
     ("name", "columns"),
     [

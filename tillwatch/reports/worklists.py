@@ -10,7 +10,7 @@ from tillwatch.operators.sessions import merge_into_sessions, union_of_sets
 from tillwatch.reports.alerts import alert_measures
 from tillwatch.rules.labels import NO_LABEL
 from tillwatch.rules.rulebook import FRAUD_PRIORITY
-from tillwatch.session import checkpoint, shuffle_partitions
+from tillwatch.session import checkpoint
 
 
 def riskiest_accounts(labelled: DataFrame, top: int = 20) -> DataFrame:
@@ -97,28 +97,17 @@ def review_backlog(labelled: DataFrame, reviews: DataFrame) -> DataFrame:
 def stratified_sample(labelled: DataFrame, picks: int = 25, seed: int = 42) -> DataFrame:
     """``picks`` random transactions from every month and fraud type, each weighted by the rows it stands for.
 
-    The picks are the rows with the lowest hash of their id. A stratum is dealt into lots that are counted
-    and cut down to ``picks`` in parallel, which finds picks and size in a single pass over the labels.
+    The picks are the rows with the lowest hash of their id. Each task counts its rows of a stratum and cuts them
+    down to ``picks``, so only counts and finalists are shuffled.
     """
-    stratum = ("year_month", "fraud_type")
-    draw_order = ("ticket", "transaction_id")
-    in_lot, in_stratum = Window.partitionBy(*stratum, "lot"), Window.partitionBy(*stratum)
-    finalists = (
-        labelled.select(*stratum, "transaction_id", F.xxhash64(F.lit(seed), "transaction_id").alias("ticket"))
-        .withColumn("lot", F.pmod("ticket", shuffle_partitions(labelled.sparkSession)))
-        .withColumns({"place": F.row_number().over(in_lot.orderBy(*draw_order)), "lot_rows": F.count("*").over(in_lot)})
-        .where(F.col("place") <= picks)
-    )
-    return (
-        finalists.select(
-            *stratum,
-            F.row_number().over(in_stratum.orderBy(*draw_order)).alias("pick_no"),
-            "transaction_id",
-            F.sum(F.when(F.col("place") == 1, F.col("lot_rows"))).over(in_stratum).alias("stratum_rows"),
-        )
-        .where(F.col("pick_no") <= picks)
-        .withColumn("sample_weight", F.col("stratum_rows") / F.least("stratum_rows", F.lit(picks)))
-    )
+    stratum = ["year_month", "fraud_type"]
+    rows = checkpoint(labelled.select(*stratum, "transaction_id"))
+    # There is one stratum for each month and fraud rule.
+    sizes = F.broadcast(rows.groupBy(*stratum).agg(F.count("*").alias("stratum_rows")))
+    draw = Window.partitionBy(*stratum).orderBy(F.xxhash64(F.lit(seed), "transaction_id"), "transaction_id")
+    drawn = rows.select(*stratum, F.row_number().over(draw).alias("pick_no"), "transaction_id")
+    weight = F.col("stratum_rows") / F.least("stratum_rows", F.lit(picks))
+    return drawn.where(F.col("pick_no") <= picks).join(sizes, stratum).withColumn("sample_weight", weight)
 
 
 def _accounts_with_fraud(labelled: DataFrame) -> DataFrame:
