@@ -70,7 +70,7 @@ def test_an_external_month_opens_at_the_first_balance_that_any_of_its_rows_state
 
 @given(strategies.lists(strategies.lists(strategies.integers(-4, 9), min_size=1), min_size=1, max_size=20))
 def test_runs_side_by_side_equal_runs_step_by_step(runs):
-    expected = []
+    runs, expected = runs * 3, []
     for run in runs:
         balance = 10
         for amount in run:

@@ -2,9 +2,8 @@
 
 import numpy as np
 
-# Stepping fewer runs than this side by side is slower than leaping through each.
-LEAST_RUNS_ABREAST = 8
-LEAP_STEPS = 256
+# Stepping fewer runs than this side by side is slower than stepping each alone.
+LEAST_RUNS_ABREAST = 16
 
 
 def balances_before(starts: np.ndarray, openings: np.ndarray, needs: np.ndarray, changes: np.ndarray) -> np.ndarray:
@@ -32,18 +31,10 @@ def closing_balance(opening: float, needs: np.ndarray, changes: np.ndarray) -> f
 def _balances_of_run(opening: float, needs: np.ndarray, changes: np.ndarray) -> np.ndarray:
     """The balance before each step, and after the last.
 
-    A running sum holds up to the next decline, and the balance then stands still up to the next step that it covers.
+    If nothing is declined, that is a running sum. Otherwise each step has to wait for the one before it.
     """
-    balances, place = np.full(len(needs) + 1, opening), 0
-    while place < len(needs):
-        end = min(place + LEAP_STEPS, len(needs))
-        balances[place + 1 : end + 1] = balances[place] + changes[place:end].cumsum()
-        declined = place + _leading(balances[place:end] < needs[place:end])
-        place = declined + _leading(balances[declined] >= needs[declined:end])
-        balances[declined : place + 1] = balances[declined]
+    balances = opening + np.append(0, changes.cumsum())
+    if (balances[:-1] < needs).any():
+        balance, steps = float(opening), zip(needs.tolist(), changes.tolist(), strict=True)
+        balances[1:] = [balance := balance if balance < need else balance + change for need, change in steps]
     return balances
-
-
-def _leading(stops: np.ndarray) -> int:
-    """The number of steps before the first stop."""
-    return int(stops.argmax()) if stops.any() else len(stops)
