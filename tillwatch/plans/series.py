@@ -73,8 +73,8 @@ class _Series:
         self._layer = layer
         dated = series.withColumn("year_month", year_month("txn_date"))
         self.partitions = distinct_values(dated, layer.table.spec.partition_by)
-        # A hash is compact and also matches the series without an account.
-        self._keys = series.select(F.struct(F.xxhash64("account_number").alias("hash"), "txn_date").alias("_series"))
+        # Inside a struct null equals null, so the series without an account is matched too.
+        self._keys = series.select(F.struct("account_number", "txn_date").alias("_series"))
         self._lookup = plan_lookup(self._keyed(layer.read()), self._keys, ["_series"])
 
     def filter(self, rows: DataFrame, how: str) -> DataFrame:
@@ -87,7 +87,7 @@ class _Series:
         if self._layer.is_daily:
             start = F.col("txn_date") if "txn_date" in rows.columns else date_of("txn_time")
             rows = rows.where(start.isin(self.partitions))
-        return rows.withColumn("_series", F.struct(F.xxhash64("account_number").alias("hash"), start.alias("txn_date")))
+        return rows.withColumn("_series", F.struct("account_number", start.alias("txn_date")))
 
 
 def entered_or_left(change: Change) -> DataFrame:
