@@ -59,6 +59,12 @@ def test_common_layouts_give_only_the_article(template):
     assert alone(template.format(STORY, MORE)) == f"Title\n{STORY}\n{MORE}"
 
 
+def test_the_headline_points_to_the_article_where_names_say_nothing_and_comments_are_longer():
+    story = " ".join([STORY] * 6)
+    article, comments = f'<div class="a"><h1>Title</h1><p>{story}</div>', f'<div class="c"><p>{MORE}</div>' * 20
+    assert alone(f'<div class="page-with-ads">{article}<div>{comments}</div></div>') == f"Title\n{story}"
+
+
 def test_very_long_and_very_deep_pages_are_read_whole():
     assert alone("<article>" + f"<p>{STORY}" * 30_000).count(STORY) == 30_000
     assert alone("<div><b>" * 20_000 + STORY + "</i>" * 20_000) == STORY

@@ -13,6 +13,8 @@ INHERITED_SHARE = 0.5
 # The factors by which a container's score grows for being an article, for a name like "content", and for holding
 # the headline. The last is just enough for a container of headline and text to beat that of the text alone.
 ARTICLE_BONUS, NAME_BONUS, HEADLINE_BONUS = 3.0, 1.5, 2.2
+# A container with fewer characters holds no more than a headline and a byline, so the article is further out.
+HEAD_CHARACTERS = 200
 # A list or container of this many links with this share of its text in them is a menu.
 MENU_LINKS, MENU_LINK_SHARE = 3, 0.75
 
@@ -88,9 +90,9 @@ class Page:
         kept = [box for box in self._boxes if not box.is_furniture]
         weights, with_headline, scores = {box: float(box.prose) for box in kept}, set(), {}
         for box in kept[:0:-1]:
-            if box.tag == "h1" or box in with_headline:
-                with_headline.add(box.parent)
             is_container = box.tag in markup.CONTAINER_TAGS
+            if box.tag == "h1" or (box in with_headline and not (is_container and weights[box] >= HEAD_CHARACTERS)):
+                with_headline.add(box.parent)
             if is_container:
                 bonus = ARTICLE_BONUS if box.tag == "article" else NAME_BONUS if box.is_named_content else 1.0
                 scores[box] = weights[box] * bonus * (HEADLINE_BONUS if box in with_headline else 1.0)

@@ -48,8 +48,8 @@ FURNITURE_WORDS = _words(
 HEADER_WORDS = _words("header masthead topbar")
 CONTENT_WORDS = _words("article content entry main post story")
 
-# Classes such as has-sidebar and tag-cookies describe a page, not the element that carries them.
-_DESCRIPTIVE_CLASS = re.compile(r"(?:category|has|no|tag|with|without)[-_]", re.IGNORECASE)
+# In classes such as has-sidebar, page-with-ads and tag-cookies, the end describes the page and not the element.
+_DESCRIPTION = re.compile(r"(?:^|[-_])(?:and|category|has|no|tag|with|without)[-_].*", re.IGNORECASE)
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|style|hidden)\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -73,7 +73,7 @@ def read_marking(tag: str, attributes: str) -> Marking:
     if not (attributes and _TELLING_ATTRIBUTE.search(attributes)):
         return _UNMARKED
     value = read_attributes(attributes).get
-    classes = sorted(name for name in value("class", "").split() if not _DESCRIPTIVE_CLASS.match(name))
+    classes = sorted(filter(None, (_DESCRIPTION.sub("", name) for name in value("class", "").split())))
     identity = f"#{value('id')}" if value("id") and tag in BLOCK_TAGS and tag not in HEADING_TAGS else ""
     names = " ".join([identity, *classes, value("role", ""), value("itemprop", "")])
     hiding = value("hidden") is not None, value("aria-hidden") == "true", _HIDING_STYLE.search(value("style", ""))
