@@ -49,8 +49,9 @@ def test_blocks_and_characters(markup, expected):
         '<div class="cookie-notice">We use cookies</div><div class="page has-sidebar"><div class="post"><h1>Title</h1>'
         '<div class="entry-content"><p>{}<div class="adSlot">Buy</div><p>{}</div></div><div id="sidebar">About</div>'
         '<div id="comments"><p>A comment that is longer than all the rest of this page put together</div></div>',
-        '<form id="page"><div><a>One</a> <a>Two</a> <a>Three</a></div><div><h1>Title</h1><p>{}<p>{}</div>'
-        "<div>Imprint</div></form>",
+        '<form id="page"><div><a href=1>One</a> <a href=2>Two</a> <a href=3>Three</a></div>'
+        "<div><h1>Title</h1><p>{}<p>{}</div><div>Imprint</div></form>",
+        '<a name="top"><b><article><h1><a href="/">Title</a></h1><p>{}</b><noscript><p>No</noscript><p>{}</article>End',
         "<table><tr><td>Left column<td><h2>Title</h2>{}<br><br>{}<td>Right column</table>",
         "<div><section><h2>Title</h2><p>{}</section><form>Sign up</form><section><p>{}</section></div><p>Imprint",
     ],

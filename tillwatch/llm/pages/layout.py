@@ -1,6 +1,6 @@
 """Reading a page into nested boxes and the blocks of text in them, in time linear in its length."""
 
-from collections import Counter
+from collections import defaultdict
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -58,8 +58,9 @@ class _LayoutReader:
     def __init__(self):
         self.boxes, self.blocks = [Box("body", "body")], []
         self._open = [("body", self.boxes[0], False)]
-        self._depths = Counter()
-        self._text = []
+        # Where on the stack the open elements of each tag are.
+        self._places = defaultdict(list)
+        self._text, self._in_link = [], False
 
     def open(self, tag: str, attributes: str) -> None:
         is_block = tag in markup.BLOCK_TAGS
@@ -67,31 +68,38 @@ class _LayoutReader:
             self._end_block()
         if tag in markup.VOID_TAGS or tag in ("html", "head", "body"):
             return
-        while self._open[-1][1].tag in markup.IMPLIED_ENDS.get(tag, ()):
+        implied_ends = markup.IMPLIED_ENDS.get(tag, ())
+        while self._open[-1][1].tag in implied_ends and self._open[-1][0] not in markup.TEXTLESS_TAGS:
             self.close(self._open[-1][1].tag)
         if tag == "a":
             self.close(tag)
+            self._in_link = "href" in attributes.lower()
 
         _, box, is_muted = self._open[-1]
         marking = markup.read_marking(tag, attributes)
         if is_block:
             box = self._new_box(tag, marking, box)
-        elif marking.words & markup.FURNITURE_WORDS and not (self._depths["pre"] or self._depths["code"]):
+        elif marking.words & markup.FURNITURE_WORDS and not (self._places["pre"] or self._places["code"]):
             is_muted = True
         box.links += tag == "a"
+        self._places[tag].append(len(self._open))
         self._open.append((tag, box, is_muted or marking.is_hidden or tag in markup.TEXTLESS_TAGS))
-        self._depths[tag] += 1
 
     def close(self, tag: str) -> None:
-        depth = self._depths.get(tag)
-        while depth and self._depths[tag] == depth:
-            self._close_innermost()
+        """End an element and those inside it. As in a browser, the end of a visible inline element ends no block."""
+        self._in_link &= tag != "a"
+        if places := self._places.get(tag):
+            place = places[-1]
+            _, box, is_muted = self._open[place]
+            if tag in markup.BLOCK_TAGS or is_muted or box is self._open[-1][1]:
+                while len(self._open) > place:
+                    self._close_innermost()
 
     def add_text(self, text: str) -> None:
         _, box, is_muted = self._open[-1]
         if not is_muted:
             self._text.append(decoded(text))
-            if self._depths.get("a"):
+            if self._in_link:
                 box.link_text += len(text.strip())
             else:
                 box.prose += len(text.strip())
@@ -120,7 +128,8 @@ class _LayoutReader:
             self._end_block()
             box.end = len(self.blocks)
         self._open.pop()
-        self._depths[tag] -= 1
+        self._places[tag].pop()
+        self._in_link &= tag != "a"
 
     def _end_block(self) -> None:
         if self._text:
