@@ -16,7 +16,9 @@ from tillwatch.llm.archives.files import MEGABYTE, parse_files, read_block
 FILE_DESCRIPTION = "filedesc://"
 
 # Old crawlers left spaces in URLs and content types, so the fields of fixed shape anchor the others.
-_COMMON_FIELDS = r"(?P<url>\S.*?) (?P<ip_address>[\da-fA-F.:]+|-) (?P<archive_date>\d{8,17}) (?P<content_type>.*?) "
+_COMMON_FIELDS = (
+    r"(?P<url>\S.*?) (?P<ip_address>[\da-fA-F.:]+|-) (?P<archive_date>\d{8,17}) (?P<content_type>.{0,255}?) "
+)
 _VERSION_2_FIELDS = (
     r"(?P<result_code>\d{1,3}|-) (?P<checksum>\S+) (?P<location>\S+) (?P<declared_offset>\d+|-) (?P<filename>\S+) "
 )
