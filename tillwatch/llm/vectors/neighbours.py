@@ -12,11 +12,13 @@ from tillwatch.llm.common.kernels import as_lists, as_matrix, with_results
 from tillwatch.llm.common.tiles import map_tiles
 from tillwatch.llm.vectors.one_bit_codes import Codes, OneBitQuantiser
 from tillwatch.llm.vectors.usable import Space, identified_vectors
-from tillwatch.session import checkpoint
+from tillwatch.session import checkpoint, shuffle_partitions
 from tillwatch.settings import Setting
 
 # The most components in a block of candidates or of queries. Larger blocks shuffle less and need more memory.
-SEARCH_BLOCK_COMPONENTS = Setting("spark.tillwatch.llm.searchBlockComponents", default=2**19, at_least=1)
+SEARCH_BLOCK_COMPONENTS = Setting("spark.tillwatch.llm.searchBlockComponents", default=2**22, at_least=1)
+# A table that fills fewer such blocks than there are tasks gets smaller ones, down to this many vectors.
+LEAST_BLOCK_VECTORS = 8192
 
 _CODED = pa.schema(
     {"bits": pa.list_(pa.int64()), "offset": pa.float64(), "scale": pa.float64(), "spread": pa.float64()}
@@ -53,10 +55,13 @@ def nearest_neighbours(
     search = _Search(OneBitQuantiser.around(centre, seed), k, standard_errors)
 
     coded = checkpoint(with_results(candidates, search.encode, _CODED, F.col("embedding")))
+    spark = candidates.sparkSession
+    most_vectors = max(SEARCH_BLOCK_COMPONENTS.get(spark) / space.dimension, 1)
+    block_vectors = min(max(space.vectors / shuffle_partitions(spark), LEAST_BLOCK_VECTORS), most_vectors)
     found = map_tiles(
         coded.withColumn("key", F.lit(0)),
         queries.withColumn("key", F.lit(0)),
-        F.lit(min(1.0, space.dimension / SEARCH_BLOCK_COMPONENTS.get(candidates.sparkSession))),
+        F.lit(1 / block_vectors),
         search.search_tile,
         "query_id long, vec_id long, score double",
     )
