@@ -118,6 +118,15 @@ def test_amendments_need_a_loaded_book_in_a_warehouse_of_its_own(command, reopen
         command("amend", AMENDMENTS.path(inputs))
 
 
+def test_a_drop_goes_from_files_to_plainly_named_folders(command, tmp_path):
+    (tmp_path / "drop/2024_04").mkdir(parents=True)
+    line = "a,1,2024-03-05 10:00:00,Payment,3000,2500,500,completed,Chip,Food,pos,Shop,Town,uk,GBP"
+    (tmp_path / "drop/2024_04/a.csv").write_text(f"header\n{line}\n")
+    assert command("folders", tmp_path / "drop", tmp_path / "cleansed", tmp_path / "curated", "--single-file") == 0
+    [file] = (tmp_path / "curated/2024_03").glob("*.csv")
+    assert "high_amount" in file.read_text()
+
+
 def test_a_stream_catches_up_and_stops(spark, command, reopened, tmp_path):
     Inbox(str(tmp_path / "inbox"), schemas.RAW_FEED).deliver(raw_table(spark, *FEED))
     assert command("stream", "cleansing", "--inbox", tmp_path / "inbox") == 0

@@ -11,6 +11,9 @@ from tests.support.stops import stopping_midway
 from tillwatch import schemas
 from tillwatch.catalogue import plain_sql
 from tillwatch.plans.layers import Layers
+from tillwatch.plans.series import TouchedSeries
+from tillwatch.plans.stages import build_gold
+from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS
 from tillwatch.session import unique_name
 from tillwatch.sources.inputs import ACCOUNTS, POSTED, RAW, REVIEWS
 from tillwatch.sources.warehouse import StoredTable, Warehouse
@@ -183,6 +186,14 @@ def test_a_small_batch_rewrites_no_more_than_the_day_that_it_touches(spark, ware
     assert 1 <= sum(pq.read_metadata(file).num_rows for file in stored_files() - before) <= 11
 
 
+def test_labelling_a_small_batch_opens_only_the_days_around_it(spark, warehouse):
+    layers = Layers(warehouse).by_day()
+    build_gold(layers, posted_table(spark, *[posted(str(day), f"2024-03-0{day} 10:00:00") for day in range(1, 10)]))
+    touched = TouchedSeries(layers.gold, posted_table(spark, posted("new", "10:05:00")), DEFAULT_THRESHOLDS)
+    opened = {file.split("/")[-2] for file in touched.around(layers.gold.read()).inputFiles()}
+    assert opened == {f"txn_date=2024-03-0{day}" for day in (4, 5, 6)}
+
+
 def test_redeliveries_are_remembered_by_a_digest_alone(spark, warehouse, tmp_path):
     job, inbox = FirstDeliveries(warehouse), Inbox(str(tmp_path), schemas.RAW_FEED)
     copies = [raw("a", amount=0.0), raw("a", amount=-0.0), raw("a", status=None), raw("a", status="")]

@@ -10,6 +10,7 @@ from tillwatch.operators.literals import literal_table
 from tillwatch.plans.amendments import BOOK
 from tillwatch.plans.layers import Layers
 from tillwatch.plans.stages import LINE_QUARANTINE, QUARANTINE, REJECTS
+from tillwatch.plans.versions import VERSIONS
 from tillwatch.schemas import BOOLEAN, LONG, TEXT, schema
 from tillwatch.sources.warehouse import Warehouse
 
@@ -18,7 +19,7 @@ RESET_REPORT = schema(table_name=TEXT, row_count=LONG, dropped=BOOLEAN)
 
 def reset_layers(layers: Layers) -> list[str]:
     """Clear all that the batch jobs have stored, in this process or an earlier one. Returns the dropped tables."""
-    return layers.reset(side_tables=(MASTER, BOOK, QUARANTINE, REJECTS, LINE_QUARANTINE))
+    return layers.reset(side_tables=(MASTER, BOOK, VERSIONS, QUARANTINE, REJECTS, LINE_QUARANTINE))
 
 
 def reset_with_report(warehouse: Warehouse) -> DataFrame:

@@ -14,6 +14,7 @@ from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import Thresholds
 from tillwatch.session import checkpoint
 from tillwatch.sources.merge import Change, distinct_values
+from tillwatch.sources.warehouse import is_one_of
 
 _PLACE = ("account_number", "txn_time", "year_month")
 
@@ -85,8 +86,8 @@ class _Series:
         rows = rows.where(F.col("year_month").isin(self._layer.months_of(self.partitions)))
         start = month_start("txn_time")
         if self._layer.is_daily:
-            start = F.col("txn_date") if "txn_date" in rows.columns else date_of("txn_time")
-            rows = rows.where(start.isin(self.partitions))
+            date = "txn_date" if "txn_date" in rows.columns else "date(txn_time)"
+            rows, start = rows.where(is_one_of(date, self.partitions)), F.expr(date)
         return rows.withColumn("_series", F.struct("account_number", start.alias("txn_date")))
 
 

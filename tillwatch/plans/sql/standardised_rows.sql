@@ -1,7 +1,8 @@
 -- Every raw row in its standard form. `place` ranks the versions of one id that have a usable time.
 WITH tidied AS (
     SELECT account_number, txn_time AS raw_time, trim(txn_time, ' ') AS time_text,
-           round(COLUMNS('balance|amount')::VARCHAR::DECIMAL(38, 20), 2)::DOUBLE,
+           coalesce(round(try_cast(COLUMNS('balance|amount')::VARCHAR AS DECIMAL(38, 20)), 2)::DOUBLE,
+                    COLUMNS('balance|amount')),
            coalesce(trim(COLUMNS('_id|type|status|mode|category|channel|name|location|country|currency'), ' '), 'N/A')
     FROM raw_transactions
 ), standard AS (

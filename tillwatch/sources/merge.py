@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.columns import ColumnOrName
 from tillwatch.operators.joins import broadcast_if_small, is_small
 from tillwatch.session import checkpoint
-from tillwatch.sources.warehouse import StoredTable
+from tillwatch.sources.warehouse import StoredTable, is_one_of
 from tillwatch.sources.write_ahead import WriteAhead
 
 
@@ -37,11 +37,11 @@ class Change:
     @property
     def rows(self) -> DataFrame:
         """The whole new content of the touched partitions."""
-        return self.whole_table.where(F.col(self.table.spec.partition_by).isin(self.partitions))
+        return self.whole_table.where(is_one_of(self.table.spec.partition_by, self.partitions))
 
     def write(self) -> None:
         """Rewrite the partitions that must be, and append to those that only gain new keys."""
-        is_rewritten = F.col(self.table.spec.partition_by).isin(self.rewritten)
+        is_rewritten = is_one_of(self.table.spec.partition_by, self.rewritten)
         WriteAhead(self.table).replace_partitions(self.whole_table.where(is_rewritten), self.rewritten)
         if self.partitions != self.rewritten:
             self.table.append(self.applied.where(~is_rewritten))

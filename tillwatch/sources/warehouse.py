@@ -5,7 +5,7 @@ from dataclasses import dataclass
 from urllib.parse import unquote
 
 from pyspark.errors import SparkRuntimeException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -67,7 +67,7 @@ class StoredTable:
         """The table's rows, or those of one delivery. With ``partitions``, the files of all others stay unopened."""
         rows = self.spark.table(self.name)
         if partitions is not None:
-            rows = rows.where(F.col(self.spec.partition_by).isin(list(partitions)))
+            rows = rows.where(is_one_of(self.spec.partition_by, partitions))
         if delivery_id is not None:
             rows = rows.where(F.col(DELIVERY_ID) == delivery_id)
         return rows.selectExpr(*self.spec.schema.names)
@@ -244,5 +244,11 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def is_one_of(expression: str, partitions: Iterable[str]) -> Column:
+    """Whether a SQL expression names one of ``partitions``. ``isin`` would call into the JVM once for each."""
+    listed = ", ".join(map(sql_text, partitions))
+    return F.expr(f"{expression} IN ({listed})") if listed else F.lit(False)
+
+
 def _value_of(folder_name: str) -> str:
     return unquote(folder_name.partition("=")[2])

@@ -13,7 +13,7 @@ from tillwatch.operators.sessions import merge_into_sessions, union_of_sets
 from tillwatch.schemas import DATE, DOUBLE, LONG, POSTED, TEXT, TIME, schema, subset
 from tillwatch.session import checkpoint
 from tillwatch.sources.merge import distinct_values
-from tillwatch.sources.warehouse import TableSpec, Warehouse
+from tillwatch.sources.warehouse import TableSpec, Warehouse, is_one_of
 from tillwatch.sources.write_ahead import WriteAhead
 from tillwatch.streaming.job import StreamJob
 
@@ -87,7 +87,7 @@ class ForeignSessions(StreamJob):
         sessions = checkpoint(sessions.withColumn("end_date", date_of("last_time")))
         old_ends = stored.where(is_reached).select("end_date")
         days = distinct_values(sessions.select("end_date").union(old_ends), "end_date")
-        others = stored.where(F.col("end_date").isin(days) & ~is_reached).select(*sessions.columns)
+        others = stored.where(is_one_of("end_date", days) & ~is_reached).select(*sessions.columns)
         self.writer.replace_partitions(sessions.union(others), days, str(batch_id))
 
     def read(self) -> DataFrame:
