@@ -60,6 +60,53 @@ def test_common_layouts_give_only_the_article(template):
     assert alone(template.format(STORY, MORE)) == f"Title\n{STORY}\n{MORE}"
 
 
+@pytest.mark.parametrize(
+    "template",
+    [
+        '<div class="post comments-open">{}</div><div class="footer">Imprint</div>',
+        '<div class="layout sidebar-right"><div class="col">{}</div><div class="sidebar">About us</div></div>',
+        '<div class="content-sidebar-wrap"><article>{}</article><aside>About us</aside></div>',
+        '<div class="wrap sidebar-left"><article>{}</article><div class="comments">' + f"<p>{MORE}" * 40,
+        '<div class="widget Blog"><div class="post">{}</div></div><div class="widget"><h2>About</h2>Us</div>',
+        '<form id="whole"><div class="body">{}</div></form>',
+    ],
+)
+def test_an_article_is_found_inside_a_frame_that_is_named_like_furniture(template):
+    story = " ".join([STORY] * 6)
+    assert alone(template.format(f"<h2>Title</h2><p>{story}</p>")) == f"Title\n{story}"
+
+
+@pytest.mark.parametrize(
+    "furniture",
+    [
+        '<div class="sidebar"><h3>About</h3><p>{}<div class="widget">Tags</div></div>',
+        '<div id="comments"><h3>Two comments</h3><article>{}</article></div>',
+        '<div class="post-comments"><h3>Replies</h3><div class="content">{}</div></div>',
+        '<form class="newsletter"><h3>Sign up</h3>{}</form>',
+    ],
+)
+def test_furniture_does_not_stand_in_for_a_short_or_missing_article(furniture):
+    furniture = furniture.format(" ".join([MORE] * 20))
+    assert alone(furniture) == ""
+    assert alone(f"<div>Brief.</div>{furniture}") == "Brief."
+
+
+@pytest.mark.parametrize("name", ["adbox", "adsbygoogle", "commentlist", "cookiebar", "discussion", "topnav"])
+def test_furniture_inside_an_article_goes_by_its_name(name):
+    assert alone(f'<article><p>{STORY}<div class="{name}">Not this</div><p>{MORE}') == f"{STORY}\n{MORE}"
+
+
+@pytest.mark.parametrize("marking", ['id="discussion"', 'class="commentary"', 'class="address"', 'class="footnote"'])
+def test_parts_of_an_article_with_similar_names_stay(marking):
+    assert alone(f"<article><p>{STORY}<section {marking}>{MORE}</section>") == f"{STORY}\n{MORE}"
+
+
+def test_a_teaser_beside_the_article_goes_and_a_continuation_stays():
+    teaser = '<article><h2><a href="/next">Next</a></h2><p>Read on</article>'
+    page = f"<main><article><h1>Title</h1><p>{STORY}</article>{teaser}<article><p>{MORE}</article></main>"
+    assert alone(page) == f"Title\n{STORY}\n{MORE}"
+
+
 def test_the_headline_points_to_the_article_where_names_say_nothing_and_comments_are_longer():
     story = " ".join([STORY] * 6)
     article, comments = f'<div class="a"><h1>Title</h1><p>{story}</div>', f'<div class="c"><p>{MORE}</div>' * 20

@@ -21,12 +21,31 @@ MENU_LINKS, MENU_LINK_SHARE = 3, 0.75
 
 @dataclass(slots=True)
 class _Tally:
-    """What a box holds, at any depth."""
+    """What a box holds at any depth, outside furniture, and the words that name the ``furniture`` in it."""
 
     prose: int
     link_text: int
     links: int
     has_landmark: bool
+    has_heading: bool
+    has_content: bool = False
+    furniture: frozenset[str] = frozenset()
+
+    @classmethod
+    def of(cls, box: Box) -> "_Tally":
+        return cls(box.prose, box.link_text, box.links, box.tag in ("h1", "main"), box.tag in markup.HEADING_TAGS)
+
+    def add(self, box: Box, inner: "_Tally") -> None:
+        if box.is_furniture:
+            self.furniture |= box.suspicions
+            return
+        self.prose += inner.prose
+        self.link_text += inner.link_text
+        self.links += inner.links
+        self.has_landmark |= inner.has_landmark
+        self.has_heading |= inner.has_heading
+        self.has_content |= inner.has_content or box.is_named_content or box.tag == "article"
+        self.furniture |= inner.furniture
 
 
 class Page:
@@ -63,25 +82,42 @@ class Page:
         best = max(containers, key=self._scores.get)
         parts = [best]
         if best.label not in ("div", "td"):
-            parts = [box for box in reversed(self._scores) if box.parent is best.parent and box.label == best.label]
+            alike = [box for box in reversed(self._scores) if box.parent is best.parent and box.label == best.label]
+            parts = [box for box in alike if box is best or not self._is_teaser(box)]
         blocks = (block for part in parts for block in self._blocks[part.start : part.end])
         return "\n".join(block.text for block in blocks if not block.box.is_furniture)
 
+    def _is_teaser(self, box: Box) -> bool:
+        """Whether a box is an article that opens with a headline which is all link."""
+        opening = self._blocks[box.start].box if box.start < box.end else box
+        return box.tag == "article" and opening.tag in markup.HEADING_TAGS and not opening.prose
+
+    def _beyond_suspicion(self) -> set[Box]:
+        """The boxes that neither are nor lie in furniture or a suspect."""
+        clear = {self._boxes[0]}
+        for box in self._boxes[1:]:
+            if box.parent in clear and not (box.is_furniture or box.suspicions):
+                clear.add(box)
+        return clear
+
     def _mark_furniture(self) -> None:
-        """Settle which boxes are furniture. A suspect is cleared if it holds a landmark and most of the prose."""
-        tallies = {box: _Tally(box.prose, box.link_text, box.links, box.tag in ("h1", "main")) for box in self._boxes}
-        all_prose = sum(box.prose for box in self._boxes)
+        """Settle which boxes are furniture.
+
+        A suspect is cleared if it holds a landmark and most of the prose. It is cleared too if it looks like the
+        frame of an article, and what lies outside all suspects does not look like an article.
+        """
+        tallies, clear = {box: _Tally.of(box) for box in self._boxes}, self._beyond_suspicion()
+        all_prose, clear_prose = (sum(box.prose for box in boxes) for boxes in (self._boxes, clear))
+        lacks_article = not any(box.tag in ("article", "h1") for box in clear)
         for box in self._boxes[:0:-1]:
-            own, outer = tallies[box], tallies[box.parent]
+            own = tallies[box]
             is_mostly_links = own.links >= MENU_LINKS and own.link_text > MENU_LINK_SHARE * (own.link_text + own.prose)
             is_menu = is_mostly_links and not own.has_landmark and box.tag not in ("p", "li", "article")
             wraps_the_page = own.has_landmark and 2 * own.prose > all_prose and box.end - box.start > 1
-            box.is_furniture |= is_menu or (box.is_suspect and not wraps_the_page)
-            if not box.is_furniture:
-                outer.prose += own.prose
-                outer.link_text += own.link_text
-                outer.links += own.links
-                outer.has_landmark |= own.has_landmark
+            box.is_furniture |= is_menu
+            if box.suspicions and not wraps_the_page:
+                box.is_furniture |= not (lacks_article and own.prose > clear_prose and _is_frame(box, own))
+            tallies[box.parent].add(box, own)
         for box in self._boxes[1:]:
             box.is_furniture |= box.parent.is_furniture
 
@@ -98,3 +134,11 @@ class Page:
                 scores[box] = weights[box] * bonus * (HEADLINE_BONUS if box in with_headline else 1.0)
             weights[box.parent] += weights[box] * (INHERITED_SHARE if is_container and not box.in_article else 1.0)
         return scores | {kept[0]: weights[kept[0]]}
+
+
+def _is_frame(suspect: Box, held: _Tally) -> bool:
+    """Whether a suspect is a form around a whole page, or a layout that is named after one of the parts in it."""
+    if suspect.suspicions == {"form"}:
+        return held.has_heading and (held.has_content or held.prose >= HEAD_CHARACTERS)
+    holds_parts = held.has_content or held.has_landmark or bool(held.furniture & suspect.suspicions)
+    return suspect.suspicions <= markup.LAYOUT_WORDS and held.has_heading and holds_parts

@@ -13,8 +13,9 @@ from tillwatch.llm.pages.tags import decoded, read_tags
 class Box:
     """A block-level element. It holds the page's blocks from ``start`` up to ``end``.
 
-    *Furniture* is what stands around an article. A box is *suspect* when only its name says so. ``prose`` and
-    ``link_text`` count the visible characters that stand directly in the box, outside and inside of links.
+    *Furniture* is what stands around an article. A box is a *suspect* when only its name says so, by the words in
+    ``suspicions``. ``prose`` and ``link_text`` count the visible characters that stand directly in the box, outside
+    and inside of links.
     """
 
     tag: str
@@ -23,7 +24,7 @@ class Box:
     start: int = 0
     end: int = 0
     is_furniture: bool = False
-    is_suspect: bool = False
+    suspicions: frozenset[str] = frozenset()
     is_named_content: bool = False
     in_article: bool = False
     prose: int = 0
@@ -118,7 +119,9 @@ class _LayoutReader:
         box.is_furniture = tag in markup.FURNITURE_TAGS or (tag == "article" and box.in_article)
         is_header = tag == "header" or bool(marking.words & markup.HEADER_WORDS)
         heads_the_page = is_header and not (box.in_article or box.is_named_content or parent.is_named_content)
-        box.is_suspect = tag == "form" or heads_the_page or bool(marking.words & markup.FURNITURE_WORDS)
+        box.suspicions = marking.words & markup.FURNITURE_WORDS
+        if heads_the_page or tag == "form":
+            box.suspicions |= {"header" if heads_the_page else "form"}
         self.boxes.append(box)
         return box
 

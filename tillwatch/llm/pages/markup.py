@@ -39,17 +39,30 @@ IMPLIED_ENDS = {
 # Words in roles, classes and ids that mark what stands around an article, the top of a page, and an article.
 FURNITURE_WORDS = _words(
     """
-    ad ads adsense adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies copyright dialog disqus foot footer gdpr menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo recommended related replies reply search share sharing
-    side sidebar signup social sponsor sponsored subscribe toolbar widget
+    ad ads adsbygoogle adsense adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
+    comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus feedback foot footer
+    gdpr menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promotion
+    recommended related replies reply respond responses search share sharing side sidebar signup social sponsor
+    sponsored subscribe toolbar widget widgets
     """
 )
 HEADER_WORDS = _words("header masthead topbar")
 CONTENT_WORDS = _words("article content entry main post story")
-
-# In classes such as has-sidebar, page-with-ads and tag-cookies, the end describes the page and not the element.
-_DESCRIPTION = re.compile(r"(?:^|[-_])(?:and|category|has|no|tag|with|without)[-_].*", re.IGNORECASE)
+# The furniture words that also name what an article lies in, as in content-sidebar-wrap.
+LAYOUT_WORDS = _words("side sidebar widget widgets")
+# The furniture words that, in an id, are more often the title of one of the article's sections.
+SECTION_WORDS = _words("discussion feedback responses")
+
+# In classes such as has-sidebar, page-with-ads and comments-open, the end describes the page and not the element.
+_DESCRIPTION = re.compile(
+    r"(?:^|[-_])(?:(?:and|category|has|no|tag|with|without)[-_].*|[a-z]++[-_](?:closed|disabled|enabled|free|open)$)",
+    re.IGNORECASE,
+)
+# A furniture word that is run together with a place or a shape, as in topnav and commentlist.
+_COMPOUND = re.compile(
+    rf"(?:bottom|left|main|page|right|side|site|sub|top)?({'|'.join(sorted(FURNITURE_WORDS))})"
+    r"(?:area|bar|block|box|container|form|links|list|section|slot|unit|wrap|wrapper)?"
+)
 _TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|style|hidden)\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
@@ -75,12 +88,17 @@ def read_marking(tag: str, attributes: str) -> Marking:
     value = read_attributes(attributes).get
     classes = sorted(filter(None, (_DESCRIPTION.sub("", name) for name in value("class", "").split())))
     identity = f"#{value('id')}" if value("id") and tag in BLOCK_TAGS and tag not in HEADING_TAGS else ""
-    names = " ".join([identity, *classes, value("role", ""), value("itemprop", "")])
+    names = " ".join([*classes, value("role", ""), value("itemprop", "")])
     hiding = value("hidden") is not None, value("aria-hidden") == "true", _HIDING_STYLE.search(value("style", ""))
-    words = frozenset(map(str.lower, _NAME_WORD.findall(names)))
+    words = _words_in(names) | (_words_in(identity) - SECTION_WORDS)
     return Marking(".".join([tag + identity, *classes]), words, any(hiding))
 
 
 def generalised(label: str) -> str:
     """A label without the numbers that differ from page to page, as in ``div#post-1234``."""
     return _NUMBER.sub("*", label.lower())
+
+
+def _words_in(names: str) -> frozenset[str]:
+    words = map(str.lower, _NAME_WORD.findall(names))
+    return frozenset(compound[1] if (compound := _COMPOUND.fullmatch(word)) else word for word in words)
