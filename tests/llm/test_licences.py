@@ -38,6 +38,15 @@ def test_every_template_is_told_from_its_relatives_inside_a_comment_inside_a_tex
         ("Distributed under the GNU GPL v2", ["GPL-2.0"]),
         ("Licensed under the GNU General Public License.", ["LicenseRef-GPL-Unversioned"]),
         ("Text available under CC BY‑SA 4.0; code licensed under the ISC license", ["CC-BY-SA-4.0", "ISC"]),
+        ("// SPDX-License-Identifier: MIT", ["MIT"]),
+        ("# SPDX-License-Identifier: LGPL-2.1-or-later", ["LGPL-2.1"]),
+        ("# SPDX-License-Identifier: LGPL-2.0-only", ["LGPL-2.0"]),
+        ("SPDX-License-Identifier: LicenseRef-House", []),
+        ("Name: parser\nLicense: Apache-2.0", ["Apache-2.0"]),
+        ("See https://creativecommons.org/licenses/by-nc-sa/2.5/ for more.", ["CC-BY-NC-SA-2.5"]),
+        ("https://creativecommons.org/publicdomain/zero/1.0/", ["CC0-1.0"]),
+        ("Text is available under the GNU Free Documentation License, version 1.3.", ["GFDL-1.3"]),
+        ("Driving licence: category B", []),
         ("The pub is licensed under the Licensing Act.", []),
         ("She got a driving license at MIT, with all rights and duties.", []),
     ],

@@ -11,28 +11,37 @@ ALL_RIGHTS_RESERVED = "LicenseRef-All-Rights-Reserved"
 # How one-line notices name each licence after "licensed under".
 NAMES = {
     "Apache-2.0": ("Apache License, Version 2.0", "Apache 2.0"),
+    "Artistic-2.0": ("Artistic License 2.0", "Artistic 2.0"),
     "BSD-2-Clause": ("BSD 2-Clause", "2-Clause BSD"),
     "BSD-3-Clause": ("BSD 3-Clause", "3-Clause BSD"),
-    "BSL-1.0": ("Boost Software License, Version 1.0",),
+    "BSL-1.0": ("Boost Software License, Version 1.0", "BSL 1.0"),
     "CC0-1.0": ("CC0", "Creative Commons Zero"),
-    "EPL-2.0": ("Eclipse Public License 2.0",),
-    "ISC": ("ISC License",),
-    "MIT": ("MIT License",),
+    "EPL-1.0": ("Eclipse Public License 1.0", "EPL 1.0"),
+    "EPL-2.0": ("Eclipse Public License 2.0", "EPL 2.0"),
+    "ISC": ("ISC License", "ISC"),
+    "MIT": ("MIT License", "MIT"),
+    "MPL-1.1": ("Mozilla Public License, Version 1.1", "MPL 1.1"),
     "MPL-2.0": ("Mozilla Public License, Version 2.0", "MPL 2.0"),
     "Unlicense": ("Unlicense",),
-    "Zlib": ("zlib License",),
+    "Zlib": ("zlib License", "zlib"),
 }
-# The GNU licences and their versions.
-GNU_LICENCES = {
-    "AGPL": ("GNU Affero General Public License", ("3",)),
-    "GPL": ("GNU General Public License", ("2", "3")),
-    "LGPL": ("GNU Lesser General Public License", ("2.1", "3")),
-}
-GNU_HEADER = (
+GNU_PROGRAM_HEADER = (
     "This program is free software: you can redistribute it and/or modify it under the terms of the {name} as "
     "published by the Free Software Foundation, either version {version} of the License, or (at your option) any "
     "later version."
 )
+GNU_DOCUMENT_HEADER = (
+    "Permission is granted to copy, distribute and/or modify this document under the terms of the {name}, Version "
+    "{version} or any later version published by the Free Software Foundation"
+)
+# The GNU licences with their versions and standard headers.
+GNU_LICENCES = (
+    ("AGPL", "GNU Affero General Public License", ("3",), GNU_PROGRAM_HEADER),
+    ("GFDL", "GNU Free Documentation License", ("1.1", "1.2", "1.3"), GNU_DOCUMENT_HEADER),
+    ("GPL", "GNU General Public License", ("1", "2", "3"), GNU_PROGRAM_HEADER),
+    ("LGPL", "GNU Library General Public License", ("2",), GNU_PROGRAM_HEADER),
+    ("LGPL", "GNU Lesser General Public License", ("2.1", "3"), GNU_PROGRAM_HEADER),
+)
 # The Creative Commons licences and their versions.
 CREATIVE_COMMONS = {
     "BY": "Attribution",
@@ -42,7 +51,7 @@ CREATIVE_COMMONS = {
     "BY-ND": "Attribution-NoDerivatives",
     "BY-SA": "Attribution-ShareAlike",
 }
-CREATIVE_COMMONS_VERSIONS = ("2.0", "3.0", "4.0")
+CREATIVE_COMMONS_VERSIONS = ("2.0", "2.5", "3.0", "4.0")
 
 
 class Template(NamedTuple):
@@ -57,12 +66,13 @@ def built_in_templates() -> list[Template]:
     files = sorted((resources.files(__package__) / "texts").iterdir(), key=lambda file: file.name)
     templates = [Template(file.name.removesuffix(".txt"), file.read_text(encoding="utf-8")) for file in files]
     names = dict(NAMES)
-    for short, (name, versions) in GNU_LICENCES.items():
-        names[f"LicenseRef-{short}-Unversioned"] = (name, f"GNU {short}", short)
+    for short, name, versions, header in GNU_LICENCES:
+        unversioned = f"LicenseRef-{short}-Unversioned"
+        names[unversioned] = (name, *names.get(unversioned, (f"GNU {short}", short)))
         for version in versions:
             licence = f"{short}-{float(version)}"
             names[licence] = (f"{name} {version}", f"GNU {short} {version}", f"{short} {version}", f"{short}v{version}")
-            templates.append(Template(licence, GNU_HEADER.format(name=name, version=version)))
+            templates.append(Template(licence, header.format(name=name, version=version)))
     for short, name in CREATIVE_COMMONS.items():
         names[f"LicenseRef-CC-{short}-Unversioned"] = (f"CC {short}", f"Creative Commons {name}")
         for version in CREATIVE_COMMONS_VERSIONS:

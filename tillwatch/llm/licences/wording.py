@@ -5,6 +5,15 @@ import re
 import pyarrow as pa
 import pyarrow.compute as pc
 
+# Tags and addresses that are followed by the name of a licence, each with the words that a notice would use.
+DECLARATIONS = {
+    b"creativecommons.org/licenses/": b" licensed under cc ",
+    b"creativecommons.org/publicdomain/zero/": b" licensed under cc0 ",
+    b"licence:": b"license licensed under ",
+    b"license:": b"license licensed under ",
+    b"opensource.org/licenses/": b" licensed under ",
+    b"spdx-license-identifier:": b" licensed under ",
+}
 # Words that notices use interchangeably, each with the word that stands for it.
 EQUIVALENT_WORDS = {
     b"available": b"licensed",
@@ -34,5 +43,7 @@ def normal_words(text: bytes) -> list[bytes]:
     """The words of a :func:`lowered` text, whatever its punctuation, comment marks, line breaks and spelling."""
     if b"\xc2" in text or b"\xe2" in text:
         text = _WIDE_MARKS.sub(b" ", text)
+    for declaration, notice in DECLARATIONS.items():
+        text = text.replace(declaration, notice)
     words = text.translate(_ASCII_MARKS_TO_SPACES).split()
     return list(filter(None, map(_REPLACEMENTS.get, words, words)))
