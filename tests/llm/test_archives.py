@@ -2,11 +2,15 @@
 
 import gzip
 import hashlib
+import io
+import random
 import uuid
 import zlib
 from pathlib import Path
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 from pyspark.errors import AnalysisException
 from pyspark.sql import functions as F
 
@@ -14,6 +18,7 @@ from tests.llm.support import AS_IF_HUGE, configured, table
 from tillwatch.llm.archives.arc import arc_records
 from tillwatch.llm.archives.conversion import convert_arc
 from tillwatch.llm.archives.files import read_files
+from tillwatch.llm.archives.members import GzipMembers
 from tillwatch.llm.archives.warc import warc_records, write_warc
 
 # All crawls here, and the damage done to them, are made up for the tests.
@@ -60,6 +65,28 @@ def test_both_versions_are_parsed_by_their_declared_lengths(spark):
     assert (page.http_headers, page.payload, records[3].payload) == (HTTP, tricky, b"")
 
 
+@settings(deadline=None)
+@given(st.lists(st.tuples(st.integers(0, 40_000), st.integers(0, 100_000), st.integers(0, 3)), max_size=4))
+def test_members_of_any_size_and_padding_read_as_one_stream(sizes):
+    parts = [(random.Random(noise).randbytes(noise) + b"a" * run, bytes(padding)) for noise, run, padding in sizes]
+    stream = io.BufferedReader(GzipMembers(b"".join(gzip.compress(part) + padding for part, padding in parts)))
+    assert stream.readline() + stream.read(30_000) + stream.read() == b"".join(part for part, _ in parts)
+
+
+def test_a_damaged_member_costs_only_its_own_record(spark):
+    pages = [arc_record(f"http://a.example/{number}", HTTP + b"%d" % number + PAGE, 2) for number in range(7)]
+    members = [gzip.compress(page, mtime=0) for page in pages]
+    members[1] = members[1][:40] + bytes(20) + members[1][60:]
+    members[3] = members[3][:-30]
+    members[5] = b"??" + members[5][2:]
+    files = table(spark, [("damaged", gzip.compress(description(2)) + b"".join(members))], FILES)
+
+    _, *records = arc_records(files).orderBy("offset").collect()
+    assert [(row.version, row.payload) for row in records[::2]] == [(2, b"%d" % n + PAGE) for n in (0, 2, 4, 6)]
+    assert [row.problem for row in records] == [None, *["broken compression", None] * 3]
+    assert len({row.record_id for row in convert_arc(files).collect()}) == 8
+
+
 def test_damage_is_reported_and_reading_goes_on(spark):
     good = arc_record("http://a.example/", HTTP + PAGE)
     files = [

@@ -49,13 +49,14 @@ def arc_records(files: DataFrame) -> DataFrame:
 
     Damage is reported in ``problem`` and never stops the job. A record that the file cuts short is ``truncated``.
     Bytes that stand where a header should are ``unreadable`` up to the next header, and are that row's payload.
+    A damaged gzip member is one row of ``broken compression``; later offsets leave out the bytes lost with it.
     A null or empty file has no records, and files that were joined end to end may change their version.
     """
     return parse_files(files, _parse, _RECORDS)
 
 
-def _parse(stream: BinaryIO) -> Iterator[dict]:
-    version, offset, skipped = 1, 0, bytearray()
+def _parse(stream: BinaryIO, last_whole: dict) -> Iterator[dict]:
+    version, offset, skipped = last_whole.get("version", 1), stream.tell(), bytearray()
     while line := stream.readline(MEGABYTE):
         header = _header(line.decode(errors="replace"), version)
         if skipped and (header or len(skipped) >= MEGABYTE):

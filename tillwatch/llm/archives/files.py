@@ -13,17 +13,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from tillwatch.llm.archives.members import GZIP_MAGIC, GzipMembers
 from tillwatch.llm.common.kernels import map_small_batches
 from tillwatch.session import side_by_side
 
 MEGABYTE = 1024 * 1024
-GZIP_MAGIC = b"\x1f\x8b"
 # A gzip member ends with its length, lowest byte first. Below this length, the last byte is therefore zero.
 MEMBER_BYTES = 2**24 - 1
 
 _END_OF_HTTP_HEADERS = re.compile(rb"\r?\n\r?\n")
 
-Parser = Callable[[BinaryIO], Iterator[dict]]
+# A parser gets a stream and, where that resumes after damage, the last whole record before it.
+Parser = Callable[[BinaryIO, dict], Iterator[dict]]
 
 
 def read_files(spark: SparkSession, path: str) -> DataFrame:
@@ -34,18 +35,13 @@ def read_files(spark: SparkSession, path: str) -> DataFrame:
 def parse_files(files: DataFrame, parser: Parser, fields: pa.Schema) -> DataFrame:
     """The records that ``parser`` finds in each plain or gzipped file, with the file's ``path``.
 
-    Where compressed data is broken, the file ends with a record that has only a ``problem``.
+    A broken gzip member gives a record that has only a ``problem``, and reading goes on at the next member.
     """
 
     def records(batches: Iterator[pa.RecordBatch]) -> Iterator[dict]:
         for batch in batches:
             for path, content in zip(batch["path"].to_pylist(), batch["content"]):
-                stream = io.BytesIO(content := content.as_py() or b"")
-                try:
-                    for record in parser(gzip.GzipFile(fileobj=stream) if content.startswith(GZIP_MAGIC) else stream):
-                        yield {"path": path, **record}
-                except (EOFError, gzip.BadGzipFile, zlib.error):
-                    yield {"path": path, "http_headers": b"", "payload": b"", "problem": "broken compression"}
+                yield from ({"path": path, **record} for record in _records_in(content.as_py() or b"", parser))
 
     def parse(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for lot in _lots(records(batches), lambda record: len(record["payload"]) + 1024, 4 * MEGABYTE):
@@ -85,6 +81,22 @@ def write_gzipped(records: DataFrame, folder: str, extension: str, file_megabyte
     _rename_parts(records.sparkSession, folder, extension)
 
 
+def _records_in(content: bytes, parser: Parser) -> Iterator[dict]:
+    if not content.startswith(GZIP_MAGIC):
+        yield from parser(io.BytesIO(content), {})
+        return
+    members, last_whole = GzipMembers(content), {}
+    while True:
+        try:
+            for record in parser(io.BufferedReader(members), last_whole):
+                last_whole = last_whole if record["problem"] else record
+                yield record
+            return
+        except zlib.error:
+            yield {"offset": members.tell(), "http_headers": b"", "payload": b"", "problem": "broken compression"}
+            members = members.after_damage()
+
+
 def _gzipped(record: bytes, level: int) -> bytes:
     starts = range(0, len(record), MEMBER_BYTES)
     return b"".join(gzip.compress(record[start : start + MEMBER_BYTES], level, mtime=0) for start in starts)

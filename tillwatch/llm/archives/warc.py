@@ -64,7 +64,8 @@ def warc_records(files: DataFrame) -> DataFrame:
     """One row per record of the plain or gzipped WARC ``files``, which have a ``path`` and a ``content``.
 
     Damage is reported in ``problem`` and never stops the job: a record may be ``truncated``, have a ``wrong digest``
-    where it states the SHA-256 of its block, or be ``unreadable`` up to the next one.
+    where it states the SHA-256 of its block, or be ``unreadable`` up to the next one. A damaged gzip member is one
+    row of ``broken compression``.
     """
     records = parse_files(files, _parse, _RECORDS)
     stated = F.col("block_digest")
@@ -76,7 +77,7 @@ def _on_one_line(column: str) -> Column:
     return F.replace(F.replace(column, F.lit("\r"), F.lit(" ")), F.lit("\n"), F.lit(" "))
 
 
-def _parse(stream: BinaryIO) -> Iterator[dict]:
+def _parse(stream: BinaryIO, _last_whole: dict) -> Iterator[dict]:
     is_lost = False
     while line := stream.readline(MEGABYTE):
         if line.isspace():
