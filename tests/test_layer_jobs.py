@@ -186,7 +186,22 @@ def test_reconciliation_names_the_month_that_lost_a_row(spark):
     feed = raw_table(spark, *FEED)
     silver = cleanse(feed)
     with pytest.raises(LayersOutOfBalance, match="balance: 2024_04 has 1 raw rows, .* 1 cleansed and 0 curated"):
-        reconcile_layers(feed, rejected_rows(feed), silver, curate(silver).where("transaction_id != 'c'"))
+        reconcile_layers(feed, silver, curate(silver).where("transaction_id != 'c'"))
+
+
+def test_reconciliation_does_not_take_a_lost_row_for_a_duplicate(spark):
+    feed = raw_table(spark, *FEED)
+    silver = cleanse(feed).where("transaction_id != 'a'")
+    with pytest.raises(LayersOutOfBalance, match="balance: 2024_03 has 2 raw rows, .* 0 duplicates, 1 cleansed"):
+        reconcile_layers(feed, silver, curate(silver))
+
+
+def test_rejects_that_are_reckoned_from_ids_equal_those_that_are_listed(spark, crowded_book):
+    feed = RAW.read(spark, crowded_book)
+    silver = cleanse(feed)
+    reckoned, listed = (reconcile_layers(feed, silver, silver, rejected) for rejected in (None, rejected_rows(feed)))
+    assert sorted(reckoned.collect()) == sorted(listed.collect())
+    assert all(sum(month[name] for month in listed.collect()) for name in ("bad_time_rows", "duplicate_rows"))
 
 
 def test_journal_files_in_name_order_are_in_sequence_order(spark, crowded_book, tmp_path):

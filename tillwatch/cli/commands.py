@@ -158,7 +158,7 @@ def reconcile(options: Namespace) -> None:
     layers = _layers(options)
     raw = layers.raw.read()
     rejected = stages.store_rejects(layers.warehouse, raw)
-    _hand_over(reconcile_layers(raw, rejected, layers.silver.read(), layers.gold.read()), options)
+    _hand_over(reconcile_layers(raw, layers.silver.read(), layers.gold.read(), rejected), options)
 
 
 def reset(options: Namespace) -> None:

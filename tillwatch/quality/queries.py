@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tillwatch.cleansing.standardise import cleanse, rejected_rows
+from tillwatch.cleansing.standardise import cleanse
 from tillwatch.quality import arrivals
 from tillwatch.quality.coverage import month_coverage
 from tillwatch.quality.currencies import currency_mismatches
@@ -51,4 +51,4 @@ def layer_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Cleanse and label the raw feed and account for every row and its money. Fails if a month does not balance."""
     raw = RAW.read(spark, data_dir)
     silver = checkpoint(cleanse(raw).select(*RULE_INPUTS, "year_month"))
-    return reconcile_layers(raw, rejected_rows(raw), silver, with_labels(silver))
+    return reconcile_layers(raw, silver, with_labels(silver))

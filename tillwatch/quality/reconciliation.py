@@ -6,8 +6,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch.cleansing.standardise import BAD_TIME, DUPLICATE
-from tillwatch.functions.money import money_sum, round_money
-from tillwatch.functions.times import UNKNOWN_MONTH, parse_feed_time, year_month
+from tillwatch.functions.money import cents, from_cents, round_money, sum_or_zero
+from tillwatch.functions.text import tidy
+from tillwatch.functions.times import UNKNOWN_MONTH, month_start, parse_feed_time, year_month
 from tillwatch.session import checkpoint
 
 
@@ -15,26 +16,32 @@ class LayersOutOfBalance(RuntimeError):
     """Rows were lost or doubled between the layers."""
 
 
-def reconcile_layers(raw: DataFrame, rejected: DataFrame, silver: DataFrame, gold: DataFrame) -> DataFrame:
+def reconcile_layers(
+    raw: DataFrame, silver: DataFrame, gold: DataFrame, rejected: DataFrame | None = None
+) -> DataFrame:
     """Row counts and money of each layer per month of transaction.
 
-    The four inputs are counted independently of each other. Raises :class:`LayersOutOfBalance` unless, in
-    every month, each raw row was either rejected or cleansed and each cleansed row was labelled.
+    The inputs are counted independently of each other. Without the ``rejected`` rows themselves, their numbers
+    follow from the ids and times of ``raw``. Raises :class:`LayersOutOfBalance` unless, in every month, each raw row
+    was either rejected or cleansed and each cleansed row was labelled.
     """
-    raw_month = F.coalesce(year_month(parse_feed_time("txn_time")), F.lit(UNKNOWN_MONTH)).alias("year_month")
+    time = parse_feed_time("txn_time")
+    feed = raw.select(tidy("transaction_id"), time, cents(round_money("amount"))).toDF("id", "time", "cents")
+    rows = F.count("*")
     parts = [
-        raw.select(raw_month, F.lit("raw").alias("kind"), round_money("amount").alias("amount")),
-        rejected.select(raw_month, F.col("reason").alias("kind")),
-        silver.select("year_month", F.lit("silver").alias("kind")),
-        gold.select("year_month", F.lit("gold").alias("kind"), "amount"),
+        silver.groupBy("year_month").agg(rows.alias("silver_rows")),
+        gold.groupBy("year_month").agg(rows.alias("gold_rows"), F.sum(cents("amount")).alias("gold_cents")),
     ]
-
-    def of_kind(kind: str) -> Column:
-        return F.col("kind") == kind
+    if rejected is None:
+        parts.append(_totals_and_rejects(feed))
+    else:
+        reasons = [F.count_if(F.col("reason") == reason).alias(f"{reason}_rows") for reason in (BAD_TIME, DUPLICATE)]
+        parts.append(rejected.groupBy(_month_of(time)).agg(*reasons))
+        parts.append(feed.groupBy(_month_of(feed.time)).agg(rows.alias("raw_rows"), F.sum("cents").alias("raw_cents")))
 
     kinds = ("raw", BAD_TIME, DUPLICATE, "silver", "gold")
-    counts = [F.count_if(of_kind(kind)).alias(f"{kind}_rows") for kind in kinds]
-    amounts = [money_sum("amount", of_kind(kind)).alias(f"{kind}_amount") for kind in ("raw", "gold")]
+    counts = [sum_or_zero(f"{kind}_rows").alias(f"{kind}_rows") for kind in kinds]
+    amounts = [from_cents(sum_or_zero(f"{kind}_cents")).alias(f"{kind}_amount") for kind in ("raw", "gold")]
     report = checkpoint(
         reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
         .groupBy("year_month")
@@ -44,6 +51,26 @@ def reconcile_layers(raw: DataFrame, rejected: DataFrame, silver: DataFrame, gol
     return report
 
 
+def _month_of(time: Column) -> Column:
+    return F.coalesce(year_month(time), F.lit(UNKNOWN_MONTH)).alias("year_month")
+
+
+def _totals_and_rejects(feed: DataFrame) -> DataFrame:
+    """Summands of the raw layer's figures, from one scan.
+
+    A month's duplicates are its usable rows, less one for each id whose latest version lies in it.
+    """
+    is_month, is_usable, rows = F.grouping("id") == 1, F.max("time").isNotNull(), F.count("*")
+    groups = feed.withColumn("month", month_start("time")).groupingSets([["month"], ["id"]], "month", "id")
+    return groups.agg(
+        _month_of(F.max("time")),
+        F.when(is_month, rows).alias("raw_rows"),
+        F.when(is_month, F.sum("cents")).alias("raw_cents"),
+        F.when(is_month & ~is_usable, rows).alias("bad_time_rows"),
+        F.when(is_usable, F.when(is_month, rows).otherwise(-1)).alias("duplicate_rows"),
+    ).drop("month", "id")
+
+
 def _require_balance(report: DataFrame) -> None:
     explained = F.col("bad_time_rows") + F.col("duplicate_rows") + F.col("silver_rows")
     unbalanced = report.where((F.col("raw_rows") != explained) | (F.col("silver_rows") != F.col("gold_rows"))).collect()
