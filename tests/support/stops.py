@@ -11,15 +11,15 @@ from tillwatch.sources.warehouse import StoredTable
 @contextmanager
 def stopping_midway(table_name):
     """Stop the next rewrite of a table when its first partition is new, its second is gone, and the rest are old."""
-    replace_partitions = StoredTable.replace_partitions
+    copy_partitions = StoredTable.copy_partitions
 
-    def stop_midway(table, rows, partitions=()):
+    def stop_midway(table, rows, partitions):
         if table.spec.name != table_name:
-            return replace_partitions(table, rows, partitions)
+            return copy_partitions(table, rows, partitions)
         first, second, *_ = sorted(set(partitions).intersection(table.partitions()))
-        replace_partitions(table, rows.where(F.col(table.spec.partition_by) == first), [second])
+        copy_partitions(table, rows.where(F.col(table.spec.partition_by) == first), [second])
         raise OSError("stopped on purpose")
 
     with pytest.MonkeyPatch.context() as patched, pytest.raises(Exception, match="stopped on purpose"):
-        patched.setattr(StoredTable, "replace_partitions", stop_midway)
+        patched.setattr(StoredTable, "copy_partitions", stop_midway)
         yield

@@ -9,8 +9,7 @@ from tillwatch.functions.transactions import account_bucket
 from tillwatch.operators.dedup import keep_first
 from tillwatch.schemas import TEXT, schema
 from tillwatch.session import checkpoint
-from tillwatch.sources.merge import distinct_values
-from tillwatch.sources.warehouse import TableSpec, Warehouse
+from tillwatch.sources.warehouse import TableSpec, Warehouse, distinct_values
 from tillwatch.sources.write_ahead import WriteAhead
 
 # The balance with which an account may open, and the usage weights of light and of heavy accounts.

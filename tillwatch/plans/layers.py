@@ -18,8 +18,8 @@ from tillwatch.functions.times import MONTH_PATTERN
 from tillwatch.schemas import TEXT, schema
 from tillwatch.session import side_by_side
 from tillwatch.sources.csv_folders import CsvFolders
-from tillwatch.sources.merge import Change, distinct_values
-from tillwatch.sources.warehouse import TableSpec, Warehouse, sql_text
+from tillwatch.sources.merge import Change
+from tillwatch.sources.warehouse import TableSpec, Warehouse, distinct_values, sql_text
 from tillwatch.sources.write_ahead import WriteAhead
 
 

@@ -13,8 +13,8 @@ from tillwatch.plans.layers import Layer
 from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import Thresholds
 from tillwatch.session import checkpoint
-from tillwatch.sources.merge import Change, distinct_values
-from tillwatch.sources.warehouse import is_one_of
+from tillwatch.sources.merge import Change
+from tillwatch.sources.warehouse import distinct_values, is_one_of
 
 _PLACE = ("account_number", "txn_time", "year_month")
 

@@ -21,8 +21,8 @@ from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS, Thresholds
 from tillwatch.schemas import TEXT, TIME, schema
 from tillwatch.session import side_by_side
 from tillwatch.sources.csv_lines import malformed_lines, parse_lines
-from tillwatch.sources.merge import append_once, distinct_values, fingerprint
-from tillwatch.sources.warehouse import TableSpec, Warehouse
+from tillwatch.sources.merge import append_once, fingerprint
+from tillwatch.sources.warehouse import TableSpec, Warehouse, distinct_values
 
 log = logging.getLogger(__name__)
 

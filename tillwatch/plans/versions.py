@@ -17,8 +17,7 @@ from tillwatch.operators.joins import plan_lookup
 from tillwatch.operators.slices import Cuts, Running, with_running
 from tillwatch.schemas import BOOLEAN, INT, LONG, TEXT, TIME, schema
 from tillwatch.session import checkpoint
-from tillwatch.sources.merge import distinct_values
-from tillwatch.sources.warehouse import TableSpec, Warehouse
+from tillwatch.sources.warehouse import TableSpec, Warehouse, distinct_values
 from tillwatch.sources.write_ahead import WriteAhead
 
 VERSION = schema(

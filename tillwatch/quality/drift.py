@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from tillwatch.functions.times import month_start, year_month
 from tillwatch.functions.transactions import has_time
 from tillwatch.session import checkpoint
-from tillwatch.sources.merge import distinct_values
+from tillwatch.sources.warehouse import distinct_values
 
 TEXT_FEATURES = ("txn_type", "status", "transaction_mode", "category", "channel", "merchant_name", "country")
 # The amounts at which a new band begins.

@@ -14,7 +14,7 @@ from tillwatch.operators.literals import literal_table
 from tillwatch.schemas import DOUBLE, columns_of_type
 from tillwatch.session import side_by_side
 from tillwatch.sources.folders import Folder
-from tillwatch.sources.merge import distinct_values
+from tillwatch.sources.warehouse import distinct_values
 
 # Files that belong to a delivery lie exactly one folder deep and end in .csv.
 MONTHLY_FILES = "*/*.csv"

@@ -7,10 +7,9 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tillwatch.functions.columns import ColumnOrName
 from tillwatch.operators.joins import broadcast_if_small, is_small
 from tillwatch.session import checkpoint
-from tillwatch.sources.warehouse import StoredTable, is_one_of
+from tillwatch.sources.warehouse import StoredTable, distinct_values, is_one_of
 from tillwatch.sources.write_ahead import WriteAhead
 
 
@@ -47,12 +46,6 @@ class Change:
             self.table.append(self.applied.where(~is_rewritten))
 
 
-def distinct_values(rows: DataFrame, *columns: ColumnOrName) -> list[str]:
-    """The sorted values that occur in partition columns, such as months or dates, as text."""
-    value_sets = rows.agg(*[F.collect_set(column).cast("array<string>") for column in columns]).first()
-    return sorted(set().union(*value_sets))
-
-
 def plan_merge(
     table: StoredTable, incoming: DataFrame, key: str, replaces: Column, updates: Mapping[str, Column] | None = None
 ) -> Change:

@@ -9,9 +9,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tillwatch.functions.columns import ColumnOrName
 from tillwatch.operators.literals import literal_table
 from tillwatch.schemas import TEXT, schema
-from tillwatch.session import is_relative, shared_folder, unique_name
+from tillwatch.session import is_relative, shared_folder, side_by_side, unique_name
 from tillwatch.sources.folders import Folder
 
 DELIVERY_ID = "delivery_id"
@@ -110,6 +111,16 @@ class StoredTable:
         self.empty_partitions(named - written)
         return sorted(written)
 
+    def copy_partitions(self, rows: DataFrame, partitions: Iterable[str]) -> None:
+        """Like :meth:`replace_partitions`, for ``rows`` that are stored elsewhere and so are cheap to read twice.
+
+        One of their columns tells which partitions they fill, so no file of this table has to be listed.
+        """
+        filled, _ = side_by_side(
+            self.spark, lambda: distinct_values(rows, self.spec.partition_by), lambda: self.write_partitions(rows)
+        )
+        self.empty_partitions(set(partitions).difference(filled))
+
     def empty_partitions(self, partitions: Iterable[str]) -> None:
         """Overwrite the partitions with no rows, and take them off the catalog's list."""
         partitions = set(partitions)
@@ -244,6 +255,12 @@ def sql_text(text: str) -> str:
     return "'" + text.replace("\\", "\\\\").replace("'", "\\'") + "'"
 
 
+def distinct_values(rows: DataFrame, *columns: ColumnOrName) -> list[str]:
+    """The sorted values that occur in partition columns, such as months or dates, as text."""
+    value_sets = rows.agg(*[F.collect_set(column).cast("array<string>") for column in columns]).first()
+    return sorted(set().union(*value_sets))
+
+
 def is_one_of(expression: str, partitions: Iterable[str]) -> Column:
     """Whether a SQL expression names one of ``partitions``. ``isin`` would call into the JVM once for each."""
     listed = ", ".join(map(sql_text, partitions))

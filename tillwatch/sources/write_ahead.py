@@ -40,7 +40,7 @@ class WriteAhead:
             # Without a whole plan, no partition has been touched.
             return
         table = self._table
-        table.replace_partitions(table.spark.read.schema(table.spec.schema).parquet(self._rows), partitions)
+        table.copy_partitions(table.spark.read.schema(table.spec.schema).parquet(self._rows), partitions)
         if change_id:
             self._notes.write_note("last_change", change_id)
         self._notes.write_note("plan", "")

@@ -12,8 +12,7 @@ from tillwatch.operators.joins import lookup
 from tillwatch.operators.sessions import merge_into_sessions, union_of_sets
 from tillwatch.schemas import DATE, DOUBLE, LONG, POSTED, TEXT, TIME, schema, subset
 from tillwatch.session import checkpoint
-from tillwatch.sources.merge import distinct_values
-from tillwatch.sources.warehouse import TableSpec, Warehouse, is_one_of
+from tillwatch.sources.warehouse import TableSpec, Warehouse, distinct_values, is_one_of
 from tillwatch.sources.write_ahead import WriteAhead
 from tillwatch.streaming.job import StreamJob
 

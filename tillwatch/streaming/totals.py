@@ -10,8 +10,8 @@ from tillwatch.functions.times import HOUR, date_of, seconds_between, year_month
 from tillwatch.functions.transactions import HISTORY_ORDER, has_account_and_time, has_time, is_declined
 from tillwatch.schemas import DATE, DOUBLE, LONG, TEXT, TIME, schema, subset
 from tillwatch.session import checkpoint
-from tillwatch.sources.merge import distinct_values, upsert
-from tillwatch.sources.warehouse import TableSpec, Warehouse
+from tillwatch.sources.merge import upsert
+from tillwatch.sources.warehouse import TableSpec, Warehouse, distinct_values
 from tillwatch.sources.write_ahead import WriteAhead
 from tillwatch.streaming.job import DISK_STATE_SETTINGS, StreamJob, batch_table, in_batch
 
