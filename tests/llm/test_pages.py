@@ -4,6 +4,8 @@ import html
 import re
 
 import pytest
+from hypothesis import given, settings
+from hypothesis import strategies as st
 
 from tests.llm.support import AS_IF_HUGE, configured, stored_rows, table
 from tillwatch.llm import queries
@@ -14,6 +16,7 @@ from tillwatch.llm.pages.extraction import extract_main_text
 PAGES = "page_id long, url string, html string"
 STORY = "The first paragraph tells what happened."
 MORE = "The second one explains why it matters."
+SOUP = ["<div>", "<div class=post>", "<div class=ad>", "<h1>", "<h2>", "<header>", "<article>", "<p>", "<td>", "<nav>"]
 
 
 def alone(markup):
@@ -34,6 +37,7 @@ def alone(markup):
         ("<nav>Home</nav><footer>Imprint</footer>", ""),
         ('<article><p>a<p>a<p><a href="/">source</a></article>', "a\na\nsource"),
         ("<p>cut off <a href=", "cut off"),
+        ('<article>a<nav data-base=/news/>Home</nav><nav/><div class="ad"/>b<label>Email</label>', "a\nb"),
         ('<![odd[ x ]]><?php ?><P title="a > b">1 < 2<SCRIPT src=a />, 3<!-- open', "1 < 2, 3"),
     ],
 )
@@ -54,6 +58,11 @@ def test_blocks_and_characters(markup, expected):
         '<a name="top"><b><article><h1><a href="/">Title</a></h1><p>{}</b><noscript><p>No</noscript><p>{}</article>End',
         "<table><tr><td>Left column<td><h2>Title</h2>{}<br><br>{}<td>Right column</table>",
         "<div><section><h2>Title</h2><p>{}</section><form>Sign up</form><section><p>{}</section></div><p>Imprint",
+        "<div><header><h1>Title</h1></header><p>{}<p>{}</div><div>Imprint</div>",
+        "<div><header><h1>Site</h1></header><h2>Title</h2><p>{}<p>{}</div>",
+        "<main><h1>Title</h1><aside>More</aside><div><article><p>{}<p>{}</article></div><div>Nice.</div></main>",
+        '<div class="post"><h2>Title</h2><div class="entry-content"><p>{}<p>{}</div><div>Nice.</div></div>',
+        "<div><h1>Site</h1><article><h2>Title</h2><p>{}<p>{}</article></div>",
     ],
 )
 def test_common_layouts_give_only_the_article(template):
@@ -101,6 +110,43 @@ def test_parts_of_an_article_with_similar_names_stay(marking):
     assert alone(f"<article><p>{STORY}<section {marking}>{MORE}</section>") == f"{STORY}\n{MORE}"
 
 
+@pytest.mark.parametrize("body", ["<div>{}</div><div>{}</div>", "<table><tr><td>{}</table><p>{}"])
+def test_one_long_paragraph_or_cell_does_not_stand_in_for_its_article(body):
+    story = " ".join([STORY] * 20)
+    page = f'<div class="z"><h2>Title</h2>{body.format(story, MORE)}</div><div>Imprint</div>'
+    assert alone(page) == f"Title\n{story}\n{MORE}"
+
+
+@pytest.mark.parametrize(
+    "template",
+    [
+        "<h1>Site</h1><article>{}</article>",
+        "<div><div><h1>Site</h1></div><article>{}</article></div>",
+        "<main><h2>News</h2><article>{}</article></main>",
+        '<div><header><h1><a href="/">Site</a></h1></header>{}</div>',
+    ],
+)
+def test_the_heading_of_a_site_or_rubric_is_no_headline(template):
+    assert alone(template.format(f"<p>{STORY}<h2>Why</h2><p>{MORE}")) == f"{STORY}\nWhy\n{MORE}"
+
+
+@pytest.mark.parametrize("marking", ['aria-label="Advertisement"', 'aria-label="Reader comments"', "data-ad-slot=7"])
+def test_furniture_that_declares_itself_goes(marking):
+    assert alone(f"<article><p>{STORY}<div {marking}>Not this</div><p>{MORE}") == f"{STORY}\n{MORE}"
+
+
+@pytest.mark.parametrize("marking", ['aria-label="Side effects"', 'aria-label="How to bake cookies"', "data-address=7"])
+def test_a_titled_section_stays(marking):
+    assert alone(f"<article><p>{STORY}<section {marking}>{MORE}</section>") == f"{STORY}\n{MORE}"
+
+
+@given(st.lists(st.sampled_from([*SOUP, *[f"</{tag}>" for tag in ("div", "h1", "header", "article")]]), max_size=40))
+@settings(max_examples=1000, deadline=None, database=None)
+def test_any_tag_soup_gives_its_own_words_once_and_in_order(pieces):
+    words = alone("".join(f"{piece}{place} " if place % 3 else piece for place, piece in enumerate(pieces))).split()
+    assert words == sorted(set(words), key=int)
+
+
 def test_a_teaser_beside_the_article_goes_and_a_continuation_stays():
     teaser = '<article><h2><a href="/next">Next</a></h2><p>Read on</article>'
     page = f"<main><article><h1>Title</h1><p>{STORY}</article>{teaser}<article><p>{MORE}</article></main>"

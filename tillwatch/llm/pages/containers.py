@@ -1,12 +1,14 @@
 """Scoring the containers of one page by how much they look like its article."""
 
+from bisect import bisect_left
 from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import cached_property
 
 import xxhash
 
 from tillwatch.llm.pages import markup
-from tillwatch.llm.pages.layout import Box, read_layout
+from tillwatch.llm.pages.layout import Block, Box, read_layout
 
 # The share of a container's prose that also counts for the one around it. So a wrapper loses to the article in it.
 INHERITED_SHARE = 0.5
@@ -78,20 +80,59 @@ class Page:
         return next(filter(None, (self._text_of(boxes) for boxes in matches if boxes)), ""), True
 
     def _text_of(self, containers: list[Box]) -> str:
-        """The text of the best of ``containers``, and of its siblings of the same kind, among which it is split."""
+        """The text of the best of ``containers``, and of its siblings of the same kind, among which it is split.
+
+        An article whose headline stands just outside that container is read from the headline on. If the container
+        is a mere paragraph or table cell under the headline, what follows it there belongs to the article too.
+        """
         best = max(containers, key=self._scores.get)
         parts = [best]
         if best.label not in ("div", "td"):
             alike = [box for box in reversed(self._scores) if box.parent is best.parent and box.label == best.label]
             parts = [box for box in alike if box is best or not self._is_teaser(box)]
-        blocks = (block for part in parts for block in self._blocks[part.start : part.end])
-        return "\n".join(block.text for block in blocks if not block.box.is_furniture)
+        spans = [(part.start, part.end) for part in parts]
+        if frame := self._frame_with_headline(parts[0]):
+            is_paragraph = best.end - best.start == 1 and best.label in ("div", "td")
+            spans = [(frame.start, frame.end)] if is_paragraph else [(frame.start, parts[0].start), *spans]
+        return "\n".join(block.text for start, end in spans for block in self._kept_blocks(start, end))
+
+    def _frame_with_headline(self, box: Box) -> Box | None:
+        """The container, short of the body, whose own opening heading is the headline that ``box`` lacks."""
+        own_opening, frame = self._opening(box), box
+        if own_opening is None or own_opening.box.tag in markup.HEADING_TAGS:
+            return None
+        while frame.parent and self._opening(frame) is own_opening:
+            frame = _container_around(frame)
+        headline = self._opening(frame).box
+        if not frame.parent or headline.tag not in markup.HEADING_TAGS or _container_around(headline) is not frame:
+            return None
+        inner_tags = {block.box.tag for block in self._kept_blocks(headline.end, box.end)}
+        return frame if all(headline.tag < tag for tag in inner_tags & markup.HEADING_TAGS) else None
+
+    def _kept_blocks(self, start: int, end: int) -> list[Block]:
+        return [block for block in self._blocks[start:end] if not block.box.is_furniture]
+
+    def _opening(self, box: Box) -> Block | None:
+        """A box's first block outside furniture."""
+        first = bisect_left(self._kept_places, box.start)
+        return next((self._blocks[place] for place in self._kept_places[first : first + 1] if place < box.end), None)
+
+    @cached_property
+    def _kept_places(self) -> list[int]:
+        return [place for place, block in enumerate(self._blocks) if not block.box.is_furniture]
 
     def _is_teaser(self, box: Box) -> bool:
         """Whether a box is an article that opens with a headline which is all link."""
         opening = self._blocks[box.start].box if box.start < box.end else box
         return box.tag == "article" and opening.tag in markup.HEADING_TAGS and not opening.prose
 
+    def _heads_paragraphs(self, box: Box, held: _Tally) -> bool:
+        """Whether a header holds an unlinked headline and leads straight into the paragraphs of its own container."""
+        if box.suspicions != {"header"} or not held.has_heading or held.links or box.end == len(self._blocks):
+            return False
+        following = self._blocks[box.end].box
+        return following.tag == "p" and following.parent is box.parent and box.parent.tag != "body"
+
     def _beyond_suspicion(self) -> set[Box]:
         """The boxes that neither are nor lie in furniture or a suspect."""
         clear = {self._boxes[0]}
@@ -104,7 +145,8 @@ class Page:
         """Settle which boxes are furniture.
 
         A suspect is cleared if it holds a landmark and most of the prose. It is cleared too if it looks like the
-        frame of an article, and what lies outside all suspects does not look like an article.
+        frame of an article, and what lies outside all suspects does not look like an article. So is an article's
+        own header.
         """
         tallies, clear = {box: _Tally.of(box) for box in self._boxes}, self._beyond_suspicion()
         all_prose, clear_prose = (sum(box.prose for box in boxes) for boxes in (self._boxes, clear))
@@ -115,7 +157,7 @@ class Page:
             is_menu = is_mostly_links and not own.has_landmark and box.tag not in ("p", "li", "article")
             wraps_the_page = own.has_landmark and 2 * own.prose > all_prose and box.end - box.start > 1
             box.is_furniture |= is_menu
-            if box.suspicions and not wraps_the_page:
+            if box.suspicions and not (wraps_the_page or self._heads_paragraphs(box, own)):
                 box.is_furniture |= not (lacks_article and own.prose > clear_prose and _is_frame(box, own))
             tallies[box.parent].add(box, own)
         for box in self._boxes[1:]:
@@ -136,6 +178,14 @@ class Page:
         return scores | {kept[0]: weights[kept[0]]}
 
 
+def _container_around(box: Box) -> Box:
+    """The nearest container that a box lies in, or else the body."""
+    box = box.parent
+    while box.parent and box.tag not in markup.CONTAINER_TAGS:
+        box = box.parent
+    return box
+
+
 def _is_frame(suspect: Box, held: _Tally) -> bool:
     """Whether a suspect is a form around a whole page, or a layout that is named after one of the parts in it."""
     if suspect.suspicions == {"form"}:

@@ -6,7 +6,7 @@ from typing import NamedTuple
 
 from tillwatch.llm.pages import markup
 from tillwatch.llm.pages.markup import Marking
-from tillwatch.llm.pages.tags import decoded, read_tags
+from tillwatch.llm.pages.tags import closes_itself, decoded, read_tags
 
 
 @dataclass(slots=True, eq=False)
@@ -47,7 +47,7 @@ def read_layout(html: str) -> tuple[list[Box], list[Block]]:
             reader.add_text(text)
         if tag and not is_end:
             reader.open(tag, attributes)
-        if is_end or attributes.endswith("/"):
+        if is_end or closes_itself(attributes):
             reader.close(tag)
     reader.finish()
     return reader.boxes, reader.blocks

@@ -13,7 +13,7 @@ def _words(text: str) -> frozenset[str]:
 # Tags of the HTML standard, by how they treat text.
 VOID_TAGS = _words("area base br col embed hr img input link meta param source track wbr")
 TEXTLESS_TAGS = _words(
-    "audio button canvas iframe noscript object script select style svg template textarea title video"
+    "audio button canvas iframe label noscript object script select style svg template textarea title video"
 )
 HEADING_TAGS = _words("h1 h2 h3 h4 h5 h6")
 CONTAINER_TAGS = _words("article center div form main section td")
@@ -41,9 +41,9 @@ FURNITURE_WORDS = _words(
     """
     ad ads adsbygoogle adsense adv advert advertisement advertising adverts alert banner breadcrumb breadcrumbs comment
     comments complementary consent contentinfo cookie cookies copyright dialog discussion disqus feedback foot footer
-    gdpr menu modal nav navbar navigation newsletter notice notices notification pager pagination popup promo promotion
-    recommended related replies reply respond responses search share sharing side sidebar signup social sponsor
-    sponsored subscribe toolbar widget widgets
+    gdpr menu modal nav navbar navigation newsletter notice notices notification pager pagination paywall popup promo
+    promotion recommended related replies reply respond responses search share sharing side sidebar signup social
+    sponsor sponsored subscribe toolbar widget widgets
     """
 )
 HEADER_WORDS = _words("header masthead topbar")
@@ -53,6 +53,9 @@ LAYOUT_WORDS = _words("side sidebar widget widgets")
 # The furniture words that, in an id, are more often the title of one of the article's sections.
 SECTION_WORDS = _words("discussion feedback responses")
 
+# A label for screen readers of up to this many words names a kind of part. A longer one is a title.
+SPOKEN_NAME_WORDS = 2
+
 # In classes such as has-sidebar, page-with-ads and comments-open, the end describes the page and not the element.
 _DESCRIPTION = re.compile(
     r"(?:^|[-_])(?:(?:and|category|has|no|tag|with|without)[-_].*|[a-z]++[-_](?:closed|disabled|enabled|free|open)$)",
@@ -63,7 +66,7 @@ _COMPOUND = re.compile(
     rf"(?:bottom|left|main|page|right|side|site|sub|top)?({'|'.join(sorted(FURNITURE_WORDS))})"
     r"(?:area|bar|block|box|container|form|links|list|section|slot|unit|wrap|wrapper)?"
 )
-_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|style|hidden)\b", re.IGNORECASE)
+_TELLING_ATTRIBUTE = re.compile(r"\b(?:class|id|role|itemprop|style|hidden|aria-label|data-ad)\b", re.IGNORECASE)
 _NAME_WORD = re.compile(r"[A-Z]+(?![a-z])|[A-Z]?[a-z]+")
 _HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 _NUMBER = re.compile(r"\d+")
@@ -85,12 +88,15 @@ def read_marking(tag: str, attributes: str) -> Marking:
     """Read a start tag. Ids count only on blocks other than headings, since the rest are anchors in the text."""
     if not (attributes and _TELLING_ATTRIBUTE.search(attributes)):
         return _UNMARKED
-    value = read_attributes(attributes).get
+    values = read_attributes(attributes)
+    value = values.get
     classes = sorted(filter(None, (_DESCRIPTION.sub("", name) for name in value("class", "").split())))
     identity = f"#{value('id')}" if value("id") and tag in BLOCK_TAGS and tag not in HEADING_TAGS else ""
     names = " ".join([*classes, value("role", ""), value("itemprop", "")])
     hiding = value("hidden") is not None, value("aria-hidden") == "true", _HIDING_STYLE.search(value("style", ""))
     words = _words_in(names) | (_words_in(identity) - SECTION_WORDS)
+    if tag in ("div", "section"):
+        words |= _declared_furniture(values)
     return Marking(".".join([tag + identity, *classes]), words, any(hiding))
 
 
@@ -99,6 +105,16 @@ def generalised(label: str) -> str:
     return _NUMBER.sub("*", label.lower())
 
 
+def _declared_furniture(values: dict[str, str]) -> frozenset[str]:
+    """What a part says it is to an advert network, as in ``data-ad-slot``, or to a screen reader."""
+    if any(name.split("-")[:2] == ["data", "ad"] for name in values):
+        return _words("ad")
+    spoken = values.get("aria-label", "").split()
+    if not 0 < len(spoken) <= SPOKEN_NAME_WORDS:
+        return frozenset()
+    return _words_in(spoken[-1]) & FURNITURE_WORDS - SECTION_WORDS
+
+
 def _words_in(names: str) -> frozenset[str]:
     words = map(str.lower, _NAME_WORD.findall(names))
     return frozenset(compound[1] if (compound := _COMPOUND.fullmatch(word)) else word for word in words)

@@ -34,12 +34,17 @@ def read_tags(page: str) -> Iterator[tuple[str, str, bool, str]]:
         tag = tag.lower()
         yield page[place : match.start()], tag, bool(end), attributes
         place = match.end()
-        if tag in _RAW_TEXT_ENDS and not end and not attributes.endswith("/"):
+        if tag in _RAW_TEXT_ENDS and not end and not closes_itself(attributes):
             closing = _RAW_TEXT_ENDS[tag].search(page, place)
             place = closing.start() if closing else len(page)
     yield page[place:], "", False, ""
 
 
+def closes_itself(attributes: str) -> bool:
+    """Whether a start tag ends in a slash that is not the end of an unquoted value, as it is in ``href=/news/``."""
+    return attributes.endswith("/") and (attributes.endswith(('"/', "'/")) or "=" not in attributes.rsplit(None, 1)[-1])
+
+
 def read_attributes(attributes: str) -> dict[str, str]:
     """The value of each attribute by its lower-case name. Of repeated ones, the first counts."""
     return {name.lower(): "".join(values) for name, *values in reversed(_ATTRIBUTE.findall(attributes))}
