@@ -10,7 +10,7 @@ from tillwatch.llm import queries
 from tillwatch.llm.vectors.near_duplicates import embedding_groups
 from tillwatch.llm.vectors.neighbours import nearest_neighbours
 from tillwatch.llm.vectors.one_bit_codes import OneBitQuantiser
-from tillwatch.llm.vectors.product_quantiser import InvertedIndex, ProductQuantiser
+from tillwatch.llm.vectors.product_quantiser import InvertedIndex, ProductQuantiser, as_points
 from tillwatch.llm.vectors.usable import unit_rows
 
 VECTORS = "vec_id long, embedding array<float>"
@@ -78,6 +78,17 @@ def test_table_lookups_give_the_distance_to_the_decoded_vector():
     assert quantiser.asymmetric_distances(codes, points[:5]) == pytest.approx(expected, abs=1e-3)
 
 
+def test_table_lookups_give_the_distance_to_a_vector_that_was_coded_in_another_list():
+    points = as_points(np.random.default_rng(3).normal(size=(400, 13)))
+    index = InvertedIndex.fit(points, 10_000, 0.95, 0.9)
+    lists = index.nearest_lists(points)[:, 0]
+    residuals = index.residuals(points, lists)
+    codes = index.fine.encode(residuals)
+    expected = np.square((points - residuals + index.fine.decode(codes))[:, None] - points[:5]).sum(axis=2)
+    assert len(set(lists)) > 10
+    assert index.asymmetric_distances(lists, codes, points[:5]) == pytest.approx(expected, abs=1e-5)
+
+
 def test_a_larger_table_probes_a_smaller_share_of_more_lists():
     sample = np.random.default_rng(4).normal(size=(4000, 32))
     small, large = (InvertedIndex.fit(sample, total, 0.95, 0.99) for total in (10_000, 10_000_000))

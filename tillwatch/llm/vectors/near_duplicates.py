@@ -14,6 +14,7 @@ from tillwatch.llm.common.links import TILE_LINKS, summarise_links, with_compone
 from tillwatch.llm.common.tiles import map_tiles
 from tillwatch.llm.vectors.product_quantiser import InvertedIndex, as_points
 from tillwatch.llm.vectors.usable import Space, identified_vectors, unit_rows
+from tillwatch.operators.joins import broadcast_if_small
 from tillwatch.session import checkpoint
 from tillwatch.settings import Setting
 
@@ -53,14 +54,7 @@ def embedding_groups(
     total = distinct.count()
     index = InvertedIndex.fit(space.sample(distinct, sample_size, total), total, min_cosine, recall)
     coded = checkpoint(with_results(distinct, partial(_encode, index), _CODED, F.col("embedding")))
-    own_list = F.col("lists")[0]
-    tile_links = map_tiles(
-        coded.withColumn("key", own_list),
-        coded.select("id", "copies", "embedding", own_list.alias("own_list"), F.explode("lists").alias("key")),
-        F.lit(1 / LIST_BLOCK_VECTORS.get(embeddings.sparkSession)),
-        partial(_link_tile, index, min_cosine),
-        TILE_LINKS,
-    )
+    tile_links = _search(coded, index, min_cosine)
 
     items = vectors.select("id", F.when(space.contains(), twin_key).alias("twin_key"))
     linked = with_components(items, distinct.withColumn("twin_key", twin_key), tile_links)
@@ -78,26 +72,61 @@ def _encode(index: InvertedIndex, batches: Iterator[pa.RecordBatch]) -> Iterator
         yield pa.record_batch([as_lists(lists), as_lists(codes.astype(np.int8)), pa.array(errors)], _CODED)
 
 
-def _link_tile(
+def _search(coded: DataFrame, index: InvertedIndex, min_cosine: float) -> DataFrame:
+    """Find the links in two passes, so that a whole vector travels only to those lists where it has a candidate.
+
+    In the first, a vector stays in its own list and only its code visits the lists that it probes.
+    """
+    load, own_list = F.lit(1 / LIST_BLOCK_VECTORS.get(coded.sparkSession)), F.col("lists")[0]
+    shortlist = map_tiles(
+        coded.select("id", "embedding", "lists", own_list.alias("key")),
+        coded.select("id", "codes", "error", own_list.alias("own_list"), F.explode("lists").alias("key")),
+        load,
+        partial(_shortlist_tile, index, min_cosine),
+        "id long, visit long",
+    )
+    roles = shortlist.groupBy("id").agg(
+        F.bool_or(F.isnull("visit")).alias("is_visited"), F.collect_set("visit").alias("visits")
+    )
+    candidates = coded.join(broadcast_if_small(checkpoint(roles)), "id")
+    return map_tiles(
+        candidates.where("is_visited").select("id", "copies", "embedding", "lists", own_list.alias("key")),
+        candidates.select("id", "copies", "embedding", own_list.alias("own_list"), F.explode("visits").alias("key")),
+        load,
+        partial(_rerank_tile, min_cosine),
+        TILE_LINKS,
+    )
+
+
+def _shortlist_tile(
     index: InvertedIndex, min_cosine: float, stored: pa.RecordBatch, probes: pa.RecordBatch
 ) -> Iterator[pa.RecordBatch]:
-    """Link a block of a list with a block of the vectors that probe it.
+    """The vectors of a tile that have a candidate in it. A probe comes with the list that it has to ``visit``.
 
     By the triangle inequality, a linked vector's code lies within the link radius plus that code's error.
     So the table lookups lose no link.
     """
-    queries = as_matrix(probes["embedding"])
-    residuals = index.residuals(as_points(queries), probes["key"].to_numpy())
-    distances = index.fine.asymmetric_distances(as_matrix(stored["codes"]).view(np.uint8), residuals)
-    reach = math.sqrt(2 - 2 * min_cosine) + stored["error"].to_numpy()
-    linked = distances <= np.square(reach)[:, None] + ROUNDING
+    codes, points = as_matrix(probes["codes"]).view(np.uint8), as_points(as_matrix(stored["embedding"]))
+    distances = index.asymmetric_distances(probes["own_list"].to_numpy(), codes, points).T
+    reach = math.sqrt(2 - 2 * min_cosine) + probes["error"].to_numpy()
+    close = (distances <= np.square(reach) + ROUNDING) & _counts_here(stored, probes)
+    visited, visitors = stored.filter(close.any(axis=1)), probes.filter(close.any(axis=0))
+    yield pa.record_batch({"id": visited["id"], "visit": pa.nulls(len(visited), pa.int64())})
+    yield pa.record_batch({"id": visitors["id"], "visit": visitors["key"]})
 
-    # Two vectors that probe each other's lists meet twice, and count where the probe has the larger id.
-    own_lists, list_of_probe = np.unique(probes["own_list"].to_numpy(), return_inverse=True)
-    meets_again = (as_matrix(stored["lists"])[:, :, None] == own_lists).any(axis=1)[:, list_of_probe]
-    linked &= ~meets_again | (stored["id"].to_numpy()[:, None] < probes["id"].to_numpy())
 
-    rows, columns = linked.any(axis=1), linked.any(axis=0)
-    cosines = unit_rows(as_matrix(stored["embedding"])[rows]) @ unit_rows(queries[columns]).T
-    linked[np.ix_(rows, columns)] &= cosines >= min_cosine
-    yield summarise_links(stored, probes, linked)
+def _rerank_tile(min_cosine: float, stored: pa.RecordBatch, probes: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    """Link the shortlisted vectors of a list with their visitors by exact cosine."""
+    cosines = unit_rows(as_matrix(stored["embedding"])) @ unit_rows(as_matrix(probes["embedding"])).T
+    yield summarise_links(stored, probes, (cosines >= min_cosine) & _counts_here(stored, probes))
+
+
+def _counts_here(stored: pa.RecordBatch, probes: pa.RecordBatch) -> np.ndarray:
+    """Two vectors that probe each other's lists meet twice, and count where the probe has the larger id."""
+    own_lists, list_of_probe = np.unique(probes["own_list"].to_numpy(), return_inverse=True)
+    probed = as_matrix(stored["lists"])
+    places = np.searchsorted(own_lists, probed).clip(max=len(own_lists) - 1)
+    rows, ranks = np.nonzero(own_lists[places] == probed)
+    meets_again = np.zeros((len(stored), len(own_lists)), bool)
+    meets_again[rows, places[rows, ranks]] = True
+    return ~meets_again[:, list_of_probe] | (stored["id"].to_numpy()[:, None] < probes["id"].to_numpy())

@@ -97,7 +97,21 @@ class InvertedIndex:
 
     def residuals(self, points: np.ndarray, lists: np.ndarray) -> np.ndarray:
         """Each point as seen from the centre of a list."""
-        return points - self.coarse.decode(np.stack(np.divmod(lists, self.coarse.codebooks.shape[1]), axis=1))
+        return points - self.coarse.decode(self._cells(lists))
+
+    def asymmetric_distances(self, lists: np.ndarray, codes: np.ndarray, points: np.ndarray) -> np.ndarray:
+        """The squared distance from each vector, given by its list and residual code, to each exact point.
+
+        For a centre c, a residual r and a point p of length one, |c + r - p|² = |c - p|² + |r - p|² + 2 c·r - 1.
+        """
+        cells = self._cells(lists)
+        distances = self.fine.asymmetric_distances(codes, points)
+        distances += self.coarse.asymmetric_distances(cells, points)
+        distances += 2 * (self.coarse.decode(cells) * self.fine.decode(codes)).sum(axis=1, keepdims=True) - 1
+        return distances
+
+    def _cells(self, lists: np.ndarray) -> np.ndarray:
+        return np.stack(np.divmod(lists, self.coarse.codebooks.shape[1]), axis=1)
 
     def _share_met(self, originals: np.ndarray, partners: np.ndarray) -> float:
         here, there = self.nearest_lists(originals), self.nearest_lists(partners)
