@@ -5,16 +5,18 @@ import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from tests.support.results import assert_matches_sql, by_key, data_files, rewritten, rows_of
-from tests.support.rows import at, posted, posted_table, raw, raw_table
+from tests.support.results import assert_matches_sql, by_key, data_files, physical_plan, rewritten, rows_of
+from tests.support.rows import at, posted, posted_table, raw, raw_table, settings
 from tests.support.stops import stopping_midway
 from tillwatch import schemas
 from tillwatch.catalogue import plain_sql
-from tillwatch.plans.layers import Layers
+from tillwatch.plans.layers import Layer, Layers
 from tillwatch.plans.series import TouchedSeries
 from tillwatch.plans.stages import build_gold
+from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import DEFAULT_THRESHOLDS
 from tillwatch.session import unique_name
+from tillwatch.settings import BROADCAST_BYTES
 from tillwatch.sources.inputs import ACCOUNTS, POSTED, RAW, REVIEWS
 from tillwatch.sources.warehouse import StoredTable, Warehouse
 from tillwatch.streaming.backfill import History
@@ -194,6 +196,36 @@ def test_labelling_a_small_batch_opens_only_the_days_around_it(spark, warehouse)
     assert opened == {f"txn_date=2024-03-0{day}" for day in (4, 5, 6)}
 
 
+@pytest.mark.parametrize("name", ["gold_curate", "medallion_full_run"])
+def test_a_batch_too_large_to_broadcast_is_labelled_without_joins_by_account(
+    spark, warehouse, tmp_path, capsys, monkeypatch, name
+):
+    make_job, (source,) = JOBS[name]
+    job, inbox = make_job(warehouse, None), Inbox(str(tmp_path), source.schema)
+    first = [
+        posted("revised", "2024-03-04 23:58:00", status="DECLINED"),
+        posted("looked into", "2024-03-03 23:50:00", account_number=None, country="USA"),
+        posted("bystander", "2024-03-04 00:10:00", account_number=None, country="USA"),
+        posted("distant", "2024-03-20 10:00:00"),
+    ]
+    second = [posted("retry", "2024-03-05 00:02:00")]
+    rewrite, plans = Layer.rewrite, []
+
+    def noting_the_plan(layer, rows, partitions):
+        plans.append(physical_plan(rows, capsys))
+        rewrite(layer, rows, partitions)
+
+    monkeypatch.setattr(Layer, "rewrite", noting_the_plan)
+    with settings(spark, {BROADCAST_BYTES.key: "0"}):
+        for batch in (first, second):
+            before = data_files(warehouse.path("tables", "curated"))
+            deliver(spark, inbox, batch)
+            job.catch_up(inbox)
+    assert [("_series" in plan, plan.count("hashpartitioning(account_number")) for plan in plans] == [(False, 1)] * 2
+    assert rewritten(before, data_files(warehouse.path("tables", "curated"))) == ["2024-03-04", "2024-03-05"]
+    assert rows_of(job.read()) == rows_of(curate(posted_table(spark, *first, *second)))
+
+
 def test_redeliveries_are_remembered_by_a_digest_alone(spark, warehouse, tmp_path):
     job, inbox = FirstDeliveries(warehouse), Inbox(str(tmp_path), schemas.RAW_FEED)
     copies = [raw("a", amount=0.0), raw("a", amount=-0.0), raw("a", status=None), raw("a", status="")]

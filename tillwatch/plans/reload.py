@@ -2,7 +2,7 @@
 
 A delivery may hold rows of any month, and new versions of stored ids that move to another month. Afterwards
 the layers equal one full run over all rows, yet only the months that change have been rewritten, and in those
-only the accounts that change have been labelled again.
+only the accounts that change have been labelled again, unless they are so many that labelling all costs less.
 """
 
 import logging
@@ -42,7 +42,7 @@ def take_delivery(
         lambda: add_to_quarantine(layers.warehouse, delivery, delivery_id),
     )
     if change.partitions:
-        touched = TouchedSeries(layers.gold, entered_or_left(change), thresholds)
+        touched = TouchedSeries(layers.gold, entered_or_left(change), thresholds, may_widen=True)
         touched.replace_with(touched.labelled(touched.around(change.whole_table)))
         silver.apply(change)
     months = silver.months_of(change.partitions)

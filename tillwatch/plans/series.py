@@ -13,25 +13,35 @@ from tillwatch.plans.layers import Layer
 from tillwatch.rules.labels import curate
 from tillwatch.rules.rulebook import Thresholds
 from tillwatch.session import checkpoint
+from tillwatch.settings import BROADCAST_BYTES
 from tillwatch.sources.merge import Change
 from tillwatch.sources.warehouse import distinct_values, is_one_of
 
 _PLACE = ("account_number", "txn_time", "year_month")
 
+# What the key of one series costs in a broadcast, at most.
+_SERIES_BYTES = 96
+
 
 class TouchedSeries:
     """The series of the curated layer ``gold`` whose labels the ``changed`` rows can alter.
 
     A series is one account's rows in one partition of the layer, which is a month or a day.
+
+    With ``may_widen``, series that are too many to broadcast are joined by all others in their partitions. Picking
+    them out would shuffle those partitions several times, whereas labelling them whole takes one shuffle. The others
+    get the labels that they had, provided that those were given under the same ``thresholds``.
     """
 
-    def __init__(self, gold: Layer, changed: DataFrame, thresholds: Thresholds):
+    def __init__(self, gold: Layer, changed: DataFrame, thresholds: Thresholds, may_widen: bool = False):
         gold.writer.finish()
         self._gold, self._thresholds = gold, thresholds
-        series = checkpoint(self._series_around(changed))
-        self._wider = self._touched = _Series(gold, series)
+        near = self._series_around(changed)
+        unit = _Partitions if may_widen and _too_many_to_broadcast(near) else _Series
+        units = checkpoint(near.groupBy(*unit.KEYS).agg(F.bool_or("is_touched").alias("is_touched")))
+        self._wider = self._touched = unit(gold, units)
         if gold.is_daily:
-            self._touched = _Series(gold, series.where("is_touched"))
+            self._touched = unit(gold, units.where("is_touched"))
 
     def around(self, rows: DataFrame) -> DataFrame:
         """Those of ``rows`` on which the labels of these series depend."""
@@ -51,7 +61,7 @@ class TouchedSeries:
         self._gold.rewrite(curated.unionByName(others), self._touched.partitions)
 
     def _series_around(self, changed: DataFrame) -> DataFrame:
-        """The account and first date of each series that ``is_touched``, or that a touched one looks into."""
+        """Row by row, the account and first date of each series that ``is_touched``, or that such a one looks into."""
         time = F.col("txn_time")
         first = last = month_start(time)
         margin = 0
@@ -63,19 +73,37 @@ class TouchedSeries:
             margin = max(ahead, back) // DAY + 1
         touched = changed.select("account_number", F.explode(F.sequence(first, last)).alias("start"))
         near = touched.withColumn("shift", F.explode(F.lit(list(range(-margin, margin + 1)))))
-        series = near.groupBy("account_number", F.date_add("start", "shift").alias("txn_date"))
-        return series.agg(F.bool_or(F.col("shift") == 0).alias("is_touched"))
+        return near.selectExpr("account_number", "date_add(start, shift) AS txn_date", "shift = 0 AS is_touched")
 
 
-class _Series:
-    """Some series of a layer, each given by ``account_number`` and its first date as ``txn_date``."""
+class _Partitions:
+    """All series in some partitions of a layer, each given by its first date as ``txn_date``."""
 
-    def __init__(self, layer: Layer, series: DataFrame):
+    KEYS = ("txn_date",)
+
+    def __init__(self, layer: Layer, dates: DataFrame):
         self._layer = layer
-        dated = series.withColumn("year_month", year_month("txn_date"))
+        dated = dates.withColumn("year_month", year_month("txn_date"))
         self.partitions = distinct_values(dated, layer.table.spec.partition_by)
+
+    def filter(self, rows: DataFrame, how: str) -> DataFrame:
+        """Of the ``rows`` in these partitions, all belong to their series, and none is left over."""
+        return self._inside(rows).where(F.lit(how == "left_semi"))
+
+    def _inside(self, rows: DataFrame) -> DataFrame:
+        rows = rows.where(F.col("year_month").isin(self._layer.months_of(self.partitions)))
+        return rows.where(is_one_of(_date_in(rows), self.partitions)) if self._layer.is_daily else rows
+
+
+class _Series(_Partitions):
+    """Some series of a layer, each given by ``account_number`` and its first date as ``txn_date``."""
+
+    KEYS = ("account_number", "txn_date")
+
+    def __init__(self, layer: Layer, series: DataFrame):
+        super().__init__(layer, series)
         # Inside a struct null equals null, so the series without an account is matched too.
-        self._keys = series.select(F.struct("account_number", "txn_date").alias("_series"))
+        self._keys = series.select(F.struct(*self.KEYS).alias("_series"))
         self._lookup = plan_lookup(self._keyed(layer.read()), self._keys, ["_series"])
 
     def filter(self, rows: DataFrame, how: str) -> DataFrame:
@@ -83,12 +111,8 @@ class _Series:
         return self._lookup.join(self._keyed(rows), self._keys, how).drop("_series")
 
     def _keyed(self, rows: DataFrame) -> DataFrame:
-        rows = rows.where(F.col("year_month").isin(self._layer.months_of(self.partitions)))
-        start = month_start("txn_time")
-        if self._layer.is_daily:
-            date = "txn_date" if "txn_date" in rows.columns else "date(txn_time)"
-            rows, start = rows.where(is_one_of(date, self.partitions)), F.expr(date)
-        return rows.withColumn("_series", F.struct("account_number", start.alias("txn_date")))
+        start = F.expr(_date_in(rows)) if self._layer.is_daily else month_start("txn_time")
+        return self._inside(rows).withColumn("_series", F.struct("account_number", start.alias("txn_date")))
 
 
 def entered_or_left(change: Change) -> DataFrame:
@@ -97,5 +121,15 @@ def entered_or_left(change: Change) -> DataFrame:
     return change.applied.select(*_PLACE).union(removed.select(*_PLACE))
 
 
+def _too_many_to_broadcast(series: DataFrame) -> bool:
+    """The number of distinct series is estimated, since counting them exactly would shuffle them all."""
+    count = series.agg(F.approx_count_distinct(F.xxhash64(*_Series.KEYS))).first()[0]
+    return count * _SERIES_BYTES > BROADCAST_BYTES.get(series.sparkSession)
+
+
+def _date_in(rows: DataFrame) -> str:
+    return "txn_date" if "txn_date" in rows.columns else "date(txn_time)"
+
+
 def _seconds(count: int) -> Column:
     return F.make_dt_interval(secs=F.lit(count))

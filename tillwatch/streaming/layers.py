@@ -56,7 +56,7 @@ class LabellingStream(StreamJob):
     def write_batch(self, batch: DataFrame, batch_id: int) -> None:
         """Label anew the days of an account that its new rows can affect, from the stored rows and the new ones."""
         arrivals = batch.where(has_time()).selectExpr(*schemas.TRANSACTION.names)
-        touched = TouchedSeries(self.gold, arrivals, self.thresholds)
+        touched = TouchedSeries(self.gold, arrivals, self.thresholds, may_widen=True)
         stored = touched.around(self.gold.read()).selectExpr(*schemas.TRANSACTION.names)
         # Only a batch that is run again has ids that are stored already, so just the ids are shuffled to find them.
         repeated = checkpoint(stored.select("transaction_id").join(arrivals.hint("merge"), "transaction_id", "semi"))
