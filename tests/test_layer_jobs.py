@@ -1,5 +1,7 @@
 """What the storing jobs leave behind: tables, monthly views, CSV folders, quarantine and run log."""
 
+import gzip
+
 import pyarrow.parquet as pq
 import pytest
 
@@ -168,6 +170,28 @@ def test_a_new_process_resumes_a_broken_chain(layers, feed_folder, stage, finish
     assert resumed.gold.export.read(resumed.warehouse.spark).count() == len(FEED_LABELS)
 
 
+def test_a_resumed_chain_leaves_gzipped_folders_with_the_lines_of_plain_ones(spark, layers, feed_folder):
+    def exported(layer):
+        return sum(data_files(layer.export.root).values(), [])
+
+    with pytest.raises(StageFailed):
+        failing_after("label")(layers, RAW.path(feed_folder)).run()
+    Medallion(layers, RAW.path(feed_folder)).run()
+    plain = Layers.exported(layers.warehouse, compress=False)
+    for layer in (plain.raw, plain.silver, plain.gold):
+        unpacked = sorted(gzip.decompress(file.read_bytes()) for file in exported(layer))
+        rows = rows_of(layer.export.read(spark))
+        layer.publish(layer.months())
+        assert unpacked == sorted(file.read_bytes() for file in exported(layer))
+        assert rows == rows_of(layer.export.read(spark)) and len(rows) == layer.read().count()
+
+
+def test_folders_made_for_a_receiver_are_not_gzipped(warehouse, tmp_path):
+    assert Layers.exported(warehouse, curated=str(tmp_path)).compressed == {"raw", "cleansed"}
+    assert not Layers.exported(warehouse, single_file=True).compressed
+    assert not Layers.exported(warehouse, plain_names=True).compressed
+
+
 def test_a_broken_chain_is_not_resumed_with_another_feed(warehouse, feed_folder):
     layers = Layers(warehouse)
     with pytest.raises(StageFailed):

@@ -98,6 +98,7 @@ def _warehouse_options() -> ArgumentParser:
     options.add_argument("--table-format", default="parquet", help="parquet (the default) or orc")
     options.add_argument("--single-file", action="store_true", help="export one CSV file per month")
     options.add_argument("--plain-names", action="store_true", help="name exported folders 2024_03, not month=2024_03")
+    options.add_argument("--no-gzip", action="store_true", help="keep the CSV folders beside the tables uncompressed")
     options.add_argument("--by-day", action="store_true", help="store new layers by day, for frequent small changes")
     exports = options.add_mutually_exclusive_group()
     exports.add_argument("--no-export", action="store_true", help="write tables only, and no CSV folders")

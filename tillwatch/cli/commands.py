@@ -182,7 +182,8 @@ def _layers(options: Namespace) -> Layers:
     if options.no_export:
         layers = Layers(warehouse)
     else:
-        layers = Layers.exported(warehouse, options.single_file, options.plain_names, **dict(options.export))
+        roots = dict(options.export)
+        layers = Layers.exported(warehouse, options.single_file, options.plain_names, not options.no_gzip, **roots)
     return layers.by_day() if options.by_day else layers
 
 

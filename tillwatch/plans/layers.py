@@ -6,7 +6,7 @@ changes, as from a stream, divides its months into days, so that a change rewrit
 """
 
 import re
-from collections.abc import Iterable, Mapping, Sequence
+from collections.abc import Collection, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
@@ -149,7 +149,8 @@ class Layer:
 
 @dataclass(frozen=True)
 class Layers:
-    """The three layers in a warehouse. Those named in ``export_roots`` are also exported as CSV.
+    """The three layers in a warehouse. Those named in ``export_roots`` are also exported as CSV, and those also
+    named in ``compressed`` as gzipped CSV.
 
     ``single_file`` and ``plain_names`` are the options of :class:`CsvFolders`. With ``daily``, the cleansed and curated
     layers are created with a partition for each day. A layer that exists always keeps its layout.
@@ -160,16 +161,27 @@ class Layers:
     single_file: bool = False
     plain_names: bool = False
     daily: bool = False
+    compressed: Collection[str] = ()
 
     @classmethod
     def exported(
-        cls, warehouse: Warehouse, single_file: bool = False, plain_names: bool = False, **roots: str
+        cls,
+        warehouse: Warehouse,
+        single_file: bool = False,
+        plain_names: bool = False,
+        compress: bool = True,
+        **roots: str,
     ) -> "Layers":
-        """Layers that are all exported: to the ``raw``, ``cleansed`` or ``curated`` root, else beside the tables."""
+        """Layers that are all exported: to the ``raw``, ``cleansed`` or ``curated`` root, else beside the tables.
+
+        Plain CSV takes over three times the room of its table, so with ``compress`` the folders beside the tables are
+        gzipped. Those made for a receiver, by a root of their own, ``single_file`` or ``plain_names``, never are.
+        """
         beside_tables = {spec.name: warehouse.path("csv", spec.name) for spec in ALL_LAYERS}
         if unknown := set(roots).difference(beside_tables):
             raise ValueError(f"There is no layer named {', '.join(sorted(unknown))}.")
-        return cls(warehouse, beside_tables | roots, single_file, plain_names)
+        compressed = beside_tables.keys() - roots.keys() if compress and not (single_file or plain_names) else ()
+        return cls(warehouse, beside_tables | roots, single_file, plain_names, compressed=compressed)
 
     def by_day(self) -> "Layers":
         """The same layers, to be created with a partition for each day where they do not exist yet."""
@@ -222,11 +234,13 @@ class Layers:
             is_nested = self.warehouse.is_nested(spec.table.name)
             if self.daily if is_nested is None else is_nested:
                 spec = spec.by_day()
-        root = self.export_roots.get(spec.name)
-        export = csv_folders(spec, root, self.single_file, self.plain_names) if root else None
+        root, compressed = self.export_roots.get(spec.name), spec.name in self.compressed
+        export = csv_folders(spec, root, self.single_file, self.plain_names, compressed) if root else None
         return Layer(self.warehouse, spec, export)
 
 
-def csv_folders(spec: LayerSpec, root: str, single_file: bool = False, plain_names: bool = False) -> CsvFolders:
+def csv_folders(
+    spec: LayerSpec, root: str, single_file: bool = False, plain_names: bool = False, compressed: bool = False
+) -> CsvFolders:
     """The monthly CSV folders of a layer under ``root``."""
-    return CsvFolders(root, spec.export_schema, spec.month_column, single_file, plain_names)
+    return CsvFolders(root, spec.export_schema, spec.month_column, single_file, plain_names, compressed)

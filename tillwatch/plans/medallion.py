@@ -112,4 +112,6 @@ class Medallion:
         files = self.layers.spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(paths)
         digest = files.agg(F.hex(F.bit_xor(F.xxhash64("path", "length", "modificationTime")))).first()[0]
         exports = sorted(self.layers.export_roots.items()), self.layers.single_file
+        if self.layers.compressed:
+            exports += (sorted(self.layers.compressed),)
         return f"stages {'>'.join(self._stages())}, exports {exports}, files {digest}"

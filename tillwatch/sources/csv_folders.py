@@ -20,6 +20,8 @@ from tillwatch.sources.warehouse import distinct_values
 MONTHLY_FILES = "*/*.csv"
 # Spark opens no file whose name begins like this, even if it is asked to.
 HIDDEN_MONTHLY_FILES = "*/[_.]*.csv"
+# Of compressed files, only those that are named as an export names them are read.
+COMPRESSED_PARTS = "part-*.csv.gz"
 FOLDER_COLUMN = "month"
 
 # Values may hold line breaks, so a file cannot be split among reading tasks. This keeps it near 200 MB.
@@ -34,6 +36,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": "false",
 }
 _WRITE_OPTIONS = {**DIALECT, "header": "true", "timestampNTZFormat": "yyyy-MM-dd HH:mm:ss.SSSSSS"}
+_GZIP_OPTIONS = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 _READ_OPTIONS = {
     **DIALECT,
     "header": "true",
@@ -54,6 +57,8 @@ class CsvFolders:
 
     Folders are named like ``month=2024_03``, which lets one pass write them all. With ``plain_names`` they are named
     like ``2024_03``, and each month is written by a job of its own, best from a table that is stored by month.
+
+    ``compressed`` writes the same files through gzip, as ``.csv.gz``. Reading takes both kinds, whatever it says.
     """
 
     root: str
@@ -61,6 +66,7 @@ class CsvFolders:
     month_column: str
     single_file: bool = False
     plain_names: bool = False
+    compressed: bool = False
 
     def write(self, rows: DataFrame) -> None:
         """Replace the folders of the months in which ``rows`` fall."""
@@ -90,7 +96,8 @@ class CsvFolders:
         """
         if hidden := hidden_monthly_files(spark, self.root):
             raise ValueError(f"Spark cannot open {', '.join(hidden)} under {self.root}. Drop the first character.")
-        rows = read_monthly_files(spark.read.format("csv").schema(self.schema).options(**_READ_OPTIONS), self.root)
+        reader = spark.read.format("csv").schema(self.schema).options(**_READ_OPTIONS)
+        rows = read_monthly_files(reader, self.root, f"*/{{*.csv,{COMPRESSED_PARTS}}}")
         folder = F.split_part("_metadata.file_path", F.lit("/"), F.lit(-2))
         columns = {name: finite(F.col(name)) for name in columns_of_type(self.schema, DOUBLE)}
         if self.month_column not in self.schema.names:
@@ -104,7 +111,8 @@ class CsvFolders:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         limit = 0 if self.single_file else ROWS_PER_FILE
-        return rows.write.options(**_WRITE_OPTIONS, maxRecordsPerFile=limit).mode("overwrite")
+        options = _WRITE_OPTIONS | (_GZIP_OPTIONS if self.compressed else {})
+        return rows.write.options(**options, maxRecordsPerFile=limit).mode("overwrite")
 
 
 def finite(number: Column) -> Column:
@@ -119,10 +127,10 @@ def hidden_monthly_files(spark: SparkSession, root: str) -> list[str]:
     return [path for path in found if "/." in path or "=" not in path.partition("/")[2]]
 
 
-def read_monthly_files(reader: DataFrameReader, root: str) -> DataFrame:
+def read_monthly_files(reader: DataFrameReader, root: str, files: str = MONTHLY_FILES) -> DataFrame:
     """Read the CSV files that lie one folder deep under ``root``, and open no others."""
     try:
-        return reader.load(f"{root}/{MONTHLY_FILES}")
+        return reader.load(f"{root}/{files}")
     except AnalysisException as error:
         if error.getCondition() != "PATH_NOT_FOUND":
             raise

@@ -15,7 +15,8 @@ from pyspark.sql.types import StructField
 from tillwatch import schemas
 from tillwatch.operators.batches import map_batches
 from tillwatch.operators.literals import literal_table
-from tillwatch.sources.csv_folders import DIALECT, finite, hidden_monthly_files, read_monthly_files
+from tillwatch.sources.csv_folders import COMPRESSED_PARTS, DIALECT, finite, hidden_monthly_files, read_monthly_files
+from tillwatch.sources.folders import Folder
 
 log = logging.getLogger(__name__)
 
@@ -39,6 +40,8 @@ def lines_from_folders(spark: SparkSession, root: str) -> DataFrame:
     as Spark writes it. A file that Spark cannot open, because its name begins with ``_`` or ``.``, is reported by one
     row without text, which counts as malformed.
     """
+    if Folder(spark, root).holds(f"*/{COMPRESSED_PARTS}"):
+        log.warning("The compressed files under %s are no part of a delivery. Read them as an export.", root)
     last_steps = F.substring_index("_metadata.file_path", "/", -3)
     relative_uri = F.substring_index(F.regexp_replace(last_steps, r"\.csv/part-[^/]*\z", ".csv"), "/", -2)
     lines = read_monthly_files(spark.read.format("text"), root).select(
