@@ -16,6 +16,7 @@ from tillwatch.session import is_relative, shared_folder, side_by_side, unique_n
 from tillwatch.sources.folders import Folder
 
 DELIVERY_ID = "delivery_id"
+PARQUET_CODEC_SETTING = "spark.sql.parquet.compression.codec"
 
 
 @dataclass(frozen=True)
@@ -237,8 +238,12 @@ class Warehouse:
     def _create(self, spec: TableSpec, external: bool) -> None:
         columns = [f"{sql_name(field.name)} {field.dataType.simpleString()}" for field in spec.stored_schema]
         clauses = [f"CREATE TABLE {self.qualified(spec.name)} ({', '.join(columns)}) USING {self.file_format}"]
+        options = ["partitionOverwriteMode 'dynamic'"] if spec.partition_by else []
+        if self.file_format == "parquet" and self.spark.conf.get(PARQUET_CODEC_SETTING, None) is None:
+            options.append("compression 'zstd'")
+        if options:
+            clauses.append(f"OPTIONS ({', '.join(options)})")
         if spec.partition_by:
-            clauses.append("OPTIONS (partitionOverwriteMode 'dynamic')")
             clauses.append(f"PARTITIONED BY ({', '.join(spec.partitioning)})")
         if external:
             clauses.append(f"LOCATION {sql_text(self.path('tables', spec.name))}")
