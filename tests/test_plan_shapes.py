@@ -5,9 +5,11 @@ import re
 import pytest
 from pyspark.sql import DataFrameWriter
 
-from tests.support.results import physical_plan
+from tests.support.results import assert_matches_sql, physical_plan
 from tests.support.rows import settings
-from tillwatch.catalogue import named_queries
+from tillwatch.catalogue import named_queries, plain_sql
+from tillwatch.quality.profile import text_column_profile
+from tillwatch.sources.inputs import RAW
 
 # Nothing is broadcast on Spark's own estimate, and plans are printed whole.
 PLAIN_PLANS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.maxMetadataStringLength": "5000"}
@@ -60,6 +62,20 @@ def test_coverage_reads_the_book_no_more_once_it_is_labelled(plan_of):
     assert "FileScan" not in plan_of("pattern_coverage")
 
 
+def test_the_profile_keeps_no_table_of_values_while_it_reads(plan_of):
+    assert "Aggregate" not in plan_of("raw_column_profile").rpartition("Exchange ")[2]
+
+
+def test_the_profile_of_a_larger_feed_takes_more_tasks(spark, crowded_book, capsys):
+    feed, tasks = RAW.read(spark, crowded_book), 3 * spark.sparkContext.defaultParallelism
+    values_per_task = feed.count() * 11 // tasks
+    once, twice = (text_column_profile(rows, values_per_task) for rows in (feed, feed.union(feed)))
+    for profile, at_least in ((once, tasks), (twice, 2 * tasks)):
+        assert int(re.search(r"(\d+)\), REPARTITION_BY_NUM", physical_plan(profile, capsys))[1]) >= at_least
+    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "50"}):
+        assert_matches_sql(text_column_profile(feed, values_per_task), crowded_book, plain_sql("raw_column_profile"))
+
+
 def test_the_audit_sample_is_cut_down_before_its_shuffle(plan_of):
     assert re.search(r"WindowGroupLimit .*Partial", plan_of("review_sample_stratified"))
 

@@ -1,32 +1,45 @@
 """What a delivery looks like before cleansing."""
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tillwatch import schemas
 from tillwatch.functions.money import sum_or_zero
 from tillwatch.functions.times import year_month
+from tillwatch.operators.batches import map_batches
 
+# A task of the profile gets about this many values, and so at most as many distinct ones to hold in memory.
+VALUES_PER_TASK = 1_500_000
 
-def text_column_profile(feed: DataFrame) -> DataFrame:
+
+def text_column_profile(feed: DataFrame, values_per_task: int = VALUES_PER_TASK) -> DataFrame:
     """Exact counts of null, blank, padded and distinct values, per delivery month and text column.
 
-    The table is read once and reduced step by step, from values to cleaned values to columns. Each step
-    aggregates before its shuffle, so a value on most rows costs no more than a rare one.
+    Values are first counted batch by batch, which shrinks a frequent one before the shuffle and holds no more than a
+    batch in memory. They are then spread by their cleaned form over as many tasks as the size of the feed calls for,
+    and reduced there from values to cleaned values to columns.
     """
     value, cell = F.col("value"), ("delivery_month", "column_name")
+    texts = schemas.columns_of_type(feed.schema, schemas.TEXT)
+    tasks = max(feed.sparkSession.sparkContext.defaultParallelism, feed.count() * len(texts) // values_per_task)
 
     def rows_where(condition: Column) -> Column:
         return sum_or_zero(F.when(condition, F.col("count")))
 
+    tallies = map_batches(
+        feed.select(year_month("landed_at").alias("delivery_month"), *texts),
+        _tally_each_batch,
+        "delivery_month string, column_name string, value string, count bigint",
+    )
     by_cleaned_value = (
-        feed.withColumn("delivery_month", year_month("landed_at"))
-        .unpivot("delivery_month", schemas.columns_of_type(feed.schema, schemas.TEXT), "column_name", "value")
-        .groupBy(*cell, "value")
-        .count()
-        .groupBy(*cell, F.upper(F.trim(value)).alias("cleaned"))
+        tallies.withColumn("cleaned", F.upper(F.trim(value)))
+        .repartition(tasks, *cell, "cleaned")
+        .groupBy(*cell, "cleaned", "value")
+        .agg(F.sum("count").alias("count"))
+        .groupBy(*cell, "cleaned")
         .agg(
             F.sum("count").alias("row_count"),
             rows_where(value.isNull()).alias("null_rows"),
@@ -59,3 +72,13 @@ def repeated_keys(rows: DataFrame, key: str, ignoring: Sequence[str] = ()) -> Da
         .where(F.col("row_count") > 1)
         .withColumn("is_conflict", F.col("version_count") > 1)
     )
+
+
+def _tally_each_batch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How often a batch holds each value of each column, by the month in its first column."""
+    for batch in batches:
+        for name, values in zip(batch.schema.names[1:], batch.columns[1:], strict=True):
+            pairs = pa.table({"delivery_month": batch[0], "value": values})
+            counts = pairs.group_by(pairs.column_names, use_threads=False).aggregate([([], "count_all")])
+            columns = counts["delivery_month"], pa.repeat(name, len(counts)), counts["value"], counts["count_all"]
+            yield from pa.table(list(columns), names=["delivery_month", "column_name", "value", "count"]).to_batches()
